@@ -1,0 +1,123 @@
+"""Reading the markup of one table. This is the part of extraction that runs in Python.
+
+Spanning cells carry over from row to row and entities need the HTML character table; Spark has
+expressions for neither. The module imports only the standard library, as it travels to the
+executors inside the tasks.
+"""
+
+import re
+from html import unescape
+from itertools import takewhile
+
+Row = list[str | None]
+
+# What follows a tag's name. A '>' inside a quoted value does not end the tag.
+_ATTRIBUTES = r"""(?=[\s/>])((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>"""
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""")
+_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+{_ATTRIBUTES}")
+_TABLE_TAG = re.compile(rf"<(/?)table{_ATTRIBUTES}", re.I)
+_SECTION_TAG = re.compile(rf"<(/?t(?:head|body|foot)){_ATTRIBUTES}", re.I)
+_ROW_START = re.compile(rf"<tr{_ATTRIBUTES}", re.I)
+_CELL = re.compile(rf"<t([dh]){_ATTRIBUTES}((?:[^<]++|<(?!/?t[dhr][\s/>]))*+)", re.I)
+_LINK = re.compile(rf"<a{_ATTRIBUTES}((?:[^<]++|<(?!/?(?:a|t[dhr])[\s/>]))*+)", re.I)
+_THOUSANDS = re.compile(r"[0-9]{1,3}(?:,[0-9]{3})+")
+_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,8})")
+# HTML's own limit on colspan.
+_WIDEST_SPAN = 1000
+
+
+class _CellTexts(dict):
+    """Cell markup to text. Most cells of a table repeat, so each is worked out once."""
+
+    def __init__(self, plain_numbers: bool):
+        self.plain_numbers = plain_numbers
+
+    def __missing__(self, markup: str) -> str | None:
+        text = " ".join(unescape(_TAG.sub("", markup)).split())
+        if self.plain_numbers and _THOUSANDS.fullmatch(text):
+            text = text.replace(",", "")
+        self[markup] = text or None
+        return text or None
+
+
+def _attribute(attributes: str, wanted: str) -> str:
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == wanted:
+            return unescape("".join(value))
+    return ""
+
+
+def _span(attributes: str, name: str) -> int:
+    found = name in attributes.lower() and _SPAN.match(_attribute(attributes, name))
+    return int(found[1]) if found else 1
+
+
+def _spread_spans(rows: list[list[tuple[str, str, str]]]) -> list[list[str]]:
+    """The content of each position in one section, a spanning cell in all that it covers."""
+    grid = [{} for _ in rows]
+    for row_no, (cells, taken) in enumerate(zip(rows, grid, strict=True)):
+        column = 0
+        for _, attributes, content in cells:
+            while column in taken:
+                column += 1
+            taken[column] = content
+            if attributes:
+                width = min(_span(attributes, "colspan"), _WIDEST_SPAN)
+                for covered in grid[row_no : row_no + _span(attributes, "rowspan")]:
+                    for position in range(column, column + width):
+                        covered.setdefault(position, content)
+            column += 1
+    return [[row.get(column, "") for column in range(max(row, default=-1) + 1)] for row in grid]
+
+
+def read_grid(markup: str) -> tuple[list[Row], list[Row]]:
+    """A table's header rows and its other rows, all padded to the widest."""
+    pieces = ["tbody", "", *_SECTION_TAG.split(markup)]
+    sections = {"thead": [], "tbody": [], "tfoot": []}
+    body_cells = []
+    for tag, content in zip(pieces[::3], pieces[2::3], strict=True):
+        before_rows, *rows = map(_CELL.findall, _ROW_START.split(content)[::2])
+        rows = [before_rows, *rows] if before_rows else rows
+        section = tag.lower() if tag.lower() in sections else "tbody"
+        sections[section] += _spread_spans(rows)
+        if section == "tbody":
+            body_cells += rows
+    header, body, foot = sections.values()
+    if not header:
+        titles = takewhile(lambda row: row and all(cell[0] in "hH" for cell in row), body_cells)
+        depth = len(list(titles))
+        header, body = body[:depth], body[depth:]
+    width = max(map(len, header + body + foot), default=0)
+
+    def as_text(rows: list[list[str]], texts: _CellTexts) -> list[Row]:
+        return [[texts[cell] for cell in row] + [None] * (width - len(row)) for row in rows]
+
+    return as_text(header, _CellTexts(False)), as_text(body + foot, _CellTexts(True))
+
+
+def read_links(markup: str) -> list[tuple[str, str]]:
+    """The target and text of each link. Every piece of text between tags is trimmed."""
+    return [
+        (
+            _attribute(attributes, "href"),
+            "".join(unescape(piece).strip() for piece in _TAG.split(content)[::2]),
+        )
+        for attributes, content in _LINK.findall(markup)
+    ]
+
+
+def untangle_tables(markup: str) -> list[tuple[str, bool, bool]]:
+    """For each table that opens: its own markup, whether it closes, and whether it holds one."""
+    pieces = _TABLE_TAG.split(markup)
+    tables, still_open = [], []
+    for closing, content in zip(pieces[1::3], pieces[3::3], strict=True):
+        if not closing:
+            if still_open:
+                still_open[-1]["nests"] = True
+            tables.append({"parts": [], "closed": False, "nests": False})
+            still_open.append(tables[-1])
+        elif still_open:
+            still_open.pop()["closed"] = True
+        if still_open:
+            still_open[-1]["parts"].append(content)
+    return [("".join(table["parts"]), table["closed"], table["nests"]) for table in tables]

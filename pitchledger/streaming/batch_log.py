@@ -1,0 +1,75 @@
+"""A Parquet table that a stream keeps current without rewriting it."""
+
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pitchledger.sources import paths
+from pitchledger.sources.tables import write_table
+
+MERGE_EVERY = 16
+
+
+class BatchLog:
+    """One folder per micro-batch; the table is ``fold`` of their rows.
+
+    ``fold`` must give the same table however its input was folded before, as first-per-key and
+    sums do. A batch then writes only its own rows. Every 16th batch takes in the 15 before it,
+    every 256th the 255 before it, and so on, which keeps both the folders to read and the rewrites
+    of a row logarithmic in the number of batches.
+
+    A folder counts once it is marked as committed, and a batch that Spark repeats after a restart
+    finds its mark and adds nothing. ``empty`` is the table before the first batch.
+    """
+
+    _PREFIX = "batch-"
+
+    def __init__(
+        self,
+        root: str,
+        empty: DataFrame,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge_every: int = MERGE_EVERY,
+    ):
+        self.spark: SparkSession = empty.sparkSession
+        self.root = root
+        self.empty = empty
+        self.fold = fold
+        self.merge_every = merge_every
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/{self._PREFIX}{batch_id}"
+
+    def _first_batch_in(self, batch_id: int) -> int:
+        span = 1
+        while (batch_id + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return batch_id + 1 - span
+
+    def _folders(self, first: int, last: int) -> Iterator[str]:
+        while last >= first:
+            yield self._folder(last)
+            last = self._first_batch_in(last) - 1
+
+    def _rows(self, first: int, last: int) -> DataFrame:
+        folders = list(self._folders(first, last))
+        return self.spark.read.schema(self.empty.schema).parquet(*folders) if folders else self.empty
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Add one batch's rows. Batches must come in order and without gaps, as Spark's do."""
+        folder = self._folder(batch_id)
+        if paths.is_committed(self.spark, folder):
+            return
+        taken_in = self._rows(self._first_batch_in(batch_id), batch_id - 1)
+        write_table(self.fold(taken_in.unionByName(rows)), folder)
+        paths.commit(self.spark, folder)
+
+    def rows_through(self, batch_id: int) -> DataFrame:
+        """The rows of all batches up to this one, unfolded so that a filter can come first."""
+        return self._rows(0, batch_id)
+
+    def read(self) -> DataFrame:
+        """The table as of the last committed batch."""
+        begun = reversed(paths.numbered_folders(self.spark, self.root, self._PREFIX))
+        last = next((one for one in begun if paths.is_committed(self.spark, self._folder(one))), -1)
+        return self.fold(self.rows_through(last))

@@ -1,3 +1,10 @@
 """Football match and player data on Spark: extraction, cleaning, loading and reporting."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run on executors travel inside the tasks, so no executor needs this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

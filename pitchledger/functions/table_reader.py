@@ -1,8 +1,7 @@
 """Reading the markup of one table. This is the part of extraction that runs in Python.
 
 Spanning cells carry over from row to row and entities need the HTML character table; Spark has
-expressions for neither. The module imports only the standard library, as it travels to the
-executors inside the tasks.
+expressions for neither.
 """
 
 import re

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import totals
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
+from pitchledger.operators.skew import in_ranges
 from pitchledger.plans.natural_keys import keyed_player_stats, keyed_teams
 from pitchledger.plans.reports import leading_scorers, table_totals
 from pitchledger.plans.scraped import PLAYER_KEY, SQUAD_KEY
 from pitchledger.runtime import checkpoint, run_folder
 from pitchledger.sources.model import ModelStore
-from pitchledger.sources.tables import read_table
+from pitchledger.sources.tables import read_spread
 from pitchledger.stages.extract import extract, extracted_deliveries
 from pitchledger.stages.load import load_batch
 from pitchledger.stages.tiers import build_tiers
@@ -24,8 +25,8 @@ def pages_to_league_table(
 ) -> DataFrame:
     """Extract, clean and load the stored pages, and give the table of every league and season."""
     root = run_folder(spark, "pages-to-table", out_dir)
-    links = extract(read_table(spark, data_dir, "site_pages"), f"{root}/csv")
-    deliveries = checkpoint(extracted_deliveries(links, f"{root}/csv"))
+    links = extract(read_spread(spark, data_dir, "site_pages"), f"{root}/csv")
+    deliveries = checkpoint(in_ranges(extracted_deliveries(links, f"{root}/csv"), "file_id"))
     tiers = build_tiers(deliveries, f"{root}/tiers")
 
     def loadable(kind: str) -> DataFrame:
@@ -44,7 +45,7 @@ def files_to_top_scorers(
 ) -> DataFrame:
     """Clean and load the delivered player files, and name every squad's leading scorer."""
     root = run_folder(spark, "files-to-scorers", out_dir)
-    tiers = build_tiers(read_table(spark, data_dir, "team_files"), f"{root}/tiers", [PLAYER_STATS])
+    tiers = build_tiers(read_spread(spark, data_dir, "team_files"), f"{root}/tiers", [PLAYER_STATS])
     load = load_batch(
         ModelStore(spark, f"{root}/model"),
         players=tiers.loadable(PLAYER_STATS),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.plans import pages
 from pitchledger.runtime import checkpoint, run_folder
-from pitchledger.sources.tables import read_table
+from pitchledger.sources.tables import read_spread, read_table
 from pitchledger.stages.extract import extract
 
 
@@ -16,18 +16,18 @@ def extract_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every table of every page, commented ones too, with one name per column."""
-    return pages.all_tables(read_table(spark, data_dir, "site_pages")).drop("rows")
+    return pages.all_tables(read_spread(spark, data_dir, "site_pages")).drop("rows")
 
 
 def extract_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cell texts of every table row below the header, spanning cells repeated."""
-    tables = pages.all_tables(read_table(spark, data_dir, "site_pages"))
+    tables = pages.all_tables(read_spread(spark, data_dir, "site_pages"))
     return pages.table_rows(tables.select("page_id", "table_no", "rows"))
 
 
 def classify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each page's player table and fixtures table, and name the columns worth keeping."""
-    read = pages.read_pages(read_table(spark, data_dir, "site_pages"))
+    read = pages.read_pages(read_spread(spark, data_dir, "site_pages"))
     return read.select("page_id", F.inline(pages.chosen_tables("tables"))).select(
         "page_id", "kind", "table_no", F.col("column_names").alias("kept_columns")
     )
@@ -35,7 +35,7 @@ def classify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_team_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every team link and give that page's player and fixture rows under the team's name."""
-    stored = read_table(spark, data_dir, "site_pages")
+    stored = read_spread(spark, data_dir, "site_pages")
     followed = pages.follow_links(stored, checkpoint(pages.team_links(stored)))
     return pages.table_rows(pages.team_tables(followed)).select(
         *pages.LINK_KEY,
@@ -52,10 +52,10 @@ def extract_team_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salvage_broken_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the rows of cut-off, nested and badly closed tables, each with its fault."""
-    return pages.salvaged_rows(read_table(spark, data_dir, "site_pages"))
+    return pages.salvaged_rows(read_spread(spark, data_dir, "site_pages"))
 
 
 def run_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every team's tables as CSV, alone and combined, and report how each link fared."""
     root = run_folder(spark, "extract", out_dir)
-    return extract(read_table(spark, data_dir, "site_pages"), root).drop("page_id", "fetched_at")
+    return extract(read_spread(spark, data_dir, "site_pages"), root).drop("page_id", "fetched_at")

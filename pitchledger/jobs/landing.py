@@ -8,12 +8,12 @@ from pitchledger.kinds import ALL_TEAMS, GENERIC, PLAYER_STATS
 from pitchledger.plans import cleaning, files
 from pitchledger.runtime import checkpoint, run_folder
 from pitchledger.sources.csv_files import write_csv
-from pitchledger.sources.tables import read_table, table_path, write_table
+from pitchledger.sources.tables import read_spread, read_table, table_path, write_table
 from pitchledger.stages import tiers
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tiers.parsed_deliveries(read_table(spark, data_dir, "team_files"))
+    return files.parse_files(read_spread(spark, data_dir, "team_files"))
 
 
 def scan_team_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def scan_team_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the records of files not landed before to BRONZE, as text and with their lineage."""
     path = f"{run_folder(spark, 'tiers', out_dir)}/BRONZE"
-    bronze = tiers.land_new_files(read_table(spark, data_dir, "team_files"), path)
+    bronze = tiers.land_new_files(read_spread(spark, data_dir, "team_files"), path)
     return bronze.select("file_id", "line_no", "folder", "file_name", "column_names", "cells")
 
 
@@ -43,7 +43,7 @@ def quarantine_bad_files(
 ) -> DataFrame:
     """Set damaged files aside whole, with the reason, and write the records of the others."""
     root = run_folder(spark, "screening", out_dir)
-    verdicts = tiers.screen_files(read_table(spark, data_dir, "team_files"), root)
+    verdicts = tiers.screen_files(read_spread(spark, data_dir, "team_files"), root)
     return verdicts.select("file_id", "kind", "accepted", "reason", "records")
 
 
@@ -74,4 +74,4 @@ def clean_generic_files(
 def run_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build BRONZE, SILVER and GOLD from the delivered files, and count each file's rows there."""
     root = run_folder(spark, "tiers", out_dir)
-    return tiers.build_tiers(read_table(spark, data_dir, "team_files"), root).row_counts()
+    return tiers.build_tiers(read_spread(spark, data_dir, "team_files"), root).row_counts()

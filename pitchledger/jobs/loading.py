@@ -13,16 +13,15 @@ from pitchledger.functions.scoring import totals
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.operators.projection import union_by_name
 from pitchledger.operators.ranking import last_per_key
-from pitchledger.operators.skew import spread_scan
 from pitchledger.plans.cleaning import Cleaner, fixture_cleaner, player_cleaner
 from pitchledger.plans.model_checks import table_profile
-from pitchledger.plans.scraped import LINE, MATCH_KEY, PLAYER_KEY, SQUAD_KEY
+from pitchledger.plans.scraped import MATCH_KEY, PLAYER_KEY, SQUAD_KEY
 from pitchledger.plans.standings import team_summaries
 from pitchledger.runtime import run_folder
 from pitchledger.sources import relational
 from pitchledger.sources.model import ModelStore, read_model
 from pitchledger.sources.schemas import MODEL_SCHEMAS, PLAYER_MEASURES
-from pitchledger.sources.tables import read_raw
+from pitchledger.sources.tables import RAW_TABLES, read_spread
 from pitchledger.stages.load import Load, load_batch
 
 BOTH_KINDS = (FIXTURES, PLAYER_STATS)
@@ -41,7 +40,7 @@ def _load(
     def cleaned(cleaner: Cleaner) -> DataFrame | None:
         if cleaner.kind not in kinds:
             return None
-        return cleaner.typed(spread_scan(read_raw(spark, data_dir, cleaner.kind), *LINE))
+        return cleaner.typed(read_spread(spark, data_dir, RAW_TABLES[cleaner.kind]))
 
     return load_batch(store, cleaned(fixture_cleaner()), cleaned(player_cleaner()), tables, rebuild)
 

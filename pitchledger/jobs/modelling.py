@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
-from pitchledger.plans import match_forecasts, player_forecasts, ratings, scouting, tactics
+from pitchledger.plans import elo, match_forecasts, player_forecasts, ratings, scouting, tactics
 from pitchledger.plans.match_forecasts import DEFAULT_CUTOFF, MATCH_COLUMNS
 from pitchledger.plans.played import named_matches, played_matches
 from pitchledger.plans.scraped import latest_players, latest_views
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every team by Elo, month after month, from its competitive matches."""
-    return ratings.elo_ratings(ratings.competitive_matches(read_model(spark, data_dir)))
+    return elo.elo_ratings(elo.competitive_matches(read_model(spark, data_dir)))
 
 
 def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,14 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.operators.skew import ROWS_PER_TASK
 from pitchledger.runtime import materialize
 
 
@@ -13,30 +17,54 @@ def _distinct_edges(edges: DataFrame, one: str, other: str) -> DataFrame:
     return ends.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the first of itself and its neighbours in an order drawn from ``seed``."""
+def _lowest_reachable(edges: pd.DataFrame) -> pd.DataFrame:
+    """For each node of these edges, the node with the lowest lot that they connect it to."""
+    ends, nodes = pd.factorize(pd.concat([edges.a, edges.b]))
+    lots = np.empty(len(nodes), np.int64)
+    lots[ends] = np.concatenate([edges.lot_a, edges.lot_b])
+    by_lot = np.argsort(lots)
+    a, b = np.argsort(by_lot)[ends].reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    lowest = by_lot[root]
+    return pd.DataFrame({"node": nodes[by_lot], "lot": lots[lowest], "leader": nodes[lowest]})
+
 
-    def lot(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("node"))
+def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= ROWS_PER_TASK:
+            yield _lowest_reachable(pd.concat(held))
+            held = []
+    if held:
+        yield _lowest_reachable(pd.concat(held))
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("first")
-    )
-    return ends.groupBy("node").agg(F.min("first").node.alias("component"))
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the lowest lot among all that any task can connect it to."""
+    drawn = edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    schema = drawn.select("a", "lot_a", "b").toDF("node", "lot", "leader").schema
+    lowest = F.min(F.struct("lot", "leader")).leader
+    return drawn.mapInPandas(_local_leaders, schema).groupBy("node").agg(lowest.alias("component"))
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
     """``node`` and ``component`` of every node with a neighbour. A member names the component.
 
-    Each pass merges every node into a neighbour and so shrinks the graph by a constant factor.
-    Passes are logarithmic in number even for a chain, and a hub's neighbours are only aggregated.
+    Each pass draws lots and merges every node into a near one with a lower lot. That shrinks the
+    graph by a constant factor at least, and by far more where a task holds a whole region of it.
+    Passes are logarithmic in number even for a chain, and a hub's edges never meet in one task.
     """
     remaining = materialize(_distinct_edges(edges, one, other))
     merges = []
     for seed in count():
         leaders = materialize(_leaders(remaining, seed))
         merges.append(leaders)
-        for end in ("a", "b"):
+        for end in "ab":
             remaining = remaining.join(leaders.toDF(end, f"merged_{end}"), end)
         remaining = materialize(_distinct_edges(remaining, "merged_a", "merged_b"))
         if remaining.isEmpty():

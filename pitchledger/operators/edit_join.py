@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.projection import union_by_name
+from pitchledger.operators.skew import oversized_groups
 from pitchledger.runtime import checkpoint
 
 CROWDED_BLOCK = 64
@@ -80,11 +81,9 @@ def near_pairs(
     found = []
     for cuts_left in reversed(range(MOST_CUTS)):
         probes, entries = _cut(probes, most_edits, True), _cut(entries, most_edits, False)
-        if not cuts_left:
-            break
-        sizes = entries.where(F.col("length") > most_edits).groupBy("block").count()
-        crowded = checkpoint(sizes.where(F.col("count") > crowded_block).select("block"))
-        if crowded.isEmpty():
+        divisible = entries.where(F.col("length") > most_edits)
+        crowded = oversized_groups(divisible, ["block"], crowded_block) if cuts_left else None
+        if crowded is None:
             break
         found.append(compare(probes, entries.join(crowded, "block", "left_anti")))
         probes = checkpoint(probes.join(crowded, "block", "left_semi").distinct())

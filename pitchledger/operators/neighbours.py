@@ -6,16 +6,21 @@ radius, so dense and sparse regions cost about the same per point.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.ranking import top_per_key
 from pitchledger.operators.skew import salted_join
 from pitchledger.runtime import checkpoint
 
-CURVE_NEIGHBOURS = 24
+CURVE_NEIGHBOURS = 48
+ROUNDING_ALLOWANCE = 1 + 1e-9
 # A grid of level L has cells 2^L wide. The coarsest holds everything in two cells per axis.
 FINEST_LEVEL = -12
 COARSEST_LEVEL = 500
@@ -37,34 +42,42 @@ def _z_order(point: Column, axes: Sequence[str]) -> Column:
     return sum(F.shiftleft(spread_bits(axis), shift) for shift, axis in enumerate(axes))
 
 
+def _radii(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the distance to the ``count``-th nearest of the sites around each one on the curve."""
+    reach = max(CURVE_NEIGHBOURS, count)
+    carried = []
+    for batch in batches:
+        points = np.concatenate([*carried, np.column_stack(batch.column("point").flatten())])
+        carried = [points[-reach:]]
+        padded = np.pad(points, ((reach, reach), (0, 0)), constant_values=np.inf)
+        gaps = sliding_window_view(padded, 2 * reach + 1, axis=0) - points[:, :, None]
+        squares = np.partition((gaps**2).sum(axis=1), count - 1)[-len(batch) :, count - 1]
+        radii = np.minimum(np.sqrt(squares) * ROUNDING_ALLOWANCE, 2.0**COARSEST_LEVEL)
+        yield batch.append_column("radius", pa.array(radii))
+
+
 def _with_radius(sites: DataFrame, axes: Sequence[str], count: int) -> DataFrame:
-    """Add a ``radius`` around each site that holds ``count`` sites, and the grid ``level`` for it."""
-    point, reach = F.col("point"), max(CURVE_NEIGHBOURS, count)
-    along_curve = Window.partitionBy("stretch").orderBy("z").rowsBetween(-reach, reach)
-    distances = F.sort_array(F.transform("around", lambda other: _distance(point, other, axes)))
+    """Add a ``radius`` that holds ``count`` sites, and the grid ``level`` that suits it."""
+    curve = [_z_order(F.col("point"), axes), "point"]
     return (
-        sites.withColumn("z", _z_order(point, axes))
-        .repartitionByRange("z", "point")
-        .withColumn("stretch", F.spark_partition_id())
-        .withColumn("around", F.collect_list("point").over(along_curve))
-        .withColumn("radius", F.coalesce(F.get(distances, count - 1), F.lit(2.0**COARSEST_LEVEL)))
+        sites.repartitionByRange(*curve)
+        .sortWithinPartitions(*curve)
+        .mapInArrow(partial(_radii, count), sites.withColumn("radius", F.lit(0.0)).schema)
         .withColumn("level", F.ceil(F.log2(F.greatest("radius", F.lit(2.0**FINEST_LEVEL)))))
-        .drop("z", "stretch", "around")
     )
 
 
 def _within_radius(sites: DataFrame, axes: Sequence[str]) -> DataFrame:
     """For each distinct ``point``, every ``other`` site within its radius, and the ``distance``."""
-    point, width = F.col("point"), F.pow(2.0, "level")
+    point, radius, width = F.col("point"), F.col("radius"), F.pow(2.0, "level")
     centres = sites.where(F.col("copy") == 1).select("point", "radius", "level")
     levels = [row.level for row in centres.select("level").distinct().collect()]
 
-    reach = F.col("radius") * (1 + 1e-9)
     probes = centres.withColumn("cell", F.xxhash64("level"))
     index = sites.withColumn("level", F.explode(F.lit(levels).cast("array<long>")))
     index = index.withColumn("cell", F.xxhash64("level"))
     for axis in axes:
-        low, own, high = (F.floor((point[axis] + way * reach) / width) for way in (-1, 0, 1))
+        low, own, high = (F.floor((point[axis] + way * radius) / width) for way in (-1, 0, 1))
         probes = probes.withColumn("step", F.explode(F.sequence(low, high)))
         probes = probes.withColumn("cell", F.xxhash64("cell", "step"))
         index = index.withColumn("cell", F.xxhash64("cell", own))

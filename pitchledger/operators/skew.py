@@ -9,7 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.runtime import checkpoint
+
 SALTS = 16
+# The most rows that a task holds in arrays at once: some tens of megabytes.
+ROWS_PER_TASK = 500_000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def salted_join(
@@ -31,10 +36,16 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def spread_scan(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal out a scan of fewer files than there are cores, ahead of heavy work on each row.
+def oversized_groups(rows: DataFrame, group: Sequence[str], most_rows: int) -> DataFrame | None:
+    """The keys of the groups with more than ``most_rows`` rows, or None if there are none."""
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
+    oversized = checkpoint(sizes.where(F.col("_size") > most_rows).select(*group))
+    return None if oversized.isEmpty() else oversized
+
+
+def in_ranges(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows into even ranges for work whose cost lies in their number and not in their bytes.
 
-    A table of many files is parallel as it is and is not shuffled.
+    The explicit count keeps adaptive execution from merging the ranges for being small.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartitionByRange(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *by)

@@ -59,13 +59,13 @@ def parse_csv(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_files(listed: DataFrame) -> DataFrame:
-    """Parse listed files and add their ``canonical_names``.
+def parse_files(deliveries: DataFrame) -> DataFrame:
+    """List and parse the delivered files, and add their ``canonical_names``.
 
     A readable file that lacks a column of its kind's key gets the reason 'missing_key_column'.
     """
     kind = F.col("kind")
-    named = parse_csv(listed).withColumn(
+    named = parse_csv(list_files(deliveries)).withColumn(
         "canonical_names", F.transform("column_names", lambda name: canonical_name(name, kind))
     )
 

@@ -39,8 +39,13 @@ def _with_strengths(matches: DataFrame) -> DataFrame:
     )
     by_date = Window.partitionBy("team").orderBy(F.unix_date(F.col("match_date")))
 
+    def up_to(measure: str, days_ago: int) -> Column:
+        frame = by_date.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum(measure).over(frame), F.lit(0))
+
     def earlier(measure: str) -> Column:
-        return F.coalesce(F.sum(measure).over(by_date.rangeBetween(-MEMORY_DAYS, -1)), F.lit(0))
+        """Two running sums, because Spark adds up a sliding frame anew for every row."""
+        return up_to(measure, 1) - up_to(measure, MEMORY_DAYS + 1)
 
     def strength(goals: str) -> Column:
         in_usual_scores = F.greatest(earlier(goals), F.lit(0)) / USUAL_GOALS

@@ -5,7 +5,6 @@ A page stays one row until its tables are chosen, so reading and choosing need n
 
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +20,6 @@ from pitchledger.functions.markup import (
 from pitchledger.functions.text import absolute_url
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.operators.projection import computed_once, map_column
-from pitchledger.operators.skew import spread_scan
-
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(table_reader)
 
 LINK_KEY = ("comp_page_id", "team_url")
 LINK_COLUMNS = (*LINK_KEY, "league", "season", "team_name")
@@ -111,12 +106,10 @@ def team_links(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     )
 
 
-def read_pages(pages: DataFrame) -> DataFrame:
+def read_pages(pages: DataFrame, *keep: str) -> DataFrame:
     """``page_id`` and the array ``tables`` of its readable tables, null for a page without text."""
-    cut = (
-        spread_scan(pages, "page_id")
-        .select("page_id", readable_tables("html").alias("found"))
-        .select("page_id", "found.in_comment", "found.markup")
+    cut = pages.withColumn("found", readable_tables("html")).select(
+        "page_id", *keep, "found.in_comment", "found.markup"
     )
     grids = map_column(
         cut,
@@ -136,7 +129,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
             grid.body.alias("rows"),
         )
 
-    return grids.select("page_id", F.transform("grids", table).alias("tables"))
+    return grids.select("page_id", *keep, F.transform("grids", table).alias("tables"))
 
 
 def all_tables(pages: DataFrame) -> DataFrame:
@@ -199,8 +192,10 @@ def follow_links(pages: DataFrame, links: DataFrame, site: Site = DEFAULT_SITE)
     """
     fetches = latest_fetches(pages).withColumnRenamed("url", "team_url")
     linked = fetches.join(links, "team_url", "left_semi")
-    read = read_pages(pages.join(linked, "page_id", "left_semi")).select(
+    read = read_pages(pages.join(linked, "page_id", "left_semi"), "url", "fetched_at").select(
+        F.col("url").alias("team_url"),
         "page_id",
+        "fetched_at",
         F.array_size("tables").alias("table_count"),
         chosen_tables("tables", site).alias("chosen"),
     )
@@ -209,7 +204,7 @@ def follow_links(pages: DataFrame, links: DataFrame, site: Site = DEFAULT_SITE)
         .when(F.col("table_count") == 0, "no_tables")
         .otherwise("ok")
     )
-    return links.join(read.join(fetches, "page_id"), "team_url", "left").select(
+    return links.join(read, "team_url", "left").select(
         *LINK_COLUMNS, "page_id", "fetched_at", status.alias("status"), "chosen"
     )
 
@@ -227,7 +222,7 @@ def salvaged_rows(pages: DataFrame) -> DataFrame:
     'unclosed_cells' where rows or cells lack their end tags. ``table_no`` counts the page's table
     tags. ``complete`` is false for a last row that the cut went through.
     """
-    layered = spread_scan(pages, "page_id").select("page_id", page_layers("html").alias("layers"))
+    layered = pages.select("page_id", page_layers("html").alias("layers"))
     damaged = computed_once(layered, "layers").where(F.exists("layers", has_broken_table))
     untangled = map_column(
         damaged,

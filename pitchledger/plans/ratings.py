@@ -1,4 +1,4 @@
-"""Ratings of team strength, and the pools within which they can be compared."""
+"""Ratings that allow for the schedule, and the pools within which ratings can be compared."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,61 +8,18 @@ from pitchledger.operators.components import connected_components
 from pitchledger.operators.linear_system import solve
 from pitchledger.operators.merge import unused_id
 from pitchledger.operators.skew import salted_join
-from pitchledger.plans.played import appearances, named_matches, played_matches
-from pitchledger.runtime import materialize, run_folder
+from pitchledger.plans.played import appearances, named_matches
+from pitchledger.runtime import materialize
 from pitchledger.sources.model import Model
-from pitchledger.sources.tables import write_table
 
 AVERAGE_RATING = 1500.0
 # A lead of this many rating points makes a win ten times as likely as a loss.
 RATING_SCALE = 400.0
-ELO_K = 20.0
-FRIENDLIES = "Club Friendlies"
 # Every team is credited with this many draws against an average side.
 ANCHOR_DRAWS = 2
 RATING_TOLERANCE = 1e-6
 
 
-def competitive_matches(model: Model) -> DataFrame:
-    """The played matches that are not known to be friendlies."""
-    friendlies = model.competitions.where(F.col("competition") == FRIENDLIES)
-    return played_matches(model).join(friendlies, "competition_id", "left_anti")
-
-
-def elo_ratings(played: DataFrame) -> DataFrame:
-    """Elo ratings, updated at the end of each calendar month from the ratings at its start.
-
-    The months follow one another, and each is one parallel step over that month's pairings.
-    """
-    pairings = (
-        played.groupBy(F.trunc("match_date", "month").alias("month"), "home_team", "away_team")
-        .agg(
-            F.count("*").alias("played"),
-            *tally("home_goals", "away_goals"),
-        )
-        .hint("rebalance", "month")
-    )
-    pairings = write_table(pairings, run_folder(played.sparkSession, "pairings"), "month")
-    months = sorted(row.month for row in pairings.select("month").distinct().collect())
-    ratings = materialize(
-        pairings.select(F.explode(F.array("home_team", "away_team")).alias("team"), "played")
-        .groupBy("team")
-        .agg(*totals("played"), F.lit(AVERAGE_RATING).alias("rating"))
-    )
-
-    expected = 1 / (1 + F.pow(10.0, (F.col("away_rating") - F.col("home_rating")) / RATING_SCALE))
-    gain = ELO_K * (F.col("wins") + F.col("draws") / 2 - F.col("played") * expected)
-    changes = F.stack(F.lit(2), "home_team", F.lit(0), gain, "away_team", F.lit(0), -gain)
-    updated = totals("played", "rating")
-    for month in months:
-        rated = pairings.where(F.col("month") == month)
-        for side in ("home", "away"):
-            before = ratings.drop("played").toDF(f"{side}_team", f"{side}_rating")
-            rated = rated.join(before, f"{side}_team")
-        ratings = materialize(ratings.union(rated.select(changes)).groupBy("team").agg(*updated))
-    return ratings
-
-
 def schedule_adjusted_ratings(played: DataFrame) -> DataFrame:
     """Per season, ratings that equal the opponents' average plus a share of the win margin.
 
@@ -80,10 +37,10 @@ def schedule_adjusted_ratings(played: DataFrame) -> DataFrame:
         .withColumn("node", unused_id(["season_id", "team"], 0))
     )
     nodes = teams.select("season_id", "team", "node")
-    links = materialize(
+    links = (
         meetings.join(nodes, ["season_id", "team"])
         .join(nodes.toDF("season_id", "opponent", "other"), ["season_id", "opponent"])
-        .select("node", "other", F.col("played").alias("weight"))
+        .select("season_id", "node", "other", F.col("played").alias("weight"))
     )
     equations = teams.withColumns(
         {
@@ -93,7 +50,8 @@ def schedule_adjusted_ratings(played: DataFrame) -> DataFrame:
     )
     above_average = F.col("solution")
     opponents_above = (F.col("diagonal") * above_average - F.col("target")) / F.col("played")
-    return equations.join(solve(equations, links, RATING_TOLERANCE), "node").select(
+    solved = solve(equations, links, "season_id", RATING_TOLERANCE)
+    return equations.join(solved, "node").select(
         "season_id",
         "team",
         "played",

@@ -44,13 +44,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, which loops need.
 
     A checkpoint inherits the size estimate of its plan, and every join multiplies that. A table
     has its true size, by which Spark then decides whether it may be broadcast.
     """
-    return write_table(rows, run_folder(rows.sparkSession, "step"))
+    return write_table(rows, run_folder(rows.sparkSession, "step"), *partition_by)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

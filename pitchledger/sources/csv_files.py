@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from pitchledger.functions.text import folder_label
 from pitchledger.operators.merge import unused_id
+from pitchledger.operators.skew import in_ranges
 from pitchledger.sources import paths
 from pitchledger.sources.schemas import SCHEMAS
 from pitchledger.sources.tables import empty_table
@@ -23,6 +24,11 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 RECORDS_PER_FILE = 1_000_000
+# On a mounted disk Hadoop would put a hidden checksum file beside each of the many small files.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -39,10 +45,9 @@ def replace_csv_folders(rows: DataFrame, root: str, *by: str) -> None:
     """Write a CSV folder per value of ``by``. Folders for which there are no rows stay."""
     folders = folder_columns(*by)
     (
-        rows.withColumns(folders)
-        .hint("rebalance", *folders)
+        in_ranges(rows.withColumns(folders), *folders)
         .write.mode("overwrite")
-        .options(**DIALECT, partitionOverwriteMode="dynamic")
+        .options(**DIALECT, **NO_CHECKSUM_FILES, partitionOverwriteMode="dynamic")
         .partitionBy(*folders)
         .csv(root)
     )
@@ -61,21 +66,20 @@ def write_csv_texts(files: DataFrame, root: str, *by: str) -> None:
     """
     folders = folder_columns(*by)
     (
-        files.withColumns(folders)
+        in_ranges(files.withColumns({**folders, "tie": F.crc32("csv_text")}), *folders, "tie")
         .select(*folders, "csv_text")
         .write.mode("overwrite")
-        .options(maxRecordsPerFile=1, partitionOverwriteMode="static")
+        .options(**NO_CHECKSUM_FILES, maxRecordsPerFile=1, partitionOverwriteMode="static")
         .partitionBy(*folders)
         .text(root)
     )
 
 
 def read_csv_texts(spark: SparkSession, root: str, *by: str) -> DataFrame:
-    """The files of ``write_csv_texts``: ``path``, ``csv_text`` and the folder columns."""
+    """The files of ``write_csv_texts``: ``csv_text`` and the folder columns."""
     schema = ", ".join(f"{name} string" for name in ("csv_text", *folder_columns(*by)))
-    texts = spark.read.schema(schema).text(root, wholetext=True)
-    files = texts.withColumn("path", F.col("_metadata.file_path"))
-    return files if texts.inputFiles() else empty_table(spark, files.schema)
+    files = spark.read.schema(schema).text(root, wholetext=True)
+    return files if files.inputFiles() else empty_table(spark, files.schema)
 
 
 def read_team_folders(spark: SparkSession, root: str, league: str, season: str) -> DataFrame:

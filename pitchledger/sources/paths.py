@@ -1,5 +1,7 @@
 """Listing and marking folders on whichever file system the session is set up for."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
@@ -16,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of one of a DataFrame's input files."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     file_system, location = _locate(spark, path)

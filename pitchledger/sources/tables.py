@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
+from pitchledger.sources import paths
 from pitchledger.sources.schemas import SCHEMAS
 
 RAW_TABLES = {FIXTURES: "raw_fixtures", PLAYER_STATS: "raw_player_stats"}
+# By default Spark gives no task fewer bytes of a file than this.
+SMALLEST_SPLIT = 4 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,6 +23,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table whose every row needs heavy work, dealt out if its scan would leave cores idle.
+
+    A table of some megabytes a core is parallel as it is and is not shuffled.
+    """
+    table = read_table(spark, folder, name)
+    files, cores = table.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(files) >= cores or sum(paths.size(spark, f) for f in files) >= cores * SMALLEST_SPLIT:
+        return table
+    return table.repartition(cores, table.columns[0])
+
+
 def read_raw(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """The landed rows of one kind."""
     return read_table(spark, folder, RAW_TABLES[kind])

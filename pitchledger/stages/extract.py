@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pitchledger.functions.csv_text import split_fields, split_records
 from pitchledger.kinds import ALL_TEAMS
 from pitchledger.operators.merge import unused_id
+from pitchledger.operators.projection import computed_once
 from pitchledger.plans import page_exports
-from pitchledger.plans.page_exports import COMBINED_FOLDERS, TEAM_FOLDERS
+from pitchledger.plans.page_exports import COMBINED_FOLDERS, TAGS, TEAM_FOLDERS
 from pitchledger.plans.pages import DEFAULT_SITE, Site, follow_links, team_links, team_tables
 from pitchledger.runtime import checkpoint, concurrently
 from pitchledger.sources.csv_files import folder_columns, read_csv_texts, write_csv_texts
@@ -40,24 +41,32 @@ def extract(pages: DataFrame, root: str, site: Site = DEFAULT_SITE) -> DataFrame
 def extracted_deliveries(links: DataFrame, root: str) -> DataFrame:
     """The team files under ``root`` as a ``team_files`` table, plus the ``page_id`` of each.
 
-    A file counts as scraped when its page was fetched. Its last cell, the team's URL, leads to
-    that page in the ``links`` report.
+    A file counts as scraped when its page was fetched. Its last two cells, the team's name and
+    URL, lead to that page in the ``links`` report.
     """
-    files = read_csv_texts(links.sparkSession, f"{root}/teams", *TEAM_FOLDERS).withColumns(
-        {
-            "file_id": unused_id(["path"], 0),
-            "team_url": F.element_at(split_fields(F.element_at(split_records("csv_text"), -1)), -1),
-        }
+    files = (
+        read_csv_texts(links.sparkSession, f"{root}/teams", *TEAM_FOLDERS)
+        .withColumn("last_record", F.element_at(split_records("csv_text"), -1))
+        .withColumn("tags", F.slice(split_fields(F.col("last_record")), -len(TAGS), len(TAGS)))
     )
-    scrape = folder_columns("league", "season")
-    fetches = links.select("league", "season", "team_url", "page_id", "fetched_at").distinct()
-    return files.join(fetches.withColumns(scrape), [*scrape, "team_url"]).select(
-        "file_id",
-        "league",
-        "season",
-        F.lit(None).cast("string").alias("folder"),
-        F.concat("kind_dir", F.lit(".csv")).alias("file_name"),
-        F.col("fetched_at").alias("scraped_at"),
-        "csv_text",
-        "page_id",
+    folders = folder_columns(*COMBINED_FOLDERS)
+    origins = (
+        links.select("league", "season", F.array(*TAGS).alias("tags"), "page_id", "fetched_at")
+        .distinct()
+        .withColumn("kind", F.explode(F.lit([PLAYER_STATS, FIXTURES])))
+        .withColumns({**folders, "file_id": unused_id([*COMBINED_FOLDERS, "tags"], 0)})
+    )
+    return (
+        computed_once(files, "tags")
+        .join(origins, [*folders, "tags"])
+        .select(
+            "file_id",
+            "league",
+            "season",
+            F.lit(None).cast("string").alias("folder"),
+            F.concat("kind", F.lit(".csv")).alias("file_name"),
+            F.col("fetched_at").alias("scraped_at"),
+            "csv_text",
+            "page_id",
+        )
     )

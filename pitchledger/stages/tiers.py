@@ -9,25 +9,19 @@ from pyspark.sql import functions as F
 
 from pitchledger.kinds import FIXTURES, GENERIC, KINDS, PLAYER_STATS
 from pitchledger.operators.projection import union_by_name
-from pitchledger.operators.skew import spread_scan
 from pitchledger.plans.cleaning import Cleaner, clean_generic, fixture_cleaner, player_cleaner
-from pitchledger.plans.files import bronze_records, file_verdicts, list_files, parse_files, raw_rows
+from pitchledger.plans.files import bronze_records, file_verdicts, parse_files, raw_rows
 from pitchledger.runtime import concurrently
 from pitchledger.sources import paths
 from pitchledger.sources.tables import table_path, write_table
 
 
-def parsed_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The delivered CSV files, routed by name and split into records."""
-    return parse_files(list_files(spread_scan(deliveries, "file_id")))
-
-
 def screen_files(deliveries: DataFrame, root: str) -> DataFrame:
     """Write the bad files to ``quarantine`` and the others' records to ``accepted``.
 
     Returns the verdict on every file.
     """
-    parsed = parsed_deliveries(deliveries)
+    parsed = parse_files(deliveries)
     records = bronze_records(parsed.where(F.isnull("reason")))
     verdicts, _ = concurrently(
         deliveries.sparkSession,
@@ -54,7 +48,7 @@ def land_new_files(deliveries: DataFrame, path: str) -> DataFrame:
     if paths.exists(spark, path):
         landed = spark.read.schema("file_id bigint").parquet(path).distinct()
         deliveries = deliveries.join(landed, "file_id", "left_anti")
-    records = bronze_records(parsed_deliveries(deliveries))
+    records = bronze_records(parse_files(deliveries))
     records.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("kind").parquet(path)
     return spark.read.schema(records.schema).parquet(path)
 
@@ -98,7 +92,7 @@ def build_tiers(
     Rejected files go to ``quarantine`` with their text and reason.
     """
     spark = deliveries.sparkSession
-    parsed = parsed_deliveries(deliveries).where(F.col("kind").isin(*kinds))
+    parsed = parse_files(deliveries).where(F.col("kind").isin(*kinds))
     files, bronze = concurrently(
         spark,
         [

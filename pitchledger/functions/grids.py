@@ -1,0 +1,78 @@
+"""Laying a table's cells out in rows and columns, inside a Spark task."""
+
+import re
+from itertools import takewhile
+
+from pitchledger.functions.markup import ATTRIBUTES, Cell, read_cell
+
+Row = list[str | None]
+
+_SECTION_TAG = re.compile(rf"<(/?t(?:head|body|foot)){ATTRIBUTES}", re.I)
+_ROW_START = re.compile(r"<tr[\s/>]", re.I)
+_CELL_START = re.compile(r"<t(?=[dh][\s/>])", re.I)
+_REMEMBERED_CELLS = 50_000
+
+
+def _spread_spans(rows: list[list[Cell]]) -> list[list[Cell]]:
+    """The rows of one section, with a spanning cell in every place that it covers."""
+    if not any(cell.span for row in rows for cell in row):
+        return rows
+    grid: list[dict[int, Cell]] = [{} for _ in rows]
+    for row_no, (cells, taken) in enumerate(zip(rows, grid, strict=True)):
+        column = 0
+        for cell in cells:
+            while column in taken:
+                column += 1
+            taken[column] = cell
+            if cell.span:
+                height, width = cell.span
+                for covered in grid[row_no : row_no + height]:
+                    for place in range(column, column + width):
+                        covered.setdefault(place, cell)
+    gap = Cell()
+    return [[row.get(place, gap) for place in range(max(row, default=-1) + 1)] for row in grid]
+
+
+class _KnownCells(dict):
+    def __missing__(self, markup: str) -> Cell:
+        if len(self) >= _REMEMBERED_CELLS:
+            self.clear()
+        return self.setdefault(markup, read_cell(markup))
+
+
+class GridReader:
+    """Reads table after table. Most cells recur, so it works each one out only once."""
+
+    def __init__(self) -> None:
+        self._known = _KnownCells()
+
+    def _rows(self, section: str) -> list[list[Cell]]:
+        known = self._known
+        before_rows, *rows = [
+            [known[markup] for markup in _CELL_START.split(row)[1:]]
+            for row in _ROW_START.split(section)
+        ]
+        return [before_rows, *rows] if before_rows else rows
+
+    def read(self, markup: str) -> tuple[list[Row], list[Row]]:
+        """A table's header rows and its other rows, footer last, all padded to the widest.
+
+        Without a ``thead``, the leading rows of nothing but ``th`` cells are the header.
+        """
+        pieces = ["tbody", "", *_SECTION_TAG.split(markup)]
+        header, body, foot, as_written = [], [], [], []
+        for tag, content in zip(pieces[::3], pieces[2::3], strict=True):
+            rows = self._rows(content)
+            section = {"thead": header, "tfoot": foot}.get(tag.lower(), body)
+            section += _spread_spans(rows)
+            if section is body:
+                as_written += rows
+        if not header:
+            titles = takewhile(lambda row: row and all(cell.is_title for cell in row), as_written)
+            depth = len(list(titles))
+            header, body = body[:depth], body[depth:]
+        width = max(map(len, header + body + foot), default=0)
+        return (
+            [[cell.text for cell in row] + [None] * (width - len(row)) for row in header],
+            [[cell.value for cell in row] + [None] * (width - len(row)) for row in body + foot],
+        )

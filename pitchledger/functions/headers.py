@@ -73,11 +73,16 @@ def unique_names(names: Column) -> Column:
     return F.transform(names, numbered)
 
 
-def names_of_filled_cells(names: Column | str, cells: Column | str) -> Column:
-    """The names, with null where the cell is null. Lookups then skip empty namesakes."""
-    return F.zip_with(names, cells, lambda name, cell: F.when(cell.isNotNull(), name))
+def position_of(names: Column | str, name: Column | str) -> Column:
+    """The index of the leftmost column called ``name``, at which ``get`` finds null if none is."""
+    return (F.array_position(names, name) - 1).cast("int")
 
 
-def cell_named(names: Column | str, cells: Column | str, name: Column | str) -> Column:
-    """The cell of the leftmost column called ``name``, null if there is none."""
-    return F.get(cells, (F.array_position(names, name) - 1).cast("int"))
+def with_namesakes_merged(names: Column, cells: Column) -> Column:
+    """The cells, with the leftmost filled one of each name in all columns of that name."""
+    filled = F.zip_with(names, cells, lambda name, cell: F.when(cell != "", name))
+
+    def merged(filled_names: Column) -> Column:
+        return F.transform(names, lambda name: F.get(cells, position_of(filled_names, name)))
+
+    return F.transform(F.array(filled), merged)[0]

@@ -1,53 +1,135 @@
-"""Cutting pages into the markup of their tables, so that nothing else leaves the JVM."""
+"""Finding the tables, cells and links in a page's markup. These helpers run inside Spark tasks.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# Scripts, style sheets and comments, whichever starts first. Group 2 is a comment's text.
-_NOT_SHOWN = r"(?is)<(?:(script|style)[\s/>].*?(?:</\1\s*>|\z)|!--(.*?)(?:-->|\z))"
-# A table that closes before another one opens.
-_CLOSED_TABLE = r"(?i)<table[\s/>](?:[^<]++|<(?!/?table[\s/>]))*+</table\s*>"
-_CELL_START = r"(?i)<t[dh][\s/>]"
-
-
-def page_layers(html: Column | str) -> Column:
-    """The markup that a page shows, followed by the markup inside each of its comments."""
-    comments = F.array_remove(F.regexp_extract_all(html, F.lit(_NOT_SHOWN), 2), "")
-    return F.transform(
-        F.concat(F.array(html), comments), lambda layer: F.regexp_replace(layer, _NOT_SHOWN, "")
-    )
+Entities need the HTML character table and nested tags need a stack. Spark has expressions for
+neither.
+"""
 
+import re
+from dataclasses import dataclass, field
+from html import unescape
+from typing import NamedTuple
 
-def closed_tables(html: Column | str) -> Column:
-    """Structs of ``in_comment`` and ``markup`` for a page's tables, the commented ones last.
-
-    Of nested tables only the innermost is taken.
-    """
-
-    def tables_of(layer: Column, layer_no: Column) -> Column:
-        return F.transform(
-            F.regexp_extract_all(layer, F.lit(_CLOSED_TABLE), 0),
-            lambda markup: F.struct((layer_no > 0).alias("in_comment"), markup.alias("markup")),
+# What follows a tag's name. A '>' inside a quoted value does not end the tag.
+ATTRIBUTES = r"""(?=[\s/>])((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>"""
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""")
+_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+{ATTRIBUTES}")
+# Scripts, style sheets and comments, whichever starts first. Group 2 is a comment's text.
+_NOT_SHOWN = re.compile(
+    r"<(?:(script|style)[\s/>].*?(?:</\1\s*>|\Z)|!--((?:[^-]++|-(?!->))*+)(?:-->)?)", re.I | re.S
+)
+_TABLE_TAG = re.compile(rf"<(/?)table{ATTRIBUTES}", re.I)
+_CUT_TAG = re.compile(r"<[^<>]*+\Z")
+_ROW_OR_CELL_TAG = re.compile(r"<(/?)t[dhr][\s/>]", re.I)
+_ROW_TAG = re.compile(r"<(/?)tr[\s/>]", re.I)
+_CELL = re.compile(rf"([dh]){ATTRIBUTES}((?:[^<]++|<(?!/t[dhr][\s/>]))*+)", re.I)
+_LINK = re.compile(rf"<a{ATTRIBUTES}((?:[^<]++|<(?!/?(?:a|t[dhr])[\s/>]))*+)", re.I)
+_THOUSANDS = re.compile(r"[0-9]{1,3}(?:,[0-9]{3})+")
+_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,8})")
+# HTML's own limit on colspan.
+_WIDEST_SPAN = 1000
+
+
+@dataclass
+class Table:
+    """A table of a page. Its ``markup`` leaves out the tables that it holds, if it ``nests``."""
+
+    in_comment: bool
+    closed: bool = False
+    nests: bool = False
+    parts: list[str] = field(default_factory=list)
+
+    @property
+    def markup(self) -> str:
+        """What stands between the table's own tags, less a last tag that is cut in two."""
+        markup = "".join(self.parts)
+        return markup if self.closed else _CUT_TAG.sub("", markup)
+
+    @property
+    def fault(self) -> str | None:
+        """'cut_off', 'nested' or 'unclosed_cells'; None for a table that is well formed."""
+        if not self.closed:
+            return "cut_off"
+        if self.nests:
+            return "nested"
+        slashes = _ROW_OR_CELL_TAG.findall(self.markup)
+        return None if slashes.count("/") == slashes.count("") else "unclosed_cells"
+
+    @property
+    def cut_in_row(self) -> bool:
+        """Whether the page breaks off inside the table's last row."""
+        return not self.closed and _ROW_TAG.findall(self.markup)[-1:] == [""]
+
+
+class Cell(NamedTuple):
+    """A cell. ``value`` is its ``text`` without thousands separators."""
+
+    text: str | None = None
+    value: str | None = None
+    is_title: bool = False
+    # The rows and columns that the cell covers, None if just its own place.
+    span: tuple[int, int] | None = None
+
+
+def _tables_of(layer: str, in_comment: bool) -> list[Table]:
+    pieces = _TABLE_TAG.split(layer)
+    tables, still_open = [], []
+    for closing, content in zip(pieces[1::3], pieces[3::3], strict=True):
+        if not closing:
+            if still_open:
+                still_open[-1].nests = True
+            tables.append(Table(in_comment))
+            still_open.append(tables[-1])
+        elif still_open:
+            still_open.pop().closed = True
+        if still_open:
+            still_open[-1].parts.append(content)
+    return tables
+
+
+def page_tables(html: str) -> list[Table]:
+    """Every table that opens on a page, in document order but with the commented ones last."""
+    pieces = _NOT_SHOWN.split(html)
+    tables = _tables_of("".join(pieces[::3]), in_comment=False)
+    for comment in filter(None, pieces[2::3]):
+        tables += _tables_of(_NOT_SHOWN.sub("", comment), in_comment=True)
+    return tables
+
+
+def closed_tables(html: str) -> list[Table]:
+    """The tables that have their end tag and hold no other."""
+    return [table for table in page_tables(html) if table.closed and not table.nests]
+
+
+def _attribute(attributes: str, wanted: str) -> str:
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == wanted:
+            return unescape("".join(value))
+    return ""
+
+
+def _span(attributes: str, name: str) -> int:
+    found = name in attributes.lower() and _SPAN.match(_attribute(attributes, name))
+    return int(found[1]) if found else 1
+
+
+def read_cell(markup: str) -> Cell:
+    """The cell whose markup goes on like this after its '<t'; empty if its tag is cut off."""
+    found = _CELL.match(markup)
+    if found is None:
+        return Cell()
+    letter, attributes, content = found.groups()
+    text = " ".join(unescape(_TAG.sub("", content)).split())
+    value = text.replace(",", "") if _THOUSANDS.fullmatch(text) else text
+    span = _span(attributes, "rowspan"), min(_span(attributes, "colspan"), _WIDEST_SPAN)
+    return Cell(text or None, value or None, letter in "hH", None if span == (1, 1) else span)
+
+
+def read_links(markup: str) -> list[tuple[str, str]]:
+    """The target and text of each link. Every piece of text between tags is trimmed."""
+    return [
+        (
+            _attribute(attributes, "href"),
+            "".join(unescape(piece).strip() for piece in _TAG.split(content)[::2]),
         )
-
-    return F.flatten(F.transform(page_layers(html), tables_of))
-
-
-def readable_tables(html: Column | str) -> Column:
-    """The closed tables that have at least one cell."""
-    return F.filter(closed_tables(html), lambda table: table.markup.rlike(_CELL_START))
-
-
-def _count(markup: Column | str, pattern: str) -> Column:
-    return F.regexp_count(markup, F.lit(pattern))
-
-
-def has_unbalanced_cells(markup: Column | str) -> Column:
-    """Whether rows and cells open more or less often than they close."""
-    return _count(markup, r"(?i)<t[dhr][\s/>]") != _count(markup, r"(?i)</t[dhr]\s*>")
-
-
-def has_broken_table(markup: Column | str) -> Column:
-    """Whether a table holds another, never closes, or has unbalanced cells."""
-    not_all_closed = _count(markup, r"(?i)<table[\s/>]") != _count(markup, _CLOSED_TABLE)
-    return not_all_closed | has_unbalanced_cells(markup)
+        for attributes, content in _LINK.findall(markup)
+    ]

@@ -6,12 +6,12 @@ Every stage replaces its own output, so a stopped job is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchledger.functions.scoring import totals
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.operators.skew import in_ranges
-from pitchledger.plans.natural_keys import keyed_player_stats, keyed_teams
-from pitchledger.plans.reports import leading_scorers, table_totals
-from pitchledger.plans.scraped import PLAYER_KEY, SQUAD_KEY
+from pitchledger.plans.natural_keys import keyed_teams
+from pitchledger.plans.reports import leading_scorers, result_tallies, table_totals
+from pitchledger.plans.scraped import SQUAD_KEY
+from pitchledger.plans.standings import season_totals
 from pitchledger.runtime import checkpoint, run_folder
 from pitchledger.sources.model import ModelStore
 from pitchledger.sources.tables import read_spread
@@ -37,7 +37,8 @@ def pages_to_league_table(
     league_matches = loadable(FIXTURES).where(F.col("comp") == F.col("league"))
     store = ModelStore(spark, f"{root}/model")
     model = load_batch(store, league_matches, loadable(PLAYER_STATS), rebuild=True).after
-    return table_totals(model.match_results.join(keyed_teams(model), "team_id"), *SQUAD_KEY)
+    tallies = result_tallies(model.match_results, "team_id")
+    return table_totals(tallies.join(keyed_teams(model), "team_id"), *SQUAD_KEY)
 
 
 def files_to_top_scorers(
@@ -52,5 +53,4 @@ def files_to_top_scorers(
         tables=["player_stats"],
         rebuild=True,
     )
-    goals = keyed_player_stats(load.after).groupBy(*PLAYER_KEY).agg(*totals("goals"))
-    return leading_scorers(goals, *SQUAD_KEY)
+    return leading_scorers(season_totals(load.after), *SQUAD_KEY)

@@ -16,7 +16,8 @@ def extract_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every table of every page, commented ones too, with one name per column."""
-    return pages.all_tables(read_spread(spark, data_dir, "site_pages")).drop("rows")
+    stored = read_spread(spark, data_dir, "site_pages")
+    return pages.all_tables(stored, with_rows=False).drop("rows")
 
 
 def extract_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def extract_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each page's player table and fixtures table, and name the columns worth keeping."""
-    read = pages.read_pages(read_spread(spark, data_dir, "site_pages"))
+    read = pages.read_pages(read_spread(spark, data_dir, "site_pages"), with_rows=False)
     return read.select("page_id", F.inline(pages.chosen_tables("tables"))).select(
         "page_id", "kind", "table_no", F.col("column_names").alias("kept_columns")
     )

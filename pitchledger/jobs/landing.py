@@ -13,7 +13,7 @@ from pitchledger.stages import tiers
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return files.parse_files(read_spread(spark, data_dir, "team_files"))
+    return files.bronze_files(read_spread(spark, data_dir, "team_files"))
 
 
 def scan_team_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +35,26 @@ def land_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Add the records of files not landed before to BRONZE, as text and with their lineage."""
     path = f"{run_folder(spark, 'tiers', out_dir)}/BRONZE"
     bronze = tiers.land_new_files(read_spread(spark, data_dir, "team_files"), path)
-    return bronze.select("file_id", "line_no", "folder", "file_name", "column_names", "cells")
+    records = files.file_records(bronze, "file_id", "folder", "file_name")
+    return records.select("file_id", "line_no", "folder", "file_name", "column_names", "cells")
 
 
 def quarantine_bad_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Set damaged files aside whole, with the reason, and write the records of the others."""
-    root = run_folder(spark, "screening", out_dir)
-    verdicts = tiers.screen_files(read_spread(spark, data_dir, "team_files"), root)
-    return verdicts.select("file_id", "kind", "accepted", "reason", "records")
+    """Set damaged files aside whole, with the reason, and write the records of the others.
+
+    The written table has the folders ``verdict=accepted`` and ``verdict=quarantine``.
+    """
+    path = table_path(run_folder(spark, "screened-files", out_dir), "files")
+    screened = tiers.screen_files(read_spread(spark, data_dir, "team_files"), path)
+    return screened.select(
+        "file_id",
+        "kind",
+        F.isnull("reason").alias("accepted"),
+        "reason",
+        F.col("record_count").alias("records"),
+    )
 
 
 def canonical_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +65,7 @@ def canonical_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_stats_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all teams' player files as one CSV table, aligned by column name and still text."""
     own_files = _parsed(spark, data_dir).where(~F.col("combined"))
-    rows = files.raw_rows(files.bronze_records(own_files), PLAYER_STATS)
+    rows = files.raw_rows(own_files, PLAYER_STATS)
     columns = (*cleaning.player_cleaner().columns, "team_url")
     combined = checkpoint(rows.withColumnRenamed("team_name", "team").select(*columns))
     write_csv(combined, f"{run_folder(spark, 'combined', out_dir)}/{ALL_TEAMS}_{PLAYER_STATS}.csv")
@@ -66,7 +76,8 @@ def clean_generic_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write files of no known kind to SILVER, without repeats and with missing numbers as 0."""
-    records = files.file_records(_parsed(spark, data_dir).where(F.col("kind") == GENERIC), "file_id")
+    generic = _parsed(spark, data_dir).where(F.col("kind") == GENERIC)
+    records = files.file_records(generic, "file_id")
     path = table_path(f"{run_folder(spark, 'tiers', out_dir)}/SILVER", GENERIC)
     return cleaning.generic_cells(write_table(cleaning.clean_generic(records), path))
 

@@ -73,7 +73,8 @@ def near_pairs(
         )
 
     def compare(probes: DataFrame, entries: DataFrame) -> DataFrame:
-        pairs = probes.drop("rest", "length").join(entries.drop("rest", "length"), [*group, "block"])
+        working = ("rest", "length")
+        pairs = probes.drop(*working).join(entries.drop(*working), [*group, "block"])
         edits = F.levenshtein(left_text, right_text, most_edits)
         return pairs.drop("block").withColumn("edits", edits).where(F.col("edits") >= 0)
 

@@ -1,67 +1,87 @@
 """Turning repeated observations into a history of versions."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchledger.operators.skew import ROWS_PER_TASK, by_group_size, in_stretches, oversized_groups
 from pitchledger.runtime import checkpoint
 
-SLICE_SECONDS = 3600
-
 
 def versions(
-    rows: DataFrame, key: Sequence[str], values: Sequence[str], time: str, ties: Sequence[str]
+    rows: DataFrame,
+    key: Sequence[str],
+    values: Sequence[str],
+    order: Sequence[str],
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """The rows at which a key's ``values`` change, in order of ``time`` and then ``ties``.
+    """The rows at which a key's ``values`` change along ``order``, whose first column is a time.
 
-    Each gets ``version_no``, ``valid_from`` and ``valid_to``. A key may be observed any number of
-    times, so its rows are compared within slices of time. Only the first row of each slice, with
-    a summary of the rest, goes through the window over the whole key.
+    Each gets ``version_no``, ``valid_from`` and ``valid_to``. The rows are read more than once.
     """
-    value = F.struct(*values)
-    seconds = F.unix_seconds(F.col(time))
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(time, *ties)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    changes = checkpoint(
-        rows.withColumn("_slice", seconds - F.pmod(seconds, F.lit(SLICE_SECONDS)))
-        .withColumn("_changed", ~value.eqNullSafe(F.lag(value).over(in_slice)))
-        .where("_changed")
-        .withColumns(
-            {
-                "_step": F.row_number().over(in_slice),
-                "_steps": F.count("*").over(whole_slice),
-                "_closing": F.last(value).over(whole_slice),
-                "_next": F.lead(time).over(in_slice),
-            }
-        )
+    layout = {"key": key, "value": F.struct(*values), "order": order}
+    return by_group_size(
+        rows,
+        oversized_groups(rows, key, rows_per_task),
+        partial(_in_one_window, **layout),
+        partial(_stretch_by_stretch, **layout),
     )
 
-    by_slice = Window.partitionBy(*key).orderBy("_slice")
-    later = Window.partitionBy(*key).orderBy(F.desc("_slice"))
-    added = F.col("_steps") - 1 + F.col("_changed").cast("int")
-    first_change = F.when(F.col("_changed"), F.col(time)).otherwise(F.col("_next"))
-    openers = (
-        changes.where(F.col("_step") == 1)
-        .withColumn("_changed", ~value.eqNullSafe(F.lag("_closing").over(by_slice)))
-        .withColumns(
+
+def _in_one_window(
+    rows: DataFrame, key: Sequence[str], value: Column, order: Sequence[str]
+) -> DataFrame:
+    in_order = Window.partitionBy(*key).orderBy(*order)
+    marked = rows.withColumn("changed", ~value.eqNullSafe(F.lag(value).over(in_order)))
+    return marked.where("changed").select(
+        *rows.columns,
+        F.row_number().over(in_order).alias("version_no"),
+        F.col(order[0]).alias("valid_from"),
+        F.lead(order[0]).over(in_order).alias("valid_to"),
+    )
+
+
+def _stretch_by_stretch(
+    rows: DataFrame, key: Sequence[str], value: Column, order: Sequence[str]
+) -> DataFrame:
+    """Find the versions within stretches of a key's rows, and then mend the seams.
+
+    Only the first version of each stretch, with a summary of the rest, meets the key's others.
+    """
+    stretch = [*key, "stretch"]
+    whole_stretch = Window.partitionBy(*stretch)
+    local = _in_one_window(in_stretches(rows.distinct(), *key, *order), stretch, value, order)
+    local = checkpoint(
+        local.withColumns(
             {
-                "_before": F.sum(added).over(by_slice) - F.col("_steps"),
-                "_after": F.min(first_change).over(
-                    later.rowsBetween(Window.unboundedPreceding, -1)
-                ),
+                "steps": F.max("version_no").over(whole_stretch),
+                "closing": F.max_by(value, "version_no").over(whole_stretch),
             }
         )
     )
-    carried = openers.where(F.col("_steps") > 1).select(*key, "_slice", "_before", "_after")
-    others = changes.where(F.col("_step") > 1).join(carried, [*key, "_slice"])
+    forwards = Window.partitionBy(*key).orderBy("stretch")
+    backwards = Window.partitionBy(*key).orderBy(F.desc("stretch"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    added = F.col("steps") - 1 + F.col("changed").cast("int")
+    first_change = F.when(F.col("changed"), F.col("valid_from")).otherwise(F.col("valid_to"))
+    openers = (
+        local.where(F.col("version_no") == 1)
+        .withColumn("changed", ~value.eqNullSafe(F.lag("closing").over(forwards)))
+        .withColumn("versions_before", F.sum(added).over(forwards) - F.col("steps"))
+        .withColumn("next_change", F.min(first_change).over(later))
+    )
+    seams = openers.select(*stretch, "versions_before", "next_change")
+    others = local.where(F.col("version_no") > 1).join(seams, stretch)
     return (
-        openers.where("_changed")
+        openers.where("changed")
+        .drop("changed")
         .unionByName(others)
         .select(
             *rows.columns,
-            (F.col("_before") + F.col("_step")).cast("int").alias("version_no"),
-            F.col(time).alias("valid_from"),
-            F.coalesce("_next", "_after").alias("valid_to"),
+            (F.col("versions_before") + F.col("version_no")).cast("int").alias("version_no"),
+            "valid_from",
+            F.coalesce("valid_to", "next_change").alias("valid_to"),
         )
     )

@@ -21,21 +21,31 @@ def unused_id(key: Sequence[str], highest_used: int) -> Column:
 
 
 def match_keys(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str, highest_used: int
+    incoming: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    id_column: str,
+    highest_used: int,
+    inherited: Sequence[str] = (),
 ) -> DataFrame:
     """Give each incoming row, one per key, its id and the number of ``stored_rows`` with its key.
 
-    A stored key has its smallest stored id, and any other key gets an unused one.
+    A stored key has its smallest stored id, and that row's values in the ``inherited`` columns.
+    Any other key gets an unused id.
     """
     known = stored.groupBy(*key).agg(
-        F.min(id_column).alias(id_column), F.count("*").alias("stored_rows")
+        F.min(id_column).alias(id_column),
+        F.count("*").alias("stored_rows"),
+        *(F.min_by(name, id_column).alias(f"_{name}") for name in inherited),
     )
-    return incoming.join(known, list(key), "left").withColumns(
+    matched = incoming.join(known, list(key), "left").withColumns(
         {
             id_column: F.coalesce(id_column, unused_id(key, highest_used)),
             "stored_rows": F.coalesce("stored_rows", F.lit(0)),
+            **{name: F.coalesce(f"_{name}", name) for name in inherited},
         }
     )
+    return matched.select(*incoming.columns, id_column, "stored_rows")
 
 
 def insert_absent(table: DataFrame, matched: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
+# Whole pages become Python objects only this many at a time.
+ROWS_AT_ONCE = 64
+
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, with these costly columns shielded from the filters that follow.
@@ -30,9 +33,11 @@ def map_column(
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(source).to_pylist()
-            results = [None if value is None else function(value) for value in values]
-            yield batch.drop_columns(source).append_column(result, pa.array(results, arrow_type))
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                few = batch.slice(start, ROWS_AT_ONCE)
+                values = few.column(source).to_pylist()
+                results = [None if value is None else function(value) for value in values]
+                yield few.drop_columns(source).append_column(result, pa.array(results, arrow_type))
 
     return rows.mapInArrow(convert, StructType([*rows.drop(source).schema, field]))
 

@@ -4,7 +4,7 @@ A join between two stored tables is left to adaptive execution, which broadcasts
 has measured as small and otherwise splits oversized partitions. No plan forces a broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,27 @@ def oversized_groups(rows: DataFrame, group: Sequence[str], most_rows: int) -> D
     return None if oversized.isEmpty() else oversized
 
 
+def by_group_size(
+    rows: DataFrame,
+    oversized: DataFrame | None,
+    in_one_task: Callable[[DataFrame], DataFrame],
+    across_tasks: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Send the rows of ``oversized`` groups through one plan, and all others through a cheaper one.
+
+    Both plans must give the same result. Only ``in_one_task`` may gather a group.
+    """
+    if oversized is None:
+        return in_one_task(rows)
+    ordinary, large = (rows.join(oversized, oversized.columns, how) for how in ("anti", "semi"))
+    return in_one_task(ordinary).unionByName(across_tasks(large))
+
+
+def in_stretches(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``stretch``, which rises along ``order`` and cuts the rows to the size of a task."""
+    return rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id())
+
+
 def in_ranges(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows into even ranges for work whose cost lies in their number and not in their bytes.
 

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.functions.bit_sets import bit_of, word_of
 from pitchledger.functions.cells import as_goals, as_kickoff, as_number, or_zero
+from pitchledger.functions.scoring import totals
 from pitchledger.functions.text import cell_text, team_slug
 from pitchledger.kinds import ALL_TEAMS, FIXTURES, PLAYER_STATS
 from pitchledger.operators.ranking import all_greatest_per_key, first_per_key
@@ -148,19 +150,15 @@ def generic_cells(cleaned: DataFrame) -> DataFrame:
 
 def duplicate_counts(raw: DataFrame, cleaner: Cleaner) -> DataFrame:
     """Per file: the rows landed, the distinct lines, and how many of them SILVER keeps."""
-    key = cleaner.silver_key
-    per_key = (
-        cleaner.type_key(raw)
-        .groupBy("file_id", *key)
-        .agg(F.count("*").alias("copies"), F.count_distinct("line_no").alias("lines"))
+    landed = raw.groupBy("file_id", word_of("line_no")).agg(
+        F.count("*").alias("rows_landed"), F.bit_count(F.bit_or(bit_of("line_no"))).alias("lines")
     )
+    keys = cleaner.type_key(raw).select("file_id", *cleaner.silver_key).distinct()
+    kept = keys.select("file_id", F.lit(1).alias("rows_kept"))
     return (
-        per_key.groupBy(F.lit(cleaner.kind).alias("kind"), "file_id")
-        .agg(
-            F.sum("copies").alias("rows_landed"),
-            F.sum("lines").alias("lines"),
-            F.count("*").alias("rows_kept"),
-        )
+        landed.unionByName(kept, allowMissingColumns=True)
+        .groupBy(F.lit(cleaner.kind).alias("kind"), "file_id")
+        .agg(*totals("rows_landed", "lines", "rows_kept"))
         .withColumn("rows_removed", F.col("lines") - F.col("rows_kept"))
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import totals
 from pitchledger.operators.components import connected_components
-from pitchledger.operators.skew import ROWS_PER_TASK, oversized_groups
+from pitchledger.operators.skew import ROWS_PER_TASK, by_group_size, oversized_groups
 from pitchledger.plans.played import played_matches
 from pitchledger.plans.ratings import AVERAGE_RATING, RATING_SCALE
 from pitchledger.runtime import materialize
@@ -40,11 +40,7 @@ def elo_ratings(played: DataFrame, pairings_per_task: int = ROWS_PER_TASK) -> Da
     pools = connected_components(pairings, "home_team", "away_team").toDF("home_team", "pool")
     pooled = pairings.join(pools, "home_team")
     large = oversized_groups(pooled, ["pool"], pairings_per_task)
-    small = pooled if large is None else pooled.join(large, "pool", "left_anti")
-    rated = small.groupBy("pool").applyInPandas(_rate_pool, "team string, played long, rating double")
-    if large is None:
-        return rated
-    return rated.union(_rate_by_month(pooled.join(large, "pool", "left_semi")))
+    return by_group_size(pooled, large, _rate_by_pool, _rate_by_month)
 
 
 def _home_gain(home_rating, away_rating, played, score):
@@ -67,6 +63,11 @@ def _rate_pool(pairings: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"team": teams, "played": matches, "rating": ratings})
 
 
+def _rate_by_pool(pairings: DataFrame) -> DataFrame:
+    pools = pairings.groupBy("pool")
+    return pools.applyInPandas(_rate_pool, "team string, played long, rating double")
+
+
 def _rate_by_month(pairings: DataFrame) -> DataFrame:
     pairings = materialize(pairings.hint("rebalance", "month"), "month")
     months = sorted(row.month for row in pairings.select("month").distinct().collect())

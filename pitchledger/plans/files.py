@@ -1,12 +1,11 @@
 """Delivered files: finding them, reading their records, and binding their columns by name."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.csv_text import has_open_quote, split_fields, split_records
-from pitchledger.functions.headers import canonical_name, cell_named, names_of_filled_cells
+from pitchledger.functions.headers import canonical_name, position_of, with_namesakes_merged
+from pitchledger.functions.text import null_if_empty
 from pitchledger.kinds import ALL_TEAMS, FIXTURES, GENERIC, PLAYER_STATS
 from pitchledger.operators.projection import computed_once
 from pitchledger.sources.schemas import FIXTURE_CELLS, PLAYER_CELLS
@@ -34,7 +33,8 @@ def list_files(deliveries: DataFrame) -> DataFrame:
 def parse_csv(files: DataFrame) -> DataFrame:
     """Split each ``csv_text`` into ``column_names`` and ``records``, without a shuffle.
 
-    Both are null for an unreadable file, and ``reason`` says what is wrong with it.
+    A record is its ``line_no`` and its ``cells`` as written. Both columns are null for an
+    unreadable file, and ``reason`` says what is wrong with it.
     """
     split = files.withColumn("_lines", split_records("csv_text")).withColumn(
         "_fields", F.transform("_lines", split_fields)
@@ -46,23 +46,29 @@ def parse_csv(files: DataFrame) -> DataFrame:
         .when(has_open_quote(F.try_element_at("_lines", F.lit(-1))), "open_quote")
         .when(F.exists("_fields", lambda record: F.size(record) > width), "too_many_fields")
     )
+    records = F.transform(
+        F.slice("_fields", 2, F.size("_fields")),
+        lambda cells, index: F.struct((index + 1).alias("line_no"), cells.alias("cells")),
+    )
     readable = F.isnull("reason")
     return (
         computed_once(split.withColumn("reason", reason), "reason")
         .withColumns(
             {
                 "column_names": F.when(readable, F.get("_fields", 0)),
-                "records": F.when(readable, F.slice("_fields", 2, F.size("_fields"))),
+                "records": F.when(readable, records),
             }
         )
         .drop("_lines", "_fields")
     )
 
 
-def parse_files(deliveries: DataFrame) -> DataFrame:
-    """List and parse the delivered files, and add their ``canonical_names``.
+def bronze_files(deliveries: DataFrame) -> DataFrame:
+    """The BRONZE table: each listed file with its lineage, its header and its unchanged records.
 
-    A readable file that lacks a column of its kind's key gets the reason 'missing_key_column'.
+    A file stays one row, so that its header is stored and interpreted once and not once a record.
+    A readable file that lacks a column of its kind's key gets the ``reason`` 'missing_key_column'.
+    Only a file with a reason keeps its ``csv_text``.
     """
     kind = F.col("kind")
     named = parse_csv(list_files(deliveries)).withColumn(
@@ -76,40 +82,32 @@ def parse_files(deliveries: DataFrame) -> DataFrame:
         (kind == FIXTURES) & (lacks("date") | lacks("opponent"))
     )
     reason = F.coalesce("reason", F.when(keyless, "missing_key_column"))
-    return computed_once(named.withColumn("reason", reason), "reason")
+    return computed_once(named.withColumn("reason", reason), "reason").withColumn(
+        "csv_text", F.when(F.isnotnull("reason"), F.col("csv_text"))
+    )
 
 
-def file_verdicts(parsed: DataFrame) -> DataFrame:
-    """A row per file with its ``reason`` and ``records``. Only a rejected file keeps its text."""
-    return parsed.select(
-        *FILE_LINEAGE,
-        "kind",
-        F.isnull("reason").alias("accepted"),
-        "reason",
-        F.array_size("records").cast("long").alias("records"),
-        F.when(F.isnotnull("reason"), F.col("csv_text")).alias("csv_text"),
-    )
+def record_count() -> Column:
+    """The number of a parsed file's records, null if it is unreadable. It reads no cell."""
+    return F.array_size("records.line_no").cast("long")
+
+
+def _lines(parsed: DataFrame, *keep: str) -> DataFrame:
+    # From a plain generator Catalyst would infer a filter, and parse every file again for it.
+    return parsed.select(*keep, F.inline_outer("records")).where(F.isnotnull("line_no"))
 
 
 def file_records(parsed: DataFrame, *keep: str) -> DataFrame:
     """A row per data record: ``line_no``, and ``cells`` as wide as the header, null if empty."""
-    lines = parsed.select(
-        *keep, "column_names", F.posexplode_outer("records").alias("_index", "_record")
+    cells = F.zip_with("cells", "column_names", lambda cell, _: F.when(cell != "", cell))
+    return _lines(parsed, *keep, "column_names").select(
+        *keep, "line_no", "column_names", cells.alias("cells")
     )
-    cells = F.zip_with("_record", "column_names", lambda cell, _: F.when(cell != "", cell))
-    return lines.where(F.isnotnull("_index")).select(
-        *keep, (F.col("_index") + 1).alias("line_no"), "column_names", cells.alias("cells")
-    )
-
 
-def bronze_records(parsed: DataFrame) -> DataFrame:
-    """The BRONZE table: each record's unchanged cells, with its file's header and lineage."""
-    return file_records(parsed, *FILE_LINEAGE, "kind", "combined", "reason", "canonical_names")
 
-
-def header_map(parsed: DataFrame) -> DataFrame:
+def header_map(bronze: DataFrame) -> DataFrame:
     """A row per header field, with its canonical name and whether another field shares it."""
-    fields = parsed.select(
+    fields = bronze.select(
         "file_id",
         "kind",
         "canonical_names",
@@ -128,19 +126,27 @@ def header_map(parsed: DataFrame) -> DataFrame:
     )
 
 
-def bind_cells(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """Turn ``cells`` into one column per entry of ``headers``, found by canonical name.
+def raw_rows(bronze: DataFrame, kind: str) -> DataFrame:
+    """The records of one kind, in the shape of ``raw_fixtures`` or ``raw_player_stats``.
 
-    An absent column is null. Of several columns with one name, the leftmost filled one counts.
+    Cells are bound by canonical name, and an absent column is null. Of several columns with one
+    name, the leftmost filled one counts.
     """
-    columns = {column: cell_named("_filled", "cells", name) for column, name in headers.items()}
-    return (
-        records.withColumn("_filled", names_of_filled_cells("canonical_names", "cells"))
-        .withColumns(columns)
-        .drop("_filled", "column_names", "canonical_names", "cells")
+    headers, names = CELLS_BY_KIND[kind], F.col("canonical_names")
+    merged = F.transform(
+        "records", lambda line: line.withField("cells", with_namesakes_merged(names, line.cells))
     )
-
-
-def raw_rows(bronze: DataFrame, kind: str) -> DataFrame:
-    """The records of one kind, in the shape of ``raw_fixtures`` or ``raw_player_stats``."""
-    return bind_cells(bronze.where(F.col("kind") == kind), CELLS_BY_KIND[kind])
+    files = bronze.where(F.col("kind") == kind).withColumns(
+        {
+            "records": F.when(names == F.array_distinct(names), F.col("records")).otherwise(merged),
+            "positions": F.transform(
+                F.lit(list(headers.values())), lambda name: position_of(names, name)
+            ),
+        }
+    )
+    kept = (*FILE_LINEAGE, "combined", "reason")
+    cells = (
+        null_if_empty(F.get("cells", F.get("positions", index))).alias(column)
+        for index, column in enumerate(headers)
+    )
+    return _lines(files, *kept, "positions").select(*kept, "line_no", *cells)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import match_points
 from pitchledger.operators.ranking import top_per_key
+from pitchledger.operators.skew import ROWS_PER_TASK, by_group_size, in_stretches, oversized_groups
 from pitchledger.plans.played import appearances, by_side
 
 FORM_MATCHES = 5
+FORM_MEASURES = ("points", "goals_for", "goals_against")
 # Each kind of run, and the results that end it.
 RUN_BREAKERS = {"longest_wins": "[DL]", "longest_unbeaten": "L", "longest_losses": "[WD]"}
 
@@ -47,11 +49,9 @@ def team_streaks(played: DataFrame) -> DataFrame:
     margin = F.col("goals_for") - F.col("goals_against")
     letter = F.when(margin > 0, "W").when(margin == 0, "D").otherwise("L")
     result = F.struct("match_date", "match_id", "letter")
+    results = appearances(played).select("team", "match_date", "match_id", letter.alias("letter"))
     stretches = (
-        appearances(played)
-        .select("team", "match_date", "match_id", letter.alias("letter"))
-        .repartitionByRange("team", "match_date", "match_id")
-        .withColumn("stretch", F.spark_partition_id())
+        in_stretches(results, "team", "match_date", "match_id")
         .groupBy("team", "stretch")
         .agg(F.array_join(F.sort_array(F.collect_list(result)).letter, "").alias("letters"))
     )
@@ -72,45 +72,55 @@ def team_streaks(played: DataFrame) -> DataFrame:
     )
 
 
-def prematch_features(matches: DataFrame, played: DataFrame) -> DataFrame:
-    """For both sides of every match, the team's last results before the day of that match.
-
-    Only a team's last few matches of any day can matter later, so the window over a team holds a
-    bounded number of rows per calendar day, however many matches the team has.
-    """
-    day = ["team", "match_date"]
-    sides = by_side(matches).select("match_id", "side", *day)
-    result = F.struct(
-        "match_date",
-        match_points(F.col("goals_for"), F.col("goals_against")).alias("points"),
-        "goals_for",
-        "goals_against",
-    )
-    latest = top_per_key(appearances(played), day, [F.desc("match_id")], FORM_MATCHES)
-    # A day's own row has no match_id, and so sorts ahead of that day's results.
-    timeline = latest.select(*day, "match_id", result.alias("result")).unionByName(
-        sides.select(*day).distinct(), allowMissingColumns=True
-    )
-    in_order = Window.partitionBy("team").orderBy("match_date", "match_id")
-    # Between two results there may be any number of days without one, so the recent results are
-    # gathered among results alone and then carried forward.
-    among_results = Window.partitionBy("team").orderBy(F.isnull("result"), "match_date", "match_id")
+def _form_by_team(timeline: DataFrame) -> DataFrame:
+    """The timeline's rows that are not a ``result``, each with the team's form before that day."""
+    is_result = F.isnotnull("result")
+    # Between two results there may be any number of other rows, so the recent results are gathered
+    # among results alone and then carried forward. A day's other rows come before its results.
+    among_results = Window.partitionBy("team").orderBy(~is_result, "match_date", "match_id")
+    in_order = Window.partitionBy("team").orderBy("match_date", is_result, "match_id")
     recent = F.collect_list("result").over(among_results.rowsBetween(1 - FORM_MATCHES, 0))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    histories = (
-        timeline.withColumn("recent", F.when(F.isnotnull("result"), recent))
-        .withColumn("history", F.coalesce(F.last("recent", True).over(so_far), F.array()))
-        .where(F.isnull("result"))
-    )
+    carried = F.last("recent", True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
 
     def total(measure: str) -> Column:
         values = F.col("history")[measure]
-        return F.aggregate(values, F.lit(0).cast("long"), lambda sum_, value: sum_ + value)
+        return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
+
+    return (
+        timeline.withColumn("recent", F.when(is_result, recent))
+        .withColumn("history", F.coalesce(carried, F.array()))
+        .where(~is_result)
+        .select(
+            *timeline.drop("result").columns,
+            F.size("history").alias("form_matches"),
+            *(total(name).alias(f"form_{name}") for name in FORM_MEASURES),
+            F.datediff("match_date", F.array_max("history.match_date")).alias("rest_days"),
+        )
+    )
 
-    form = histories.select(
-        *day,
-        F.size("history").alias("form_matches"),
-        *(total(name).alias(f"form_{name}") for name in ("points", "goals_for", "goals_against")),
-        F.datediff("match_date", F.array_max("history.match_date")).alias("rest_days"),
+
+def _form_by_day(timeline: DataFrame) -> DataFrame:
+    """The same through a bounded number of rows per day: only its last few results can matter."""
+    day = ["team", "match_date"]
+    sides = timeline.where(F.isnull("result")).drop("result")
+    results = timeline.where(F.isnotnull("result"))
+    latest = top_per_key(results, day, [F.desc("match_id")], FORM_MATCHES)
+    days = latest.unionByName(sides.select(*day).distinct(), allowMissingColumns=True)
+    return sides.join(_form_by_team(days).drop("match_id", "side"), day)
+
+
+def prematch_features(
+    matches: DataFrame, played: DataFrame, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """For both sides of every match, the team's last results before the day of that match."""
+    sides = by_side(matches).select("team", "match_date", "match_id", "side")
+    results = (
+        appearances(played)
+        .withColumn("points", match_points(F.col("goals_for"), F.col("goals_against")))
+        .withColumn("result", F.struct("match_date", *FORM_MEASURES))
+        .select(*sides.columns, "result")
     )
-    return sides.join(form, day).select("match_id", "side", "team", *form.drop(*day).columns)
+    timeline = results.unionByName(sides, allowMissingColumns=True)
+    busy_teams = oversized_groups(sides, ["team"], rows_per_task)
+    form = by_group_size(timeline, busy_teams, _form_by_team, _form_by_day)
+    return form.select("match_id", "side", "team", *form.drop(*sides.columns).columns)

@@ -1,6 +1,10 @@
-"""What a batch of scraped rows asks of each table of the model."""
+"""What a batch of scraped rows asks of each table of the model.
 
-from collections.abc import Callable, Mapping
+The batch is first condensed to one row per natural key. Those aggregates are computed in part
+before the shuffle, so a club that is scraped without end weighs no more than any other after it.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.cells import whole_number
 from pitchledger.functions.scoring import outcome
-from pitchledger.operators.ranking import first_per_key, last_per_key
+from pitchledger.functions.text import cell_text
+from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.plans import natural_keys
 from pitchledger.plans.scraped import (
     MATCH_KEY,
@@ -23,97 +28,101 @@ from pitchledger.plans.scraped import (
 from pitchledger.sources.model import ID_COLUMNS, Model
 from pitchledger.sources.schemas import PLAYER_MEASURES
 
+NAMES = "names"
+# A load in progress. It gives the condensed rows of a kind, the batch's NAMES, and under the name
+# of a table that table's incoming rows with their ids.
+Batch = Callable[[str], DataFrame]
 
-def fixture_batch(cleaned: DataFrame) -> DataFrame:
-    """What the load needs of every cleaned fixture row, refused ones included."""
-    return orient(judge_fixtures(cleaned)).select(
-        *SOURCE_ORDER,
-        *MATCH_KEY,
-        "reason",
-        "team",
-        "opponent",
-        "kickoff",
-        "comp",
-        "round_name",
-        "venue",
-        "home_view",
-        "home_goals",
-        "away_goals",
+
+def scraped_names(fixtures: DataFrame, players: DataFrame) -> DataFrame:
+    """The leagues and seasons of cleaned rows, with each ``team`` and ``comp`` that they name."""
+    usable = F.isnull("reason")
+    of_fixtures = judge_fixtures(fixtures).select(
+        "league",
+        "season",
+        F.explode(F.array("team", F.when(usable, F.col("opponent")))).alias("team"),
+        F.when(usable, cell_text("comp")).alias("comp"),
     )
+    return of_fixtures.unionByName(players.select(*SQUAD_KEY), allowMissingColumns=True).distinct()
 
 
-def player_batch(cleaned: DataFrame) -> DataFrame:
-    """What the load needs of every cleaned player row, refused ones included."""
-    measures = [whole_number(cell).alias(name) for name, cell in PLAYER_MEASURES.items()]
-    return judge_players(cleaned).select(
-        *SOURCE_ORDER, *PLAYER_KEY, "reason", "pos", "nationality", *measures
+def condensed_fixtures(cleaned: DataFrame) -> DataFrame:
+    """Each match with its ``first`` view, the home side's if there is one, and its ``last`` score.
+
+    Refused rows stay apart under their ``reason``.
+    """
+    views = orient(judge_fixtures(cleaned)).withColumn("away_view", ~F.col("home_view"))
+    description = F.struct("away_view", *SOURCE_ORDER, "kickoff", "round_name", "venue", "comp")
+    return views.groupBy(*MATCH_KEY, "reason").agg(
+        F.count("*").alias("scraped_rows"),
+        F.min(description).alias("first"),
+        F.max(F.struct(*SOURCE_ORDER, "home_goals", "away_goals")).alias("last"),
     )
 
 
-@dataclass(frozen=True)
-class Batch:
-    """A load in progress: its rows, and those of each table whose ids are settled already."""
+def condensed_players(cleaned: DataFrame) -> DataFrame:
+    """Each player with the ``first`` description and the ``last`` measures scraped.
+
+    Refused rows stay apart under their ``reason``.
+    """
+    measures = [whole_number(cell).alias(name) for name, cell in PLAYER_MEASURES.items()]
+    players = judge_players(cleaned).groupBy(*PLAYER_KEY, "reason")
+    return players.agg(
+        F.count("*").alias("scraped_rows"),
+        F.min(F.struct(*SOURCE_ORDER, "pos", "nationality")).alias("first"),
+        F.max(F.struct(*SOURCE_ORDER, *measures)).alias("last"),
+    )
 
-    fixtures: DataFrame
-    players: DataFrame
-    stored: Model
-    matched: Mapping[str, DataFrame]
 
-    def ids(self, table: str) -> DataFrame:
-        """The id of each of the batch's natural keys in ``table``."""
-        return self.matched[table].select(*LOAD_RULES[table].key, ID_COLUMNS[table])
+def _ids(batch: Batch, table: str) -> DataFrame:
+    return batch(table).select(*LOAD_RULES[table].key, ID_COLUMNS[table])
 
 
 def _competitions(batch: Batch) -> DataFrame:
-    own = F.when(F.isnull("reason"), F.col("comp"))
-    named = batch.fixtures.select(F.explode(F.array("league", own)).alias("competition"))
-    return named.dropna().union(batch.players.select("league")).distinct()
+    named = batch(NAMES).select(F.explode(F.array("league", "comp")).alias("competition"))
+    return named.dropna().distinct()
 
 
 def _seasons(batch: Batch) -> DataFrame:
-    return batch.fixtures.select("season").union(batch.players.select("season")).distinct()
+    return batch(NAMES).select("season").distinct()
 
 
 def _teams(batch: Batch) -> DataFrame:
-    met = F.when(F.isnotnull("team") & F.isnotnull("match_date"), F.col("opponent"))
-    sides = batch.fixtures.select("league", "season", F.explode(F.array("team", met)).alias("team"))
-    return (
-        sides.union(batch.players.select(*SQUAD_KEY))
-        .where(F.isnotnull("team"))
-        .distinct()
-        .join(batch.ids("competitions").withColumnRenamed("competition", "league"), "league")
-        .join(batch.ids("seasons"), "season")
-    )
+    teams = batch(NAMES).select(*SQUAD_KEY).dropna().distinct()
+    leagues = _ids(batch, "competitions").withColumnRenamed("competition", "league")
+    return teams.join(leagues, "league").join(_ids(batch, "seasons"), "season")
 
 
 def _players(batch: Batch) -> DataFrame:
-    first_seen = first_per_key(accepted(batch.players), PLAYER_KEY, SOURCE_ORDER)
-    return first_seen.join(batch.ids("teams"), list(SQUAD_KEY))
+    players = accepted(batch(PLAYER_STATS)).join(_ids(batch, "teams"), list(SQUAD_KEY))
+    return players.select(*PLAYER_KEY, "team_id", "first.pos", "first.nationality", "last")
 
 
 def _player_stats(batch: Batch) -> DataFrame:
-    last_seen = last_per_key(accepted(batch.players), PLAYER_KEY, SOURCE_ORDER)
-    return last_seen.join(batch.ids("players"), list(PLAYER_KEY))
+    return batch("players").select(*PLAYER_KEY, "player_id", "last.*").drop(*SOURCE_ORDER)
 
 
 def _matches(batch: Batch) -> DataFrame:
-    """The home side's view describes a match, if there is one."""
-    matches = first_per_key(
-        accepted(batch.fixtures), MATCH_KEY, [F.desc("home_view"), *SOURCE_ORDER]
-    ).withColumn("competition", F.coalesce("comp", "league"))
+    matches = accepted(batch(FIXTURES)).select(
+        *MATCH_KEY,
+        "first.kickoff",
+        "first.round_name",
+        "first.venue",
+        F.coalesce("first.comp", "league").alias("competition"),
+        "last",
+    )
     for side in ("home_team", "away_team"):
-        teams = batch.ids("teams").withColumnsRenamed({"team": side, "team_id": f"{side}_id"})
+        teams = _ids(batch, "teams").withColumnsRenamed({"team": side, "team_id": f"{side}_id"})
         matches = matches.join(teams, ["league", "season", side])
-    return matches.join(batch.ids("competitions"), "competition").join(
-        batch.ids("seasons"), "season"
-    )
+    matches = matches.join(_ids(batch, "competitions"), "competition")
+    return matches.join(_ids(batch, "seasons"), "season")
 
 
-def mirrored_results() -> Column:
-    """A generator of the two results of a match, one for each side."""
+def _results(batch: Batch) -> DataFrame:
+    """Two mirrored results per match."""
 
     def result(side: str, other: str) -> Column:
-        scored, conceded = F.col(f"{side}_goals"), F.col(f"{other}_goals")
+        scored, conceded = F.col(f"last.{side}_goals"), F.col(f"last.{other}_goals")
         return F.struct(
             F.col(f"{side}_team").alias("team"),
             F.col(f"{side}_team_id").alias("team_id"),
@@ -122,44 +131,43 @@ def mirrored_results() -> Column:
             outcome(scored, conceded).alias("outcome"),
         )
 
-    return F.inline(F.array(result("home", "away"), result("away", "home")))
-
-
-def _results(batch: Batch) -> DataFrame:
-    """Results take their team ids from the match, which may use the later of two equal teams."""
-    sides = ("match_id", "home_team_id", "away_team_id")
-    added = batch.matched["football_matches"].where(F.col("stored_rows") == 0)
-    matches = batch.stored.football_matches.select(*sides).union(added.select(*sides))
-    return (
-        last_per_key(accepted(batch.fixtures), MATCH_KEY, SOURCE_ORDER)
-        .join(batch.ids("football_matches").join(matches, "match_id"), list(MATCH_KEY))
-        .select(*MATCH_KEY, "match_id", mirrored_results())
-    )
+    both_sides = F.inline(F.array(result("home", "away"), result("away", "home")))
+    return batch("football_matches").select(*MATCH_KEY, "match_id", both_sides)
 
 
 @dataclass(frozen=True)
 class LoadRule:
     """How one table is loaded.
 
-    ``stored`` gives its rows with their natural ``key``, and ``incoming`` the batch's row for each
-    key. If the table has the key already, the incoming row counts only with ``overwrite``.
+    ``stored`` gives its rows with their natural ``key``, from a model and those of its keyed teams
+    that are of interest. ``incoming`` gives the batch's row for each key. If the table has the key
+    already, the incoming row counts only with ``overwrite``, and takes on the stored row's values
+    in the ``inherited`` columns.
     """
 
     key: tuple[str, ...]
-    stored: Callable[[Model], DataFrame]
+    stored: Callable[[Model, DataFrame], DataFrame]
     incoming: Callable[[Batch], DataFrame]
     overwrite: bool = False
+    inherited: tuple[str, ...] = ()
 
 
+# In dependency order.
 LOAD_RULES = {
-    "competitions": LoadRule(("competition",), lambda model: model.competitions, _competitions),
-    "seasons": LoadRule(("season",), lambda model: model.seasons, _seasons),
-    "teams": LoadRule(SQUAD_KEY, natural_keys.keyed_teams, _teams),
+    "competitions": LoadRule(("competition",), lambda model, _: model.competitions, _competitions),
+    "seasons": LoadRule(("season",), lambda model, _: model.seasons, _seasons),
+    "teams": LoadRule(SQUAD_KEY, lambda _, teams: teams, _teams),
     "players": LoadRule(PLAYER_KEY, natural_keys.keyed_players, _players),
+    "football_matches": LoadRule(
+        MATCH_KEY,
+        natural_keys.keyed_matches,
+        _matches,
+        # A stored match may point to the later of two equal teams, and its results must as well.
+        inherited=("home_team_id", "away_team_id"),
+    ),
     "player_stats": LoadRule(
         PLAYER_KEY, natural_keys.keyed_player_stats, _player_stats, overwrite=True
     ),
-    "football_matches": LoadRule(MATCH_KEY, natural_keys.keyed_matches, _matches),
     "match_results": LoadRule(
         (*MATCH_KEY, "team"), natural_keys.keyed_results, _results, overwrite=True
     ),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import outcome, totals
 from pitchledger.operators.projection import union_by_name
+from pitchledger.operators.skew import salted_join
 from pitchledger.plans.played import current_results
 from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, Model
 
@@ -29,11 +30,19 @@ def _findings(rows: DataFrame, table: str, rule: Column | str) -> DataFrame:
     )
 
 
+def repeated_keys(rows: DataFrame, table: str) -> DataFrame:
+    """The rows that repeat a key under a later id, each with that key's ``first_id``."""
+    key, row_id = list(UNIQUE_KEYS[table]), F.col(ID_COLUMNS[table])
+    keys = rows.groupBy(*key).agg(F.min(row_id).alias("first_id"), F.count("*").alias("copies"))
+    repeated = keys.where(F.col("copies") > 1).drop("copies")
+    return salted_join(rows, repeated, key, [ID_COLUMNS[table]], salts=2).where(
+        row_id > F.col("first_id")
+    )
+
+
 def _key_findings(model: Model, table: str) -> Iterator[DataFrame]:
-    rows, id_column = model[table], ID_COLUMNS[table]
-    firsts = rows.groupBy(*UNIQUE_KEYS[table]).agg(F.min(id_column).alias(id_column))
-    repeats = rows.join(firsts.select(id_column), id_column, "left_anti")
-    yield _findings(repeats, table, "repeated_key")
+    rows = model[table]
+    yield _findings(repeated_keys(rows, table), table, "repeated_key")
     for column, parent in FOREIGN_KEYS[table].items():
         ids = model[parent].select(F.col(ID_COLUMNS[parent]).alias(column))
         yield _findings(rows.join(ids, column, "left_anti"), table, "dangling")

@@ -23,27 +23,27 @@ def keyed_teams(model: Model) -> DataFrame:
     return model.teams.join(leagues, "competition_id").join(model.seasons, "season_id")
 
 
-def keyed_players(model: Model) -> DataFrame:
-    """Players with the key of their team."""
-    return model.players.join(keyed_teams(model).select("team_id", *SQUAD_KEY), "team_id")
+def keyed_players(model: Model, teams: DataFrame) -> DataFrame:
+    """The players of these keyed teams, with the key of their team."""
+    return model.players.join(teams.select("team_id", *SQUAD_KEY), "team_id")
 
 
-def keyed_player_stats(model: Model) -> DataFrame:
-    """Stats with the key of their player."""
-    players = keyed_players(model).select("player_id", *PLAYER_KEY)
+def keyed_player_stats(model: Model, teams: DataFrame) -> DataFrame:
+    """The stats of these keyed teams, with the key of their player."""
+    players = keyed_players(model, teams).select("player_id", *PLAYER_KEY)
     return model.player_stats.join(players, "player_id")
 
 
-def keyed_matches(model: Model) -> DataFrame:
-    """Matches with both teams' names and the home team's league and season."""
-    home = keyed_teams(model).select(
+def keyed_matches(model: Model, teams: DataFrame) -> DataFrame:
+    """The matches that these keyed teams host, with the host's key and the visitor's name."""
+    home = teams.select(
         F.col("team_id").alias("home_team_id"), "league", "season", F.col("team").alias("home_team")
     )
     away = team_names(model, "away_")
     return model.football_matches.join(home, "home_team_id").join(away, "away_team_id")
 
 
-def keyed_results(model: Model) -> DataFrame:
-    """Results with the key of their match and the name of their team."""
-    matches = keyed_matches(model).select("match_id", *MATCH_KEY)
+def keyed_results(model: Model, teams: DataFrame) -> DataFrame:
+    """The results of those matches, with the key of their match and the name of their team."""
+    matches = keyed_matches(model, teams).select("match_id", *MATCH_KEY)
     return model.match_results.join(matches, "match_id").join(team_names(model), "team_id")

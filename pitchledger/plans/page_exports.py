@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.csv_text import join_fields
-from pitchledger.functions.headers import unique_names
+from pitchledger.functions.headers import position_of, unique_names
 from pitchledger.functions.text import team_slug
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.operators.skew import salted_join
@@ -57,9 +57,7 @@ def combined_files(tables: DataFrame, rows_per_file: int = ROWS_PER_COMBINED_FIL
         F.sort_array(F.collect_list(F.struct("position", "name")))["name"].alias("header"),
         F.ceil(F.max("rows") / rows_per_file).alias("files"),
     )
-    sources = F.transform(
-        "header", lambda name: (F.array_position("column_names", name) - 1).cast("int")
-    )
+    sources = F.transform("header", lambda name: position_of("column_names", name))
     aligned = F.transform("rows", lambda cells: F.transform("sources", lambda at: F.get(cells, at)))
     bodies = (
         salted_join(tables, layouts, COMBINED_FOLDERS, LINK_KEY)

@@ -8,22 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.functions import table_reader
+from pitchledger.functions.grids import GridReader
 from pitchledger.functions.headers import flat_names
-from pitchledger.functions.markup import (
-    closed_tables,
-    has_broken_table,
-    has_unbalanced_cells,
-    page_layers,
-    readable_tables,
-)
+from pitchledger.functions.markup import closed_tables, page_tables, read_links
 from pitchledger.functions.text import absolute_url
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
-from pitchledger.operators.projection import computed_once, map_column
+from pitchledger.operators.projection import map_column
 
 LINK_KEY = ("comp_page_id", "team_url")
 LINK_COLUMNS = (*LINK_KEY, "league", "season", "team_name")
-_GRID = "struct<header: array<array<string>>, body: array<array<string>>>"
+_GRID = "header: array<array<string>>, rows: array<array<string>>"
 
 
 @dataclass(frozen=True)
@@ -75,14 +69,9 @@ def team_links(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     competitions = pages.where(F.col("url").contains(site.competition_marker))
     current = competitions.join(latest_fetches(competitions), "page_id", "left_semi")
     tables = map_column(
-        current.select(
-            F.col("page_id").alias("comp_page_id"),
-            "league",
-            "season",
-            closed_tables("html").markup.alias("markup"),
-        ),
-        "markup",
-        lambda markups: list(map(table_reader.read_links, markups)),
+        current.select(F.col("page_id").alias("comp_page_id"), "league", "season", "html"),
+        "html",
+        lambda html: [read_links(table.markup) for table in closed_tables(html)],
         "tables",
         "array<array<struct<href: string, text: string>>>",
     )
@@ -106,35 +95,44 @@ def team_links(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     )
 
 
-def read_pages(pages: DataFrame, *keep: str) -> DataFrame:
-    """``page_id`` and the array ``tables`` of its readable tables, null for a page without text."""
-    cut = pages.withColumn("found", readable_tables("html")).select(
-        "page_id", *keep, "found.in_comment", "found.markup"
-    )
-    grids = map_column(
-        cut,
-        "markup",
-        lambda markups: list(map(table_reader.read_grid, markups)),
-        "grids",
-        f"array<{_GRID}>",
-    )
+def read_pages(pages: DataFrame, *keep: str, with_rows: bool = True) -> DataFrame:
+    """``page_id`` and the array ``tables`` of its readable tables, null for a page without text.
+
+    A table is readable if it is closed and has a cell. Unless ``with_rows``, rows are only counted.
+    """
+    reader = GridReader()
+
+    def readable_tables(html: str) -> list[tuple]:
+        grids = [(table.in_comment, *reader.read(table.markup)) for table in closed_tables(html)]
+        return [
+            (in_comment, len(rows), header, rows if with_rows else [])
+            for in_comment, header, rows in grids
+            if any(header + rows)
+        ]
 
-    def table(grid: Column, index: Column) -> Column:
+    def described(grid: Column, index: Column) -> Column:
         return F.struct(
             (index + 1).alias("table_no"),
-            F.get("in_comment", index).alias("in_comment"),
+            grid.in_comment.alias("in_comment"),
             F.size(grid.header).alias("header_rows"),
-            F.size(grid.body).alias("body_rows"),
+            grid.body_rows.alias("body_rows"),
             flat_names(grid.header).alias("column_names"),
-            grid.body.alias("rows"),
+            grid.rows.alias("rows"),
         )
 
-    return grids.select("page_id", *keep, F.transform("grids", table).alias("tables"))
+    read = map_column(
+        pages.select("page_id", *keep, "html"),
+        "html",
+        readable_tables,
+        "grids",
+        f"array<struct<in_comment: boolean, body_rows: int, {_GRID}>>",
+    )
+    return read.select("page_id", *keep, F.transform("grids", described).alias("tables"))
 
 
-def all_tables(pages: DataFrame) -> DataFrame:
+def all_tables(pages: DataFrame, with_rows: bool = True) -> DataFrame:
     """A row per readable table of every page."""
-    tables = read_pages(pages).select("page_id", F.inline_outer("tables"))
+    tables = read_pages(pages, with_rows=with_rows).select("page_id", F.inline_outer("tables"))
     return tables.where(F.isnotnull("table_no"))
 
 
@@ -222,46 +220,24 @@ def salvaged_rows(pages: DataFrame) -> DataFrame:
     'unclosed_cells' where rows or cells lack their end tags. ``table_no`` counts the page's table
     tags. ``complete`` is false for a last row that the cut went through.
     """
-    layered = pages.select("page_id", page_layers("html").alias("layers"))
-    damaged = computed_once(layered, "layers").where(F.exists("layers", has_broken_table))
-    untangled = map_column(
-        damaged,
-        "layers",
-        lambda layers: [
-            (layer_no > 0, *table)
-            for layer_no, layer in enumerate(layers)
-            for table in table_reader.untangle_tables(layer)
-        ],
-        "tables",
-        "array<struct<in_comment: boolean, markup: string, closed: boolean, nests: boolean>>",
-    )
-    fault = (
-        F.when(~F.col("table.closed"), "cut_off")
-        .when(F.col("table.nests"), "nested")
-        .when(has_unbalanced_cells("table.markup"), "unclosed_cells")
-    )
-    ends_in_row = F.col("table.markup").rlike(r"(?i)<tr[\s/>](?:[^<]++|<(?!/?tr[\s/>]))*+\z")
-    broken = (
-        untangled.select("page_id", F.posexplode("tables").alias("index", "table"))
-        .select(
-            "page_id",
-            (F.col("index") + 1).alias("table_no"),
-            "table.in_comment",
-            fault.alias("fault"),
-            (~F.col("table.closed") & ends_in_row).alias("cut_in_row"),
-            F.regexp_replace("table.markup", r"<[^<>]*+\z", "").alias("markup"),
-        )
-        .where(F.isnotnull("fault"))
+    reader = GridReader()
+
+    def broken_tables(html: str) -> list[tuple]:
+        return [
+            (table_no, table.in_comment, fault, table.cut_in_row, *reader.read(table.markup))
+            for table_no, table in enumerate(page_tables(html), 1)
+            if (fault := table.fault)
+        ]
+
+    fields = f"table_no: int, in_comment: boolean, fault: string, cut_in_row: boolean, {_GRID}"
+    broken = map_column(
+        pages.select("page_id", "html"), "html", broken_tables, "tables", f"array<struct<{fields}>>"
     )
-    tables = map_column(broken, "markup", table_reader.read_grid, "grid", _GRID).withColumns(
-        {
-            "column_names": flat_names(F.col("grid.header")),
-            "last_row_no": F.size("grid.body"),
-            "rows": F.col("grid.body"),
-        }
+    tables = broken.select("page_id", F.inline("tables")).withColumns(
+        {"column_names": flat_names(F.col("header")), "last_row_no": F.size("rows")}
     )
     cut_through = F.col("cut_in_row") & (F.col("row_no") == F.col("last_row_no"))
-    return table_rows(tables.drop("grid")).select(
+    return table_rows(tables).select(
         "page_id",
         "table_no",
         "row_no",

@@ -63,7 +63,8 @@ def appearances(played: DataFrame) -> DataFrame:
     """Each played match twice, with each team's ``goals_for`` and ``goals_against``."""
 
     def goals(if_home: str, if_away: str) -> Column:
-        return F.when(F.col("side") == "home", F.col(if_home)).otherwise(F.col(if_away)).cast("long")
+        at_home = F.col("side") == "home"
+        return F.when(at_home, F.col(if_home)).otherwise(F.col(if_away)).cast("long")
 
     return by_side(played).withColumns(
         {

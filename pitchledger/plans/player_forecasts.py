@@ -10,44 +10,56 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import totals
 from pitchledger.operators.skew import salted_join
-from pitchledger.plans.squads import player_seasons
-from pitchledger.runtime import checkpoint
+from pitchledger.plans.reports import stats_per_player
+from pitchledger.plans.squads import PERSON, player_seasons
+from pitchledger.runtime import checkpoint, materialize
 from pitchledger.sources.model import Model
 
-# What each correction groups by, its imagined goals, and over how many tasks a group is spread.
-CORRECTIONS = (
-    (("pos",), 2.0, 64),
-    (("team",), 20.0, 4),
-    (("player", "nationality"), 4.0, 2),
-)
+# The imagined goals that hold back each correction.
+POSITION_PRIOR = 2.0
+CLUB_PRIOR = 20.0
+PERSON_PRIOR = 4.0
 
 
 def _corrected(rows: DataFrame, by: tuple[str, ...], prior_goals: float, salts: int) -> DataFrame:
+    """Scale each row's ``rate`` by how its group did against that rate in earlier seasons."""
     grouped = rows.withColumn("group", F.struct(*by))
     scored = F.greatest(F.sum("goals"), F.lit(0))
+    expected = F.sum(F.col("rate") * F.col("appearances"))
     factors = (
         grouped.where(~F.col("held_out"))
         .groupBy("group")
-        .agg(((scored + prior_goals) / (F.sum("predicted_goals") + prior_goals)).alias("factor"))
+        .agg(((scored + prior_goals) / (expected + prior_goals)).alias("factor"))
     )
-    predicted = F.col("predicted_goals") * F.coalesce("factor", F.lit(1.0))
-    joined = salted_join(grouped, factors, ["group"], ["player_id"], "left", salts)
-    return joined.withColumn("predicted_goals", predicted).select(*rows.columns)
+    rate = F.col("rate") * F.coalesce("factor", F.lit(1.0))
+    joined = salted_join(grouped, factors, ["group"], ["pos", "team"], "left", salts)
+    return joined.withColumn("rate", rate).select(*rows.columns)
 
 
 def forecast_player_goals(model: Model) -> DataFrame:
     """The newest season's players with ``predicted_goals`` and the uncorrected ``baseline``."""
-    stats = model.player_stats.groupBy("player_id").agg(*totals("goals", "matches_played"))
-    rows = checkpoint(player_seasons(model).join(stats, "player_id").drop("team_id"))
+    rows = materialize(player_seasons(model).join(stats_per_player(model), "player_id"))
     (newest,) = rows.agg(F.max("season")).first()
-    rows = rows.withColumn("held_out", F.col("season") == F.lit(newest))
-    overall = F.try_divide(F.sum("goals"), F.sum("matches_played"))
-    (rate,) = rows.where(~F.col("held_out")).agg(F.greatest(overall, F.lit(0.0))).first()
-    baseline = F.greatest("matches_played", F.lit(0)) * rate
-    rows = rows.withColumns({"baseline": baseline, "predicted_goals": baseline})
-    for correction in CORRECTIONS:
-        rows = checkpoint(_corrected(rows, *correction))
-    return rows.where("held_out")
+    rows = rows.withColumns(
+        {
+            "held_out": F.col("season") == F.lit(newest),
+            "appearances": F.greatest("matches_played", F.lit(0)),
+        }
+    )
+    # Position and club are corrected on their sums, so that only the last step needs every row.
+    role = ("pos", "team", "held_out")
+    roles = materialize(rows.groupBy(*role).agg(*totals("goals", "appearances")))
+    overall = F.greatest(F.try_divide(F.sum("goals"), F.sum("appearances")), F.lit(0.0))
+    (rate,) = roles.where(~F.col("held_out")).agg(overall).first()
+    roles = _corrected(roles.withColumn("rate", F.lit(rate)), ("pos",), POSITION_PRIOR, salts=64)
+    roles = _corrected(roles, ("team",), CLUB_PRIOR, salts=2)
+    rates = materialize(roles.select(F.struct(*role).alias("role"), "rate"))
+    rated = rows.withColumn("role", F.struct(*role)).join(rates, "role").drop("role")
+    newest_rows = _corrected(rated, PERSON, PERSON_PRIOR, salts=2).where("held_out")
+    appearances = F.col("appearances")
+    return checkpoint(newest_rows).withColumns(
+        {"predicted_goals": appearances * F.col("rate"), "baseline": appearances * rate}
+    )
 
 
 def player_goal_errors(forecasts: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Players and teams are grouped by name, so a club's seasons and competitions add up, and a player
 who moved appears once for each club. Ties are broken by name.
+
+Stats and results are summed by id before they are joined to names, so the joins carry sums, and
+an id with any number of rows does not weigh on one task.
 """
 
 from collections.abc import Sequence
@@ -11,12 +14,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.functions.bit_sets import bit_of, members, word_of
 from pitchledger.functions.scoring import DRAW, LOSS, WIN, YELLOWS_PER_RED, points, totals
 from pitchledger.operators.ranking import all_greatest_per_key, first_per_key
 from pitchledger.sources.model import Model
 from pitchledger.sources.schemas import PLAYER_MEASURES
 
 DEFAULT_TOP_N = 10
+GOALS = ("goals_for", "goals_against")
+OUTCOME_COUNTS = {"wins": WIN, "draws": DRAW, "losses": LOSS}
 TABLE_ORDER = ("points", "goal_diff", "goals_for")
 TABLE_COLUMNS = (
     "points",
@@ -61,16 +67,29 @@ def discipline_score() -> Column:
     return F.col("yellows") + YELLOWS_PER_RED * F.col("reds")
 
 
-def table_totals(results: DataFrame, *key: str) -> DataFrame:
+def stats_per_player(model: Model) -> DataFrame:
+    """The sums of each player id's stats rows."""
+    return model.player_stats.groupBy("player_id").agg(*totals(*PLAYER_MEASURES))
+
+
+def result_tallies(results: DataFrame, *ids: str) -> DataFrame:
+    """Results summed by ``ids``, with their matches as bit sets, ready for ``table_totals``."""
+    outcome = F.col("outcome")
+    return results.groupBy(*ids, word_of("match_id")).agg(
+        F.bit_or(bit_of("match_id")).alias("matches"),
+        *totals(*GOALS),
+        *(F.count_if(outcome == label).alias(name) for name, label in OUTCOME_COUNTS.items()),
+    )
+
+
+def table_totals(tallies: DataFrame, *key: str) -> DataFrame:
     """A league table line per ``key``. Points follow the stored outcome, not the goals."""
-    outcomes = {"wins": WIN, "draws": DRAW, "losses": LOSS}
+    sums = totals(*GOALS, *OUTCOME_COUNTS)
     return (
-        results.groupBy(*key)
-        .agg(
-            *totals("goals_for", "goals_against"),
-            F.count_distinct("match_id").alias("matches_played"),
-            *(F.count_if(F.col("outcome") == text).alias(name) for name, text in outcomes.items()),
-        )
+        tallies.groupBy(*key, "word")
+        .agg(F.bit_or("matches").alias("matches"), *sums)
+        .groupBy(*key)
+        .agg(members("matches").alias("matches_played"), *sums)
         .withColumns(
             {
                 "points": points(F.col("wins"), F.col("draws")),
@@ -105,17 +124,17 @@ class Dashboard:
 
     @cached_property
     def _results(self) -> DataFrame:
-        results = self.model.match_results
-        if self.selection.competition is not None:
-            named = self.model.competitions.where(F.col("competition") == self.selection.competition)
-            matches = self.model.football_matches.join(named, "competition_id", "left_semi")
-            results = results.join(matches, "match_id", "left_semi")
-        return results.join(self._teams, "team_id")
+        results, competition = self.model.match_results, self.selection.competition
+        if competition is None:
+            return results
+        named = self.model.competitions.where(F.col("competition") == competition)
+        matches = self.model.football_matches.join(named, "competition_id", "left_semi")
+        return results.join(matches, "match_id", "left_semi")
 
     @cached_property
     def stats(self) -> DataFrame:
-        """The selected stats rows with their player and team."""
-        return self.model.player_stats.join(self._players, "player_id")
+        """The summed stats of each selected player id, with the player and the team."""
+        return stats_per_player(self.model).join(self._players, "player_id")
 
     @cached_property
     def player_totals(self) -> DataFrame:
@@ -125,7 +144,13 @@ class Dashboard:
     @cached_property
     def team_totals(self) -> DataFrame:
         """The unsorted league table."""
-        return table_totals(self._results, "team")
+        tallies = result_tallies(self._results, "team_id")
+        return table_totals(tallies.join(self._teams, "team_id"), "team")
+
+    @cached_property
+    def _team_goals(self) -> DataFrame:
+        per_id = self._results.groupBy("team_id").agg(*totals(*GOALS))
+        return per_id.join(self._teams, "team_id").groupBy("team").agg(*totals(*GOALS))
 
     def _top_players(self, *measures: Column | str, by: str) -> DataFrame:
         players = self.player_totals.select("player", "team", *measures)
@@ -166,7 +191,7 @@ class Dashboard:
 
     def total_goals_per_team(self) -> DataFrame:
         """Goals scored and conceded per team."""
-        return self.team_totals.select(
+        return self._team_goals.select(
             "team",
             F.col("goals_for").alias("total_goals_for"),
             F.col("goals_against").alias("total_goals_against"),
@@ -189,7 +214,7 @@ class Dashboard:
 
     def best_defense(self) -> DataFrame:
         """All teams, by fewest goals conceded."""
-        conceded = self.team_totals.select("team", F.col("goals_against").alias("goals_conceded"))
+        conceded = self._team_goals.select("team", F.col("goals_against").alias("goals_conceded"))
         return conceded.orderBy("goals_conceded", "team")
 
     def matches_played_per_team(self) -> DataFrame:

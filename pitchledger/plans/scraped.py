@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchledger.functions.cells import as_date, as_goals, as_number, or_zero, whole_number
 from pitchledger.functions.scoring import outcome
 from pitchledger.functions.text import cell_text, team_of_folder, without_country_code
-from pitchledger.kinds import FIXTURES, PLAYER_STATS
+from pitchledger.kinds import FIXTURES
 from pitchledger.operators.projection import computed_once
 from pitchledger.operators.ranking import first_per_key, last_per_key
 from pitchledger.sources.schemas import FIXTURE_NUMBERS, GOAL_CELLS, PLAYER_MEASURES, PLAYER_NUMBERS
@@ -14,6 +14,8 @@ from pitchledger.sources.schemas import FIXTURE_NUMBERS, GOAL_CELLS, PLAYER_MEAS
 LINE = ("file_id", "line_no")
 # Decides which of several rows is the first and which the last.
 SOURCE_ORDER = ("scraped_at", *LINE)
+# The columns of a raw row that say which scrape and whose page it comes from.
+ORIGIN = (*SOURCE_ORDER, "league", "season", "folder", "team_name")
 
 SQUAD_KEY = ("league", "season", "team")
 PLAYER_KEY = (*SQUAD_KEY, "player")
@@ -21,6 +23,8 @@ PLAYER_KEY = (*SQUAD_KEY, "player")
 VIEW_KEY = ("match_date", "team", "opponent")
 MATCH_KEY = ("league", "season", "match_date", "home_team", "away_team")
 
+QUARANTINE = "quarantine"
+
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """Each line of each file once, however often the file was delivered."""
@@ -77,6 +81,11 @@ def with_reasons(raw: DataFrame, kind: str) -> DataFrame:
     return judged.select("as_landed.*", "reason")
 
 
+def verdict() -> Column:
+    """The folder that a judged row or file belongs in: 'accepted' or 'quarantine'."""
+    return F.when(F.isnull("reason"), "accepted").otherwise(QUARANTINE)
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The rows against which there is no ``reason``."""
     return judged.where(F.isnull("reason")).drop("reason")

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import totals
 from pitchledger.operators.ranking import top_per_key
-from pitchledger.plans.reports import DEFAULT_TOP_N
+from pitchledger.operators.skew import ROWS_PER_TASK, by_group_size, oversized_groups
+from pitchledger.plans.reports import DEFAULT_TOP_N, stats_per_player
 from pitchledger.plans.scraped import SQUAD_KEY
 from pitchledger.sources.model import Model
 
 # A player needs five full matches' worth of minutes for rates to mean something.
 REGULAR_MINUTES = 450
 LINE_UP = 11
+PERSON = ("player", "nationality")
 
 
 def player_seasons(model: Model) -> DataFrame:
@@ -25,34 +27,30 @@ def regulars(players: DataFrame) -> DataFrame:
     return players.where(F.col("minutes_played") >= REGULAR_MINUTES)
 
 
-def player_careers(model: Model) -> DataFrame:
-    """Totals and moves of each person, who is a name together with a nationality.
+def _careers(seasons_played: DataFrame) -> DataFrame:
+    """A spell at a club is a move unless the previous season there is the person's previous one.
 
-    A spell at a club is a move unless the person's previous season at that club is also their
-    previous season at all. Both windows therefore run over seasons, not over a person's rows.
+    Put that way, both windows run over seasons and not over a person's rows.
     """
-    person = ("player", "nationality")
     measures = ("goals", "assists", "matches_played")
-    at_club = Window.partitionBy(*person, "team").orderBy("season")
+    at_club = Window.partitionBy(*PERSON, "team").orderBy("season")
     spells = (
-        player_seasons(model)
-        .join(model.player_stats, "player_id", "left")
-        .groupBy(*person, "team", "season")
+        seasons_played.groupBy(*PERSON, "team", "season")
         .agg(*totals(*measures))
         .withColumn("last_at_club", F.lag("season").over(at_club))
     )
-    alike = spells.groupBy(*person, "season", "last_at_club").agg(
+    alike = spells.groupBy(*PERSON, "season", "last_at_club").agg(
         F.count("*").alias("spells"),
         F.min("team").alias("first_team"),
         F.max("team").alias("last_team"),
         *totals(*measures),
     )
-    seasons = F.collect_set("season").over(Window.partitionBy(*person))
+    seasons = F.collect_set("season").over(Window.partitionBy(*PERSON))
     previous = F.array_max(F.filter("seasons", lambda season: season < F.col("season")))
     moved = previous.isNotNull() & ~previous.eqNullSafe(F.col("last_at_club"))
     return (
         alike.withColumn("seasons", seasons)
-        .groupBy(*person)
+        .groupBy(*PERSON)
         .agg(
             F.max(F.size("seasons")).cast("long").alias("seasons"),
             F.sum(F.when(F.isnull("last_at_club"), F.col("spells"))).alias("clubs"),
@@ -64,6 +62,19 @@ def player_careers(model: Model) -> DataFrame:
     )
 
 
+def player_careers(model: Model, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Totals and moves of each person, who is a name together with a nationality.
+
+    One shuffle by name serves all steps. A name too common for a task is shuffled step by step.
+    """
+    return by_group_size(
+        player_seasons(model).join(stats_per_player(model), "player_id", "left"),
+        oversized_groups(model.players, ["player"], rows_per_task),
+        lambda rows: _careers(rows.repartition("player")),
+        _careers,
+    )
+
+
 def per_ninety_leaders(players: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The regulars with the most goals and assists per 90 minutes in each league and season."""
     rate = 90 * (F.col("gls") + F.col("ast")) / F.col("minutes_played")

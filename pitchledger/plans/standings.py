@@ -5,74 +5,100 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import DRAW, LOSS, WIN, match_points, points, tally, totals
 from pitchledger.operators.projection import union_by_name
-from pitchledger.operators.ranking import top_per_key, with_places
-from pitchledger.operators.skew import salted_join
-from pitchledger.plans.natural_keys import keyed_player_stats, keyed_teams, team_names
+from pitchledger.operators.ranking import top_per_key, with_banded_places, with_places
+from pitchledger.operators.skew import ROWS_PER_TASK, by_group_size, oversized_groups, salted_join
+from pitchledger.plans.natural_keys import keyed_players, keyed_teams, team_names
 from pitchledger.plans.played import appearances
-from pitchledger.plans.reports import DEFAULT_TOP_N, TABLE_COLUMNS, TABLE_ORDER, table_totals
+from pitchledger.plans.reports import (
+    DEFAULT_TOP_N,
+    TABLE_COLUMNS,
+    TABLE_ORDER,
+    result_tallies,
+    stats_per_player,
+    table_totals,
+)
 from pitchledger.plans.scraped import PLAYER_KEY, SQUAD_KEY
+from pitchledger.runtime import checkpoint
 from pitchledger.sources.model import Model
+from pitchledger.sources.schemas import PLAYER_MEASURES
 
 EDITION = ("competition_id", "season_id")
+RUNNING_TOTALS = ("played", *TABLE_ORDER)
 
 
 def season_standings(model: Model) -> DataFrame:
     """A ranked table for every competition and season, by each match's own competition."""
-    matches = (
-        model.football_matches.join(model.competitions, "competition_id")
+    results = model.match_results.join(model.football_matches, "match_id")
+    tallies = (
+        result_tallies(results, *EDITION, "team_id")
         .join(model.seasons, "season_id")
-        .select("match_id", "competition", "season")
+        .join(model.competitions, "competition_id")
+        .join(team_names(model), "team_id")
     )
-    results = model.match_results.join(matches, "match_id").join(team_names(model), "team_id")
-    lines = table_totals(results, "competition", "season", "team")
-    ranked = with_places(lines, ["competition", "season"], TABLE_ORDER, "team")
+    lines = checkpoint(table_totals(tallies, "competition", "season", "team"))
+    ranked = with_banded_places(lines, ["competition", "season"], TABLE_ORDER, "team")
     return ranked.select("competition", "season", "team", "place", *TABLE_COLUMNS)
 
 
+def season_totals(model: Model) -> DataFrame:
+    """All measures per league, season, team and player."""
+    stats = stats_per_player(model).join(keyed_players(model, keyed_teams(model)), "player_id")
+    return stats.groupBy(*PLAYER_KEY).agg(*totals(*PLAYER_MEASURES))
+
+
 def season_top_scorers(model: Model, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The leading scorers of every competition and season."""
-    measures = ("goals", "assists", "matches_played")
-    players = keyed_player_stats(model).groupBy(*PLAYER_KEY).agg(*totals(*measures))
-    leaders = top_per_key(players, ["league", "season"], [F.desc("goals"), "player", "team"], top_n)
-    return leaders.select(
-        F.col("league").alias("competition"), "season", "place", "player", "team", *measures
+    order = [F.desc("goals"), "player", "team"]
+    leaders = top_per_key(season_totals(model), ["league", "season"], order, top_n)
+    return leaders.withColumnRenamed("league", "competition").select(
+        "competition", "season", "place", "player", "team", "goals", "assists", "matches_played"
     )
 
 
-def standings_by_matchday(played: DataFrame) -> DataFrame:
-    """Every competition's table after each of its match dates.
-
-    A team's running totals hold until it plays again, so each is repeated for the match dates in
-    between. The windows hold one team's dates, or one date's table, and never a whole competition.
-    """
-    scored, conceded = F.col("goals_for"), F.col("goals_against")
-    measures = {
-        "played": F.count("*"),
-        "points": F.sum(match_points(scored, conceded)),
-        "goal_diff": F.sum(scored - conceded),
-        "goals_for": F.sum(scored),
-    }
-    days = (
-        appearances(played)
-        .groupBy(*EDITION, "team", "match_date")
-        .agg(*(total.alias(name) for name, total in measures.items()))
-    )
+def _lines_by_matchday(days: DataFrame) -> DataFrame:
+    """A team's running totals hold until it plays again, so each is repeated for those dates."""
     calendars = days.groupBy(*EDITION).agg(F.sort_array(F.collect_set("match_date")).alias("dates"))
     so_far = Window.partitionBy(*EDITION, "team").orderBy("match_date")
     running = days.withColumns(
         {
-            **{name: F.sum(name).over(so_far) for name in measures},
+            **{name: F.sum(name).over(so_far) for name in RUNNING_TOTALS},
             "next_date": F.lead("match_date").over(so_far),
         }
     )
     start = F.array_position("dates", F.col("match_date"))
     end = F.coalesce(F.array_position("dates", F.col("next_date")), F.size("dates") + 1)
-    table = Window.partitionBy(*EDITION, "match_date").orderBy(*map(F.desc, TABLE_ORDER), "team")
-    return (
-        salted_join(running, calendars, EDITION, ["team"])
-        .withColumn("match_date", F.explode(F.slice("dates", start, end - start)))
-        .select(*EDITION, "match_date", "team", F.row_number().over(table).alias("place"), *measures)
+    return salted_join(running, calendars, EDITION, ["team"]).select(
+        *EDITION,
+        F.explode(F.slice("dates", start, end - start)).alias("match_date"),
+        "team",
+        *RUNNING_TOTALS,
+    )
+
+
+def standings_by_matchday(played: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Every competition's table after each of its match dates.
+
+    The windows hold one team's dates or one date's table, never a whole competition. The tables of
+    a competition that is measured as too large even for that are ranked in bands.
+    """
+    scored, conceded = F.col("goals_for"), F.col("goals_against")
+    days = checkpoint(
+        appearances(played)
+        .groupBy(*EDITION, "team", "match_date")
+        .agg(
+            F.count("*").alias("played"),
+            F.sum(match_points(scored, conceded)).alias("points"),
+            F.sum(scored - conceded).alias("goal_diff"),
+            F.sum(scored).alias("goals_for"),
+        )
     )
+    table = (*EDITION, "match_date")
+    return by_group_size(
+        days,
+        oversized_groups(days, EDITION, rows_per_task),
+        lambda small: with_places(_lines_by_matchday(small), table, TABLE_ORDER, "team"),
+        lambda large: with_banded_places(_lines_by_matchday(large), table, TABLE_ORDER, "team"),
+    ).select(*table, "team", "place", *RUNNING_TOTALS)
 
 
 def home_away_splits(played: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,7 @@ from pitchledger.sources.tables import write_table
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MOST_ACTIONS_AT_ONCE = 24
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,11 +55,27 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return write_table(rows, run_folder(rows.sparkSession, "step"), *partition_by)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run independent Spark actions at the same time, so that small stages share the cluster.
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts a Spark action on a thread, so that small stages share the cluster.
 
-    All of them end before the first failure is raised.
+    An action may wait for one that was started before it. Leaving the block waits for all of them
+    and then raises the first failure.
     """
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    started: list[Future] = []
+
+    def start(action: Callable, *args: object) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(action), *args))
+        return started[-1]
+
+    with ThreadPoolExecutor(MOST_ACTIONS_AT_ONCE) as pool:
+        yield start
+    for future in started:
+        future.result()
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of independent Spark actions, run side by side."""
+    with side_by_side(spark) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]

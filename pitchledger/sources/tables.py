@@ -1,5 +1,7 @@
 """Parquet tables, always read with a declared schema."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,15 +26,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table whose every row needs heavy work, dealt out if its scan would leave cores idle.
+    """A table whose every row needs heavy work, dealt out if its scan would leave most cores idle.
 
     A table of some megabytes a core is parallel as it is and is not shuffled.
     """
     table = read_table(spark, folder, name)
     files, cores = table.inputFiles(), spark.sparkContext.defaultParallelism
-    if len(files) >= cores or sum(paths.size(spark, f) for f in files) >= cores * SMALLEST_SPLIT:
-        return table
-    return table.repartition(cores, table.columns[0])
+    tasks = sum(math.ceil(paths.size(spark, file) / SMALLEST_SPLIT) for file in files[:cores])
+    return table if 2 * tasks >= cores else table.repartition(cores, table.columns[0])
 
 
 def read_raw(spark: SparkSession, folder: str, kind: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchledger.functions.headers import cell_named
+from pitchledger.functions.headers import position_of
 from pitchledger.plans.files import file_records, parse_csv
 from pitchledger.plans.reports import EVERYTHING, Dashboard, Selection
 from pitchledger.runtime import concurrently
@@ -72,7 +72,7 @@ def read_exports(spark: SparkSession, root: str) -> DataFrame:
     )
 
     def text(name: Column | str) -> Column:
-        cell = F.coalesce(cell_named("column_names", "cells", name), F.lit(""))
+        cell = F.coalesce(F.get("cells", position_of("column_names", name)), F.lit(""))
         return F.when(F.array_contains("column_names", name), cell)
 
     measures = F.map_from_arrays(

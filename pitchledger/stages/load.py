@@ -1,23 +1,29 @@
 """Merging a batch of scraped rows into the model."""
 
 from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import totals
+from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.operators.merge import insert_absent, match_keys, upsert
 from pitchledger.operators.projection import union_by_name
 from pitchledger.operators.ranking import first_per_key
+from pitchledger.plans import loading
 from pitchledger.plans.cleaning import Cleaner, fixture_cleaner, player_cleaner
-from pitchledger.plans.loading import LOAD_RULES, Batch, fixture_batch, player_batch
-from pitchledger.runtime import concurrently
-from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, LEVELS, Model, ModelStore
+from pitchledger.plans.loading import LOAD_RULES, NAMES
+from pitchledger.plans.natural_keys import keyed_teams
+from pitchledger.plans.scraped import SQUAD_KEY
+from pitchledger.runtime import side_by_side
+from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, Model, ModelStore
 from pitchledger.sources.schemas import MODEL_SCHEMAS, SCHEMAS
 from pitchledger.sources.tables import RAW_TABLES, empty_table, table_path, write_table
 
+_STORED_TEAMS = "stored_teams"
+
 
 @dataclass(frozen=True)
 class Load:
@@ -34,7 +40,7 @@ class Load:
         action = F.when(F.col("stored_rows") == 0, "inserted")
         if rule.overwrite:
             action = action.when(F.col("stored_rows") > 0, "updated")
-        written = rule.stored(self.after).join(matched, id_column, "left")
+        written = rule.stored(self.after, keyed_teams(self.after)).join(matched, id_column, "left")
         return written.withColumn("action", action.otherwise("kept")).drop("stored_rows")
 
     def keys(self, table: str) -> DataFrame:
@@ -73,10 +79,13 @@ class Load:
         )
 
 
-def with_ancestors(tables: Collection[str]) -> set[str]:
-    """The tables and all that they point to, directly or not."""
-    parents = {parent for table in tables for parent in FOREIGN_KEYS[table].values()}
-    return set(tables) | (with_ancestors(parents) if parents else set())
+def with_ancestors(tables: Collection[str]) -> list[str]:
+    """The tables and all that they point to, directly or not, in dependency order."""
+    needed = set(tables)
+    for table in reversed(LOAD_RULES):
+        if table in needed:
+            needed.update(FOREIGN_KEYS[table].values())
+    return [table for table in LOAD_RULES if table in needed]
 
 
 def highest_ids(model: Model, tables: Collection[str]) -> dict[str, int]:
@@ -94,6 +103,10 @@ def highest_ids(model: Model, tables: Collection[str]) -> dict[str, int]:
     return {table: max(found.get(table, 0), 0) for table in tables}
 
 
+def _no_rows(store: ModelStore, cleaner: Cleaner) -> DataFrame:
+    return cleaner.typed(empty_table(store.spark, SCHEMAS[RAW_TABLES[cleaner.kind]]))
+
+
 def load_batch(
     store: ModelStore,
     fixtures: DataFrame | None = None,
@@ -103,57 +116,50 @@ def load_batch(
 ) -> Load:
     """Merge cleaned rows into a new version of ``tables`` and those they point to, and commit it.
 
-    With ``rebuild`` the load starts from an empty model. Beside the tables, the version keeps
-    ``batch``, where each refused row has its ``reason``, and ``matched``, the incoming rows of each
-    table with their ids.
+    With ``rebuild`` the load starts from an empty model. Only the stored rows of teams that the
+    batch names are matched against it. Beside the tables, the version keeps the folder ``batch``:
+    the condensed rows, refused ones under their ``reason``, and each table's incoming rows.
     """
-    spark = store.spark
-    stored = Model.of(spark) if rebuild else store.current()
-    folder = store.new_version()
-    wanted = with_ancestors(tables)
-
-    def stage(
-        cleaned: DataFrame | None, cleaner: Cleaner, prepare: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        if cleaned is None:
-            no_rows = cleaner.typed(empty_table(spark, SCHEMAS[RAW_TABLES[cleaner.kind]]))
-            return empty_table(spark, prepare(no_rows).schema)
-        return write_table(prepare(cleaned), table_path(f"{folder}/batch", cleaner.kind))
-
-    *staged, highest = concurrently(
-        spark,
-        [
-            partial(stage, fixtures, fixture_cleaner(), fixture_batch),
-            partial(stage, players, player_cleaner(), player_batch),
-            partial(highest_ids, stored, wanted),
-        ],
-    )
-    matched: dict[str, DataFrame] = {}
-    batch = Batch(*staged, stored, matched)
-
-    def match(table: str) -> None:
-        rule, id_column = LOAD_RULES[table], ID_COLUMNS[table]
-        rows = match_keys(
-            rule.incoming(batch), rule.stored(stored), rule.key, id_column, highest[table]
-        )
-        columns = dict.fromkeys([*rule.key, *MODEL_SCHEMAS[table].names, "stored_rows"])
-        matched[table] = write_table(rows.select(*columns), table_path(f"{folder}/matched", table))
+    stored = Model.of(store.spark) if rebuild else store.current()
+    folder, wanted = store.new_version(), with_ancestors(tables)
+    fixtures = _no_rows(store, fixture_cleaner()) if fixtures is None else fixtures
+    players = _no_rows(store, player_cleaner()) if players is None else players
+    staged: dict[str, Future[DataFrame]] = {}
+
+    def batch(name: str) -> DataFrame:
+        return staged[name].result()
+
+    def stored_teams() -> DataFrame:
+        return keyed_teams(stored).join(batch(NAMES), list(SQUAD_KEY), "left_semi")
+
+    def matched(table: str) -> DataFrame:
+        rule, known = LOAD_RULES[table], LOAD_RULES[table].stored(stored, batch(_STORED_TEAMS))
+        incoming, used = rule.incoming(batch), highest.result()[table]
+        return match_keys(incoming, known, rule.key, ID_COLUMNS[table], used, rule.inherited)
 
-    def write(table: str) -> None:
-        rule, rows = LOAD_RULES[table], stored[table]
+    def write_merged(table: str) -> None:
+        rule = LOAD_RULES[table]
         if rule.overwrite:
-            merged = upsert(rows, rule.stored(stored), matched[table], rule.key, ID_COLUMNS[table])
+            known = rule.stored(stored, batch(_STORED_TEAMS))
+            merged = upsert(stored[table], known, batch(table), rule.key, ID_COLUMNS[table])
         else:
-            merged = insert_absent(rows, matched[table])
+            merged = insert_absent(stored[table], batch(table))
         write_table(merged, table_path(folder, table))
 
-    # A level needs only the ids of the one before, so that one is written in the meantime.
-    writes = []
-    for level in LEVELS:
-        due = [table for table in level if table in wanted]
-        concurrently(spark, [*(partial(match, table) for table in due), *writes])
-        writes = [partial(write, table) for table in due]
-    concurrently(spark, writes)
+    def stage(name: str, plan: Callable[..., DataFrame], *args: object) -> None:
+        staged[name] = start(lambda: write_table(plan(*args), table_path(f"{folder}/batch", name)))
+
+    with side_by_side(store.spark) as start:
+        stage(NAMES, loading.scraped_names, fixtures, players)
+        stage(_STORED_TEAMS, stored_teams)
+        highest = start(highest_ids, stored, wanted)
+        if "football_matches" in wanted:
+            stage(FIXTURES, loading.condensed_fixtures, fixtures)
+        if "players" in wanted:
+            stage(PLAYER_STATS, loading.condensed_players, players)
+        for table in wanted:
+            stage(table, matched, table)
+            start(write_merged, table)
 
     store.commit(folder)
-    return Load(stored, store.current(), matched)
+    return Load(stored, store.current(), {table: batch(table) for table in wanted})

@@ -10,54 +10,40 @@ from pyspark.sql import functions as F
 from pitchledger.kinds import FIXTURES, GENERIC, KINDS, PLAYER_STATS
 from pitchledger.operators.projection import union_by_name
 from pitchledger.plans.cleaning import Cleaner, clean_generic, fixture_cleaner, player_cleaner
-from pitchledger.plans.files import bronze_records, file_verdicts, parse_files, raw_rows
+from pitchledger.plans.files import FILE_LINEAGE, bronze_files, file_records, raw_rows, record_count
+from pitchledger.plans.scraped import verdict
 from pitchledger.runtime import concurrently
 from pitchledger.sources import paths
 from pitchledger.sources.tables import table_path, write_table
 
 
-def screen_files(deliveries: DataFrame, root: str) -> DataFrame:
-    """Write the bad files to ``quarantine`` and the others' records to ``accepted``.
-
-    Returns the verdict on every file.
-    """
-    parsed = parse_files(deliveries)
-    records = bronze_records(parsed.where(F.isnull("reason")))
-    verdicts, _ = concurrently(
-        deliveries.sparkSession,
-        [
-            lambda: _write_verdicts(parsed, root),
-            lambda: write_table(records, table_path(root, "accepted")),
-        ],
+def screen_files(deliveries: DataFrame, path: str) -> DataFrame:
+    """Write good files' records and bad files' text apart, in a folder per ``verdict``."""
+    bronze = bronze_files(deliveries)
+    screened = bronze.withColumn("record_count", record_count()).withColumns(
+        {"verdict": verdict(), "records": F.when(F.isnull("reason"), F.col("records"))}
     )
-    return verdicts
-
-
-def _write_verdicts(parsed: DataFrame, root: str) -> DataFrame:
-    verdicts = write_table(file_verdicts(parsed), table_path(root, "files"))
-    write_table(verdicts.where(~F.col("accepted")), table_path(root, "quarantine"))
-    return verdicts
+    return write_table(screened, path, "verdict")
 
 
 def land_new_files(deliveries: DataFrame, path: str) -> DataFrame:
     """Append to the BRONZE table at ``path`` the files that it lacks, and return all of it.
 
-    One task writes all records of a file, so a stopped run leaves no file half landed.
+    A file is one row there, so a stopped run leaves no file half landed.
     """
     spark = deliveries.sparkSession
     if paths.exists(spark, path):
-        landed = spark.read.schema("file_id bigint").parquet(path).distinct()
+        landed = spark.read.schema("file_id bigint").parquet(path)
         deliveries = deliveries.join(landed, "file_id", "left_anti")
-    records = bronze_records(parse_files(deliveries))
-    records.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("kind").parquet(path)
-    return spark.read.schema(records.schema).parquet(path)
+    bronze = bronze_files(deliveries)
+    bronze.write.mode("append").partitionBy("kind").parquet(path)
+    return spark.read.schema(bronze.schema).parquet(path)
 
 
 @dataclass(frozen=True)
 class Tiers:
     """The written tiers as read back. ``silver`` and ``gold`` hold a table per kind."""
 
-    files: DataFrame
     bronze: DataFrame
     silver: dict[str, DataFrame]
     gold: dict[str, DataFrame]
@@ -68,19 +54,20 @@ class Tiers:
 
     def row_counts(self) -> DataFrame:
         """Each file's status and its rows in each tier. The differences are removed duplicates."""
-        tables = {
-            "bronze_rows": [self.bronze],
-            "silver_rows": self.silver.values(),
-            "gold_rows": self.gold.values(),
-        }
+        tiers = {"silver_rows": self.silver, "gold_rows": self.gold}
         rows = union_by_name(
             table.select("file_id", F.lit(True).alias(tier))
-            for tier, of_tier in tables.items()
-            for table in of_tier
+            for tier, tables in tiers.items()
+            for table in tables.values()
         )
-        counts = rows.groupBy("file_id").agg(*(F.count(tier).alias(tier) for tier in tables))
-        status = F.coalesce("reason", F.lit("ok")).alias("status")
-        return self.files.select("file_id", "kind", status).join(counts, "file_id", "left").fillna(0)
+        counts = rows.groupBy("file_id").agg(*(F.count(tier).alias(tier) for tier in tiers))
+        files = self.bronze.select(
+            "file_id",
+            "kind",
+            F.coalesce("reason", F.lit("ok")).alias("status"),
+            record_count().alias("bronze_rows"),
+        )
+        return files.join(counts, "file_id", "left").fillna(0)
 
 
 def build_tiers(
@@ -91,16 +78,14 @@ def build_tiers(
     Every table is replaced whole, so a rerun after a stop leaves nothing partial or doubled.
     Rejected files go to ``quarantine`` with their text and reason.
     """
-    spark = deliveries.sparkSession
-    parsed = parse_files(deliveries).where(F.col("kind").isin(*kinds))
-    files, bronze = concurrently(
-        spark,
-        [
-            lambda: _write_verdicts(parsed, root),
-            lambda: write_table(bronze_records(parsed), f"{root}/BRONZE", "kind"),
-        ],
-    )
-    tiers = Tiers(files, bronze, silver={}, gold={})
+    wanted = bronze_files(deliveries).where(F.col("kind").isin(*kinds))
+    bronze = write_table(wanted, f"{root}/BRONZE", "kind")
+    tiers = Tiers(bronze, silver={}, gold={})
+
+    def quarantine() -> None:
+        rejected = bronze.where(F.isnotnull("reason"))
+        kept = rejected.select(*FILE_LINEAGE, "kind", "reason", "csv_text")
+        write_table(kept, table_path(root, "quarantine"))
 
     def refine(cleaner: Cleaner) -> None:
         kind, columns = cleaner.kind, (*cleaner.columns, "scraped_at")
@@ -111,7 +96,7 @@ def build_tiers(
         tiers.gold[kind] = write_table(gold, table_path(f"{root}/GOLD", f"all_{kind}"))
 
     def refine_generic() -> None:
-        silver = clean_generic(bronze.where(F.col("kind") == GENERIC))
+        silver = clean_generic(file_records(bronze.where(F.col("kind") == GENERIC), "file_id"))
         tiers.silver[GENERIC] = write_table(silver, table_path(f"{root}/SILVER", GENERIC))
 
     refiners = {
@@ -119,5 +104,5 @@ def build_tiers(
         PLAYER_STATS: partial(refine, player_cleaner()),
         GENERIC: refine_generic,
     }
-    concurrently(spark, [refiners[kind] for kind in kinds])
+    concurrently(deliveries.sparkSession, [*(refiners[kind] for kind in kinds), quarantine])
     return tiers

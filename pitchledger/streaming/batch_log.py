@@ -28,7 +28,7 @@ class BatchLog:
         self,
         root: str,
         empty: DataFrame,
-        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fold: Callable[[DataFrame], DataFrame],
         merge_every: int = MERGE_EVERY,
     ):
         self.spark: SparkSession = empty.sparkSession
@@ -53,17 +53,24 @@ class BatchLog:
 
     def _rows(self, first: int, last: int) -> DataFrame:
         folders = list(self._folders(first, last))
-        return self.spark.read.schema(self.empty.schema).parquet(*folders) if folders else self.empty
+        reader = self.spark.read.schema(self.empty.schema)
+        return reader.parquet(*folders) if folders else self.empty
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's rows. Batches must come in order and without gaps, as Spark's do."""
         folder = self._folder(batch_id)
         if paths.is_committed(self.spark, folder):
+            # A stateful query saves its state only if all of the batch is computed.
+            rows.write.format("noop").mode("append").save()
             return
         taken_in = self._rows(self._first_batch_in(batch_id), batch_id - 1)
         write_table(self.fold(taken_in.unionByName(rows)), folder)
         paths.commit(self.spark, folder)
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The folded rows of this batch and of any that it took in."""
+        return self._rows(batch_id, batch_id)
+
     def rows_through(self, batch_id: int) -> DataFrame:
         """The rows of all batches up to this one, unfolded so that a filter can come first."""
         return self._rows(0, batch_id)

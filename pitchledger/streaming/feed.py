@@ -1,8 +1,6 @@
 """Connecting a live table to a folder into which Parquet files are delivered.
 
-No row may be dropped for being late, so no watermark could ever free state held by executors.
-What a job must remember therefore lives in written tables, and the queries themselves are
-stateless.
+No row may be dropped for being late, so none of these queries has a watermark.
 """
 
 import math
@@ -10,28 +8,35 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from pitchledger.sources import paths
 from pitchledger.sources.schemas import SCHEMAS
-from pitchledger.sources.tables import empty_table, read_table, table_path, write_table
+from pitchledger.sources.tables import empty_table, read_table, table_path
 
 REPLAY_BATCHES = 3
 
 
 class LiveTable(ABC):
-    """A result under ``root`` that is kept current from a stream of the table ``source``."""
+    """A result under ``root`` that is kept current from a stream of the table ``source``.
+
+    ``columns`` are those of the source that it needs; without any it takes them all.
+    """
 
     source: ClassVar[str]
+    columns: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, root: str):
+        whole = SCHEMAS[self.source]
         self.spark = spark
         self.root = root
-        self.no_rows = empty_table(spark, SCHEMAS[self.source])
+        self.schema = StructType([whole[name] for name in self.columns or whole.names])
+        self.no_rows = empty_table(spark, self.schema)
 
     @abstractmethod
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. Taking it in again must change nothing."""
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        """The query from the stream of source rows to this table. A batch may reach it twice."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -46,34 +51,29 @@ def follow(
     With an ``interval`` such as '1 minute' the query keeps watching; without one it ends when it
     has caught up.
     """
-    reader = live.spark.readStream.schema(SCHEMAS[live.source])
+    reader = live.spark.readStream.schema(live.schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        reader.parquet(inbox)
-        .writeStream.foreachBatch(live.update)
-        .option("checkpointLocation", f"{live.root}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = live.writer(reader.parquet(inbox)).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{live.root}/checkpoint")
 
 
 def replay(live: LiveTable, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """Backfill ``live`` from its stored source table in several batches; return its result.
 
-    A table of enough files is streamed where it lies. A smaller one is first cut into deliveries,
-    once, so that a resumed replay sees the same files.
+    A batch is made of whole files, so a table of enough files is streamed where it lies. Any other
+    is first cut into smaller files, once, so that a resumed replay sees the same ones.
     """
     spark = live.spark
-    table = read_table(spark, data_dir, live.source)
+    table = read_table(spark, data_dir, live.source).select(*live.schema.names)
     inbox = table_path(data_dir, live.source)
     if len(table.inputFiles()) < batches:
         inbox = f"{live.root}/inbox"
         if not paths.is_committed(spark, inbox):
-            files = batches * spark.sparkContext.defaultParallelism
-            write_table(table.repartitionByRange(files, "file_id"), inbox)
+            rows = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+            table.write.mode("overwrite").option("maxRecordsPerFile", rows).parquet(inbox)
             paths.commit(spark, inbox)
-    delivered = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
+    delivered = len(spark.read.schema(live.schema).parquet(inbox).inputFiles())
     follow(live, inbox, math.ceil(delivered / batches)).awaitTermination()
     return live.read()

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from pitchledger.functions.bit_sets import bit_of, members, word_of
 from pitchledger.functions.cells import as_date
 from pitchledger.functions.text import cell_text
+from pitchledger.plans.scraped import SOURCE_ORDER
 from pitchledger.streaming.batch_log import BatchLog
 from pitchledger.streaming.feed import LiveTable
 
@@ -16,13 +19,13 @@ SECONDS_PER_DAY = 86_400
 def _marks(raw: DataFrame) -> DataFrame:
     """Each row as one bit in a word that covers 64 lines of its file."""
     utc_day = F.floor(F.unix_seconds("scraped_at") / SECONDS_PER_DAY).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("line_no").bitwiseAND(63))
+    bit = bit_of("line_no")
     undated = as_date("match_date").isNull()
     unscored = cell_text("gf").isNull() | cell_text("ga").isNull()
     return raw.select(
         F.date_from_unix_date(utc_day).alias("scrape_day"),
         "file_id",
-        F.shiftright("line_no", 6).alias("word"),
+        word_of("line_no"),
         F.lit(1).cast("long").alias("rows_received"),
         bit.alias("lines"),
         F.when(undated, bit).otherwise(0).alias("undated_lines"),
@@ -41,7 +44,7 @@ def _days(words: DataFrame) -> DataFrame:
     days = words.groupBy("scrape_day").agg(
         F.sum("rows_received").alias("rows_received"),
         F.count_distinct("file_id").alias("files"),
-        *(F.sum(F.bit_count(name)).alias(name) for name in LINE_SETS),
+        *(members(name).alias(name) for name in LINE_SETS),
     )
     return days.select("scrape_day", *COUNTS)
 
@@ -58,6 +61,7 @@ class LiveDailyIntake(LiveTable):
     """
 
     source = "raw_fixtures"
+    columns = (*SOURCE_ORDER, "match_date", "gf", "ga")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -65,13 +69,14 @@ class LiveDailyIntake(LiveTable):
         self.seen = BatchLog(f"{root}/lines_seen", no_marks, _words)
         self.days = BatchLog(f"{root}/daily_counts", _days(no_marks), _newest)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        marks = _marks(batch)
-        self.seen.append(batch_id, marks)
-        touched = self.seen.rows_through(batch_id).join(
-            marks.select("scrape_day").distinct(), "scrape_day", "left_semi"
-        )
-        self.days.append(batch_id, _days(_words(touched)))
+    def _update(self, marks: DataFrame, batch_id: int) -> None:
+        self.seen.append(marks, batch_id)
+        days = self.seen.written_by(batch_id).select("scrape_day").distinct()
+        touched = self.seen.rows_through(batch_id).join(days, "scrape_day", "left_semi")
+        self.days.append(_days(_words(touched)), batch_id)
+
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return _marks(arrivals).writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
         return self.days.read()

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from pitchledger.functions.scoring import points, totals
 from pitchledger.functions.text import cell_text
 from pitchledger.operators.ranking import last_per_key
 from pitchledger.plans.scraped import (
+    ORIGIN,
     SOURCE_ORDER,
     SQUAD_KEY,
     VIEW_KEY,
@@ -14,7 +16,6 @@ from pitchledger.plans.scraped import (
     usable_fixtures,
     with_goals,
 )
-from pitchledger.runtime import concurrently
 from pitchledger.streaming.batch_log import BatchLog
 from pitchledger.streaming.feed import LiveTable
 
@@ -33,14 +34,24 @@ def _latest(views: DataFrame) -> DataFrame:
     return last_per_key(views, VIEW_KEY, SOURCE_ORDER)
 
 
-def _entries(views: DataFrame, sign: int) -> DataFrame:
-    """What each view adds to its team's line or, with a negative ``sign``, takes back."""
+def _entries(held: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What each fixture's newest view adds to its team's line, less what the held one had added."""
+    view = F.struct(*SOURCE_ORDER, "league", "season", "gf", "ga", "counts")
+    replaced = (
+        held.withColumn("held", F.lit(True))
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*VIEW_KEY)
+        .agg(F.max(F.when(F.col("held"), view)).alias("old"), F.max(view).alias("new"))
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+    )
+    both = F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "new").alias("sign", "view")
+    views = replaced.select("team", both).select("team", "sign", "view.*")
     scored, conceded = F.col("gf"), F.col("ga")
     amounts = (scored, conceded, F.lit(1), scored > conceded, scored == conceded, scored < conceded)
     return views.where("counts").select(
         *SQUAD_KEY,
         *(
-            (sign * amount.cast("long")).alias(name)
+            (F.col("sign") * amount.cast("long")).alias(name)
             for name, amount in zip(MEASURES, amounts, strict=True)
         ),
     )
@@ -54,31 +65,29 @@ class LiveLeagueTable(LiveTable):
     """Standings from each team's latest view of its league matches.
 
     For the fixtures that a batch mentions, it takes back what their held views contributed and
-    adds what their latest views do. Other fixtures are neither shuffled nor rewritten.
+    adds what their latest views do. Other fixtures are not rewritten, and those from before the
+    batch's first match date are not even read.
     """
 
     source = "raw_fixtures"
+    columns = (*ORIGIN, "match_date", "opponent", "comp", "gf", "ga")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         no_views = _views(self.no_rows)
         self.views = BatchLog(f"{root}/views", no_views, _latest)
-        self.standings = BatchLog(f"{root}/standings", _entries(no_views, 1), _lines)
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = _views(batch)
-        held = self.views.rows_through(batch_id - 1).join(
-            arrived.select(*VIEW_KEY).distinct(), list(VIEW_KEY), "left_semi"
-        )
-        before, after = _latest(held), _latest(held.unionByName(arrived))
-        changes = _entries(before, -1).union(_entries(after, 1))
-        concurrently(
-            self.spark,
-            [
-                lambda: self.views.append(batch_id, arrived),
-                lambda: self.standings.append(batch_id, changes),
-            ],
-        )
+        self.standings = BatchLog(f"{root}/standings", _entries(no_views, no_views), _lines)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        self.views.append(batch, batch_id)
+        arrived = self.views.written_by(batch_id)
+        first_date = arrived.agg(F.min("match_date")).scalar()
+        recent = self.views.rows_through(batch_id - 1).where(F.col("match_date") >= first_date)
+        held = recent.join(arrived, list(VIEW_KEY), "left_semi")
+        self.standings.append(_entries(held, arrived), batch_id)
+
+    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return _views(arrivals).writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
         lines = self.standings.read().where(F.col("matches_played") > 0)

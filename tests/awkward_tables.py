@@ -32,6 +32,7 @@ BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 FIXTURE_HEADERS = ["Date", "Time", "Comp", "Venue", "GF", "GA", "Opponent", "Possession", "Notes"]
 PLAYER_HEADERS = ["Unnamed: 0_level_0 Player", "Nation", "Playing Time MP", "Performance Gls"]
+STRAY_HEADERS = ["Squad", "team_name", " NAME ", "G+A", "", "a,b"]
 
 
 class _Maker(random.Random):
@@ -96,11 +97,12 @@ class _Maker(random.Random):
 
     def csv_text(self, headers, league):
         headers = [name for name in headers if self.random() < 0.93]
-        headers += self.sample(["Squad", "team_name", " NAME ", "G+A", "", "a,b"], self.randint(0, 3))
+        headers += self.sample(STRAY_HEADERS, self.randint(0, 3))
         self.shuffle(headers)
         out = io.StringIO()
         quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        writer = csv.writer(out, lineterminator=self.choice(["\n", "\r\n", "\n\n"]), quoting=quoting)
+        line_end = self.choice(["\n", "\r\n", "\n\n"])
+        writer = csv.writer(out, lineterminator=line_end, quoting=quoting)
         writer.writerow(headers)
         for _ in range(self.randint(0, 12)):
             record = [self.value(name, league) for name in headers]
@@ -127,11 +129,12 @@ class _Maker(random.Random):
 
     def table(self, header, rows):
         body = "".join(f"<tr>{row}</tr>\n" for row in rows)
+        foot = "<tfoot><tr><td>1,234</td></tr></tfoot>"
         markup = self.choice(
             [
                 f"<table><thead>{header}</thead><tbody>{body}</tbody></table>",
                 f"<TABLE id='t'>{header}{body}</TABLE >",
-                f"<table><thead>{header}</thead><tfoot><tr><td>1,234</td></tr></tfoot>{body}</table>",
+                f"<table><thead>{header}</thead>{foot}{body}</table>",
             ]
         )
         return f"<!-- {markup} -->" if self.random() < 0.3 else markup
@@ -164,6 +167,7 @@ class _Maker(random.Random):
 
     def site_pages(self):
         groups = '<tr><th colspan="2"></th><th colspan=2>Performance</th><th>Expected</th></tr>'
+        titles = ["Player", "Nation", "Gls", "Gls", "xG", "Matches"]
         for page_id in range(40):
             scrape, league = self.scrape(), LEAGUES[0]
             if page_id % 4 == 0:
@@ -172,7 +176,7 @@ class _Maker(random.Random):
             else:
                 path = f"squads/{self.randrange(1, len(CLUBS) + 1)}?a=1&b=2"
                 tables = [
-                    self.data_table(["Player", "Nation", "Gls", "Gls", "xG", "Matches"], "", groups),
+                    self.data_table(titles, "", groups),
                     self.data_table([*FIXTURE_HEADERS, "Match Report", ""], league),
                 ]
             url = f"https://stats.example/en/{path}"
@@ -182,6 +186,9 @@ class _Maker(random.Random):
         def count():
             return self.choice([0, 0, 1, 1, 2, 5, None])
 
+        def team(team_id):
+            return (team_id, self.choice(names), self.randint(1, 6), self.randint(1, 5))
+
         def match(match_id):
             day = self.choice([date(2021, 8, 7), date(2021, 3, 30)])
             day += timedelta(self.choice([0, 0, 1, 2, 7, 30]))
@@ -200,10 +207,7 @@ class _Maker(random.Random):
         return {
             "competitions": list(enumerate([*LEAGUES[:3], "Cup", "Club Friendlies"], 1)),
             "seasons": list(enumerate(["2021-2022", "2019-2020", "2020-2021", "2021-2022"], 1)),
-            "teams": [
-                *((i, self.choice(names), self.randint(1, 6), self.randint(1, 5)) for i in range(41)),
-                (-1, "Alone", 1, 1),
-            ],
+            "teams": [*map(team, range(41)), (-1, "Alone", 1, 1)],
             "players": [
                 (i, self.choice(PEOPLE), self.cell(["GK", None]), self.choice(NATIONS), i % 42)
                 for i in range(1, 201)

@@ -34,7 +34,8 @@ def edits(one, other):
     for row, letter in enumerate(one, 1):
         above, costs = costs, [row]
         for column, against in enumerate(other):
-            costs.append(min(above[column] + (letter != against), above[column + 1] + 1, costs[-1] + 1))
+            replaced = above[column] + (letter != against)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

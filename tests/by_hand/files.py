@@ -60,7 +60,8 @@ class File(SimpleNamespace):
             return "too_many_fields"
         self.header = lines[0]
         self.names = [canonical(header, self.kind) for header in self.header]
-        self.records = [[cell or None for cell in line + [""] * width][:width] for line in lines[1:]]
+        padded = [(line + [""] * width)[:width] for line in lines[1:]]
+        self.records = [[cell or None for cell in line] for line in padded]
         key = {"standard_stats": {"player"}, "scores_fixtures": {"date", "opponent"}}
         return None if key.get(self.kind, set()) <= set(self.names) else "missing_key_column"
 
@@ -68,7 +69,8 @@ class File(SimpleNamespace):
         return list(enumerate(self.records or [], 1))
 
     def get(self, cells, wanted):
-        return next((cell for name, cell in zip(self.names, cells) if name == wanted and cell), None)
+        filled = (cell for name, cell in zip(self.names, cells) if name == wanted and cell)
+        return next(filled, None)
 
     def key(self, cells):
         team = text(self.get(cells, "team")) or (text(self.folder) or "").replace("_", " ") or None
@@ -89,7 +91,8 @@ class File(SimpleNamespace):
 
 @cache
 def listed(data_dir):
-    rows = sorted(stored_rows(data_dir, "team_files"), key=lambda r: (r["scraped_at"], r["file_id"]))
+    rows = stored_rows(data_dir, "team_files")
+    rows.sort(key=lambda row: (row["scraped_at"], row["file_id"]))
     return [
         File(row)
         for row in rows

@@ -169,7 +169,8 @@ def run_extract(pages):
     for *link, _ in extract_team_links(pages):
         page = _latest(pages).get(link[1])
         slug = re.sub(r"[^\w -]", "", link[4]).strip().replace(" ", "_")
-        status = "no_page" if not page or page.html is None else "ok" if page.tables else "no_tables"
+        missing = not page or page.html is None
+        status = "no_page" if missing else "ok" if page.tables else "no_tables"
         sizes = {kind: len(rows) for kind, _, _, rows in _chosen(page)}
         yield *link, slug, status, *(sizes.get(kind, 0) for kind in KINDS)
 
@@ -177,13 +178,15 @@ def run_extract(pages):
 def pages_to_league_table(pages):
     arrival = {page.page_id: at for at, page in enumerate(pages)}
     views = []
-    for *link, kind, row_no, league, season, team, page_id, names, cells in extract_team_tables(pages):
+    extracted = extract_team_tables(pages)
+    for *link, kind, row_no, league, season, team, page_id, names, cells in extracted:
         if kind == "scores_fixtures":
             row = defaultdict(lambda: None, zip(names, cells))
             key = (*link, row["Date"], row["Opponent"])
             views.append((key, (arrival[page_id], row_no), league, season, text(team), row))
     scores = {}
-    for _, _, league, season, team, row in sorted(firsts(views, lambda v: v[0]), key=lambda v: v[1]):
+    in_order = sorted(firsts(views, lambda view: view[0]), key=lambda view: view[1])
+    for _, _, league, season, team, row in in_order:
         opponent = re.sub("^[a-z]{2,3} ", "", row["Opponent"] or "")
         if day(row["Date"]) and team and opponent not in ("", team) and row["Comp"] == league:
             sides = [(team, goals(row["GF"])), (opponent, goals(row["GA"]))]

@@ -21,8 +21,11 @@ from pitchledger.jobs import (
 )
 from pitchledger.plans.reports import DEFAULT_TOP_N, EVERYTHING, Selection
 from pitchledger.session import build_session
-from pitchledger.sources.csv_files import read_team_folders, write_csv
-from pitchledger.sources.tables import table_path, write_table
+from pitchledger.sources.csv_files import write_csv
+from pitchledger.sources.relational import configured_store, read_published
+from pitchledger.sources.tables import write_table
+from pitchledger.stages.export import export_reports
+from pitchledger.stages.ingest import ingest
 
 JOB_MODULES = (
     extraction,
@@ -44,38 +47,32 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pitchledger", description="Football data on Spark.")
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(args.local, **dict(setting.split("=", 1) for setting in args.conf))
 
-    run = commands.add_parser("run", help="run a job and show or save its result")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("data_dir", help="folder of input tables")
-    run.add_argument("--out", help="folder for what the job writes")
-    run.add_argument("--save", metavar="PATH", help="save the result: as CSV if PATH ends in .csv")
-    run.add_argument("--team", action="append", default=[], help="select a team; may be repeated")
-    run.add_argument("--nationality", action="append", default=[], help="likewise a nationality")
-    run.add_argument("--competition", help="count only this competition's results")
-    run.add_argument("--top-n", type=int, default=DEFAULT_TOP_N, help="length of player rankings")
-
-    ingest = commands.add_parser("ingest", help="turn team folders of CSV into a team_files table")
-    ingest.add_argument("folder", help="holds a folder per team, or the CSV files themselves")
-    ingest.add_argument("data_dir", help="folder in which to create the table")
-    ingest.add_argument("--league", required=True)
-    ingest.add_argument("--season", required=True)
-    return parser
 
+def _selection(args: argparse.Namespace) -> Selection:
+    return Selection(
+        teams=tuple(args.team),
+        nationalities=tuple(args.nationality),
+        seasons=tuple(args.season),
+        competition=args.competition,
+        top_n=args.top_n,
+    )
 
-def _job_options(args: argparse.Namespace) -> dict[str, object]:
-    selection = Selection(tuple(args.team), tuple(args.nationality), args.top_n, args.competition)
-    given = {"out_dir": args.out, "selection": None if selection == EVERYTHING else selection}
-    return {name: value for name, value in given.items() if value is not None}
 
+def _list(_: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = JOBS[args.job](spark, args.data_dir, **_job_options(args))
+
+def _run(args: argparse.Namespace) -> None:
+    job = JOBS[args.job]
+    given = {"out_dir": args.out, "selection": _selection(args), "literal": args.literal}
+    options = {name: value for name, value in given.items() if value and value != EVERYTHING}
+    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.job} takes no {' or '.join(sorted(unknown))}.")
+    result = job(_session(args), args.data_dir, **options)
     if args.save is None:
         result.show(50, truncate=40)
     elif args.save.endswith(".csv"):
@@ -84,20 +81,59 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         write_table(result, args.save)
 
 
+def _ingest(args: argparse.Namespace) -> None:
+    files = ingest(_session(args), args.folder, args.data_dir, args.league, args.season)
+    print(f"team_files now holds {files.count()} files.")
+
+
+def _export(args: argparse.Namespace) -> None:
+    export_reports(read_published(configured_store(_session(args))), args.out, _selection(args))
+
+
+def _result_path(path: str) -> str:
+    if not path.endswith((".csv", ".parquet")):
+        raise argparse.ArgumentTypeError("must end in .csv or .parquet")
+    return path
+
+
+def _parser() -> argparse.ArgumentParser:
+    repeatable = {"action": "append", "default": []}
+    parser = argparse.ArgumentParser(prog="pitchledger", description="Football data on Spark.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeatable)
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+
+    selection = argparse.ArgumentParser(add_help=False)
+    for choice in ("team", "nationality", "season"):
+        selection.add_argument(f"--{choice}", help=f"select a {choice}; repeatable", **repeatable)
+    selection.add_argument("--competition", help="count only this competition's results")
+    selection.add_argument("--top-n", type=int, default=DEFAULT_TOP_N, help="length of rankings")
+
+    run = commands.add_parser("run", parents=[selection], help="run a job and show its result")
+    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("data_dir", help="folder of input tables")
+    run.add_argument("--out", help="folder for what the job writes")
+    run.add_argument("--save", type=_result_path, help="save the result as this .csv or .parquet")
+    run.add_argument("--literal", action="store_true", help="read '1 (4)' as 0 and not as 1")
+    run.set_defaults(command=_run)
+
+    take_in = commands.add_parser("ingest", help="add team folders of CSV to the team_files table")
+    take_in.add_argument("folder", help="holds a folder per team, or the CSV files themselves")
+    take_in.add_argument("data_dir", help="folder of input tables")
+    take_in.add_argument("--league", required=True)
+    take_in.add_argument("--season", required=True)
+    take_in.set_defaults(command=_ingest)
+
+    export = commands.add_parser("export", parents=[selection], help="report from the SQL store")
+    export.add_argument("out", help="folder for the ten CSV reports")
+    export.set_defaults(command=_export)
+    return parser
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-    elif args.command == "ingest":
-        files = read_team_folders(build_session(args.local), args.folder, args.league, args.season)
-        files.write.parquet(table_path(args.data_dir, "team_files"))
-    else:
-        unknown = _job_options(args).keys() - inspect.signature(JOBS[args.job]).parameters.keys()
-        if unknown:
-            parser.error(f"{args.job} takes no {' or '.join(sorted(unknown))}")
-        _run(build_session(args.local), args)
+    args.command(args)

@@ -43,6 +43,12 @@ def as_goals(cell: Column | str, literal: bool = False) -> Column:
     return _value_text(cell, NUMBER, "" if literal else SHOOT_OUT).cast("double")
 
 
+def as_shoot_out_goals(cell: Column | str) -> Column:
+    """The penalties scored in a shoot-out, so '1 (4)' gives 4; null without one."""
+    scored = F.regexp_extract(cell, rf"(?U)^\s*{NUMBER} \(([0-9]{{1,9}})\)\s*\z", 1)
+    return null_if_empty(scored).cast("int")
+
+
 def or_zero(number: Column | str) -> Column:
     """0 in place of null."""
     return F.coalesce(number, F.lit(0))

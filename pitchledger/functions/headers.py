@@ -80,7 +80,7 @@ def position_of(names: Column | str, name: Column | str) -> Column:
 
 def with_namesakes_merged(names: Column, cells: Column) -> Column:
     """The cells, with the leftmost filled one of each name in all columns of that name."""
-    filled = F.zip_with(names, cells, lambda name, cell: F.when(cell != "", name))
+    filled = F.zip_with(names, cells, lambda name, cell: F.when(cell.isNotNull(), name))
 
     def merged(filled_names: Column) -> Column:
         return F.transform(names, lambda name: F.get(cells, position_of(filled_names, name)))

@@ -76,6 +76,11 @@ def referee_home_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return tactics.referee_home_bias(latest_views(read_raw(spark, data_dir, FIXTURES)))
 
 
+def shootout_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the penalty shoot-outs that each team has played and won, and the kicks scored."""
+    return tactics.shootout_records(read_raw(spark, data_dir, FIXTURES))
+
+
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct players of each nationality, by season and overall."""
     return sketches.distinct_players(squads.player_seasons(read_model(spark, data_dir)))

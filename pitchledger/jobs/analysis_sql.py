@@ -186,3 +186,16 @@ FROM (
     FROM latest_views WHERE gf + ga IS NOT NULL AND lower(venue) = 'home'
 ) WHERE referee IS NOT NULL GROUP BY ALL
 """
+
+_SHOOT_OUT = r"^-?[0-9]{1,9}(?:\.[0-9]+)? \(([0-9]{1,9})\)$"
+SHOOTOUT_RECORDS = f"""
+WITH {FIXTURE_ROWS}, kicks AS (
+    SELECT team, match_date,
+           try_cast(regexp_extract(gf_text, '{_SHOOT_OUT}', 1) AS INTEGER) AS own,
+           try_cast(regexp_extract(ga_text, '{_SHOOT_OUT}', 1) AS INTEGER) AS other
+    FROM latest_views
+)
+SELECT team, count(*) AS shootouts, count(*) FILTER (own > other) AS won,
+       {total("own")} AS scored, {total("other")} AS conceded, max(match_date) AS last_date
+FROM kicks WHERE own <> other GROUP BY team
+"""

@@ -54,3 +54,11 @@ def files_to_top_scorers(
         rebuild=True,
     )
     return leading_scorers(season_totals(load.after), *SQUAD_KEY)
+
+
+def files_to_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the delivered files and merge them into the model, accounting for each table's rows."""
+    root = run_folder(spark, "files-to-model", out_dir)
+    tiers = build_tiers(read_spread(spark, data_dir, "team_files"), f"{root}/tiers")
+    store = ModelStore(spark, f"{root}/model", seed=data_dir)
+    return load_batch(store, tiers.loadable(FIXTURES), tiers.loadable(PLAYER_STATS)).counts()

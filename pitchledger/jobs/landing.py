@@ -35,7 +35,7 @@ def land_bronze(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Add the records of files not landed before to BRONZE, as text and with their lineage."""
     path = f"{run_folder(spark, 'tiers', out_dir)}/BRONZE"
     bronze = tiers.land_new_files(read_spread(spark, data_dir, "team_files"), path)
-    records = files.file_records(bronze, "file_id", "folder", "file_name")
+    records = files.file_records(bronze, "file_id", "folder", "file_name", "column_names")
     return records.select("file_id", "line_no", "folder", "file_name", "column_names", "cells")
 
 
@@ -76,10 +76,9 @@ def clean_generic_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write files of no known kind to SILVER, without repeats and with missing numbers as 0."""
-    generic = _parsed(spark, data_dir).where(F.col("kind") == GENERIC)
-    records = files.file_records(generic, "file_id")
+    cleaned = cleaning.clean_generic(_parsed(spark, data_dir))
     path = table_path(f"{run_folder(spark, 'tiers', out_dir)}/SILVER", GENERIC)
-    return cleaning.generic_cells(write_table(cleaning.clean_generic(records), path))
+    return cleaning.generic_cells(write_table(cleaned, path))
 
 
 def run_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

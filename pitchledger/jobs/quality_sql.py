@@ -179,3 +179,48 @@ SELECT * FROM (
       AND other.team_id IN (home_team_id, away_team_id)
 ) WHERE goals_against IS DISTINCT FROM old_goals_against OR outcome IS DISTINCT FROM old_outcome
 """
+
+RECONCILE_TEAM_GOALS = f"""
+WITH {FIXTURE_ROWS}, {PLAYER_ROWS}, by_fixtures AS (
+    SELECT league, season, team, count(*) AS played, {total(whole("gf"))} AS fixture_goals
+    FROM latest_views WHERE comp = league AND gf IS NOT NULL AND ga IS NOT NULL GROUP BY ALL
+), by_players AS (
+    SELECT league, season, team, {total("goals")} AS player_goals FROM latest_players GROUP BY ALL
+)
+SELECT *, fixture_goals - player_goals AS uncredited
+FROM by_fixtures FULL JOIN by_players USING (league, season, team)
+"""
+
+
+def _kept_ids(table: str, id_column: str, own_key: str, pick: str = "min", **parents: str) -> str:
+    """Each row's id with the one that stays for its key, once its ``parents`` are merged."""
+    joins = [f"LEFT JOIN kept_{to} by_{of} ON by_{of}.row_id = {of}" for of, to in parents.items()]
+    key = [*own_key.split(), *(f"coalesce(by_{of}.kept_id, {of})" for of in parents)]
+    return f"""kept_{table} AS (
+    SELECT '{table}' AS table_name, {id_column} AS row_id,
+           {pick}({id_column}) OVER (PARTITION BY {", ".join(key)}) AS kept_id
+    FROM {table} {" ".join(joins)}
+)"""
+
+
+_KEPT_IDS = (
+    _kept_ids("competitions", "competition_id", "competition"),
+    _kept_ids("seasons", "season_id", "season"),
+    _kept_ids("teams", "team_id", "team", competition_id="competitions", season_id="seasons"),
+    _kept_ids("players", "player_id", "player", team_id="teams"),
+    _kept_ids(
+        "football_matches", "match_id", "match_date", home_team_id="teams", away_team_id="teams"
+    ),
+    _kept_ids(
+        "match_results", "result_id", "", pick="max", match_id="football_matches", team_id="teams"
+    ),
+)
+MERGE_REPEATED_KEYS = f"""
+WITH {", ".join(_KEPT_IDS)}
+FROM (
+    FROM kept_competitions UNION ALL FROM kept_seasons UNION ALL FROM kept_teams
+    UNION ALL FROM kept_players UNION ALL FROM kept_football_matches
+    UNION ALL FROM kept_match_results
+)
+WHERE row_id <> kept_id
+"""

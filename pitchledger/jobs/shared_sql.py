@@ -75,7 +75,7 @@ fixture_lines AS (
            {goals("gf")} AS gf, {goals("ga")} AS ga, {number("xg")} AS xg, {number("xga")} AS xga,
            {number("poss")} AS poss, {number("attendance")} AS attendance,
            {text("formation")} AS formation, {text("opp_formation")} AS opp_formation,
-           {text("referee")} AS referee
+           {text("referee")} AS referee, {text("gf")} AS gf_text, {text("ga")} AS ga_text
     FROM raw_fixtures
 ), usable_fixtures AS (
     FROM fixture_lines WHERE match_date IS NOT NULL AND team <> opponent

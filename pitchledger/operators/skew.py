@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.runtime import checkpoint
+from pitchledger.runtime import materialize
 
 SALTS = 16
 # The most rows that a task holds in arrays at once: some tens of megabytes.
@@ -39,7 +39,7 @@ def salted_join(
 def oversized_groups(rows: DataFrame, group: Sequence[str], most_rows: int) -> DataFrame | None:
     """The keys of the groups with more than ``most_rows`` rows, or None if there are none."""
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
-    oversized = checkpoint(sizes.where(F.col("_size") > most_rows).select(*group))
+    oversized = materialize(sizes.where(F.col("_size") > most_rows).select(*group))
     return None if oversized.isEmpty() else oversized
 
 
@@ -51,12 +51,13 @@ def by_group_size(
 ) -> DataFrame:
     """Send the rows of ``oversized`` groups through one plan, and all others through a cheaper one.
 
-    Both plans must give the same result. Only ``in_one_task`` may gather a group.
+    Both plans must give the same result. Only ``in_one_task`` may gather a group, and
+    ``across_tasks`` may read its rows several times.
     """
     if oversized is None:
         return in_one_task(rows)
     ordinary, large = (rows.join(oversized, oversized.columns, how) for how in ("anti", "semi"))
-    return in_one_task(ordinary).unionByName(across_tasks(large))
+    return in_one_task(ordinary).unionByName(across_tasks(materialize(large)))
 
 
 def in_stretches(rows: DataFrame, *order: str) -> DataFrame:

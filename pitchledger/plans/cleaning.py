@@ -10,9 +10,10 @@ from pitchledger.functions.bit_sets import bit_of, word_of
 from pitchledger.functions.cells import as_goals, as_kickoff, as_number, or_zero
 from pitchledger.functions.scoring import totals
 from pitchledger.functions.text import cell_text, team_slug
-from pitchledger.kinds import ALL_TEAMS, FIXTURES, PLAYER_STATS
+from pitchledger.kinds import ALL_TEAMS, FIXTURES, GENERIC, PLAYER_STATS
 from pitchledger.operators.ranking import all_greatest_per_key, first_per_key
 from pitchledger.operators.skew import salted_join
+from pitchledger.plans.files import file_records
 from pitchledger.plans.scraped import (
     LINE,
     PLAYER_KEY,
@@ -101,12 +102,13 @@ def without_combined_folder(raw: DataFrame) -> DataFrame:
     return raw.where(~F.lower("folder").eqNullSafe(ALL_TEAMS))
 
 
-def clean_generic(records: DataFrame) -> DataFrame:
+def clean_generic(bronze: DataFrame) -> DataFrame:
     """Clean BRONZE records of no known kind into ``text_values`` and ``number_values``.
 
     A column is numeric if it is so throughout its file. Repeats are dropped before missing numbers
     become 0, so a missing number and a written 0 still tell two records apart.
     """
+    records = file_records(bronze.where(F.col("kind") == GENERIC), "file_id", "column_names")
     cells = records.select("file_id", F.posexplode("cells").alias("position", "cell"))
     text_columns = (
         cells.where(F.isnotnull("cell") & as_number("cell").isNull())

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.csv_text import has_open_quote, split_fields, split_records
 from pitchledger.functions.headers import canonical_name, position_of, with_namesakes_merged
-from pitchledger.functions.text import null_if_empty
 from pitchledger.kinds import ALL_TEAMS, FIXTURES, GENERIC, PLAYER_STATS
 from pitchledger.operators.projection import computed_once
 from pitchledger.sources.schemas import FIXTURE_CELLS, PLAYER_CELLS
@@ -33,32 +32,30 @@ def list_files(deliveries: DataFrame) -> DataFrame:
 def parse_csv(files: DataFrame) -> DataFrame:
     """Split each ``csv_text`` into ``column_names`` and ``records``, without a shuffle.
 
-    A record is its ``line_no`` and its ``cells`` as written. Both columns are null for an
-    unreadable file, and ``reason`` says what is wrong with it.
+    A record is its ``line_no`` and its ``cells``: as many as the header has, null where empty. Both
+    columns are null for an unreadable file, and ``reason`` says what is wrong with it.
     """
     split = files.withColumn("_lines", split_records("csv_text")).withColumn(
         "_fields", F.transform("_lines", split_fields)
     )
-    width = F.size(F.get("_fields", 0))
+    header = F.get("_fields", 0)
     reason = (
         F.when(F.isnull("_lines"), "no_text")
         .when(F.size("_lines") == 0, "no_header")
         .when(has_open_quote(F.try_element_at("_lines", F.lit(-1))), "open_quote")
-        .when(F.exists("_fields", lambda record: F.size(record) > width), "too_many_fields")
-    )
-    records = F.transform(
-        F.slice("_fields", 2, F.size("_fields")),
-        lambda cells, index: F.struct((index + 1).alias("line_no"), cells.alias("cells")),
+        .when(F.exists("_fields", lambda line: F.size(line) > F.size(header)), "too_many_fields")
     )
+
+    def record(fields: Column, index: Column) -> Column:
+        cells = F.zip_with(fields, header, lambda field, _: F.when(field != "", field))
+        return F.struct((index + 1).alias("line_no"), cells.alias("cells"))
+
+    records = F.transform(F.slice("_fields", 2, F.size("_fields")), record)
     readable = F.isnull("reason")
     return (
         computed_once(split.withColumn("reason", reason), "reason")
-        .withColumns(
-            {
-                "column_names": F.when(readable, F.get("_fields", 0)),
-                "records": F.when(readable, records),
-            }
-        )
+        .withColumn("column_names", F.when(readable, header))
+        .withColumn("records", F.when(readable, records))
         .drop("_lines", "_fields")
     )
 
@@ -92,19 +89,12 @@ def record_count() -> Column:
     return F.array_size("records.line_no").cast("long")
 
 
-def _lines(parsed: DataFrame, *keep: str) -> DataFrame:
+def file_records(parsed: DataFrame, *keep: str) -> DataFrame:
+    """A row per data record, with ``line_no``, ``cells`` and the columns to ``keep``."""
     # From a plain generator Catalyst would infer a filter, and parse every file again for it.
     return parsed.select(*keep, F.inline_outer("records")).where(F.isnotnull("line_no"))
 
 
-def file_records(parsed: DataFrame, *keep: str) -> DataFrame:
-    """A row per data record: ``line_no``, and ``cells`` as wide as the header, null if empty."""
-    cells = F.zip_with("cells", "column_names", lambda cell, _: F.when(cell != "", cell))
-    return _lines(parsed, *keep, "column_names").select(
-        *keep, "line_no", "column_names", cells.alias("cells")
-    )
-
-
 def header_map(bronze: DataFrame) -> DataFrame:
     """A row per header field, with its canonical name and whether another field shares it."""
     fields = bronze.select(
@@ -145,8 +135,5 @@ def raw_rows(bronze: DataFrame, kind: str) -> DataFrame:
         }
     )
     kept = (*FILE_LINEAGE, "combined", "reason")
-    cells = (
-        null_if_empty(F.get("cells", F.get("positions", index))).alias(column)
-        for index, column in enumerate(headers)
-    )
-    return _lines(files, *kept, "positions").select(*kept, "line_no", *cells)
+    cells = [F.get("cells", F.get("positions", at)).alias(name) for at, name in enumerate(headers)]
+    return file_records(files, *kept, "positions").select(*kept, "line_no", *cells)

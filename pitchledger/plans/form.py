@@ -104,7 +104,7 @@ def _form_by_day(timeline: DataFrame) -> DataFrame:
     day = ["team", "match_date"]
     sides = timeline.where(F.isnull("result")).drop("result")
     results = timeline.where(F.isnotnull("result"))
-    latest = top_per_key(results, day, [F.desc("match_id")], FORM_MATCHES)
+    latest = top_per_key(results, day, [F.desc("match_id")], FORM_MATCHES).drop("place")
     days = latest.unionByName(sides.select(*day).distinct(), allowMissingColumns=True)
     return sides.join(_form_by_team(days).drop("match_id", "side"), day)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.cells import whole_number
-from pitchledger.functions.scoring import outcome
+from pitchledger.functions.scoring import outcome, totals
 from pitchledger.functions.text import cell_text
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.plans import natural_keys
@@ -74,6 +74,13 @@ def condensed_players(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def refusals(condensed: DataFrame, kind: str) -> DataFrame:
+    """How many rows of one kind each league and season lost for each ``reason``."""
+    refused = condensed.where(F.isnotnull("reason"))
+    causes = refused.groupBy(F.lit(kind).alias("kind"), "league", "season", "reason")
+    return causes.agg(*totals("scraped_rows"))
+
+
 def _ids(batch: Batch, table: str) -> DataFrame:
     return batch(table).select(*LOAD_RULES[table].key, ID_COLUMNS[table])
 

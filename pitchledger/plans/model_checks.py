@@ -30,14 +30,20 @@ def _findings(rows: DataFrame, table: str, rule: Column | str) -> DataFrame:
     )
 
 
-def repeated_keys(rows: DataFrame, table: str) -> DataFrame:
-    """The rows that repeat a key under a later id, each with that key's ``first_id``."""
-    key, row_id = list(UNIQUE_KEYS[table]), F.col(ID_COLUMNS[table])
-    keys = rows.groupBy(*key).agg(F.min(row_id).alias("first_id"), F.count("*").alias("copies"))
+def repeated_keys(rows: DataFrame, table: str, keep_newest: bool = False) -> DataFrame:
+    """All rows of a natural key but its oldest or newest, each with that one's ``kept_id``."""
+    key, id_column = UNIQUE_KEYS[table], ID_COLUMNS[table]
+    kept_id = F.max(id_column) if keep_newest else F.min(id_column)
+    keys = rows.groupBy(*key).agg(kept_id.alias("kept_id"), F.count("*").alias("copies"))
     repeated = keys.where(F.col("copies") > 1).drop("copies")
-    return salted_join(rows, repeated, key, [ID_COLUMNS[table]], salts=2).where(
-        row_id > F.col("first_id")
-    )
+    copies = salted_join(rows, repeated, key, [id_column], salts=2)
+    return copies.where(F.col(id_column) != F.col("kept_id"))
+
+
+def repointed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """The rows with each id in ``column`` that was ``merged`` away replaced by its ``kept_id``."""
+    joined = rows.join(merged.toDF(column, "kept_id"), column, "left")
+    return joined.withColumn(column, F.coalesce("kept_id", column)).select(*rows.columns)
 
 
 def _key_findings(model: Model, table: str) -> Iterator[DataFrame]:

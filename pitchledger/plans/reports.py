@@ -40,13 +40,14 @@ TABLE_COLUMNS = (
 class Selection:
     """What a dashboard user has chosen. An empty list chooses everything.
 
-    ``nationalities`` narrows the reports on players, and ``competition`` those on results.
+    ``nationalities`` narrows only the reports on players, and ``competition`` those on results.
     """
 
     teams: Sequence[str] = ()
     nationalities: Sequence[str] = ()
-    top_n: int = DEFAULT_TOP_N
+    seasons: Sequence[str] = ()
     competition: str | None = None
+    top_n: int = DEFAULT_TOP_N
 
 
 EVERYTHING = Selection()
@@ -115,7 +116,11 @@ class Dashboard:
 
     @cached_property
     def _teams(self) -> DataFrame:
-        return self.model.teams.where(among("team", self.selection.teams)).select("team_id", "team")
+        teams = self.model.teams.where(among("team", self.selection.teams))
+        if self.selection.seasons:
+            seasons = self.model.seasons.where(among("season", self.selection.seasons))
+            teams = teams.join(seasons, "season_id", "left_semi")
+        return teams.select("team_id", "team")
 
     @cached_property
     def _players(self) -> DataFrame:

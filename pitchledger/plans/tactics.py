@@ -1,12 +1,13 @@
-"""What the latest views of matches say about chances, formations and referees."""
+"""What the latest views of matches say about chances, formations, referees and shoot-outs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.scoring import match_points, points, tally, win_and_draw_chances
-from pitchledger.operators.ranking import first_per_key
+from pitchledger.functions.cells import as_shoot_out_goals
+from pitchledger.functions.scoring import match_points, points, tally, totals, win_and_draw_chances
+from pitchledger.operators.ranking import first_per_key, last_per_key
 from pitchledger.operators.skew import salted_join
-from pitchledger.plans.scraped import SQUAD_KEY, has_score
+from pitchledger.plans.scraped import SOURCE_ORDER, SQUAD_KEY, VIEW_KEY, has_score, usable_fixtures
 
 # How many matches of evidence it takes to move a win rate halfway from its prior.
 PRIOR_MATCHES = 20
@@ -61,6 +62,23 @@ def referee_home_bias(views: DataFrame) -> DataFrame:
     return salted_join(named, leagues, ["league"], ["referee"])
 
 
+def shootout_records(raw: DataFrame) -> DataFrame:
+    """Each team's penalty shoot-outs, which every other report counts as draws."""
+    kicks = {"scored": as_shoot_out_goals("gf"), "conceded": as_shoot_out_goals("ga")}
+    return (
+        last_per_key(usable_fixtures(raw), VIEW_KEY, SOURCE_ORDER)
+        .withColumns(kicks)
+        .where(F.col("scored") != F.col("conceded"))
+        .groupBy("team")
+        .agg(
+            F.count("*").alias("shootouts"),
+            F.count_if(F.col("scored") > F.col("conceded")).alias("won"),
+            *totals(*kicks),
+            F.max("match_date").alias("last_date"),
+        )
+    )
+
+
 def _shrunk_win_rate(prior: Column | float, wins: str = "wins", played: str = "played") -> Column:
     seen, won = F.coalesce(played, F.lit(0)), F.coalesce(wins, F.lit(0))
     return (won + PRIOR_MATCHES * prior) / (seen + PRIOR_MATCHES)

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchledger.functions.text import folder_label
-from pitchledger.operators.merge import unused_id
 from pitchledger.operators.skew import in_ranges
 from pitchledger.sources import paths
-from pitchledger.sources.schemas import SCHEMAS
 from pitchledger.sources.tables import empty_table
 
 # By default Spark escapes quotes with a backslash, trims what it writes, and rewrites the line
@@ -82,24 +80,19 @@ def read_csv_texts(spark: SparkSession, root: str, *by: str) -> DataFrame:
     return files if files.inputFiles() else empty_table(spark, files.schema)
 
 
-def read_team_folders(spark: SparkSession, root: str, league: str, season: str) -> DataFrame:
-    """The CSV files under ``root`` as a ``team_files`` table.
+def read_team_folders(spark: SparkSession, root: str) -> DataFrame:
+    """A row per CSV file under ``root``, with its ``path`` and its whole ``csv_text``.
 
-    Files may lie in one folder per team or directly in ``root``, where their folder is null. A
+    Files may lie in one folder per team or directly in ``root``, where their ``folder`` is null. A
     file counts as scraped when it was last changed. Text that isn't UTF-8 is null.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
-    files = reader.load(root, pathGlobFilter="*.csv")
     below_root = F.substr("path", F.lit(len(paths.qualified(spark, root).rstrip("/")) + 2))
     steps = F.split(below_root, "/")
-    return files.withColumns(
-        {
-            "file_id": unused_id(["path"], 0),
-            "league": F.lit(league),
-            "season": F.lit(season),
-            "folder": F.when(F.size(steps) > 1, steps[0]),
-            "file_name": F.element_at(steps, -1),
-            "scraped_at": F.col("modificationTime"),
-            "csv_text": F.try_validate_utf8(F.col("content").cast("string")),
-        }
-    ).select(*SCHEMAS["team_files"].names)
+    return reader.load(root, pathGlobFilter="*.csv").select(
+        "path",
+        F.when(F.size(steps) > 1, steps[0]).alias("folder"),
+        F.element_at(steps, -1).alias("file_name"),
+        F.col("modificationTime").alias("scraped_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
+    )

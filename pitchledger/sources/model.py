@@ -1,7 +1,7 @@
 """The seven related tables of the model, and a folder that keeps versions of them."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,11 +62,6 @@ class Model:
             self[name].createOrReplaceTempView(name)
 
 
-def read_model(spark: SparkSession, folder: str) -> Model:
-    """The model whose tables lie in ``folder``."""
-    return Model(lambda name: read_table(spark, folder, name))
-
-
 class ModelStore:
     """Numbered versions of the model under one root, for one writer at a time.
 
@@ -82,7 +77,8 @@ class ModelStore:
         self.root = root
         self.seed = seed
 
-    def _versions(self) -> list[int]:
+    def versions(self) -> list[int]:
+        """The versions that were begun, committed or not."""
         return paths.numbered_folders(self.spark, self.root, self._PREFIX)
 
     def _folder(self, version: int) -> str:
@@ -90,7 +86,7 @@ class ModelStore:
 
     def current(self) -> Model:
         """Each table from the newest committed version that has it; empty if none has."""
-        newest_first = map(self._folder, reversed(self._versions()))
+        newest_first = map(self._folder, reversed(self.versions()))
         folders = [folder for folder in newest_first if paths.is_committed(self.spark, folder)]
         if self.seed is not None:
             folders.append(self.seed)
@@ -105,8 +101,14 @@ class ModelStore:
 
     def new_version(self) -> str:
         """The folder for the next version. That of a stopped load is never used again."""
-        return self._folder(max(self._versions(), default=0) + 1)
+        return self._folder(max(self.versions(), default=0) + 1)
 
     def commit(self, folder: str) -> None:
         """Make a fully written version the current one."""
         paths.commit(self.spark, folder)
+
+
+def read_model(spark: SparkSession, folder: str) -> Model:
+    """The model in ``folder``: its tables or, if loads have written there, the current version."""
+    store = ModelStore(spark, folder, seed=folder)
+    return store.current() if store.versions() else Model(partial(read_table, spark, folder))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,11 +104,18 @@ class JdbcStore:
         table = self._dialect().quoteIdentifier(name)
         return self.spark.read.format("jdbc").options(**self.options, dbtable=table)
 
+    def _says_not_found(self, error: JavaObject | None) -> bool:
+        """Whether the database's own error, which Spark may have wrapped, is a missing table."""
+        sql_error = self.spark._jvm.Class.forName("java.sql.SQLException")
+        while error is not None and not sql_error.isInstance(error):
+            error = error.getCause()
+        return error is not None and self._dialect().isObjectNotFoundException(error)
+
     def has_table(self, name: str) -> bool:
         try:
             self._reader(name).load()
         except Py4JJavaError as error:
-            if self._dialect().isObjectNotFoundException(error.java_exception):
+            if self._says_not_found(error.java_exception):
                 return False
             raise
         return True

@@ -63,7 +63,7 @@ def read_exports(spark: SparkSession, root: str) -> DataFrame:
         F.col("_metadata.file_name").alias("part"),
         F.col("value").alias("csv_text"),
     )
-    records = file_records(parse_csv(parts), "file_name", "part")
+    records = file_records(parse_csv(parts), "file_name", "part", "column_names")
     in_order = Window.partitionBy("file_name").orderBy("part")
     offsets = (
         records.groupBy("file_name", "part")

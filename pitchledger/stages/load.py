@@ -117,8 +117,8 @@ def load_batch(
     """Merge cleaned rows into a new version of ``tables`` and those they point to, and commit it.
 
     With ``rebuild`` the load starts from an empty model. Only the stored rows of teams that the
-    batch names are matched against it. Beside the tables, the version keeps the folder ``batch``:
-    the condensed rows, refused ones under their ``reason``, and each table's incoming rows.
+    batch names are matched against it. Beside the tables, the version keeps the report
+    ``refused`` and the folder ``batch``, with the condensed rows and each table's incoming rows.
     """
     stored = Model.of(store.spark) if rebuild else store.current()
     folder, wanted = store.new_version(), with_ancestors(tables)
@@ -146,6 +146,12 @@ def load_batch(
             merged = insert_absent(stored[table], batch(table))
         write_table(merged, table_path(folder, table))
 
+    def write_refused() -> None:
+        kinds = [kind for kind in RAW_TABLES if kind in staged]
+        if kinds:
+            report = union_by_name(loading.refusals(batch(kind), kind) for kind in kinds)
+            write_table(report, table_path(folder, "refused"))
+
     def stage(name: str, plan: Callable[..., DataFrame], *args: object) -> None:
         staged[name] = start(lambda: write_table(plan(*args), table_path(f"{folder}/batch", name)))
 
@@ -160,6 +166,7 @@ def load_batch(
         for table in wanted:
             stage(table, matched, table)
             start(write_merged, table)
+        start(write_refused)
 
     store.commit(folder)
     return Load(stored, store.current(), {table: batch(table) for table in wanted})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchledger.kinds import FIXTURES, GENERIC, KINDS, PLAYER_STATS
 from pitchledger.operators.projection import union_by_name
 from pitchledger.plans.cleaning import Cleaner, clean_generic, fixture_cleaner, player_cleaner
-from pitchledger.plans.files import FILE_LINEAGE, bronze_files, file_records, raw_rows, record_count
+from pitchledger.plans.files import FILE_LINEAGE, bronze_files, raw_rows, record_count
 from pitchledger.plans.scraped import verdict
 from pitchledger.runtime import concurrently
 from pitchledger.sources import paths
@@ -96,7 +96,7 @@ def build_tiers(
         tiers.gold[kind] = write_table(gold, table_path(f"{root}/GOLD", f"all_{kind}"))
 
     def refine_generic() -> None:
-        silver = clean_generic(file_records(bronze.where(F.col("kind") == GENERIC), "file_id"))
+        silver = clean_generic(bronze)
         tiers.silver[GENERIC] = write_table(silver, table_path(f"{root}/SILVER", GENERIC))
 
     refiners = {

@@ -6,6 +6,10 @@ from types import SimpleNamespace
 from tests.by_hand.cells import day, firsts, number, text
 from tests.support import stored_rows
 
+FIXTURE_HEADERS = (
+    "date time comp round day venue result gf ga opponent xg xga poss attendance captain formation "
+    "opp_formation referee notes team team_url"
+).split()
 STATS_HEADERS = (
     "team player nation pos age mp starts min 90s gls ast g_plus_a g_minus_pk pk pkatt crdy crdr "
     "team_url"
@@ -170,3 +174,20 @@ def stream_bronze_files(files):
         unreadable = sum(file.records is None for file in group)
         records = sum(len(file.lines()) for file in group)
         yield *key, len(group), unreadable, records, group[-1].scraped_at
+
+
+def header_drift(files):
+    expected = {"scores_fixtures": FIXTURE_HEADERS, "standard_stats": [*STATS_HEADERS, "matches"]}
+    seen = defaultdict(list)
+    for file in files:
+        if file.kind in expected and file.records is not None:
+            usual, names = set(expected[file.kind]), Counter(file.names)
+            changes = {
+                "missing": usual - set(names),
+                "unknown": set(names) - usual,
+                "repeated": {name for name in names if names[name] > 1},
+            }
+            for change, columns in changes.items():
+                for column in columns:
+                    seen[file.kind, file.league, change, column].append(file.scraped_at)
+    return [(*key, len(times), min(times), max(times)) for key, times in seen.items()]

@@ -1,23 +1,24 @@
 import os
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from pitchledger.session import build_session
-from pitchledger.sources.schemas import SCHEMAS
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import settings, sql_connection, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    # No test runs long enough to repay the JVM's optimising compiler.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         local_cores=4,
         **{
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={scratch}",
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },
     )
@@ -48,8 +49,12 @@ def data_dir(request):
 
 @pytest.fixture(scope="session")
 def duck(data_dir):
-    connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-    yield connection
-    connection.close()
+    with sql_connection(data_dir) as connection:
+        yield connection
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep even a few rows in several partitions, as many rows would be."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

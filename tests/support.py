@@ -1,9 +1,12 @@
 """Building small tables and comparing results."""
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -63,7 +66,28 @@ def assert_rows(actual, expected, ordered=False):
     assert len(found) == len(wanted)
 
 
-def final_plan(rows):
-    """The physical plan after adaptive execution has run it."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def sql_connection(folder):
+    """DuckDB with a view of each table in the folder."""
+    connection = duckdb.connect()
+    for table in SCHEMAS:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    return connection
+
+
+@contextmanager
+def settings(spark, values):
+    """Session settings that hold only inside the block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def physical_plan(rows):
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        rows.explain()
+    return printed.getvalue()

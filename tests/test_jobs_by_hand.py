@@ -35,6 +35,7 @@ def test_page_job(spark, data_dir, by_hand):
         files.land_bronze,
         files.quarantine_bad_files,
         files.canonical_headers,
+        files.header_drift,
         files.union_stats_files,
         files.clean_generic_files,
         files.run_tiers,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
-from pitchledger.operators.skew import in_ranges
+from pitchledger.operators.skew import dealt_out
 from pitchledger.plans.natural_keys import keyed_teams
 from pitchledger.plans.reports import leading_scorers, result_tallies, table_totals
 from pitchledger.plans.scraped import SQUAD_KEY
@@ -26,7 +26,7 @@ def pages_to_league_table(
     """Extract, clean and load the stored pages, and give the table of every league and season."""
     root = run_folder(spark, "pages-to-table", out_dir)
     links = extract(read_spread(spark, data_dir, "site_pages"), f"{root}/csv")
-    deliveries = checkpoint(in_ranges(extracted_deliveries(links, f"{root}/csv"), "file_id"))
+    deliveries = checkpoint(dealt_out(extracted_deliveries(links, f"{root}/csv"), "file_id"))
     tiers = build_tiers(deliveries, f"{root}/tiers")
 
     def loadable(kind: str) -> DataFrame:

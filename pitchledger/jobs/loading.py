@@ -21,7 +21,7 @@ from pitchledger.runtime import run_folder
 from pitchledger.sources import relational
 from pitchledger.sources.model import ModelStore, read_model
 from pitchledger.sources.schemas import MODEL_SCHEMAS, PLAYER_MEASURES
-from pitchledger.sources.tables import RAW_TABLES, read_spread
+from pitchledger.sources.tables import read_raw
 from pitchledger.stages.load import Load, load_batch
 
 BOTH_KINDS = (FIXTURES, PLAYER_STATS)
@@ -40,7 +40,7 @@ def _load(
     def cleaned(cleaner: Cleaner) -> DataFrame | None:
         if cleaner.kind not in kinds:
             return None
-        return cleaner.typed(read_spread(spark, data_dir, RAW_TABLES[cleaner.kind]))
+        return cleaner.typed(read_raw(spark, data_dir, cleaner.kind))
 
     return load_batch(store, cleaned(fixture_cleaner()), cleaned(player_cleaner()), tables, rebuild)
 

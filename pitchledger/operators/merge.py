@@ -5,19 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ID_LANES = 1 << 16
+LANES = 1 << 16
 
 
-def unused_id(key: Sequence[str], highest_used: int) -> Column:
-    """A distinct id above ``highest_used`` for each row of a table whose ``key`` is unique.
+def serial_number(key: Sequence[str]) -> Column:
+    """A distinct positive number for each row of a table whose ``key`` is unique.
 
     Keys are hashed into lanes, and the lanes count up independently in interleaved ranges. Unlike
-    a hash the ids cannot collide, and unlike a partition counter they are the same after a retry
-    and on any cluster.
+    a hash the numbers cannot collide, and unlike a partition counter they are the same after a
+    retry and on any cluster.
     """
-    lane = F.pmod(F.xxhash64(*key), F.lit(ID_LANES))
+    lane = F.pmod(F.xxhash64(*key), F.lit(LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("long") - 1
-    return turn * ID_LANES + lane + (highest_used + 1)
+    return turn * LANES + lane + 1
 
 
 def match_keys(
@@ -31,7 +31,7 @@ def match_keys(
     """Give each incoming row, one per key, its id and the number of ``stored_rows`` with its key.
 
     A stored key has its smallest stored id, and that row's values in the ``inherited`` columns.
-    Any other key gets an unused id.
+    Any other key gets the id that lies its distinct ``serial`` above the highest in use.
     """
     known = stored.groupBy(*key).agg(
         F.min(id_column).alias(id_column),
@@ -40,7 +40,7 @@ def match_keys(
     )
     matched = incoming.join(known, list(key), "left").withColumns(
         {
-            id_column: F.coalesce(id_column, unused_id(key, highest_used)),
+            id_column: F.coalesce(id_column, F.col("serial") + highest_used),
             "stored_rows": F.coalesce("stored_rows", F.lit(0)),
             **{name: F.coalesce(f"_{name}", name) for name in inherited},
         }

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.ranking import top_per_key
-from pitchledger.operators.skew import salted_join
+from pitchledger.operators.skew import in_ranges, salted_join
 from pitchledger.runtime import checkpoint
 
 CURVE_NEIGHBOURS = 48
@@ -60,7 +60,7 @@ def _with_radius(sites: DataFrame, axes: Sequence[str], count: int) -> DataFrame
     """Add a ``radius`` that holds ``count`` sites, and the grid ``level`` that suits it."""
     curve = [_z_order(F.col("point"), axes), "point"]
     return (
-        sites.repartitionByRange(*curve)
+        in_ranges(sites, *curve)
         .sortWithinPartitions(*curve)
         .mapInArrow(partial(_radii, count), sites.withColumn("radius", F.lit(0.0)).schema)
         .withColumn("level", F.ceil(F.log2(F.greatest("radius", F.lit(2.0**FINEST_LEVEL)))))

@@ -1,12 +1,12 @@
 """Keeping tasks even when one key holds much of the data.
 
 A join between two stored tables is left to adaptive execution, which broadcasts a side that it
-has measured as small and otherwise splits oversized partitions. No plan forces a broadcast.
+has measured as small and otherwise splits oversized partitions.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.runtime import materialize
@@ -14,7 +14,7 @@ from pitchledger.runtime import materialize
 SALTS = 16
 # The most rows that a task holds in arrays at once: some tens of megabytes.
 ROWS_PER_TASK = 500_000
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MOST_BROADCAST_KEYS = 100_000
 
 
 def salted_join(
@@ -37,10 +37,17 @@ def salted_join(
 
 
 def oversized_groups(rows: DataFrame, group: Sequence[str], most_rows: int) -> DataFrame | None:
-    """The keys of the groups with more than ``most_rows`` rows, or None if there are none."""
+    """The keys of the groups with more than ``most_rows`` rows, or None if there are none.
+
+    If they are counted to be few they are marked for broadcast, so that picking out those groups
+    does not itself gather them.
+    """
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
     oversized = materialize(sizes.where(F.col("_size") > most_rows).select(*group))
-    return None if oversized.isEmpty() else oversized
+    keys = oversized.count()
+    if keys == 0:
+        return None
+    return F.broadcast(oversized) if keys <= MOST_BROADCAST_KEYS else oversized
 
 
 def by_group_size(
@@ -65,9 +72,18 @@ def in_stretches(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id())
 
 
-def in_ranges(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows into even ranges for work whose cost lies in their number and not in their bytes.
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
-    The explicit count keeps adaptive execution from merging the ranges for being small.
+def dealt_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Spread rows by hash, for work whose cost lies in their number and not in their bytes.
+
+    The explicit count keeps adaptive execution from merging the partitions for being small.
     """
-    return rows.repartitionByRange(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *by)
+    return rows.repartition(_partitions(rows), *by)
+
+
+def in_ranges(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Like ``dealt_out``, but neighbours stay together."""
+    return rows.repartitionByRange(_partitions(rows), *by)

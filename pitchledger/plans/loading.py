@@ -14,6 +14,7 @@ from pitchledger.functions.cells import whole_number
 from pitchledger.functions.scoring import outcome, totals
 from pitchledger.functions.text import cell_text
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
+from pitchledger.operators.merge import serial_number
 from pitchledger.plans import natural_keys
 from pitchledger.plans.scraped import (
     MATCH_KEY,
@@ -36,13 +37,10 @@ Batch = Callable[[str], DataFrame]
 
 def scraped_names(fixtures: DataFrame, players: DataFrame) -> DataFrame:
     """The leagues and seasons of cleaned rows, with each ``team`` and ``comp`` that they name."""
-    usable = F.isnull("reason")
-    of_fixtures = judge_fixtures(fixtures).select(
-        "league",
-        "season",
-        F.explode(F.array("team", F.when(usable, F.col("opponent")))).alias("team"),
-        F.when(usable, cell_text("comp")).alias("comp"),
-    )
+    usable, nothing = F.isnull("reason"), F.lit(None)
+    opponent, comp = F.when(usable, F.col("opponent")), F.when(usable, cell_text("comp"))
+    names = F.stack(F.lit(3), "team", nothing, opponent, nothing, nothing, comp)
+    of_fixtures = judge_fixtures(fixtures).select("league", "season", names.alias("team", "comp"))
     return of_fixtures.unionByName(players.select(*SQUAD_KEY), allowMissingColumns=True).distinct()
 
 
@@ -53,11 +51,12 @@ def condensed_fixtures(cleaned: DataFrame) -> DataFrame:
     """
     views = orient(judge_fixtures(cleaned)).withColumn("away_view", ~F.col("home_view"))
     description = F.struct("away_view", *SOURCE_ORDER, "kickoff", "round_name", "venue", "comp")
-    return views.groupBy(*MATCH_KEY, "reason").agg(
+    matches = views.groupBy(*MATCH_KEY, "reason").agg(
         F.count("*").alias("scraped_rows"),
         F.min(description).alias("first"),
         F.max(F.struct(*SOURCE_ORDER, "home_goals", "away_goals")).alias("last"),
     )
+    return _numbered(matches, *MATCH_KEY, "reason")
 
 
 def condensed_players(cleaned: DataFrame) -> DataFrame:
@@ -66,52 +65,58 @@ def condensed_players(cleaned: DataFrame) -> DataFrame:
     Refused rows stay apart under their ``reason``.
     """
     measures = [whole_number(cell).alias(name) for name, cell in PLAYER_MEASURES.items()]
-    players = judge_players(cleaned).groupBy(*PLAYER_KEY, "reason")
-    return players.agg(
+    scrapes = judge_players(cleaned).groupBy(*PLAYER_KEY, "reason")
+    players = scrapes.agg(
         F.count("*").alias("scraped_rows"),
         F.min(F.struct(*SOURCE_ORDER, "pos", "nationality")).alias("first"),
         F.max(F.struct(*SOURCE_ORDER, *measures)).alias("last"),
     )
+    return _numbered(players, *PLAYER_KEY, "reason")
 
 
-def refusals(condensed: DataFrame, kind: str) -> DataFrame:
-    """How many rows of one kind each league and season lost for each ``reason``."""
+def refusals(condensed: DataFrame) -> DataFrame:
+    """How many scraped rows each league and season lost for each ``reason``."""
     refused = condensed.where(F.isnotnull("reason"))
-    causes = refused.groupBy(F.lit(kind).alias("kind"), "league", "season", "reason")
-    return causes.agg(*totals("scraped_rows"))
+    return refused.groupBy("league", "season", "reason").agg(*totals("scraped_rows"))
 
 
 def _ids(batch: Batch, table: str) -> DataFrame:
     return batch(table).select(*LOAD_RULES[table].key, ID_COLUMNS[table])
 
 
+def _numbered(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.withColumn("serial", serial_number(key))
+
+
 def _competitions(batch: Batch) -> DataFrame:
     named = batch(NAMES).select(F.explode(F.array("league", "comp")).alias("competition"))
-    return named.dropna().distinct()
+    return _numbered(named.dropna().distinct(), "competition")
 
 
 def _seasons(batch: Batch) -> DataFrame:
-    return batch(NAMES).select("season").distinct()
+    return _numbered(batch(NAMES).select("season").distinct(), "season")
 
 
 def _teams(batch: Batch) -> DataFrame:
-    teams = batch(NAMES).select(*SQUAD_KEY).dropna().distinct()
+    teams = _numbered(batch(NAMES).select(*SQUAD_KEY).dropna().distinct(), *SQUAD_KEY)
     leagues = _ids(batch, "competitions").withColumnRenamed("competition", "league")
     return teams.join(leagues, "league").join(_ids(batch, "seasons"), "season")
 
 
 def _players(batch: Batch) -> DataFrame:
     players = accepted(batch(PLAYER_STATS)).join(_ids(batch, "teams"), list(SQUAD_KEY))
-    return players.select(*PLAYER_KEY, "team_id", "first.pos", "first.nationality", "last")
+    description = ("first.pos", "first.nationality")
+    return players.select(*PLAYER_KEY, "serial", "team_id", *description, "last")
 
 
 def _player_stats(batch: Batch) -> DataFrame:
-    return batch("players").select(*PLAYER_KEY, "player_id", "last.*").drop(*SOURCE_ORDER)
+    return batch("players").select(*PLAYER_KEY, "serial", "player_id", "last.*").drop(*SOURCE_ORDER)
 
 
 def _matches(batch: Batch) -> DataFrame:
     matches = accepted(batch(FIXTURES)).select(
         *MATCH_KEY,
+        "serial",
         "first.kickoff",
         "first.round_name",
         "first.venue",
@@ -131,6 +136,7 @@ def _results(batch: Batch) -> DataFrame:
     def result(side: str, other: str) -> Column:
         scored, conceded = F.col(f"last.{side}_goals"), F.col(f"last.{other}_goals")
         return F.struct(
+            (2 * F.col("serial") + int(side == "away")).alias("serial"),
             F.col(f"{side}_team").alias("team"),
             F.col(f"{side}_team_id").alias("team_id"),
             scored.alias("goals_for"),
@@ -153,7 +159,7 @@ class LoadRule:
     """
 
     key: tuple[str, ...]
-    stored: Callable[[Model, DataFrame], DataFrame]
+    stored: Callable[[Model, DataFrame | None], DataFrame]
     incoming: Callable[[Batch], DataFrame]
     overwrite: bool = False
     inherited: tuple[str, ...] = ()

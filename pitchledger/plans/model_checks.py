@@ -58,7 +58,7 @@ def _match_findings(model: Model) -> Iterator[DataFrame]:
     matches, results = model.football_matches, model.match_results
     both_sides = F.array("home_team_id", "away_team_id")
     sides = matches.select("match_id", F.explode(both_sides).alias("team_id"))
-    unreported = sides.join(results, ["match_id", "team_id"], "left_anti")
+    unreported = sides.join(results.select(*sides.columns).distinct(), sides.columns, "left_anti")
     yield _findings(unreported, "football_matches", "missing_result")
 
     strangers = results.join(matches, "match_id").where(
@@ -73,7 +73,8 @@ def _match_findings(model: Model) -> Iterator[DataFrame]:
 
 def audit(model: Model) -> DataFrame:
     """A row for every stored row and rule that it breaks."""
-    without_stats = model.players.join(model.player_stats, "player_id", "left_anti")
+    with_stats = model.player_stats.select("player_id").distinct()
+    without_stats = model.players.join(with_stats, "player_id", "left_anti")
     return union_by_name(
         [
             *(found for table in UNIQUE_KEYS for found in _key_findings(model, table)),

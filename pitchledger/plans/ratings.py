@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitchledger.functions.scoring import tally, totals
 from pitchledger.operators.components import connected_components
 from pitchledger.operators.linear_system import solve
-from pitchledger.operators.merge import unused_id
+from pitchledger.operators.merge import serial_number
 from pitchledger.operators.skew import salted_join
 from pitchledger.plans.played import appearances, named_matches
 from pitchledger.runtime import materialize
@@ -34,7 +34,7 @@ def schedule_adjusted_ratings(played: DataFrame) -> DataFrame:
     teams = materialize(
         meetings.groupBy("season_id", "team")
         .agg(*totals("played", "wins", "losses"))
-        .withColumn("node", unused_id(["season_id", "team"], 0))
+        .withColumn("node", serial_number(["season_id", "team"]))
     )
     nodes = teams.select("season_id", "team", "node")
     links = (

@@ -3,7 +3,7 @@
 Players and teams are grouped by name, so a club's seasons and competitions add up, and a player
 who moved appears once for each club. Ties are broken by name.
 
-Stats and results are summed by id before they are joined to names, so the joins carry sums, and
+Rows are summed by id before they are joined to names, so the joins carry sums, and
 an id with any number of rows does not weigh on one task.
 """
 
@@ -124,8 +124,7 @@ class Dashboard:
 
     @cached_property
     def _players(self) -> DataFrame:
-        players = self.model.players.where(among("nationality", self.selection.nationalities))
-        return players.join(self._teams, "team_id")
+        return self.model.players.where(among("nationality", self.selection.nationalities))
 
     @cached_property
     def _results(self) -> DataFrame:
@@ -139,7 +138,8 @@ class Dashboard:
     @cached_property
     def stats(self) -> DataFrame:
         """The summed stats of each selected player id, with the player and the team."""
-        return stats_per_player(self.model).join(self._players, "player_id")
+        players = self._players.join(self._teams, "team_id")
+        return stats_per_player(self.model).join(players, "player_id")
 
     @cached_property
     def player_totals(self) -> DataFrame:
@@ -187,7 +187,8 @@ class Dashboard:
     def nationality_distribution(self) -> DataFrame:
         """The number of player rows per team and known nationality."""
         known = self._players.where(F.isnotnull("nationality"))
-        counts = known.groupBy("team", "nationality").count()
+        per_id = known.groupBy("team_id", "nationality").count().join(self._teams, "team_id")
+        counts = per_id.groupBy("team", "nationality").agg(*totals("count"))
         return counts.orderBy("team", F.desc("count"), "nationality")
 
     def league_table(self) -> DataFrame:

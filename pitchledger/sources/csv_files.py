@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchledger.functions.text import folder_label
-from pitchledger.operators.skew import in_ranges
+from pitchledger.operators.skew import ROWS_PER_TASK, in_ranges
 from pitchledger.sources import paths
 from pitchledger.sources.tables import empty_table
 
@@ -39,11 +39,15 @@ def folder_columns(*labels: str) -> Mapping[str, Column]:
     return {f"{label}_dir": folder_label(label) for label in labels}
 
 
-def replace_csv_folders(rows: DataFrame, root: str, *by: str) -> None:
-    """Write a CSV folder per value of ``by``. Folders for which there are no rows stay."""
+def replace_csv_folders(lines: DataFrame, root: str, *by: str) -> None:
+    """Write a CSV folder per value of ``by``, in order of ``line_no``. All other folders stay.
+
+    A folder has one file unless it has too many lines for one task.
+    """
     folders = folder_columns(*by)
     (
-        in_ranges(rows.withColumns(folders), *folders)
+        in_ranges(lines.withColumns(folders), *folders, F.floor(F.col("line_no") / ROWS_PER_TASK))
+        .sortWithinPartitions(*folders, "line_no")
         .write.mode("overwrite")
         .options(**DIALECT, **NO_CHECKSUM_FILES, partitionOverwriteMode="dynamic")
         .partitionBy(*folders)
@@ -64,7 +68,7 @@ def write_csv_texts(files: DataFrame, root: str, *by: str) -> None:
     """
     folders = folder_columns(*by)
     (
-        in_ranges(files.withColumns({**folders, "tie": F.crc32("csv_text")}), *folders, "tie")
+        files.withColumns(folders)
         .select(*folders, "csv_text")
         .write.mode("overwrite")
         .options(**NO_CHECKSUM_FILES, maxRecordsPerFile=1, partitionOverwriteMode="static")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.csv_text import split_fields, split_records
 from pitchledger.kinds import ALL_TEAMS, FIXTURES, PLAYER_STATS
-from pitchledger.operators.merge import unused_id
+from pitchledger.operators.merge import serial_number
 from pitchledger.operators.projection import computed_once
+from pitchledger.operators.skew import in_ranges
 from pitchledger.plans import page_exports
 from pitchledger.plans.page_exports import COMBINED_FOLDERS, TAGS, TEAM_FOLDERS
 from pitchledger.plans.pages import DEFAULT_SITE, Site, follow_links, team_links, team_tables
@@ -21,7 +22,8 @@ def extract(pages: DataFrame, root: str, site: Site = DEFAULT_SITE) -> DataFrame
     Every linked page is read once. One that is missing or has no table shows in the report's
     ``status`` and holds up no other.
     """
-    followed = checkpoint(follow_links(pages, checkpoint(team_links(pages, site)), site))
+    links = checkpoint(in_ranges(team_links(pages, site), "league", "season", "team_url"))
+    followed = checkpoint(follow_links(pages, links, site))
     tables = page_exports.tagged(team_tables(followed))
     report, *_ = concurrently(
         pages.sparkSession,
@@ -54,7 +56,7 @@ def extracted_deliveries(links: DataFrame, root: str) -> DataFrame:
         links.select("league", "season", F.array(*TAGS).alias("tags"), "page_id", "fetched_at")
         .distinct()
         .withColumn("kind", F.explode(F.lit([PLAYER_STATS, FIXTURES])))
-        .withColumns({**folders, "file_id": unused_id([*COMBINED_FOLDERS, "tags"], 0)})
+        .withColumns({**folders, "file_id": serial_number([*COMBINED_FOLDERS, "tags"])})
     )
     return (
         computed_once(files, "tags")

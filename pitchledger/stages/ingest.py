@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.functions.cells import or_zero
-from pitchledger.operators.merge import unused_id
+from pitchledger.operators.merge import serial_number
 from pitchledger.sources import paths
 from pitchledger.sources.csv_files import read_team_folders
 from pitchledger.sources.schemas import SCHEMAS
@@ -28,6 +28,6 @@ def ingest(spark: SparkSession, root: str, data_dir: str, league: str, season: s
         {"league": F.lit(league), "season": F.lit(season)}
     )
     new = found.select("*", delivery).join(known.select(delivery), "delivery", "left_anti")
-    numbered = new.withColumn("file_id", unused_id(["path"], highest))
+    numbered = new.withColumn("file_id", highest + serial_number(["path"]))
     numbered.select(*known.columns).write.mode("append").parquet(path)
     return read_table(spark, data_dir, TABLE)

@@ -103,7 +103,58 @@ def highest_ids(model: Model, tables: Collection[str]) -> dict[str, int]:
     return {table: max(found.get(table, 0), 0) for table in tables}
 
 
-def _no_rows(store: ModelStore, cleaner: Cleaner) -> DataFrame:
+class _Version:
+    """A version of the model while it is written. Each step runs as soon as its inputs are."""
+
+    def __init__(
+        self, stored: Model, tables: Collection[str], folder: str, start: Callable[..., Future]
+    ):
+        self.stored = stored
+        self.folder = folder
+        self._start = start
+        self._highest_ids = start(highest_ids, stored, tables)
+        self._staged: dict[str, Future[DataFrame]] = {}
+
+    def stage(self, name: str, plan: Callable[..., DataFrame], *args: object) -> None:
+        """Begin to write the rows of ``plan``, for later steps to read as ``batch(name)``."""
+        path = table_path(f"{self.folder}/batch", name)
+        self._staged[name] = self._start(lambda: write_table(plan(*args), path))
+
+    def batch(self, name: str) -> DataFrame:
+        """Staged rows, once they are written."""
+        return self._staged[name].result()
+
+    def stored_teams(self) -> DataFrame:
+        """The stored teams that the batch names. Only their rows can match any of its own."""
+        return keyed_teams(self.stored).join(self.batch(NAMES), list(SQUAD_KEY), "left_semi")
+
+    def _known(self, table: str) -> DataFrame:
+        teams = self.batch(_STORED_TEAMS) if FOREIGN_KEYS[table] else None
+        return LOAD_RULES[table].stored(self.stored, teams)
+
+    def matched(self, table: str) -> DataFrame:
+        """The table's incoming rows with their ids."""
+        rule, used = LOAD_RULES[table], self._highest_ids.result()[table]
+        known, incoming = self._known(table), rule.incoming(self.batch)
+        return match_keys(incoming, known, rule.key, ID_COLUMNS[table], used, rule.inherited)
+
+    def write_merged(self, table: str) -> None:
+        """Write the stored table with its incoming rows merged in."""
+        rule, rows, matched = LOAD_RULES[table], self.stored[table], self.batch(table)
+        if rule.overwrite:
+            merged = upsert(rows, self._known(table), matched, rule.key, ID_COLUMNS[table])
+        else:
+            merged = insert_absent(rows, matched)
+        write_table(merged, table_path(self.folder, table))
+
+    def write_refused(self, kind: str) -> None:
+        """Write the report on the rows of one kind that were not loaded."""
+        write_table(loading.refusals(self.batch(kind)), table_path(f"{self.folder}/refused", kind))
+
+
+def _or_no_rows(cleaned: DataFrame | None, store: ModelStore, cleaner: Cleaner) -> DataFrame:
+    if cleaned is not None:
+        return cleaned
     return cleaner.typed(empty_table(store.spark, SCHEMAS[RAW_TABLES[cleaner.kind]]))
 
 
@@ -116,57 +167,26 @@ def load_batch(
 ) -> Load:
     """Merge cleaned rows into a new version of ``tables`` and those they point to, and commit it.
 
-    With ``rebuild`` the load starts from an empty model. Only the stored rows of teams that the
-    batch names are matched against it. Beside the tables, the version keeps the report
-    ``refused`` and the folder ``batch``, with the condensed rows and each table's incoming rows.
+    With ``rebuild`` the load starts from an empty model. Beside the tables, the version keeps the
+    folders ``refused``, with the rows lost per reason, and ``batch``, with the rows that came in.
     """
     stored = Model.of(store.spark) if rebuild else store.current()
-    folder, wanted = store.new_version(), with_ancestors(tables)
-    fixtures = _no_rows(store, fixture_cleaner()) if fixtures is None else fixtures
-    players = _no_rows(store, player_cleaner()) if players is None else players
-    staged: dict[str, Future[DataFrame]] = {}
-
-    def batch(name: str) -> DataFrame:
-        return staged[name].result()
-
-    def stored_teams() -> DataFrame:
-        return keyed_teams(stored).join(batch(NAMES), list(SQUAD_KEY), "left_semi")
-
-    def matched(table: str) -> DataFrame:
-        rule, known = LOAD_RULES[table], LOAD_RULES[table].stored(stored, batch(_STORED_TEAMS))
-        incoming, used = rule.incoming(batch), highest.result()[table]
-        return match_keys(incoming, known, rule.key, ID_COLUMNS[table], used, rule.inherited)
-
-    def write_merged(table: str) -> None:
-        rule = LOAD_RULES[table]
-        if rule.overwrite:
-            known = rule.stored(stored, batch(_STORED_TEAMS))
-            merged = upsert(stored[table], known, batch(table), rule.key, ID_COLUMNS[table])
-        else:
-            merged = insert_absent(stored[table], batch(table))
-        write_table(merged, table_path(folder, table))
-
-    def write_refused() -> None:
-        kinds = [kind for kind in RAW_TABLES if kind in staged]
-        if kinds:
-            report = union_by_name(loading.refusals(batch(kind), kind) for kind in kinds)
-            write_table(report, table_path(folder, "refused"))
-
-    def stage(name: str, plan: Callable[..., DataFrame], *args: object) -> None:
-        staged[name] = start(lambda: write_table(plan(*args), table_path(f"{folder}/batch", name)))
-
+    fixtures = _or_no_rows(fixtures, store, fixture_cleaner())
+    players = _or_no_rows(players, store, player_cleaner())
+    wanted = with_ancestors(tables)
     with side_by_side(store.spark) as start:
-        stage(NAMES, loading.scraped_names, fixtures, players)
-        stage(_STORED_TEAMS, stored_teams)
-        highest = start(highest_ids, stored, wanted)
+        version = _Version(stored, wanted, store.new_version(), start)
+        version.stage(NAMES, loading.scraped_names, fixtures, players)
+        if "teams" in wanted:
+            version.stage(_STORED_TEAMS, version.stored_teams)
         if "football_matches" in wanted:
-            stage(FIXTURES, loading.condensed_fixtures, fixtures)
+            version.stage(FIXTURES, loading.condensed_fixtures, fixtures)
+            start(version.write_refused, FIXTURES)
         if "players" in wanted:
-            stage(PLAYER_STATS, loading.condensed_players, players)
+            version.stage(PLAYER_STATS, loading.condensed_players, players)
+            start(version.write_refused, PLAYER_STATS)
         for table in wanted:
-            stage(table, matched, table)
-            start(write_merged, table)
-        start(write_refused)
-
-    store.commit(folder)
-    return Load(stored, store.current(), {table: batch(table) for table in wanted})
+            version.stage(table, version.matched, table)
+            start(version.write_merged, table)
+    store.commit(version.folder)
+    return Load(stored, store.current(), {table: version.batch(table) for table in wanted})

@@ -18,11 +18,12 @@ def spark(tmp_path_factory):
         **{
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={scratch}",
-            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(scratch / "shared"))
     yield session
     session.stop()
 

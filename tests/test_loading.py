@@ -45,7 +45,7 @@ def test_both_views_of_a_match_load_as_one(spark, tmp_path):
     assert_rows(table(competition="League", seasons=["2030"]), mini_league.LEAGUE_TABLE)
     assert_rows(table(teams=["Polder FC", "Nowhere"]), mini_league.ALL_MATCHES_TABLE[1:2])
     assert_rows(table(seasons=["1999"]), [])
-    refused = stored_rows(f"{out}/version-000001", "refused")
+    refused = stored_rows(f"{out}/version-000001/refused", "scores_fixtures")
     assert [(row["reason"], row["scraped_rows"]) for row in refused] == [("bad_date", 1)]
 
 

@@ -12,7 +12,7 @@ from pitchledger.operators.components import connected_components
 from pitchledger.operators.edit_join import near_pairs
 from pitchledger.operators.history import versions
 from pitchledger.operators.linear_system import solve
-from pitchledger.operators.merge import unused_id
+from pitchledger.operators.merge import serial_number
 from pitchledger.operators.neighbours import nearest_neighbours
 from pitchledger.operators.ranking import with_banded_places, with_places
 from tests.by_hand.cells import edits
@@ -79,14 +79,14 @@ def test_systems_are_solved_alike_within_and_across_tasks(spark):
     assert_rows(solve(nodes, links, "system", 1e-10, links_per_task=4), enumerate(exact.tolist()))
 
 
-def test_unused_ids_are_distinct_and_independent_of_partitioning(spark):
+def test_serial_numbers_are_distinct_and_independent_of_partitioning(spark):
     keys = spark.range(100_000)
     first, second = (
-        dict(rows.select("id", unused_id(["id"], 41)).collect())
+        dict(rows.select("id", serial_number(["id"])).collect())
         for rows in (keys, keys.repartition(7))
     )
     assert first == second
-    assert len(set(first.values())) == len(first) and min(first.values()) > 41
+    assert len(set(first.values())) == len(first) and min(first.values()) > 0
 
 
 @pytest.mark.parametrize("count", [1, 4, 600])

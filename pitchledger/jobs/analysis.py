@@ -21,7 +21,10 @@ def season_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standings_by_matchday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay every competition's table, match date by match date."""
+    """Replay every competition's table, match date by match date.
+
+    A team appears from its first match on, also on the dates when it rests.
+    """
     return standings.standings_by_matchday(played_matches(read_model(spark, data_dir)))
 
 
@@ -36,23 +39,36 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each team's longest winning, unbeaten and losing runs, and spell out its form."""
+    """Measure each team's longest winning, unbeaten and losing runs, and spell out its form.
+
+    Runs go on across competitions and seasons. ``form`` is the last five results, oldest first.
+    """
     return form.team_streaks(played_matches(read_model(spark, data_dir)))
 
 
 def prematch_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give both sides of every match their form and rest as known the day before."""
+    """Give both sides of every match their form and rest as known the day before.
+
+    Form covers the last five played matches. Nothing from the match day or later leaks in.
+    """
     model = read_model(spark, data_dir)
     return form.prematch_features(named_matches(model), played_matches(model))
 
 
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum each person's seasons, clubs, moves and totals."""
+    """Sum each person's seasons, clubs, moves and totals.
+
+    A person is a name with a nationality. A move is a club that they lacked in their previous
+    season.
+    """
     return squads.player_careers(read_model(spark, data_dir))
 
 
 def per_ninety_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each league's ten regulars with the most goals and assists per 90 minutes."""
+    """Name each league's ten regulars with the most goals and assists per 90 minutes.
+
+    A regular has played at least 450 minutes.
+    """
     return squads.per_ninety_leaders(latest_players(read_raw(spark, data_dir, PLAYER_STATS)))
 
 
@@ -62,7 +78,10 @@ def squad_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_goals_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each team's goals and points with what the quality of its chances was worth."""
+    """Compare each team's goals and points with what the quality of its chances was worth.
+
+    Expected points treat both sides' goals as Poisson counts around their expected goals.
+    """
     return tactics.expected_goals_table(latest_views(read_raw(spark, data_dir, FIXTURES)))
 
 
@@ -92,5 +111,8 @@ def approx_attendance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the clubs, opponents, competitions and formations that fill much of the feed."""
+    """Find the clubs, opponents, competitions and formations that fill much of the feed.
+
+    A value is listed from about 0.75% of all rows. These are the keys that skew other jobs.
+    """
     return sketches.frequent_values(read_raw(spark, data_dir, FIXTURES))

@@ -46,14 +46,20 @@ def total_goals_per_team(
 def avg_goals_per_match(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """Average the goals that each team scores and concedes in a match."""
+    """Average the goals that each team scores and concedes in a match.
+
+    A repeated result adds its goals but no match.
+    """
     return Dashboard(read_model(spark, data_dir), selection).avg_goals_per_match()
 
 
 def league_table(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
-    """Order teams by points, goal difference and goals over their stored results."""
+    """Order teams by points, goal difference and goals over their stored results.
+
+    A win gives three points and a draw one, by the stored outcome.
+    """
     return Dashboard(read_model(spark, data_dir), selection).league_table()
 
 
@@ -110,7 +116,10 @@ def overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filtered_player_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every saved selection its rankings by goals, influence and cards."""
+    """Give every saved selection its rankings by goals, influence and cards.
+
+    A ranking has the selection's ``top_n`` places: at least 3, at most 50, and 10 if it has none.
+    """
     return saved_selections.player_rankings(*_model_and_requests(spark, data_dir))
 
 

@@ -10,12 +10,18 @@ from pitchledger.stages.extract import extract
 
 
 def extract_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the team pages that the newest fetch of each competition page links to."""
+    """List the team pages that the newest fetch of each competition page links to.
+
+    They come from the page's first table with at least ten team links, each URL once.
+    """
     return pages.team_links(read_table(spark, data_dir, "site_pages"))
 
 
 def extract_table_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every table of every page, commented ones too, with one name per column."""
+    """Describe every table of every page, commented ones too, with one name per column.
+
+    The levels of a header are joined from the top down, and an empty one is named after its place.
+    """
     stored = read_spread(spark, data_dir, "site_pages")
     return pages.all_tables(stored, with_rows=False).drop("rows")
 
@@ -27,7 +33,10 @@ def extract_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each page's player table and fixtures table, and name the columns worth keeping."""
+    """Pick each page's player table and fixtures table, and name the columns worth keeping.
+
+    Each is the first table with one of its kind's keywords anywhere in the header.
+    """
     read = pages.read_pages(read_spread(spark, data_dir, "site_pages"), with_rows=False)
     return read.select("page_id", F.inline(pages.chosen_tables("tables"))).select(
         "page_id", "kind", "table_no", F.col("column_names").alias("kept_columns")
@@ -35,7 +44,10 @@ def classify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_team_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every team link and give that page's player and fixture rows under the team's name."""
+    """Follow every team link and give that page's player and fixture rows under the team's name.
+
+    Only a page's newest fetch counts, even if it failed. Total rows and repeated headers stay.
+    """
     stored = read_spread(spark, data_dir, "site_pages")
     followed = pages.follow_links(stored, checkpoint(pages.team_links(stored)))
     return pages.table_rows(pages.team_tables(followed)).select(
@@ -57,6 +69,9 @@ def salvage_broken_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every team's tables as CSV, alone and combined, and report how each link fared."""
+    """Write every team's tables as CSV, alone and combined, and report how each link fared.
+
+    A page that is missing or has no table gets the status 'no_page' or 'no_tables' and is skipped.
+    """
     root = run_folder(spark, "extract", out_dir)
     return extract(read_spread(spark, data_dir, "site_pages"), root).drop("page_id", "fetched_at")

@@ -58,7 +58,10 @@ def quarantine_bad_files(
 
 
 def canonical_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the canonical name of every header of the player and fixture files."""
+    """Show the canonical name of every header of the player and fixture files.
+
+    Where two columns of a file get one name it is ``shared``, and the leftmost filled cell counts.
+    """
     return files.header_map(_parsed(spark, data_dir).where(F.col("kind") != GENERIC))
 
 
@@ -75,13 +78,23 @@ def union_stats_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def clean_generic_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write files of no known kind to SILVER, without repeats and with missing numbers as 0."""
+    """Write files of no known kind to SILVER, without repeats and with missing numbers as 0.
+
+    A column is numeric if it is so throughout its file. The result has a row per cell.
+    """
     cleaned = cleaning.clean_generic(_parsed(spark, data_dir))
     path = table_path(f"{run_folder(spark, 'tiers', out_dir)}/SILVER", GENERIC)
     return cleaning.generic_cells(write_table(cleaned, path))
 
 
-def run_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build BRONZE, SILVER and GOLD from the delivered files, and count each file's rows there."""
+def run_tiers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, literal: bool = False
+) -> DataFrame:
+    """Build BRONZE, SILVER and GOLD from the delivered files, and count each file's rows there.
+
+    A bad file is quarantined with its reason as ``status``. It never reaches GOLD, and neither does
+    an all-teams file, which only repeats the others.
+    """
+    deliveries = read_spread(spark, data_dir, "team_files")
     root = run_folder(spark, "tiers", out_dir)
-    return tiers.build_tiers(read_spread(spark, data_dir, "team_files"), root).row_counts()
+    return tiers.build_tiers(deliveries, root, literal=literal).row_counts()

@@ -60,7 +60,10 @@ def load_competitions_seasons(
 
 
 def load_teams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the scraped clubs and their opponents where the model lacks them, and list all teams."""
+    """Add the scraped clubs and their opponents where the model lacks them, and list all teams.
+
+    A club is a separate team in each league and season. ``stored_id`` is null for a new one.
+    """
     load = _load(spark, data_dir, out_dir, tables=["teams"])
     return load.keys("teams").select(*SQUAD_KEY, "stored_id", "is_new")
 
@@ -81,7 +84,10 @@ def upsert_player_stats(
 
 
 def load_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add absent matches, one for both teams' views, and list all matches."""
+    """Add absent matches, one for both teams' views, and list all matches.
+
+    The home side's first scrape describes a match, if there is one.
+    """
     load = _load(spark, data_dir, out_dir, [FIXTURES], ["football_matches"])
     matches = load.keys("football_matches").join(load.after.competitions, "competition_id", "left")
     return matches.select(
@@ -103,7 +109,10 @@ def build_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def reload_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the scraped rows into all seven stored tables, and account for each table's rows."""
+    """Merge the scraped rows into all seven stored tables, and account for each table's rows.
+
+    Stats and results are overwritten; all other stored rows stay as they are.
+    """
     return _load(spark, data_dir, out_dir).counts()
 
 

@@ -18,7 +18,10 @@ log = logging.getLogger(__name__)
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every team by Elo, month after month, from its competitive matches."""
+    """Rate every team by Elo, month after month, from its competitive matches.
+
+    Teams start at 1500, and ratings change at the end of each month.
+    """
     return elo.elo_ratings(elo.competitive_matches(read_model(spark, data_dir)))
 
 
@@ -46,7 +49,10 @@ def _goal_forecasts(spark: SparkSession, data_dir: str, cutoff: date) -> DataFra
 def predict_match_goals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Forecast both sides' goals in the matches from ``cutoff`` on, learning from earlier ones."""
+    """Forecast both sides' goals in the matches from ``cutoff`` on, learning from earlier ones.
+
+    The model's error on those matches is written and logged beside that of a constant forecast.
+    """
     forecasts = _goal_forecasts(spark, data_dir, cutoff)
     _report_errors(match_forecasts.goal_errors(forecasts), "match_goals", out_dir)
     return forecasts.where("held_out").select(
@@ -57,7 +63,11 @@ def predict_match_goals(
 def predict_match_outcome(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Give the chances of a home win, a draw and an away win in the matches from ``cutoff`` on."""
+    """Give the chances of a home win, a draw and an away win in the matches from ``cutoff`` on.
+
+    The chances follow from the goal forecasts. Their log loss is written and logged beside that of
+    the earlier matches' shares.
+    """
     forecasts = match_forecasts.with_outcome_chances(_goal_forecasts(spark, data_dir, cutoff))
     _report_errors(match_forecasts.outcome_errors(forecasts), "match_outcome", out_dir)
     return forecasts.where("held_out").select(
@@ -65,10 +75,21 @@ def predict_match_outcome(
     )
 
 
+def forecast_calibration(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Check on held-out matches that outcomes given a 30% chance happen about that often."""
+    forecasts = match_forecasts.with_outcome_chances(_goal_forecasts(spark, data_dir, cutoff))
+    return match_forecasts.calibration(forecasts)
+
+
 def predict_player_goals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate from earlier seasons the goals that each player's appearances should bring."""
+    """Estimate from earlier seasons the goals that each player's appearances should bring.
+
+    The error is written and logged beside that of one scoring rate for everybody.
+    """
     forecasts = player_forecasts.forecast_player_goals(read_model(spark, data_dir))
     _report_errors(player_forecasts.player_goal_errors(forecasts), "player_goals", out_dir)
     return forecasts.select(
@@ -96,7 +117,11 @@ def cluster_player_profiles(
 
 
 def recommend_formations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advise each team which of its formations has the best chance against its next opponent."""
+    """Advise each team which of its formations has the best chance against its next opponent.
+
+    A team without a coming fixture is advised for a rematch of its last one, with no
+    ``match_date``.
+    """
     views = latest_views(read_raw(spark, data_dir, FIXTURES)).select(
         "match_date", "team", "opponent", "gf", "ga", "formation", "opp_formation"
     )

@@ -180,6 +180,16 @@ SELECT * FROM (
 ) WHERE goals_against IS DISTINCT FROM old_goals_against OR outcome IS DISTINCT FROM old_outcome
 """
 
+STALE_SCRAPES = f"""
+WITH {FIXTURE_ROWS}
+SELECT own.league, own.season, own.team, count(*) AS missing_scores,
+       min(match_date) AS first_missing, max(own.scraped_at) AS scraped_at
+FROM latest_views own JOIN latest_views other USING (match_date)
+WHERE other.team = own.opponent AND other.opponent = own.team
+  AND own.gf + own.ga IS NULL AND other.gf + other.ga IS NOT NULL
+GROUP BY ALL
+"""
+
 RECONCILE_TEAM_GOALS = f"""
 WITH {FIXTURE_ROWS}, {PLAYER_ROWS}, by_fixtures AS (
     SELECT league, season, team, count(*) AS played, {total(whole("gf"))} AS fixture_goals

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.operators.projection import union_by_name
 from pitchledger.operators.skew import oversized_groups
-from pitchledger.runtime import checkpoint
+from pitchledger.runtime import materialize
 
 CROWDED_BLOCK = 64
 MOST_CUTS = 5
@@ -87,6 +87,6 @@ def near_pairs(
         if crowded is None:
             break
         found.append(compare(probes, entries.join(crowded, "block", "left_anti")))
-        probes = checkpoint(probes.join(crowded, "block", "left_semi").distinct())
-        entries = checkpoint(entries.join(crowded, "block", "left_semi"))
+        probes = materialize(probes.join(crowded, "block", "left_semi").distinct())
+        entries = materialize(entries.join(crowded, "block", "left_semi"))
     return union_by_name([*found, compare(probes, entries)]).distinct()

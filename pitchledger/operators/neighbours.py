@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.operators.ranking import top_per_key
 from pitchledger.operators.skew import in_ranges, salted_join
-from pitchledger.runtime import checkpoint
+from pitchledger.runtime import materialize
 
 CURVE_NEIGHBOURS = 48
 ROUNDING_ALLOWANCE = 1 + 1e-9
@@ -101,7 +101,7 @@ def nearest_neighbours(
     """
     points = rows.select(F.struct(*axes).alias("point"), F.struct(*identity).alias("member"))
     copies = top_per_key(points, ["point"], ["member"], k + 1, "copy")
-    sites = checkpoint(_with_radius(copies, axes, k + 1))
+    sites = materialize(_with_radius(copies, axes, k + 1))
     nearest = (
         top_per_key(_within_radius(sites, axes), ["point"], ["distance", "other"], k + 1)
         .groupBy("point")

@@ -116,13 +116,14 @@ def header_map(bronze: DataFrame) -> DataFrame:
     )
 
 
-def raw_rows(bronze: DataFrame, kind: str) -> DataFrame:
+def raw_rows(bronze: DataFrame, kind: str, *further: str) -> DataFrame:
     """The records of one kind, in the shape of ``raw_fixtures`` or ``raw_player_stats``.
 
-    Cells are bound by canonical name, and an absent column is null. Of several columns with one
-    name, the leftmost filled one counts.
+    Their cells, and any ``further`` ones, are bound by canonical name. An absent column is null,
+    and of several columns with one name the leftmost filled one counts.
     """
-    headers, names = CELLS_BY_KIND[kind], F.col("canonical_names")
+    headers = CELLS_BY_KIND[kind] | {name: name for name in further}
+    names = F.col("canonical_names")
     merged = F.transform(
         "records", lambda line: line.withField("cells", with_namesakes_merged(names, line.cells))
     )

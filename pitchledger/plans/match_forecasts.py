@@ -28,6 +28,7 @@ EXPECTED_GOALS_RANGE = (0.05, 8.0)
 FEWEST_TRAINING_ROWS = 100
 UNTRAINED_WEIGHTS = (1.0, 1.0, 0.0, 0.0, 0.0)
 OUTCOMES = ("home", "draw", "away")
+CALIBRATION_BANDS = 10
 
 
 def _with_strengths(matches: DataFrame) -> DataFrame:
@@ -145,10 +146,15 @@ def goal_errors(forecasts: DataFrame) -> DataFrame:
     return _held_out_errors(forecasts, "poisson_deviance", deviance(expected), deviance(baseline))
 
 
+def _happened() -> list[Column]:
+    """Whether each of the outcomes came about."""
+    home, away = F.col("home_goals"), F.col("away_goals")
+    return [home > away, home == away, home < away]
+
+
 def outcome_errors(forecasts: DataFrame) -> DataFrame:
     """Held-out log loss of the forecasts, and of always giving the training shares."""
-    home, away = F.col("home_goals"), F.col("away_goals")
-    happened = [home > away, home == away, home < away]
+    happened = _happened()
 
     def log_loss(chances: list[Column]) -> Column:
         return -F.log(F.coalesce(*map(F.when, happened, chances)))
@@ -156,3 +162,22 @@ def outcome_errors(forecasts: DataFrame) -> DataFrame:
     chances = [F.col(f"p_{one}") for one in OUTCOMES]
     shares = _training_means(forecasts, [case.cast("int") for case in happened])
     return _held_out_errors(forecasts, "log_loss", log_loss(chances), log_loss(shares))
+
+
+def calibration(forecasts: DataFrame) -> DataFrame:
+    """Per outcome and band of chances, how often it was forecast to happen and how often it did."""
+    claims = [
+        F.struct(F.lit(one).alias("outcome"), F.col(f"p_{one}").alias("chance"), case.alias("hit"))
+        for one, case in zip(OUTCOMES, _happened(), strict=True)
+    ]
+    band = F.floor(F.col("chance") * CALIBRATION_BANDS) / CALIBRATION_BANDS
+    return (
+        forecasts.where(_played() & F.col("held_out"))
+        .select(F.inline(F.array(*claims)))
+        .groupBy("outcome", band.alias("chance_from"))
+        .agg(
+            F.count("*").alias("matches"),
+            F.avg("chance").alias("forecast_rate"),
+            F.avg(F.col("hit").cast("int")).alias("observed_rate"),
+        )
+    )

@@ -14,7 +14,7 @@ from pitchledger.plans.scraped import (
     type_fixture_key,
     usable_players,
 )
-from pitchledger.runtime import checkpoint
+from pitchledger.runtime import materialize
 
 PLAYER_EDITS = 1
 TEAM_EDITS = 3
@@ -23,7 +23,7 @@ TEAM_EDITS = 3
 def player_name_variants(raw: DataFrame, most_edits: int = PLAYER_EDITS) -> DataFrame:
     """Pairs of names in one squad that are nearly equal once case and accents are set aside."""
     names = usable_players(raw).select(*PLAYER_KEY).distinct()
-    names = checkpoint(names.withColumn("folded", folded("player")))
+    names = materialize(names.withColumn("folded", folded("player")))
     pairs = near_pairs(
         names.toDF(*SQUAD_KEY, "name_a", "folded_a"),
         names.toDF(*SQUAD_KEY, "name_b", "folded_b"),
@@ -44,7 +44,7 @@ def team_aliases(raw: DataFrame, most_edits: int = TEAM_EDITS) -> DataFrame:
         .select(*LINE, "league", cell_text("team_name").alias("club"), "opponent")
         .distinct()
     )
-    names = checkpoint(
+    names = materialize(
         lines.unpivot("league", ["club", "opponent"], "role", "name")
         .where(F.isnotnull("name"))
         .groupBy("league", "role", "name")

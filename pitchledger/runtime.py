@@ -47,9 +47,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, which loops need.
+    """Like ``checkpoint``, but as a Parquet table, for rows that go into further joins.
 
-    A checkpoint inherits the size estimate of its plan, and every join multiplies that. A table
+    A checkpoint inherits the size estimate of its plan, which can be far off either way. A table
     has its true size, by which Spark then decides whether it may be broadcast.
     """
     return write_table(rows, run_folder(rows.sparkSession, "step"), *partition_by)

@@ -14,6 +14,8 @@ SETTINGS = {
     # Recording the Python call site of every expression quadruples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets a longer method, which is slower than splitting the stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.ui.explainMode": "simple",
     # State without a watermark only grows, so it is kept on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,15 +23,18 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Tables that fit one machine need smaller pieces than Spark's defaults to keep its cores busy.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 def build_session(local_cores: int | None = None, **settings: str) -> SparkSession:
     """Start or reuse a session: on ``local_cores`` threads if given, else as submitted."""
     builder = SparkSession.builder.appName("pitchledger").config(map=SETTINGS)
     if local_cores is not None:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.ui.showConsoleProgress", "false")
-        )
+        local = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": local_cores}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=settings).getOrCreate()

@@ -76,6 +76,8 @@ PLAYER_NUMBERS = (
     "crdy",
     "crdr",
 )
+# Measures that only some player files have. The tiers keep them under their canonical headers.
+OPTIONAL_PLAYER_NUMBERS = ("xg", "npxg", "xag", "npxg_plus_xag", "prgc", "prgp", "prgr")
 # The model's measures of a player, each with the cell that it is loaded from.
 PLAYER_MEASURES = {
     "goals": "gls",

@@ -27,20 +27,25 @@ _STORED_TEAMS = "stored_teams"
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: the model before and after, and each table's incoming rows with ids."""
+    """A finished load: the model before and after, and each table's incoming rows with ids.
+
+    A row is new if its id is above its table's entry in ``highest_before``.
+    """
 
     before: Model
     after: Model
     matched: Mapping[str, DataFrame]
+    highest_before: Mapping[str, int]
 
     def actions(self, table: str) -> DataFrame:
         """The written rows that have a natural key, each 'inserted', 'updated' or 'kept'."""
         rule, id_column = LOAD_RULES[table], ID_COLUMNS[table]
-        matched = self.matched[table].select(id_column, "stored_rows")
-        action = F.when(F.col("stored_rows") == 0, "inserted")
+        written = rule.stored(self.after, keyed_teams(self.after))
+        action = F.when(F.col(id_column) > self.highest_before[table], "inserted")
         if rule.overwrite:
-            action = action.when(F.col("stored_rows") > 0, "updated")
-        written = rule.stored(self.after, keyed_teams(self.after)).join(matched, id_column, "left")
+            updated = self.matched[table].where(F.col("stored_rows") > 0)
+            written = written.join(updated.select(id_column, "stored_rows"), id_column, "left")
+            action = action.when(F.isnotnull("stored_rows"), "updated")
         return written.withColumn("action", action.otherwise("kept")).drop("stored_rows")
 
     def keys(self, table: str) -> DataFrame:
@@ -112,7 +117,7 @@ class _Version:
         self.stored = stored
         self.folder = folder
         self._start = start
-        self._highest_ids = start(highest_ids, stored, tables)
+        self.highest_ids = start(highest_ids, stored, tables)
         self._staged: dict[str, Future[DataFrame]] = {}
 
     def stage(self, name: str, plan: Callable[..., DataFrame], *args: object) -> None:
@@ -134,7 +139,7 @@ class _Version:
 
     def matched(self, table: str) -> DataFrame:
         """The table's incoming rows with their ids."""
-        rule, used = LOAD_RULES[table], self._highest_ids.result()[table]
+        rule, used = LOAD_RULES[table], self.highest_ids.result()[table]
         known, incoming = self._known(table), rule.incoming(self.batch)
         return match_keys(incoming, known, rule.key, ID_COLUMNS[table], used, rule.inherited)
 
@@ -189,4 +194,5 @@ def load_batch(
             version.stage(table, version.matched, table)
             start(version.write_merged, table)
     store.commit(version.folder)
-    return Load(stored, store.current(), {table: version.batch(table) for table in wanted})
+    matched = {table: version.batch(table) for table in wanted}
+    return Load(stored, store.current(), matched, version.highest_ids.result())

@@ -23,7 +23,7 @@ def repair_results(store: ModelStore) -> DataFrame:
 
 
 def merge_repeated_keys(store: ModelStore) -> DataFrame:
-    """Keep one row per natural key, and point all references to the others at that one.
+    """Keep one row per natural key, and make whatever pointed to the others point to it.
 
     Merging two teams can make their players equal, so the tables are merged parents first. Of
     results the newest stays, as the current one, and otherwise the oldest row. A player's several

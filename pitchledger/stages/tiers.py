@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.functions.cells import as_number, or_zero
 from pitchledger.kinds import FIXTURES, GENERIC, KINDS, PLAYER_STATS
 from pitchledger.operators.projection import union_by_name
 from pitchledger.plans.cleaning import Cleaner, clean_generic, fixture_cleaner, player_cleaner
@@ -14,6 +15,7 @@ from pitchledger.plans.files import FILE_LINEAGE, bronze_files, raw_rows, record
 from pitchledger.plans.scraped import verdict
 from pitchledger.runtime import concurrently
 from pitchledger.sources import paths
+from pitchledger.sources.schemas import OPTIONAL_PLAYER_NUMBERS
 from pitchledger.sources.tables import table_path, write_table
 
 
@@ -87,9 +89,11 @@ def build_tiers(
         kept = rejected.select(*FILE_LINEAGE, "kind", "reason", "csv_text")
         write_table(kept, table_path(root, "quarantine"))
 
-    def refine(cleaner: Cleaner) -> None:
-        kind, columns = cleaner.kind, (*cleaner.columns, "scraped_at")
-        cleaned = cleaner.silver(raw_rows(bronze, kind), keep_all=F.isnotnull("reason"))
+    def refine(cleaner: Cleaner, *optional: str) -> None:
+        kind, columns = cleaner.kind, (*cleaner.columns, *optional, "scraped_at")
+        numbers = {name: or_zero(as_number(name)) for name in optional}
+        raw = raw_rows(bronze, kind, *optional).withColumns(numbers)
+        cleaned = cleaner.silver(raw, keep_all=F.isnotnull("reason"))
         silver = cleaned.select(*columns, "combined", F.isnull("reason").alias("accepted"))
         tiers.silver[kind] = write_table(silver, table_path(f"{root}/SILVER", kind))
         gold = cleaner.combine(tiers.loadable(kind).select(*columns))
@@ -101,7 +105,7 @@ def build_tiers(
 
     refiners = {
         FIXTURES: partial(refine, fixture_cleaner(literal)),
-        PLAYER_STATS: partial(refine, player_cleaner()),
+        PLAYER_STATS: partial(refine, player_cleaner(), *OPTIONAL_PLAYER_NUMBERS),
         GENERIC: refine_generic,
     }
     concurrently(deliveries.sparkSession, [*(refiners[kind] for kind in kinds), quarantine])

@@ -1,5 +1,8 @@
 """From team folders on disk to exported reports, by the command line. All names are made up."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from pitchledger.cli import JOBS, main
@@ -60,6 +63,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(JOBS)
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### (\w+)$", catalogue, re.M) == list(JOBS)
+
+
 def test_an_option_that_a_job_lacks_is_refused():
     with pytest.raises(SystemExit, match="list_teams takes no selection"):
         main(["run", "list_teams", "anywhere", "--team", "Ashby"])

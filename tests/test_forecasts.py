@@ -50,6 +50,18 @@ def test_outcome_forecasts_beat_the_training_shares(spark, sample_dir, scores, t
     assert_reported(tmp_path, loss, baseline)
 
 
+def test_calibration_counts_the_held_out_forecasts_by_band(spark, data_dir, duck):
+    statement = f"WITH {PLAYED} SELECT match_id, sign(home_goals - away_goals) FROM played"
+    margins, bands = dict(duck.sql(statement).fetchall()), defaultdict(list)
+    for row in modelling.predict_match_outcome(spark, data_dir).collect():
+        for outcome, margin in (("home", 1), ("draw", 0), ("away", -1)):
+            if row.match_id in margins:
+                chance, hit = row[f"p_{outcome}"], margins[row.match_id] == margin
+                bands[outcome, math.floor(chance * 10) / 10].append((chance, hit))
+    expected = [(*band, len(claims), *map(fmean, zip(*claims))) for band, claims in bands.items()]
+    assert_rows(modelling.forecast_calibration(spark, data_dir), expected)
+
+
 def test_goal_forecasts_beat_the_training_means(spark, sample_dir, scores, tmp_path):
     training, held_out = scores
 

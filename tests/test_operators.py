@@ -12,7 +12,7 @@ from pitchledger.operators.components import connected_components
 from pitchledger.operators.edit_join import near_pairs
 from pitchledger.operators.history import versions
 from pitchledger.operators.linear_system import solve
-from pitchledger.operators.merge import serial_number
+from pitchledger.operators.merge import match_keys, serial_number, upsert
 from pitchledger.operators.neighbours import nearest_neighbours
 from pitchledger.operators.ranking import with_banded_places, with_places
 from tests.by_hand.cells import edits
@@ -89,6 +89,16 @@ def test_serial_numbers_are_distinct_and_independent_of_partitioning(spark):
     assert len(set(first.values())) == len(first) and min(first.values()) > 0
 
 
+def test_an_upsert_replaces_all_rows_of_a_key_and_can_leave_columns_as_stored(spark):
+    columns = "key string, fresh int, held int"
+    stored = [(4, "a", 1, 1), (7, "a", 2, 2), (9, "b", 3, 3)]
+    table = spark.createDataFrame(stored, f"id long, {columns}")
+    incoming = spark.createDataFrame([(1, "a", 8, 8), (2, "c", 9, 9)], f"serial long, {columns}")
+    matched = match_keys(incoming, table, ["key"], "id", highest_used=9, inherited=["held"])
+    merged = upsert(table, table, matched, ["key"], "id")
+    assert_rows(merged, [(4, "a", 8, 1), (9, "b", 3, 3), (11, "c", 9, 9)])
+
+
 @pytest.mark.parametrize("count", [1, 4, 600])
 def test_nearest_neighbours_are_exact_among_copies_and_outliers(spark, count):
     draw = random.Random(count)

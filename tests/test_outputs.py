@@ -16,7 +16,8 @@ from pitchledger.stages import tiers
 from pitchledger.stages.export import EXPORTS
 from tests.by_hand import files
 from tests.by_hand import pages as pages_by_hand
-from tests.support import assert_rows, stored_rows, write_tables
+from tests.mini_league import SEASON_END
+from tests.support import assert_rows, frame, stored_rows, write_tables
 
 
 def csv_records(folder):
@@ -110,6 +111,14 @@ def test_tiers_are_whole_after_a_stopped_run(spark, sample_dir, awkward_dir, tmp
     assert sorted(quarantined) == sorted(file.file_id for file in listed if file.reason)
 
 
+def test_tiers_type_the_optional_measures_of_a_player_file(spark, tmp_path):
+    content = "Name,npxG+xAG,PrgC\nAna Li,4.5,n/a\n"
+    delivery = (1, "League", "2030", "Old_Boys", "x_standard_stats.csv", SEASON_END, content)
+    built = tiers.build_tiers(frame(spark, "team_files", [delivery]), str(tmp_path))
+    players = built.gold["standard_stats"].select("team", "player", "npxg_plus_xag", "prgc")
+    assert_rows(players, [("Old Boys", "Ana Li", 4.5, 0.0)])
+
+
 def test_running_the_whole_chain_again_doubles_nothing(spark, awkward_dir, tmp_path):
     end_to_end.pages_to_league_table(spark, awkward_dir, str(tmp_path))
     table = end_to_end.pages_to_league_table(spark, awkward_dir, str(tmp_path))

@@ -80,8 +80,9 @@ def write_csv_texts(files: DataFrame, root: str, *by: str) -> None:
 def read_csv_texts(spark: SparkSession, root: str, *by: str) -> DataFrame:
     """The files of ``write_csv_texts``: ``csv_text`` and the folder columns."""
     schema = ", ".join(f"{name} string" for name in ("csv_text", *folder_columns(*by)))
-    files = spark.read.schema(schema).text(root, wholetext=True)
-    return files if files.inputFiles() else empty_table(spark, files.schema)
+    if not any("=" in name for name in paths.entries(spark, root)):
+        return empty_table(spark, StructType.fromDDL(schema))
+    return spark.read.schema(schema).text(root, wholetext=True)
 
 
 def read_team_folders(spark: SparkSession, root: str) -> DataFrame:

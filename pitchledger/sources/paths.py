@@ -1,8 +1,6 @@
 """Listing and marking folders on whichever file system the session is set up for."""
 
-from urllib.parse import unquote
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -18,10 +16,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of one of a DataFrame's input files."""
-    file_system, location = _locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file, or of all files in the folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def file_count(table: DataFrame) -> int:
+    """How many files the table reads, without fetching their names one by one."""
+    return len(table._jdf.inputFiles())
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -30,11 +33,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder of few entries; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in found]
+
+
 def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """The numbers N, ascending, for which ``root`` has an entry named ``prefix`` and N."""
-    file_system, location = _locate(spark, root)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    names = (entry.getPath().getName() for entry in entries)
+    names = entries(spark, root)
     numbers = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
     return sorted(int(number) for number in numbers if number.isdigit())
 

@@ -1,7 +1,5 @@
 """Parquet tables, always read with a declared schema."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,8 +29,9 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     A table of some megabytes a core is parallel as it is and is not shuffled.
     """
     table = read_table(spark, folder, name)
-    files, cores = table.inputFiles(), spark.sparkContext.defaultParallelism
-    tasks = sum(math.ceil(paths.size(spark, file) / SMALLEST_SPLIT) for file in files[:cores])
+    tasks, cores = paths.file_count(table), spark.sparkContext.defaultParallelism
+    if tasks < cores:
+        tasks += paths.size(spark, table_path(folder, name)) // SMALLEST_SPLIT
     return table if 2 * tasks >= cores else table.repartition(cores, table.columns[0])
 
 

@@ -68,12 +68,12 @@ def replay(live: LiveTable, data_dir: str, batches: int = REPLAY_BATCHES) -> Dat
     spark = live.spark
     table = read_table(spark, data_dir, live.source).select(*live.schema.names)
     inbox = table_path(data_dir, live.source)
-    if len(table.inputFiles()) < batches:
+    if paths.file_count(table) < batches:
         inbox = f"{live.root}/inbox"
         if not paths.is_committed(spark, inbox):
             rows = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
             table.write.mode("overwrite").option("maxRecordsPerFile", rows).parquet(inbox)
             paths.commit(spark, inbox)
-    delivered = len(spark.read.schema(live.schema).parquet(inbox).inputFiles())
+    delivered = paths.file_count(spark.read.schema(live.schema).parquet(inbox))
     follow(live, inbox, math.ceil(delivered / batches)).awaitTermination()
     return live.read()

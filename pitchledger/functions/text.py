@@ -13,6 +13,8 @@ WHITE_SPACE = (
 
 # Escaping can triple a label, and file systems allow 255 bytes in a name.
 LONGEST_FOLDER_LABEL = 80
+# Control characters, and the name that Spark gives the folder for null.
+UNUSABLE_FOLDER_LABEL = r"\p{Cc}|^__HIVE_DEFAULT_PARTITION__$"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -42,8 +44,9 @@ def team_of_folder(folder: Column | str) -> Column:
 
 def folder_label(label: Column | str) -> Column:
     """The label itself if it can name a folder, else a short stand-in unique to it."""
-    stand_in = F.concat(F.substring(label, 1, 16), F.lit("~"), F.md5(label))
-    usable = F.octet_length(label).between(1, LONGEST_FOLDER_LABEL)
+    stand_in = F.concat(F.substring(team_slug(label), 1, 16), F.lit("~"), F.md5(label))
+    fits = F.octet_length(label).between(1, LONGEST_FOLDER_LABEL)
+    usable = fits & ~F.rlike(label, F.lit(UNUSABLE_FOLDER_LABEL))
     return F.coalesce(F.when(~usable, stand_in), label)
 
 

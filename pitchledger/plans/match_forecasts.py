@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.functions.scoring import totals, win_and_draw_chances
+from pitchledger.functions.scoring import MOST_GOALS, totals, win_and_draw_chances
 from pitchledger.plans.played import appearances
 from pitchledger.runtime import checkpoint
 
@@ -31,10 +31,17 @@ OUTCOMES = ("home", "draw", "away")
 CALIBRATION_BANDS = 10
 
 
+def _plausible(goals: str) -> Column:
+    """Goals held within what a match can have, so that one mistyped score cannot ruin the fit."""
+    scored = F.col(goals)
+    return F.when(scored < 0, 0).when(scored > MOST_GOALS, MOST_GOALS).otherwise(scored)
+
+
 def _with_strengths(matches: DataFrame) -> DataFrame:
     """Add both teams' attack and defence: the log of their earlier goal rates over the usual."""
     days = (
         appearances(matches)
+        .withColumns({goals: _plausible(goals) for goals in ("goals_for", "goals_against")})
         .groupBy("team", "match_date")
         .agg(F.count("goals_for").alias("played"), *totals("goals_for", "goals_against"))
     )
@@ -49,7 +56,7 @@ def _with_strengths(matches: DataFrame) -> DataFrame:
         return up_to(measure, 1) - up_to(measure, MEMORY_DAYS + 1)
 
     def strength(goals: str) -> Column:
-        in_usual_scores = F.greatest(earlier(goals), F.lit(0)) / USUAL_GOALS
+        in_usual_scores = earlier(goals) / USUAL_GOALS
         return F.log((in_usual_scores + PRIOR_MATCHES) / (earlier("played") + PRIOR_MATCHES))
 
     strengths = days.select("team", "match_date", strength("goals_for"), strength("goals_against"))
@@ -70,7 +77,7 @@ def _fit(training: DataFrame) -> tuple[float, list[float]]:
     examples = [
         F.struct(
             F.array(*_features(side)).alias("features"),
-            F.greatest(f"{side}_goals", F.lit(0.0)).alias("label"),
+            _plausible(f"{side}_goals").cast("double").alias("label"),
         )
         for side in ("home", "away")
     ]

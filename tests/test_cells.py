@@ -56,11 +56,12 @@ def test_cell_rule(spark, name):
     assert computed(spark, function, [*expected, None]) == [*expected.values(), None]
 
 
-def test_long_and_empty_labels_get_distinct_short_folder_names(spark):
-    labels = ["Ashby", "", "é" * 200, "é" * 201]
+def test_unusable_labels_get_distinct_short_folder_names(spark):
+    labels = ["Ashby", "", "é" * 200, "é" * 201, "a\0b", "a\nb"]
     names = computed(spark, text.folder_label, labels)
     assert names[0] == "Ashby" and len(set(names)) == len(labels)
     assert all(0 < len(name.encode()) <= text.LONGEST_FOLDER_LABEL for name in names)
+    assert all(name.isprintable() for name in names)
 
 
 def test_repeated_headers_are_numbered(spark):

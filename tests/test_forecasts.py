@@ -106,6 +106,13 @@ def test_no_score_shapes_a_forecast_for_its_own_or_an_earlier_day(spark, sample_
     assert_rows(forecasts(played.withColumn("home_goals", routs)), honest)
 
 
+def test_absurd_scores_still_give_finite_forecasts(spark, awkward_dir):
+    model = read_model(spark, awkward_dir)
+    typos = played_matches(model).replace({5: 2**31 - 1, 2: -(2**31)}, subset="home_goals")
+    rows = match_forecasts.forecast_goals(named_matches(model), typos, DEFAULT_CUTOFF).collect()
+    assert rows and all(0 < row.expected_home_goals < math.inf for row in rows)
+
+
 def test_this_seasons_goals_do_not_shape_its_forecasts(spark, awkward_dir):
     def forecasts(model):
         return player_forecasts.forecast_player_goals(model).select("player_id", "predicted_goals")

@@ -1,6 +1,7 @@
 """Jobs that read markup or CSV text, or compare spellings, agree with plain Python."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations
 
 import pytest
@@ -8,9 +9,11 @@ import pytest
 from pitchledger.cli import JOBS
 from pitchledger.jobs import quality
 from pitchledger.jobs.shared_sql import FIXTURE_ROWS, PLAYER_ROWS
+from pitchledger.plans import tactics
+from tests import mini_league
 from tests.by_hand import files, pages
 from tests.by_hand.cells import edits, fold
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 @pytest.mark.parametrize(
@@ -77,3 +80,9 @@ def test_resolve_team_aliases(spark, data_dir, duck):
             distance, club = min((one for one in near if one[0] <= 3), default=(None, None))
             expected.append((league, spelling, count, club, distance))
     assert_rows(quality.resolve_team_aliases(spark, data_dir), expected)
+
+
+def test_a_shoot_out_has_a_winner_although_its_match_is_drawn(spark):
+    records = tactics.shootout_records(frame(spark, "raw_fixtures", mini_league.raw_fixtures()))
+    day = date(2030, 9, 4)
+    assert_rows(records, [("Northby Town", 1, 1, 4, 3, day), ("Vallée City", 1, 0, 3, 4, day)])

@@ -146,6 +146,13 @@ class Dashboard:
         """All measures per player and team."""
         return self.stats.groupBy("player", "team").agg(*totals(*PLAYER_MEASURES))
 
+    @cached_property
+    def nationality_counts(self) -> DataFrame:
+        """The unsorted nationality distribution."""
+        known = self._players.where(F.isnotnull("nationality"))
+        per_id = known.groupBy("team_id", "nationality").count().join(self._teams, "team_id")
+        return per_id.groupBy("team", "nationality").agg(*totals("count"))
+
     @cached_property
     def team_totals(self) -> DataFrame:
         """The unsorted league table."""
@@ -186,10 +193,7 @@ class Dashboard:
 
     def nationality_distribution(self) -> DataFrame:
         """The number of player rows per team and known nationality."""
-        known = self._players.where(F.isnotnull("nationality"))
-        per_id = known.groupBy("team_id", "nationality").count().join(self._teams, "team_id")
-        counts = per_id.groupBy("team", "nationality").agg(*totals("count"))
-        return counts.orderBy("team", F.desc("count"), "nationality")
+        return self.nationality_counts.orderBy("team", F.desc("count"), "nationality")
 
     def league_table(self) -> DataFrame:
         """Points, goals and results per team."""

@@ -1,10 +1,11 @@
 """Reports for a whole table of saved selections in one pass.
 
-The data is aggregated once and then matched to the requests by an equi-join on a team name, with
-a wildcard for requests that select every team. A request for a few teams meets only their rows.
+The data is aggregated once and meets the requests in an equi-join on a scope: a team, else a
+nationality, else everything. Where a request selects far more than its report shows, the rows are
+reduced per scope first, so the work does not grow with requests times rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import totals
@@ -21,86 +22,131 @@ from pitchledger.sources.model import Model
 FEWEST_PLACES = 3
 MOST_PLACES = 50
 ALL = "(All)"
+# Thinning out the players costs about as much as ranking all of them this many times.
+FEW_BROAD_REQUESTS = 16
 
 
-def _chosen(values: str) -> Column:
-    return F.array_distinct(F.array_compact(F.coalesce(values, F.array())))
+def _scope(team: Column | None = None, nationality: Column | None = None) -> Column:
+    """A join key that, unlike its parts, also matches where they are null."""
+    parts = {"team": team, "nationality": nationality}
+    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in parts.items()))
 
 
-def _scope(team: Column) -> Column:
-    """A join key that, unlike the name itself, also matches where the name is null."""
-    return F.struct(team.cast("string").alias("team"))
+def _tidied(requests: DataFrame) -> DataFrame:
+    """The requests with lists that are never null and hold neither nulls nor repeats."""
+    lists = ("team_names", "nationalities")
+    return requests.withColumns(
+        {name: F.array_distinct(F.array_compact(F.coalesce(name, F.array()))) for name in lists}
+    )
 
 
-def for_selected_teams(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each row once for every request that selects its ``team``."""
-    asked = requests.withColumn("_team", F.explode_outer(_chosen("team_names"))).select(
-        *requests.drop("team_names").columns, _scope(F.col("_team")).alias("_scope")
-    )
-    offered = F.explode(F.array(_scope(F.col("team")), _scope(F.lit(None))))
-    return rows.withColumn("_scope", offered).join(asked, "_scope").drop("_scope")
+def _selects(chosen: str, value: str) -> Column:
+    return (F.size(chosen) == 0) | F.array_contains(chosen, F.col(value))
 
 
-def for_selected_players(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each row once for every request that selects its ``team`` and its ``nationality``."""
-    asked = requests.withColumn("nationalities", _chosen("nationalities"))
-    return for_selected_teams(rows, asked).where(
-        (F.size("nationalities") == 0) | F.array_contains("nationalities", F.col("nationality"))
-    )
+def _asking(requests: DataFrame, for_players: bool) -> DataFrame:
+    """Each request once per ``scope``. Nationalities count only if it asks ``for_players``."""
+    scopes = F.when(F.size("team_names") > 0, F.transform("team_names", lambda one: _scope(one)))
+    if for_players:
+        of_nations = F.transform("nationalities", lambda one: _scope(nationality=one))
+        scopes = scopes.when(F.size("nationalities") > 0, of_nations)
+    return _tidied(requests).withColumn("scope", F.explode(scopes.otherwise(F.array(_scope()))))
+
+
+def _offered(rows: DataFrame, *by: str) -> DataFrame:
+    """Each row under the scope of everything, and under that of each of its columns ``by``."""
+    scopes = [_scope(), *(_scope(**{name: F.col(name)}) for name in by)]
+    return rows.withColumn("scope", F.explode(F.array_distinct(F.array(*scopes))))
 
 
 def overview(model: Model, requests: DataFrame) -> DataFrame:
     """Per request: all teams, the selected team names that have results, and all players."""
     with_results = model.match_results.select("team_id").distinct()
     names = model.teams.join(with_results, "team_id", "left_semi").select("team").distinct()
-    selected = for_selected_teams(names, requests).groupBy("request_id").count()
-    return requests.join(selected, "request_id", "left").select(
-        "request_id",
-        model.teams.agg(F.count("*")).scalar().alias("teams"),
-        F.coalesce("count", F.lit(0)).alias("teams_with_results"),
-        Dashboard(model).player_count().scalar().alias("players"),
+    counts = _offered(names, "team").groupBy("scope").agg(F.count("*").alias("teams_with_results"))
+    return (
+        _asking(requests, for_players=False)
+        .join(counts, "scope", "left")
+        .groupBy("request_id")
+        .agg(*totals("teams_with_results"))
+        .select(
+            "request_id",
+            model.teams.agg(F.count("*")).scalar().alias("teams"),
+            "teams_with_results",
+            Dashboard(model).player_count().scalar().alias("players"),
+        )
     )
 
 
 def league_tables(model: Model, requests: DataFrame) -> DataFrame:
     """The league table lines of each request's teams."""
-    lines = for_selected_teams(Dashboard(model).team_totals, requests)
-    return lines.select("request_id", "team", *TABLE_COLUMNS)
+    lines = _offered(Dashboard(model).team_totals, "team")
+    selected = lines.join(_asking(requests, for_players=False), "scope")
+    return selected.select("request_id", "team", *TABLE_COLUMNS)
 
 
 def nationality_drilldown(model: Model, requests: DataFrame) -> DataFrame:
     """Each request's nationality counts, narrowed to its charted team if it has one."""
-    counts = for_selected_players(Dashboard(model).nationality_distribution(), requests)
-    charted = F.coalesce("chart_team", F.lit(ALL))
-    return counts.where((charted == ALL) | (charted == F.col("team"))).select(
-        "request_id", "team", "nationality", "count"
+    whole = F.coalesce("chart_team", F.lit(ALL)) == ALL
+    charted = F.when(whole, F.col("team_names")).otherwise(F.array("chart_team"))
+    narrowed = _tidied(requests).where(whole | _selects("team_names", "chart_team"))
+    return (
+        _offered(Dashboard(model).nationality_counts, "team", "nationality")
+        .join(_asking(narrowed.withColumn("team_names", charted), for_players=True), "scope")
+        .where(_selects("nationalities", "nationality"))
+        .select("request_id", "team", "nationality", "count")
     )
 
 
-def player_rankings(model: Model, requests: DataFrame) -> DataFrame:
-    """Each request's three player rankings, to its own length."""
-    scores = {
+def _scores() -> dict[str, Column]:
+    return {
         "top_scorers": F.col("goals"),
         "most_decisive": influence(),
         "most_disciplined": discipline_score(),
     }
-    per_nationality = (
-        Dashboard(model)
-        .stats.groupBy("player", "team", "nationality")
-        .agg(*totals("goals", "assists", "yellows", "reds"))
-        .withColumns(scores)
-    )
+
+
+def _rankings(players: DataFrame, *field: str) -> DataFrame:
+    """The longest ranking of each ``report`` within each ``field``."""
+    scores = _scores()
+    scored = players.withColumns(scores).unpivot(players.columns, list(scores), "report", "score")
+    return top_per_key(scored, [*field, "report"], [F.desc("score"), "player", "team"], MOST_PLACES)
+
+
+def _contenders(players: DataFrame) -> DataFrame:
+    """The players who can reach a ranking across all teams.
+
+    Whoever trails a full ranking of compatriots trails them in every selection. A name stored with
+    several nationalities has totals that depend on the selection, and so competes with nobody.
+    """
+    mixed = F.count("*").over(Window.partitionBy("player", "team")) > 1
+    fields = players.withColumn("apart", F.when(mixed, F.struct("player", "team")))
+    return _rankings(fields, "nationality", "apart").select(*players.columns).distinct()
+
+
+def player_rankings(
+    model: Model, requests: DataFrame, few_broad_requests: int = FEW_BROAD_REQUESTS
+) -> DataFrame:
+    """Each request's three player rankings, to its own length.
+
+    A broad request is one that names no team. Unless they are few, they meet only the contenders.
+    """
+    sums = totals("goals", "assists", "yellows", "reds")
+    players = Dashboard(model).stats.groupBy("player", "team", "nationality").agg(*sums)
+    broad_requests = _tidied(requests).where(F.size("team_names") == 0).count()
+    across_teams = players if broad_requests <= few_broad_requests else _contenders(players)
     wanted = F.coalesce("top_n", F.lit(DEFAULT_TOP_N))
-    held = F.least(F.greatest(wanted, F.lit(FEWEST_PLACES)), F.lit(MOST_PLACES))
-    scored = (
-        for_selected_players(per_nationality, requests.withColumn("top_n", held))
-        .groupBy("request_id", "top_n", "player", "team")
-        .agg(*totals(*scores))
-        .unpivot(["request_id", "top_n", "player", "team"], list(scores), "report", "score")
+    places = F.least(F.greatest(wanted, F.lit(FEWEST_PLACES)), F.lit(MOST_PLACES))
+    selected = (
+        players.withColumn("scope", _scope(F.col("team")))
+        .union(_offered(across_teams, "nationality"))
+        .join(_asking(requests, for_players=True), "scope")
+        .where(_selects("nationalities", "nationality"))
+        .groupBy("request_id", places.alias("places"), "player", "team")
+        .agg(*sums)
     )
-    order = [F.desc("score"), "player", "team"]
     return (
-        top_per_key(scored, ["request_id", "report"], order, MOST_PLACES)
-        .where(F.col("place") <= F.col("top_n"))
+        _rankings(selected, "request_id")
+        .where(F.col("place") <= F.col("places"))
         .select("request_id", "report", "place", "player", "team", "score")
     )

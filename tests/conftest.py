@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from pitchledger.cli import JOBS
 from pitchledger.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import settings, sql_connection, write_tables
@@ -11,13 +13,12 @@ from tests.support import settings, sql_connection, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    # No test runs long enough to repay the JVM's optimising compiler.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    java_options = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
     session = build_session(
         local_cores=4,
         **{
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },
     )
@@ -54,6 +55,26 @@ def duck(data_dir):
         yield connection
 
 
+@pytest.fixture(scope="session")
+def finished_jobs(request, spark, data_dir):
+    """Every job that a selected test names. On small tables they gain from running side by side."""
+
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    tests = [item for item in request.session.items if "job_name" in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["job_name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture
+def job_result(finished_jobs, job_name):
+    """The columns and rows of the test's job."""
+    return finished_jobs[job_name].result()
+
+
 @pytest.fixture
 def uncoalesced(spark):
     """Keep even a few rows in several partitions, as many rows would be."""

@@ -57,8 +57,9 @@ def _sort_key(row):
 
 
 def assert_rows(actual, expected, ordered=False):
-    """The DataFrame holds exactly the expected rows, up to the last digits of a float."""
-    found, wanted = [_plain(row) for row in actual.collect()], [_plain(row) for row in expected]
+    """The DataFrame or list holds exactly the expected rows, up to the last digits of a float."""
+    rows = actual if isinstance(actual, list) else actual.collect()
+    found, wanted = [_plain(row) for row in rows], [_plain(row) for row in expected]
     if not ordered:
         found, wanted = sorted(found, key=_sort_key), sorted(wanted, key=_sort_key)
     for one, other in zip(found, wanted):

@@ -37,8 +37,8 @@ SORTED_REPORTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, duck, name):
-    result, expected = JOBS[name](spark, data_dir), duck.sql(STATEMENTS[name])
-    assert result.columns == list(expected.columns)
-    assert_rows(result, expected.fetchall(), ordered=name in SORTED_REPORTS)
+@pytest.mark.parametrize("job_name", STATEMENTS)
+def test_job_matches_its_sql(duck, job_result, job_name):
+    (columns, rows), expected = job_result, duck.sql(STATEMENTS[job_name])
+    assert columns == list(expected.columns)
+    assert_rows(rows, expected.fetchall(), ordered=job_name in SORTED_REPORTS)

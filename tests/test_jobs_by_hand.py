@@ -15,39 +15,20 @@ from tests.by_hand import files, pages
 from tests.by_hand.cells import edits, fold
 from tests.support import assert_rows, frame
 
+PAGE_JOBS = [name for name in JOBS if hasattr(pages, name)]
+FILE_JOBS = [name for name in JOBS if hasattr(files, name)]
 
-@pytest.mark.parametrize(
-    "by_hand",
-    [
-        pages.extract_team_links,
-        pages.extract_table_headers,
-        pages.extract_table_rows,
-        pages.classify_tables,
-        pages.extract_team_tables,
-        pages.run_extract,
-        pages.pages_to_league_table,
-    ],
-)
-def test_page_job(spark, data_dir, by_hand):
-    assert_rows(JOBS[by_hand.__name__](spark, data_dir), by_hand(pages.stored_pages(data_dir)))
 
+@pytest.mark.parametrize("job_name", PAGE_JOBS)
+def test_page_job(data_dir, job_result, job_name):
+    _, rows = job_result
+    assert_rows(rows, getattr(pages, job_name)(pages.stored_pages(data_dir)))
 
-@pytest.mark.parametrize(
-    "by_hand",
-    [
-        files.land_bronze,
-        files.quarantine_bad_files,
-        files.canonical_headers,
-        files.header_drift,
-        files.union_stats_files,
-        files.clean_generic_files,
-        files.run_tiers,
-        files.files_to_top_scorers,
-        files.stream_bronze_files,
-    ],
-)
-def test_file_job(spark, data_dir, by_hand):
-    assert_rows(JOBS[by_hand.__name__](spark, data_dir), by_hand(files.listed(data_dir)))
+
+@pytest.mark.parametrize("job_name", FILE_JOBS)
+def test_file_job(data_dir, job_result, job_name):
+    _, rows = job_result
+    assert_rows(rows, getattr(files, job_name)(files.listed(data_dir)))
 
 
 def test_player_name_variants(spark, data_dir, duck):

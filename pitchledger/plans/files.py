@@ -104,15 +104,14 @@ def header_map(bronze: DataFrame) -> DataFrame:
         F.posexplode_outer("column_names").alias("_index", "source_name"),
     ).where(F.isnotnull("_index"))
     name = F.get("canonical_names", "_index")
+    namesakes = F.filter("canonical_names", lambda other: other == name)
     return fields.select(
         "file_id",
         (F.col("_index") + 1).alias("column_no"),
         "kind",
         "source_name",
         name.alias("canonical_name"),
-        (F.size("canonical_names") - F.size(F.array_remove("canonical_names", name)) > 1).alias(
-            "shared"
-        ),
+        (F.size(namesakes) > 1).alias("shared"),
     )
 
 

@@ -22,6 +22,8 @@ from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, Model, ModelStor
 from pitchledger.sources.schemas import MODEL_SCHEMAS, SCHEMAS
 from pitchledger.sources.tables import RAW_TABLES, empty_table, table_path, write_table
 
+# Above this id, the serial numbers of a batch might not fit in a bigint.
+LAST_START_ID = 2**63 - 2**42
 _STORED_TEAMS = "stored_teams"
 
 
@@ -105,6 +107,8 @@ def highest_ids(model: Model, tables: Collection[str]) -> dict[str, int]:
         if owner in tables
     ]
     found = dict(union_by_name(uses).groupBy("owner").agg(F.max("id")).collect())
+    if exhausted := [table for table, highest in found.items() if highest > LAST_START_ID]:
+        raise OverflowError(f"No ids are left for new rows of {', '.join(exhausted)}.")
     return {table: max(found.get(table, 0), 0) for table in tables}
 
 

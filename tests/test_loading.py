@@ -68,6 +68,12 @@ def test_new_rows_adopt_no_orphans(stored, reloaded):
             assert added.isdisjoint(row[column] for row in stored[name])
 
 
+def test_a_table_without_spare_ids_is_refused(spark, tmp_path):
+    data_dir = write_tables(tmp_path, seasons=[(2**63 - 1, "2030")])
+    with pytest.raises(OverflowError, match="seasons"):
+        loading.load_competitions_seasons(spark, data_dir)
+
+
 def test_stopped_restarted_and_repeated_loads_end_alike(
     spark, awkward_dir, stored, reloaded, tmp_path, monkeypatch
 ):

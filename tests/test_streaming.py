@@ -1,5 +1,6 @@
 """Live tables across batches, late rows, stops and restarts."""
 
+import time
 from datetime import timedelta
 from itertools import count
 
@@ -69,6 +70,7 @@ def test_a_stream_that_stops_after_a_write_resumes_exactly(
 
 def test_files_land_once_across_restarts(spark, awkward_dir, tmp_path, deliver):
     bronze, rows = LiveBronze(spark, str(tmp_path / "live")), stored_rows(awkward_dir, "team_files")
+    assert_rows(bronze.read(), [])
     deliver(bronze, rows[60:])
     listed = files.listed(awkward_dir)
     assert_rows(deliver(bronze, rows[:60]), files.stream_bronze_files(listed))
@@ -112,3 +114,21 @@ def test_a_batch_log_merges_its_folders_and_ignores_a_repeated_batch(spark, tmp_
         log.append(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
     assert_rows(log.read(), [[11111]])
     assert_rows(log.rows_through(4), [[1111], [10000]])
+
+
+def test_a_watching_query_can_be_read_while_it_runs(spark, tmp_path):
+    table, inbox = LiveLeagueTable(spark, str(tmp_path / "live")), tmp_path / "inbox"
+    inbox.mkdir()
+    query = follow(table, str(inbox), interval="200 milliseconds")
+    try:
+        assert_rows(table.read(), [])
+        rows = arrow_table(table.source, [report(0, "Ashby", "Dorn", "2", "1")])
+        pq.write_table(rows, tmp_path / "scrape.parquet")
+        (tmp_path / "scrape.parquet").rename(inbox / "scrape.parquet")
+        deadline = time.monotonic() + 120
+        while table.read().isEmpty() and time.monotonic() < deadline:
+            query.processAllAvailable()
+        assert_rows(table.read().select("team", "points"), [("Ashby", 3)])
+        assert query.isActive
+    finally:
+        query.stop()

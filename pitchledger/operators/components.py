@@ -17,6 +17,16 @@ def _distinct_edges(edges: DataFrame, one: str, other: str) -> DataFrame:
     return ends.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes numbered from 0, the lowest that the edges from ``a`` to ``b`` reach."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _lowest_reachable(edges: pd.DataFrame) -> pd.DataFrame:
     """For each node of these edges, the node with the lowest lot that they connect it to."""
     ends, nodes = pd.factorize(pd.concat([edges.a, edges.b]))
@@ -24,12 +34,7 @@ def _lowest_reachable(edges: pd.DataFrame) -> pd.DataFrame:
     lots[ends] = np.concatenate([edges.lot_a, edges.lot_b])
     by_lot = np.argsort(lots)
     a, b = np.argsort(by_lot)[ends].reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    lowest = by_lot[root]
+    lowest = by_lot[lowest_connected(a, b, len(nodes))]
     return pd.DataFrame({"node": nodes[by_lot], "lot": lots[lowest], "leader": nodes[lowest]})
 
 

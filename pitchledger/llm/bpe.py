@@ -22,14 +22,12 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pitchledger.llm.ragged import offsets_of, runs, stretches, to_blobs, to_lists
-from pitchledger.llm.subwords import TextEncoder
+from pitchledger.llm.subwords import BYTE_OF_STAND_IN, TextEncoder
 from pitchledger.llm.tasks import Shared, per_text
 
 NONE = -1
 REMEMBERED_PAIRS = 300_000
 IDS_PER_SLICE = 500_000
-# Vocabulary files write these bytes as themselves, and the others as U+0100 onwards.
-PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 def read_vocabulary(path: str) -> dict:
@@ -140,10 +138,8 @@ class OffsetDecoder:
     """The bytes of all tokens in one array, and where each token starts in it."""
 
     def __init__(self, spec: dict):
-        hidden = (byte for byte in range(256) if byte not in PRINTABLE_BYTES)
-        to_bytes = dict(enumerate(hidden, start=0x100))
         spelled = {
-            token: text.translate(to_bytes).encode("latin-1")
+            token: text.translate(BYTE_OF_STAND_IN).encode("latin-1")
             for text, token in spec["model"]["vocab"].items()
         }
         spelled |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from pitchledger.llm.columns import whole_text
 from pitchledger.llm.ragged import offsets_of, runs, to_blobs
 from pitchledger.llm.subwords import ID, TextEncoder, library_encoder
-from pitchledger.llm.tasks import Shared, in_slices, whole_text
+from pitchledger.llm.tasks import Shared, in_slices
 from pitchledger.operators.skew import dealt_out
 from pitchledger.runtime import materialize
 

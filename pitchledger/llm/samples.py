@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.llm.tasks import id_and_text
+from pitchledger.llm.columns import id_and_text
 from pitchledger.runtime import materialize
 
 LOTS = 1 << 40

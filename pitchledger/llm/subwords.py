@@ -15,7 +15,10 @@ from pitchledger.llm.words import Words, spaced_words, strings
 ID = np.dtype("<i4")
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED = 40
-WORDS_PER_CALL = 2_000
+WORDS_PER_CALL = 64
+# Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
+PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+BYTE_OF_STAND_IN = dict(enumerate((b for b in range(256) if b not in PRINTABLE_BYTES), 0x100))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -7,9 +7,10 @@ from typing import Generic, TypeVar
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from pitchledger.llm.columns import whole_text
 from pitchledger.llm.ragged import stretches
 
 Value = TypeVar("Value")
@@ -37,16 +38,6 @@ class Shared(Generic[Value]):
         return held["value"]
 
 
-def whole_text(column: str = "text") -> Column:
-    """The text, empty for null, with U+FFFD for any bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
-
-
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only the two columns that operators read, so that no other can clash with their own."""
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-
-
 def slices_of(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows of a string or binary column that may be worked on at once."""
     return stretches(pc.binary_length(texts).to_numpy() + ROW_BYTES, SLICE_BYTES)

@@ -1,0 +1,119 @@
+"""An add-one word unigram model with exact counts: the yardstick for other language models.
+
+The vocabulary grows with the corpus, so only a bounded number of the most frequent words is sent to
+the tasks. The other words meet their counts in a join, which has no frequent word as a key.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pitchledger.llm.columns import whole_text
+from pitchledger.llm.ragged import owners_of, sums
+from pitchledger.llm.tasks import Shared, in_slices
+from pitchledger.llm.words import Words, split_words
+from pitchledger.runtime import materialize
+
+MOST_SHARED_WORDS = 400_000
+LONGEST_SHARED_WORD = 64
+TALLIES = """
+    row_key struct<doc_id: long, digest: long>, word string,
+    copies long, n_tokens long, n_known long, log_counts double
+"""
+
+
+def row_key() -> Column:
+    """Equal for rows with the same id and text, and never null."""
+    return F.struct(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"))
+
+
+def _tokens(texts: pa.Array) -> Words:
+    """The words with A to Z in lower case, and an empty word as the end of each text."""
+    words = split_words(pc.ascii_lower(texts))
+    return Words(
+        pa.concat_arrays([words.distinct, pa.array([""])]),
+        np.insert(words.codes, words.offsets[1:], len(words.distinct)),
+        words.offsets + np.arange(len(words.offsets)),
+    )
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        tokens = _tokens(batch["text"])
+        yield pa.record_batch({"word": tokens.distinct, "n": np.bincount(tokens.codes)})
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` and its count ``n`` over all texts. The empty word counts their ends."""
+    by_slice = docs.select(whole_text().alias("text")).mapInArrow(_count, "word string, n long")
+    return by_slice.groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _frequent_words(counts: DataFrame, most: int) -> tuple[pa.Table, int, int]:
+    """At most ``most`` words with their counts, then the numbers of all tokens and all words."""
+    band = F.floor(4 * F.log2("n"))
+    bands = sorted(counts.groupBy(band).agg(F.count("*"), F.sum("n")).collect(), reverse=True)
+    words_down_to = np.cumsum([words for _, words, _ in bands])
+    chosen = [row[0] for row, words in zip(bands, words_down_to) if words <= most]
+    frequent = counts.where(band.isin(chosen) & (F.octet_length("word") <= LONGEST_SHARED_WORD))
+    return frequent.toArrow(), sum(row[2] for row in bands), sum(row[1] for row in bands)
+
+
+def _tally(batch: pa.RecordBatch, frequent: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A row without a word for all that a text's frequent words add, and one per other word."""
+    tokens = _tokens(batch["text"])
+    found = pc.index_in(tokens.distinct, value_set=frequent["word"])
+    counts = frequent["n"].take(found).fill_null(0).to_numpy()
+    known = (counts > 0)[tokens.codes]
+    names = ["row_key", "word", "copies", "n_tokens", "n_known", "log_counts"]
+    n_known = sums(known, tokens.offsets)
+    log_counts = sums(np.log10(counts + 1)[tokens.codes], tokens.offsets)
+    no_word, once = pa.nulls(len(batch), pa.string()), np.ones(len(batch), np.int64)
+    yield pa.record_batch([batch["row_key"], no_word, once, n_known, n_known, log_counts], names)
+
+    pairs = owners_of(tokens.offsets)[~known] * len(counts) + tokens.codes[~known]
+    pairs, times = np.unique(pairs, return_counts=True)
+    rows, codes = np.divmod(pairs, len(counts))
+    keys, words, none = batch["row_key"].take(rows), tokens.distinct.take(codes), 0 * times
+    yield pa.record_batch([keys, words, none, times, none, none.astype(float)], names)
+
+
+def unigram_scores(
+    docs: DataFrame, training: DataFrame, most_shared_words: int = MOST_SHARED_WORDS
+) -> DataFrame:
+    """Per ``row_key``: ``n_tokens``, ``n_known``, ``train_tokens`` and the log10 ``base_score``.
+
+    A token has the probability (c + 1) / (N + V + 1), from its count c among the N tokens of
+    ``training``, V of them distinct. A null or empty text is just its end.
+    """
+    counts = materialize(word_counts(training))
+    frequent, train_tokens, distinct = _frequent_words(counts, most_shared_words)
+    shared = Shared(docs.sparkSession, frequent.combine_chunks())
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            yield from _tally(batch, shared.value)
+
+    texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
+    # No word holds a space, so this matches none, and it spreads the rows where null would not.
+    no_word = F.concat(F.lit(" "), F.hash("row_key"))
+    tallies = texts.mapInArrow(tally, TALLIES).withColumn("word", F.coalesce("word", no_word))
+    times, count = F.col("n_tokens"), F.coalesce("n", F.lit(0))
+    copies = F.sum("copies")
+    n_tokens = F.sum(times) / copies
+    n_known = F.sum(F.col("n_known") + F.when(count > 0, times).otherwise(0)) / copies
+    log_counts = F.sum(F.col("log_counts") + times * F.log10(count + 1)) / copies
+    return (
+        tallies.join(counts, "word", "left")
+        .groupBy("row_key")
+        .agg(
+            n_tokens.cast("long").alias("n_tokens"),
+            n_known.cast("long").alias("n_known"),
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            (log_counts - n_tokens * np.log10(train_tokens + distinct + 1)).alias("base_score"),
+        )
+    )

@@ -1,5 +1,6 @@
 """Texts as arrays of word codes, so that Python touches each distinct word and not each word."""
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ from pitchledger.llm.ragged import from_blobs, offsets_of, sums, to_blobs
 
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+OUTER_MARKS = string.whitespace + string.punctuation + "¡¿«»‘’‚“”„–—…。、！？"
 
 
 class Words(NamedTuple):
@@ -50,9 +52,8 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def bare(words: pa.Array) -> pa.Array:
-    """In lower case, and without what precedes the first letter or digit or follows the last."""
-    core = pc.extract_regex(words, r"(?s)(?P<core>[\pL\pN](?:.*[\pL\pN\pM])?)")
-    return pc.utf8_lower(pc.struct_field(core, "core").fill_null(""))
+    """In lower case, and without white space and punctuation at either end."""
+    return pc.utf8_lower(pc.utf8_trim(words, OUTER_MARKS))
 
 
 def strings(words: pa.Array) -> list[str]:

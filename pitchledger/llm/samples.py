@@ -1,9 +1,9 @@
 """Bounded samples to fit classifiers on. They depend on the rows alone, not on their layout."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.llm.columns import id_and_text
+from pitchledger.llm.columns import id_and_text, let, neighbours
 from pitchledger.runtime import materialize
 
 LOTS = 1 << 40
@@ -19,24 +19,34 @@ def drawn_ids(rows: DataFrame, most_rows: int) -> DataFrame:
     return drawn.where(F.col("lot") < share * LOTS).orderBy("lot", "doc_id").limit(most_rows)
 
 
+def _least_shingle() -> Column:
+    """The lowest hash of four words in a row, which most near copies have in common."""
+    shingles = F.split("text", " ")
+    for _ in range(3):
+        shingles = let(shingles, lambda shorter: neighbours(shorter, F.xxhash64))
+    return F.coalesce(F.array_min(shingles), F.xxhash64("text"))
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int
 ) -> DataFrame:
     """``doc_id``, whole ``text`` and ``label`` of at most so many documents and bytes of text.
 
-    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, of conflicting
-    ones for an id 1 counts, and copies with the same label count once.
+    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and of
+    conflicting ones 1 counts. Copies with one label count once, as they are no further evidence.
+    An id that has different texts is left out.
     """
     texts = id_and_text(docs)
     given = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
     known = given.groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = drawn_ids(materialize(known.join(texts.select("doc_id"), "doc_id", "semi")), most_rows)
-    copies = texts.join(F.broadcast(drawn), "doc_id").groupBy("text", "label")
-    first = copies.agg(F.min(F.struct("lot", "doc_id")).alias("first"))
-    sample = materialize(first.select("first.*", "text", "label"))
-    # At most ``most_rows`` pairs of numbers pass through this window.
-    sizes = sample.groupBy("lot", "doc_id").agg(F.sum(F.octet_length("text")).alias("size"))
+    copies = texts.join(F.broadcast(drawn), "doc_id").groupBy(_least_shingle(), "label")
+    first = copies.agg(F.min(F.struct("lot", "doc_id", "text")).alias("first"))
+    sample = materialize(first.select("first.*", "label"))
+
+    size = F.when(F.count("*") == 1, F.sum(F.octet_length("text"))).alias("size")
+    sizes = sample.groupBy("lot", "doc_id").agg(size).where(F.col("size") <= most_bytes)
+    # This window has one partition, of at most ``most_rows`` rows of three numbers.
     so_far = F.sum("size").over(Window.partitionBy(F.col("lot") < 0).orderBy("lot", "doc_id"))
-    fitting = sizes.where(F.col("size") <= most_bytes).withColumn("so_far", so_far)
-    chosen = fitting.where(F.col("so_far") <= most_bytes).select("doc_id")
-    return sample.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    chosen = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= most_bytes)
+    return sample.join(F.broadcast(chosen), "doc_id", "semi").select("doc_id", "text", "label")

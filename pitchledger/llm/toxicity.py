@@ -25,12 +25,15 @@ from pitchledger.llm.words import bare, hashes, spaced_words
 MOST_TRAINING_ROWS = 20_000
 MOST_TRAINING_BYTES = 64 << 20
 MOST_CUES = 5_000
-BEGINNINGS = (4, 6)
+BEGINNINGS = (4, 5, 6, 7)
+NO_CUE = 0
 SENTENCE_END = r"""[.!?…。！？]["'’”»)\]]*$"""
-# A cue is tried if it marks so many toxic documents, and so many standard errors more than chance.
-FEWEST_DOCUMENTS, LEAST_EXCESS = 2, 3.5
 QUIET_LOGIT = -5.0
-SPARSITY = 0.8
+# A cue's surprise is the log-likelihood ratio of its share of toxic documents against chance. It
+# needs the first to be tried. From the second on, the L1 penalty on its weight falls off quickly,
+# so that a cue which is beyond doubt stays even where others already explain its documents.
+LEAST_SURPRISE, CONVINCING_SURPRISE = 5.0, 8.0
+SPARSITY = 1.5
 STEPS = 300
 VERDICT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
 
@@ -48,12 +51,14 @@ class _Sentences:
         self.offsets = np.searchsorted(self.word_offsets, words.offsets)
 
     def cues(self) -> Iterator[np.ndarray]:
-        """For each kind of cue, its hash for each distinct word."""
+        """For each kind of cue, its hash for each distinct word that is long enough to have one."""
         plain = bare(self.words.distinct)
-        yield hashes(plain).view(np.int64)
+        lengths = pc.utf8_length(plain).to_numpy()
+        yield np.where(lengths > 0, hashes(plain).view(np.int64), NO_CUE)
         for letters in BEGINNINGS:
             cut = pc.utf8_slice_codeunits(plain, 0, letters).dictionary_encode()
-            yield (hashes(cut.dictionary).view(np.int64) ^ letters)[cut.indices.to_numpy()]
+            cues = hashes(cut.dictionary).view(np.int64) ^ letters
+            yield np.where(lengths >= letters, cues[cut.indices.to_numpy()], NO_CUE)
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where these sentences start and end in their texts, in code points."""
@@ -116,10 +121,18 @@ def _likely_cues(sample: DataFrame, toxic_share: float) -> pa.Table:
     """The cues that toxic documents hold clearly more often than chance would have it."""
     counts = sample.mapInArrow(_count_cues, "cue long, docs long, toxic long").groupBy("cue")
     docs, toxic = F.sum("docs"), F.sum("toxic")
-    excess = (toxic - docs * toxic_share) / F.sqrt(docs * toxic_share * (1 - toxic_share))
-    tested = counts.agg(docs.alias("docs"), toxic.alias("toxic"), excess.alias("excess"))
-    likely = tested.where((F.col("toxic") >= FEWEST_DOCUMENTS) & (F.col("excess") >= LEAST_EXCESS))
-    return likely.orderBy(F.desc("excess"), "cue").limit(MOST_CUES).toArrow()
+    surprise = sum(
+        F.when(seen > 0, seen * F.log(seen / (docs * share))).otherwise(0)
+        for seen, share in ((toxic, toxic_share), (docs - toxic, 1 - toxic_share))
+    )
+    return (
+        counts.agg(docs.alias("docs"), toxic.alias("toxic"), surprise.alias("surprise"))
+        .where((F.col("cue") != NO_CUE) & (F.col("toxic") > F.col("docs") * toxic_share))
+        .where(F.col("surprise") >= LEAST_SURPRISE)
+        .orderBy(F.desc("surprise"), "cue")
+        .limit(MOST_CUES)
+        .toArrow()
+    )
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
@@ -143,13 +156,16 @@ def _bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
     return sample.mapInArrow(find, schema).toArrow().sort_by("doc_id")
 
 
-def _fit(bags: pa.Table, first_weights: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit(bags: pa.Table, likely: pa.Table) -> tuple[np.ndarray, float]:
     """The weights, none negative, and the leak with the best penalised noisy-or likelihood."""
     toxic, cues = bags["label"].to_numpy() == 1, pc.list_flatten(bags["cues"]).to_numpy()
     docs = pc.list_parent_indices(bags["sentences"]).to_numpy()
     places = docs << 32 | pc.list_flatten(bags["sentences"]).to_numpy()
     places, sentences = np.unique(places, return_inverse=True)
     owners = places >> 32
+    holding, hits, surprise = (likely[name].to_numpy() for name in ("docs", "toxic", "surprise"))
+    penalties = SPARSITY * np.minimum(1, CONVINCING_SURPRISE / surprise) ** 3
+    first_weights = np.log(hits / (holding - hits + 2)).clip(-2, 2) - QUIET_LOGIT
     parameters = np.append(first_weights, np.log(0.05))
     weights, optimiser = parameters[:-1], Adam(parameters)
     for rate in np.linspace(0.3, 0.01, STEPS):
@@ -157,7 +173,7 @@ def _fit(bags: pa.Table, first_weights: np.ndarray) -> tuple[np.ndarray, float]:
         hazards = leak + np.bincount(owners, _hazard(evidence), len(toxic))
         d_hazards = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         d_evidence = d_hazards[owners] / (1 + np.exp(-QUIET_LOGIT - evidence))
-        d_weights = np.bincount(cues, d_evidence[sentences], len(weights)) + SPARSITY
+        d_weights = np.bincount(cues, d_evidence[sentences], len(weights)) + penalties
         # The leak has the prior of one unexplained label in twenty documents.
         optimiser.step(np.append(d_weights, leak * (d_hazards.sum() + 20) - 1), rate)
         weights.clip(0, out=weights)
@@ -177,9 +193,8 @@ def train(
     sample = labelled_sample(docs, labels, most_rows, most_bytes)
     rows, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     likely = _likely_cues(sample, (toxic + 1) / (rows + 2))
-    cues, hits = likely["cue"].to_numpy(), likely["toxic"].to_numpy()
-    odds = hits / (likely["docs"].to_numpy() - hits + 2)
-    weights, leak = _fit(_bags(sample, cues), np.log(odds).clip(-2, 2) - QUIET_LOGIT)
+    cues = likely["cue"].to_numpy()
+    weights, leak = _fit(_bags(sample, cues), likely)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak)
 
 

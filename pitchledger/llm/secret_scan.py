@@ -21,7 +21,8 @@ from pitchledger.llm.tasks import per_text
 SHAPES = (
     (
         "assign",
-        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i:(password|passwd|secret|token|api_?key))"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         8,
     ),
@@ -121,7 +122,9 @@ def secrets_in(text: str, threshold: float = THRESHOLD) -> list[Finding]:
 
 
 def _worth_reading(texts: pa.Array) -> list[str | None]:
-    return pc.if_else(pc.match_substring_regex(texts, WORTH_READING), texts, None).to_pylist()
+    """The texts as Python strings, with None for those that cannot hold a secret."""
+    plain = pc.invert(pc.match_substring_regex(texts, WORTH_READING)).to_numpy(False)
+    return texts.take(pa.array(range(len(texts)), mask=plain)).to_pylist()
 
 
 def find_secrets(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -1,195 +1,39 @@
-"""Finding licence notices with a trained paragraph classifier, all of it inside the JVM.
+"""Finding licence notices with a trained paragraph classifier, all of it as column expressions.
 
-A multinomial logistic regression over word unigrams and bigrams names a paragraph's family. A
-second regression, fitted on held-out examples, turns its margin into the probability that the
-family is right; under a half, the paragraph is unknown. A prediction is confirmed if the paragraph
-also shares most of its bigrams with one of that family's templates, or holds most of theirs.
-
-The features are the n-grams of the built-in wordings, so the model's size does not depend on the
-corpus. Each has a key word. A paragraph without any has no features and is skipped as unknown.
+A paragraph belongs to the family that the classifier names if the calibrated probability of that is
+at least a half, and is unknown otherwise. The prediction is confirmed if the paragraph also shares
+most of its bigrams with one of that family's templates, or holds most of theirs.
 """
 
-import json
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchledger.llm import licence_texts
-from pitchledger.llm.columns import id_and_text, let, neighbours
-from pitchledger.llm.samples import drawn_ids
-from pitchledger.runtime import materialize
-
-UNKNOWN = "unknown"
-CLASSES = (UNKNOWN, *sorted(licence_texts.NAMES | licence_texts.NOTICES))
-WORD = r"[a-z0-9ª-῿぀-퟿]+"
-# A line that starts in lower case, after any comment marks, continues the one before it.
-PARAGRAPH_BREAK = r"\n(?![ \t#*/;%-]*+\p{Ll})"
-# English function words, which are no key words. Nor are numbers and single letters.
-FUNCTION_WORDS = frozenset(
-    "all an and any are as at be by can each for from have if in into is it may no not of on one "
-    "or that the they this to was who with you your".split()
+from pitchledger.llm.columns import id_and_text
+from pitchledger.llm.licence_model import (
+    UNKNOWN,
+    LicenceModel,
+    has_features,
+    literal_rows,
+    ngrams,
+    paragraphs,
+    templates,
+    with_margins,
 )
-MOST_BACKGROUND_DOCUMENTS = 1_000
-LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permission|redistribut|public domain|warrant"
-FRAGMENT_WORDS = 16
-LEAST_SIMILARITY = 0.7
-
-
-@dataclass(frozen=True)
-class LicenceModel:
-    """Per feature its weight for each of ``CLASSES``, their intercepts, and the calibration."""
-
-    weights: dict[str, list[float]]
-    intercepts: list[float]
-    slope: float = 1.0
-    shift: float = 0.0
-
-
-def templates() -> Iterator[tuple[str, str]]:
-    """Every wording of every family."""
-    for family, names in licence_texts.NAMES.items():
-        yield from ((family, form.format(name)) for name in names for form in licence_texts.GRANTS)
-    for family, notices in licence_texts.NOTICES.items():
-        yield from ((family, notice) for notice in notices)
-
-
-def _wordings() -> Iterator[tuple[str, str]]:
-    """The templates, those of their fragments that tell one family, and the unknown wordings."""
-    yield from templates()
-    families_of: dict[str, set[str]] = {}
-    for family, text in templates():
-        words = text.split()
-        for start in range(0, len(words) - FRAGMENT_WORDS, 2):
-            families_of.setdefault(" ".join(words[start:][:FRAGMENT_WORDS]), set()).add(family)
-    yield from ((min(of), fragment) for fragment, of in families_of.items() if len(of) == 1)
-    for name in licence_texts.OTHER_NAMES:
-        yield from ((UNKNOWN, form.format(name)) for form in licence_texts.GRANTS)
-    yield from ((UNKNOWN, text) for text in licence_texts.EVERYDAY_TEXTS)
-
-
-def _key_words() -> list[str]:
-    words = {word for _, text in _wordings() for word in re.findall(WORD, text.lower())}
-    return sorted(w for w in words - FUNCTION_WORDS if len(w) > 1 and not w.isdigit())
-
-
-def _literal_rows(spark: SparkSession, rows: list[tuple], fields: dict[str, str]) -> DataFrame:
-    """A small table that is part of the plan, so that no Python worker has to supply it."""
-    listed = json.dumps([dict(zip(fields, row)) for row in rows])
-    kind = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(listed), f"array<struct<{kind}>>"))
-    )
-
-
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
-
-
-def _bigrams(words: Column) -> Column:
-    return F.array_distinct(neighbours(words, lambda one, next_: F.concat_ws(" ", one, next_)))
-
-
-def _ngrams(text: str) -> Column:
-    spelled = F.transform(_words(text), lambda word: F.replace(word, *map(F.lit, ("licenc", "licens"))))
-    return let(spelled, lambda words: F.concat(F.array_distinct(words), _bigrams(words)))
 
-
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    parts = F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph", "text")
-    return id_and_text(docs).select("doc_id", parts)
-
-
-def _examples(docs: DataFrame, most_background: int) -> DataFrame:
-    """``family`` and ``text``: the wordings, alone and amid corpus text, and that text as unknown."""
-    spark, wordings = docs.sparkSession, list(_wordings())
-    chosen = drawn_ids(id_and_text(docs).select("doc_id").dropna(), most_background)
-    plain = _paragraphs(docs.join(F.broadcast(chosen), "doc_id", "semi"))
-    plain = plain.where(~F.col("text").rlike(LEGAL_WORDS))
-    background = plain.groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("around"))
-    background = materialize(background)
-
-    numbered = [(number, *wording) for number, wording in enumerate(wordings)]
-    given = _literal_rows(spark, numbered, {"number": "int", "family": "string", "text": "string"})
-    paired = background.withColumn("number", F.pmod(F.hash("doc_id"), F.lit(len(wordings))))
-    amid = paired.join(F.broadcast(given), "number").withColumn("text", F.concat_ws(" ", "around", "text"))
-    unknown = background.select(F.hash("doc_id"), F.lit(UNKNOWN), "around")
-    return given.union(amid.select(*given.columns)).union(unknown)
-
-
-def _fitted(examples: DataFrame, features: list[str]) -> LicenceModel:
-    counter = CountVectorizerModel.from_vocabulary(features, "ngrams", "features")
-    label = F.array_position(F.lit(list(CLASSES)), F.col("family")) - 1
-    regression = LogisticRegression(
-        family="multinomial", regParam=1e-4, standardization=False, maxIter=30
-    ).fit(counter.transform(examples).select("features", label.alias("label")).coalesce(1))
-    weights = regression.coefficientMatrix.toArray().T.round(4).tolist()
-    return LicenceModel(dict(zip(features, weights)), regression.interceptVector.tolist())
-
-
-def _margins(rows: DataFrame, model: LicenceModel) -> DataFrame:
-    """Replace ``ngrams`` by ``features``, the best known family and its log-odds over the others."""
-    weights = _literal_rows(
-        rows.sparkSession, list(model.weights.items()), {"ngram": "string", "by_class": "array<double>"}
-    )
-    key = [name for name in rows.columns if name != "ngrams"]
-    found = rows.select(*key, F.explode("ngrams").alias("ngram")).join(F.broadcast(weights), "ngram")
-    # A set holds each feature once however often a row repeats, so the model's size bounds it.
-    held = found.groupBy(*key).agg(F.sort_array(F.collect_set(F.struct(*weights.columns))).alias("held"))
-    logits = F.aggregate(
-        "held.by_class", F.lit(model.intercepts).cast("array<double>"), lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
-    )
-
-    def best_known(logits: Column) -> Column:
-        known = F.slice(logits, 2, len(CLASSES))
-        best = F.array_position(known, F.array_max(known))
-        rivals = F.filter(logits, lambda _, place: place != best)
-        against = F.aggregate(rivals, F.lit(1e-15), lambda sum_, x: sum_ + F.exp(x - F.array_max(known)))
-        return F.struct(F.get(F.lit(list(CLASSES)), best.cast("int")).alias("predicted"), (-F.log(against)).alias("margin"))
-
-    judged = held.select(*key, F.col("held.ngram").alias("features"), let(logits, best_known).alias("best"))
-    return judged.select(*key, "features", "best.*")
-
-
-def train(docs: DataFrame, most_background: int = MOST_BACKGROUND_DOCUMENTS) -> LicenceModel:
-    """Fit on the built-in wordings and a paragraph each of at most ``most_background`` documents.
-
-    The calibration is fitted on a quarter of the wordings and paragraphs, held out from a first fit.
-    """
-    examples = _examples(docs, most_background)
-    examples = materialize(
-        examples.select("number", "family", F.xxhash64("text").alias("digest"), _ngrams("text").alias("ngrams"))
-    )
-    given = _literal_rows(docs.sparkSession, list(_wordings()), {"family": "string", "text": "string"})
-    key_words = set(_key_words())
-    ngrams = given.select(F.explode(_ngrams("text"))).distinct().collect()
-    features = sorted(ngram for (ngram,) in ngrams if key_words.intersection(ngram.split()))
-
-    held_out = F.pmod(F.hash("number"), F.lit(4)) == 0
-    trial = _margins(examples.where(held_out), _fitted(examples.where(~held_out), features))
-    outcomes = trial.select(
-        array_to_vector(F.array("margin")).alias("features"),
-        (F.col("predicted") == F.col("family")).cast("double").alias("label"),
-    )
-    scaling = LogisticRegression(regParam=1e-4, maxIter=15).fit(materialize(outcomes).coalesce(1))
-    model = _fitted(examples, features)
-    return LicenceModel(model.weights, model.intercepts, float(scaling.coefficients[0]), scaling.intercept)
+LEAST_SIMILARITY = 0.7
+# A shorter paragraph is no fragment of a long template, whatever it shares with it.
+FEWEST_BIGRAMS = 8
 
 
-def _only_bigrams(ngrams: Column) -> Column:
-    return F.filter(ngrams, lambda ngram: ngram.contains(" "))
+def _only_bigrams(grams: Column) -> Column:
+    return F.filter(grams, lambda gram: gram.contains(" "))
 
 
 def _template_bigrams(spark: SparkSession, model: LicenceModel) -> DataFrame:
     """Per family, the bigram features of each of its templates."""
-    texts = _literal_rows(spark, list(templates()), {"predicted": "string", "text": "string"})
-    known = F.split(F.lit(",".join(model.weights)), ",")
-    bigrams = _only_bigrams(F.array_intersect(_ngrams("text"), known))
+    texts = literal_rows(spark, list(templates()), "predicted string, text string")
+    features = F.split(F.lit(",".join(model.weights)), ",")
+    bigrams = _only_bigrams(F.array_intersect(ngrams(), features))
     return texts.groupBy("predicted").agg(F.collect_list(bigrams).alias("templates"))
 
 
@@ -199,26 +43,31 @@ def classify_paragraphs(
     """Per paragraph with a key word: ``family``, ``probability``, ``similarity`` and ``confirmed``.
 
     ``paragraph`` counts from 0 in its document. ``probability`` is that of the likeliest known
-    family, also where ``family`` is unknown. Repeated rows count once.
+    family, also where ``family`` is unknown. Repeated rows count once. Only features are shuffled.
     """
-    has_key_word = F.expr(f"word -> word IN {tuple(_key_words())}")
-    relevant = _paragraphs(docs).where(F.call_function("exists", _words("text"), has_key_word))
-    described = relevant.select("doc_id", "paragraph", F.xxhash64("text").alias("digest"), _ngrams("text").alias("ngrams"))
-    judged = _margins(described.withColumn("bigrams", F.size(_only_bigrams(F.col("ngrams")))), model)
+    relevant = paragraphs(docs).where(has_features())
+    described = relevant.select("doc_id", "paragraph", F.xxhash64("text").alias("digest"), ngrams())
+    sized = described.withColumn("bigrams", F.size(_only_bigrams(F.col("ngrams"))))
 
     def overlap(template: Column) -> Column:
-        smaller = F.least(F.size(template), F.greatest(F.col("bigrams"), F.lit(FRAGMENT_WORDS // 2)))
+        smaller = F.least(F.size(template), F.greatest("bigrams", F.lit(FEWEST_BIGRAMS)))
         return F.size(F.array_intersect(template, "features")) / smaller
 
-    probability = 1 / (1 + F.exp(-model.slope * F.col("margin") - model.shift))
-    compared = judged.join(F.broadcast(_template_bigrams(docs.sparkSession, model)), "predicted")
-    return compared.select(
+    by_family = F.broadcast(_template_bigrams(docs.sparkSession, model))
+    probability = model.probability(F.col("margin"))
+    judged = with_margins(sized, model).join(by_family, "predicted")
+    compared = judged.select(
         "doc_id",
         "paragraph",
         F.when(probability >= 0.5, F.col("predicted")).otherwise(UNKNOWN).alias("family"),
         probability.alias("probability"),
-        F.array_max(F.transform("templates", overlap)).alias("similarity"),
-    ).withColumn("confirmed", (F.col("family") != UNKNOWN) & (F.col("similarity") >= least_similarity))
+        F.when(
+            probability >= 0.5, F.array_max(F.transform("templates", overlap))
+        ).alias("similarity"),
+    )
+    return compared.withColumn(
+        "confirmed", (F.col("similarity") >= least_similarity).eqNullSafe(True)
+    )
 
 
 def scan(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -229,10 +78,11 @@ def scan(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """
     known = classify_paragraphs(docs, model).where(F.col("family") != UNKNOWN)
     notices = known.select("doc_id", F.struct(*known.columns[1:]).alias("notice"))
-    everyone = docs.select(F.col("doc_id").cast("long")).unionByName(notices, allowMissingColumns=True)
+    ids = id_and_text(docs).select("doc_id")
     confirmed = F.when(F.col("notice.confirmed"), F.col("notice.family"))
     return (
-        everyone.dropna(subset="doc_id")
+        ids.unionByName(notices, allowMissingColumns=True)
+        .dropna(subset="doc_id")
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_set(confirmed)).alias("families"),

@@ -22,7 +22,7 @@ def unused_name(rows: DataFrame) -> str:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once. In a lambda Spark would compute it each time."""
+    """``body(value)``, with the value computed once and not for each item that a lambda sees."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 

@@ -73,8 +73,12 @@ def _tiles(representatives: DataFrame, block_weight: int) -> DataFrame:
     """A row for each tile that a representative is in. Its ``side`` is 0 in the lower block."""
     size = VALUES_PER_BAND * VALUE.itemsize
     keys = [F.xxhash64(F.substring("signature", 1 + band * size, size)) for band in range(BANDS)]
-    banded = representatives.select("doc_id", "weight", F.posexplode(F.array(*keys)).alias(*TILE[:2]))
-    buckets = banded.groupBy(*TILE[:2]).agg(F.count("*").alias("size"), F.sum("weight").alias("all"))
+    banded = representatives.select(
+        "doc_id", "weight", F.posexplode(F.array(*keys)).alias(*TILE[:2])
+    )
+    buckets = banded.groupBy(*TILE[:2]).agg(
+        F.count("*").alias("size"), F.sum("weight").alias("all")
+    )
     blocks = F.least("size", F.ceil(F.col("all") / block_weight)).cast("int").alias("blocks")
     shared = materialize(buckets.where(F.col("size") > 1).select(*TILE[:2], blocks))
     # With at most BANDS buckets gathered per id, each signature is joined once.
@@ -216,10 +220,12 @@ def near_duplicates(
         F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    return sketches.join(materialize(by_text), "fingerprint").select("doc_id", "class_id", "n_links")
+    return sketches.join(materialize(by_text), "fingerprint").select(
+        "doc_id", "class_id", "n_links"
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row of each class of ``near_duplicates``, that with the least id, with all its columns."""
+    """The row with the least id of each class of ``near_duplicates``, with all its columns."""
     kept = near_duplicates(docs, threshold).where(F.col("doc_id") == F.col("class_id"))
     return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "semi").to(docs.schema)

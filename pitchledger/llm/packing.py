@@ -159,7 +159,7 @@ def pack(
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """A row per sequence: its unpadded ``ids``, and its ``segments`` for attention and loss masks."""
+    """A row per sequence: its unpadded ``ids``, and ``segments`` for attention and loss masks."""
     described = ["offset", "doc_id", "start", "length", "loss_tokens"]
     pieces = F.sort_array(F.collect_list(F.struct(*described, "ids"))).alias("pieces")
     return (

@@ -37,7 +37,9 @@ def _covered_words(windows: Column) -> Column:
         gains = neighbours(starts, lambda one, following: F.least(following - one, F.lit(WINDOW)))
         return F.aggregate(gains, F.lit(WINDOW), lambda total, gain: total + gain)
 
-    placed = F.transform(windows, lambda w, start: F.struct(w.alias("window"), start.alias("start")))
+    placed = F.transform(
+        windows, lambda w, start: F.struct(w.alias("window"), start.alias("start"))
+    )
     pairs = let(F.sort_array(placed), lambda ordered: neighbours(ordered, equal_pair))
     return let(F.sort_array(F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))), covered)
 
@@ -54,7 +56,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``."""
+    """A struct that counts words, their characters, symbols, repeated lines and repeated words."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
     def statistics(words: Column) -> Column:
@@ -110,7 +112,9 @@ def mean_log_ratio(text: Column, ratios: list[float]) -> Column:
     return let(ngram_hashes(text), mean)
 
 
-def apply_rules(docs: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATIO) -> DataFrame:
+def apply_rules(
+    docs: DataFrame, ratios: list[float], least_ratio: float = LEAST_RATIO
+) -> DataFrame:
     """Add the ``text_statistics``, ``base_failed``, ``log_ratio`` and ``kept``, without a shuffle.
 
     A text fails the base rules if it has under ten words, as a null or empty one does, or if over

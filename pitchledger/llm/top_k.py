@@ -74,7 +74,9 @@ def top_inner_products(
             dimensions = max(pc.max(pc.list_value_length(b["vector"])).as_py() for b in blocks)
             query_tree, data_tree = (_tree(block, dimensions) for block in blocks)
             found = DualTreeSearch(query_tree, data_tree, k)
-            columns = np.stack(np.broadcast_arrays(query_tree.ids[:, None], found.ids, found.scores))
+            columns = np.stack(
+                np.broadcast_arrays(query_tree.ids[:, None], found.ids, found.scores)
+            )
             columns = columns[:, found.scores != NO_SCORE]
         return pa.table(list(columns), names=["query_id", "vec_id", "score"])
 

@@ -187,7 +187,8 @@ def _calibration(examples: DataFrame, features: list[str]) -> dict[str, float]:
 def train(docs: DataFrame, most_background: int = MOST_BACKGROUND_DOCUMENTS) -> LicenceModel:
     """Fit on the built-in wordings and a paragraph each of up to ``most_background`` documents."""
     spark, key_words = docs.sparkSession, _key_words()
-    numbered = [(number, *wording) for number, wording in enumerate(_wordings())]
+    lone_words = ((UNKNOWN, word) for word in sorted(key_words))
+    numbered = [(number, *wording) for number, wording in enumerate([*_wordings(), *lone_words])]
     wordings = literal_rows(spark, numbered, "number int, family string, text string")
     found = wordings.select(F.explode(ngrams())).distinct().collect()
     features = sorted(ngram for (ngram,) in found if key_words.intersection(ngram.split()))

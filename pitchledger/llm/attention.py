@@ -3,7 +3,8 @@
 Token streams are cut into blocks. A window is a block and the one before it, so windows overlap by
 half, and only the later block is predicted. Each token is thus scored once, with at least a whole
 block of context. Positions enter as a learned bias for each distance, so a token's key and value
-serve both of its windows. The output is a tree of small softmaxes over token classes.
+serve both of its windows. The output is a tree of small softmaxes over token classes. The context
+must tell in which half of the classes the next token lies, so the root chooses within that half.
 """
 
 import math
@@ -16,7 +17,6 @@ from pitchledger.llm.ragged import offsets_of
 
 REAL = np.float32
 LARGEST_LOGIT = 25
-SQUARINGS = 6
 
 
 @dataclass(frozen=True)
@@ -34,13 +34,8 @@ class Shape:
 
 
 def _exp(values: np.ndarray) -> np.ndarray:
-    """In place, as (1 + x/64)^64, at a third of the cost. Weights are normalised by their sum."""
-    np.clip(values, -LARGEST_LOGIT, LARGEST_LOGIT, out=values)
-    values *= 0.5**SQUARINGS
-    values += 1
-    for _ in range(SQUARINGS):
-        np.square(values, out=values)
-    return values
+    """In place. Bounding the logits is cheaper than subtracting each row's greatest."""
+    return np.exp(values.clip(-LARGEST_LOGIT, LARGEST_LOGIT, out=values), out=values)
 
 
 class Network:
@@ -66,6 +61,8 @@ class Network:
         # The nodes from the root to each lowest node, and the branch that each class takes there.
         self._paths = first_nodes[:-1] + np.arange(below[0])[:, None] // below
         self._branches = np.arange(shape.classes) // below[:, None] % shape.branching
+        node_half, branch_half = (np.arange(n) * 2 // n for n in (below[0], shape.branching))
+        self._other_half = np.where(node_half[:, None] == branch_half, 0, -1e4).astype(REAL)
 
     @classmethod
     def untrained(cls, shape: Shape, class_shares: np.ndarray) -> "Network":
@@ -77,13 +74,16 @@ class Network:
         levels = range(1, shape.depth + 1)
         shares = [class_shares.reshape(shape.branching**level, -1).sum(axis=1) for level in levels]
         logits = np.log(np.concatenate(shares).reshape(-1, shape.branching) + 1e-12)
-        logits -= logits.max(axis=1, keepdims=True)
-        network.tree[:, :, -1] = np.expm1(logits / 2**SQUARINGS) * 2**SQUARINGS
+        network.tree[:, :, -1] = logits - logits.max(axis=1, keepdims=True)
         return network
 
     def _windows(self, rows: np.ndarray) -> np.ndarray:
         block = self.shape.block
-        return sliding_window_view(rows, 2 * block, axis=0)[::block].transpose(0, 2, 1)
+        return sliding_window_view(rows, 2 * block, axis=0)[::block].mT
+
+    def _windows_across(self, rows: np.ndarray) -> np.ndarray:
+        """Each window transposed, laid out so that BLAS can use its kernel for small matrices."""
+        return self._windows(np.asfortranarray(rows)).mT
 
     def _unwindowed(self, windows: np.ndarray) -> np.ndarray:
         halves = windows.reshape(len(windows), 2, -1)
@@ -98,25 +98,24 @@ class Network:
         embedded = self.embedding.take(inputs, axis=0)
         queries, keys, values = (self.embedding @ self.projections).take(inputs, axis=1)
         queries = queries[block:].reshape(-1, block, width)
-        keys, values = self._windows(keys), self._windows(values)
-        weights = queries @ keys.mT
+        weights = queries @ self._windows_across(keys)
         weights += self.distance_bias[self._distances]
         weights = _exp(weights)
         weights *= self._visible
         by_query, ones = weights.reshape(-1, 2 * block), np.ones(2 * block, REAL)
         by_query *= (1 / (by_query @ ones))[:, None]
-        states = (weights @ values).reshape(-1, width)
+        states = (weights @ self._windows(values)).reshape(-1, width)
         states += embedded[block:]
 
         def backward(d_states: np.ndarray, gradient: Network) -> None:
             d_mixed = d_states.reshape(queries.shape)
-            d_scores = d_mixed @ values.mT
+            d_scores = d_mixed @ self._windows_across(values)
             d_by_query = d_scores.reshape(by_query.shape)
             d_by_query -= ((d_by_query * by_query) @ ones)[:, None]
             d_scores *= weights
             by_place = d_scores.sum(axis=0).ravel()
             gradient.distance_bias[:] = np.bincount(self._distances.ravel(), by_place)
-            d_queries = (d_scores @ keys).reshape(-1, width)
+            d_queries = (d_scores @ self._windows(keys)).reshape(-1, width)
             d_keys = self._unwindowed(d_scores.mT @ queries)
             d_values = self._unwindowed(weights.mT @ d_mixed)
             gradient.projections[0] = embedded[block:].T @ d_queries
@@ -139,12 +138,13 @@ class Network:
         places = np.argsort(nodes, kind="stable")[counts[0] :]
         bounds = offsets_of(counts[1:]).tolist()
         groups = [(n, slice(a, b)) for n, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-        features = np.ones((len(places), width + 1), states.dtype)
-        features[:, :width] = states.take(places, axis=0)
+        features = np.empty((width + 1, len(places)), states.dtype)
+        features[:width], features[width] = states.take(places, axis=0).T, 1
         heads = self.tree[self._paths].reshape(len(self._paths), depth * branching, -1)
+        heads[:, :branching, width] += self._other_half
         odds = np.empty((depth * branching, len(places)), states.dtype)
         for node, rows in groups:
-            np.matmul(heads[node], features[rows].T, out=odds[:, rows])
+            np.matmul(heads[node], features[:, rows], out=odds[:, rows])
         by_level = _exp(odds).reshape(depth, branching, -1)
         by_level *= 1 / by_level.sum(axis=1, keepdims=True)
         taken = (self._branches + branching * np.arange(depth)[:, None]) * len(places)
@@ -153,15 +153,17 @@ class Network:
         def backward(gradient: Network) -> np.ndarray:
             odds.ravel()[taken] -= 1
             d_heads = np.zeros_like(heads)
-            d_features = np.zeros((len(places) + 1, width), states.dtype)
+            d_features = np.zeros((width, len(places) + 1), states.dtype)
             for node, rows in groups:
-                np.matmul(odds[:, rows], features[rows], out=d_heads[node])
-                np.matmul(odds[:, rows].T, heads[node, :, :width], out=d_features[rows])
-            gradient.tree[:] = 0
-            np.add.at(gradient.tree, self._paths, d_heads.reshape(-1, depth, branching, width + 1))
+                np.matmul(odds[:, rows], features[:, rows].T, out=d_heads[node])
+                np.matmul(heads[node, :, :width].T, odds[:, rows], out=d_features[:, rows])
+            by_node = d_heads.reshape(len(heads), depth, -1)
+            for level, first in enumerate(self._paths[0]):
+                alike = by_node[:, level].reshape(branching**level, -1, branching, width + 1)
+                gradient.tree[first : first + len(alike)] = alike.sum(axis=1)
             rows_of = np.full(len(states), len(places))
             rows_of[places] = np.arange(len(places))
-            return d_features.take(rows_of, axis=0)
+            return d_features.T.take(rows_of, axis=0)
 
         return places, odds.take(taken).prod(axis=0, dtype=np.float64), backward
 

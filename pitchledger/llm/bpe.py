@@ -163,7 +163,7 @@ class OffsetDecoder:
 def encode(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Add ``ids``, the tokens of ``text``. A null or empty text has none. Nothing is shuffled."""
     merger = BacktrackingEncoder(read_vocabulary(vocabulary_file))
-    encoder = Shared(docs.sparkSession, TextEncoder(lambda words: map(merger.encode, words)))
+    encoder = Shared(docs.sparkSession, TextEncoder(merger.encode))
     ids = per_text(lambda texts: to_lists(*encoder.value.encode(texts)), "array<int>")
     return docs.withColumn("ids", ids)
 

@@ -7,6 +7,7 @@ from pitchledger.llm import (
     bpe,
     jaccard_join,
     language_model,
+    licence_model,
     licences,
     packing,
     quality_neighbours,
@@ -14,7 +15,6 @@ from pitchledger.llm import (
     secret_scan,
     top_k,
     toxicity,
-    unigram,
 )
 from pitchledger.llm.columns import id_and_text
 from pitchledger.llm.subwords import tokenizer_file
@@ -104,7 +104,7 @@ def packed_documents(
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licence families that each document names, and the paragraphs that do."""
     docs = _texts(spark, data_dir)
-    return licences.scan(docs, licences.train(docs))
+    return licences.scan(docs, licence_model.train(docs))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +119,10 @@ def language_model_scores(
 
     Both models learn from six sevenths of the documents.
     """
-    docs, held_out = _texts(spark, data_dir), fold(7) == 2
-    keyed = docs.withColumn("row_key", unigram.row_key())
-    tokenized = language_model.tokenize(keyed, tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
-    model, stored = language_model.train(tokenized, ~held_out)
-    base = unigram.unigram_scores(docs, docs.where(~held_out))
-    scored = language_model.score(stored, model).join(base, "row_key")
-    return scored.select("doc_id", held_out.alias("held_out"), *base.columns[1:], "score")
+    vocabulary, held_out = tokenizer_file(WORD_VOCABULARY, tokenizer_dir), fold(7) == 2
+    corpus = language_model.tokenize(_texts(spark, data_dir), vocabulary, learn_from=~held_out)
+    scored = language_model.score(corpus, language_model.train(corpus))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

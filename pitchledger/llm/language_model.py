@@ -1,15 +1,15 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus itself.
 
-Texts are tokenized once into a table of subword ids. Training sees every token of every training
-text once, in a few phases: in each, all tasks start from the same parameters, run Adam over their
-own texts, and their results are averaged. Only parameters and one count per id leave the cluster.
+Texts are tokenized once into a table of subword ids, and the network scores each of them once. A
+network that CPUs can train on every token is too small to remember how millions of words are spelt.
+So what it gives the rest of a word, after the first subword, is interpolated with how often the
+corpus went on like that (Witten and Bell, 1991). The result is still a distribution over all texts.
 
-The network predicts a token's class. Frequent ids are classes of their own; rarer ones share a
-class with ids of like frequency, and split its probability by their counts in the corpus.
+An add-one model of the same word counts serves as the yardstick.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,186 +18,157 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pitchledger.llm.adam import Adam
-from pitchledger.llm.attention import REAL, Network, Shape
-from pitchledger.llm.ragged import from_blobs, offsets_of, runs, sums, to_blobs
-from pitchledger.llm.subwords import BYTE_OF_STAND_IN, TextEncoder
-from pitchledger.llm.tasks import Shared, in_slices, per_text, slices_of
+from pitchledger.llm import lexicon, subword_model
+from pitchledger.llm.attention import Shape
+from pitchledger.llm.lexicon import MOST_SHARED_WORDS, SUBWORD, Lexicon, word_offsets
+from pitchledger.llm.ragged import from_blobs, sums, to_blobs
+from pitchledger.llm.subword_model import TOKENS_PER_STEP, SubwordModel
+from pitchledger.llm.subwords import WordEncoder, spelled_out
+from pitchledger.llm.tasks import Shared, in_slices, per_text
 from pitchledger.llm.words import split_words
 from pitchledger.runtime import materialize
 
-SUBWORD = np.dtype("<u2")
-END = np.iinfo(SUBWORD).max
-TOKENS_PER_STEP = 8_192
 # Each phase takes so many hundredths of the texts, at this learning rate. The early ones are short,
 # so that tasks agree on what the dimensions mean before they go far on their own.
 PHASES = ((3, 0.03), (17, 0.01), (80, 0.003))
 UNUSED = -1
-SUMMING_TASKS = 8
-TOTALS = "totals array<double>"
+TALLIES = """
+    doc_id long, digest long, word binary, unseen double, copies long,
+    n_tokens long, n_known long, log_counts double, score double, attention_score double
+"""
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The network's parameters, each id's class, and its log10 share of that class."""
-
-    shape: Shape
-    parameters: np.ndarray
-    classes: np.ndarray
-    within_class: np.ndarray
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray, shape: Shape) -> "LanguageModel":
-        """The model before training, which knows only how often each id occurs."""
-        shares = (counts + 0.01) / (counts + 0.01).sum()
-        alone, ranks = shape.classes * 7 // 8, np.arange(len(counts))
-        edges = np.geomspace(alone, len(counts), shape.classes - alone + 1)[1:-1]
-        classes = np.empty_like(ranks)
-        by_rank = np.minimum(ranks, alone) + np.searchsorted(edges, ranks, "right")
-        classes[np.argsort(-counts, kind="stable")] = by_rank
-        class_shares = np.bincount(classes, shares, shape.classes)
-        parameters = Network.untrained(shape, class_shares).flat
-        return cls(shape, parameters, classes, np.log10(shares / class_shares[classes]))
-
-    def stream(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Inputs, targets and text offsets in whole blocks. A block of end marks precedes each text.
-
-        So no window reaches into another text. Padding has the target -1.
-        """
-        block, lengths, end = self.shape.block, np.diff(offsets), self.classes[END]
-        bounds = offsets_of((lengths // block + 2) * block)
-        inputs, targets = np.full(bounds[-1], end), np.full(bounds[-1], -1)
-        places = runs(bounds[:-1] + block, lengths)
-        targets[places] = inputs[1:][places] = self.classes[ids]
-        targets[bounds[:-1] + block + lengths] = end
-        return inputs, targets, bounds
-
-    def steps(self, length: int, tokens_per_step: int) -> list[tuple[slice, slice]]:
-        """The inputs and the targets of each batch of windows in a stream."""
-        block = self.shape.block
-        size = max(1, tokens_per_step // block) * block
-        starts = range(block, length, size)
-        return [(slice(at - block, at + size), slice(at, at + size)) for at in starts]
-
-    def log10_probabilities(self, subwords: pa.Array) -> np.ndarray:
-        """Of each tokenized text, its end included."""
-        ids, offsets = from_blobs(subwords, SUBWORD)
-        inputs, targets, bounds = self.stream(ids, offsets)
-        network, by_token = Network(self.shape, self.parameters), np.zeros(len(targets))
-        for seen, scored in self.steps(len(targets), TOKENS_PER_STEP):
-            by_token[scored] = network.log10_probabilities(inputs[seen], targets[scored])
-        return sums(by_token, bounds) + sums(self.within_class[ids], offsets)
-
-
-def tokenize(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Replace ``text`` by ``subwords``: the 16-bit ids of its words, with A to Z in lower case.
-
-    The vocabulary should be byte-level and mark word ends, so that the ids determine the words.
-    """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    if tokenizer.get_vocab_size() > END:
-        raise ValueError(f"{tokenizer_file} has more than {END} ids.")
-    stand_ins = {byte: stand_in for stand_in, byte in BYTE_OF_STAND_IN.items()}
-
-    def encode_words(words: list[str]) -> list[list[int]]:
-        spelled = (word.encode().decode("latin-1").translate(stand_ins) for word in words)
-        return [[token.id for token in word] for word in map(tokenizer.model.tokenize, spelled)]
-
-    encoder = Shared(docs.sparkSession, TextEncoder(encode_words))
-
-    def subwords(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder.value.encode_split(split_words(pc.ascii_lower(texts)))
-        return to_blobs(ids.astype(SUBWORD), offsets)
-
-    return docs.withColumn("subwords", per_text(subwords, "binary")).drop("text")
-
-
-def _total(values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"totals": pa.array([values], pa.list_(pa.float64()))})
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(row.values.to_numpy() for batch in batches for row in batch["totals"])
-    if np.ndim(total):
-        yield _total(total)
-
+class Corpus:
+    """A stored table of ``doc_id``, ``subwords`` and ``phase``, and the ids that end a word."""
 
-def _summed(per_task: DataFrame, size: int) -> np.ndarray:
-    """The sum of one vector per task, of which at most ``SUMMING_TASKS`` are collected."""
-    partial = per_task.repartition(SUMMING_TASKS).mapInArrow(_add_up, TOTALS).toArrow()
-    return sum((row.values.to_numpy() for row in partial["totals"]), np.zeros(size))
+    texts: DataFrame
+    word_ends: np.ndarray
 
 
-def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(END + 1)
-    for batch in in_slices(batches, "subwords"):
-        counts += np.bincount(from_blobs(batch["subwords"], SUBWORD)[0], minlength=END + 1)
-        counts[END] += len(batch)
-    if counts[END]:
-        yield _total(counts)
+@dataclass(frozen=True)
+class LanguageModel:
+    """The network, the table of all word counts, and the part of it that tasks hold."""
 
+    subwords: SubwordModel
+    counts: DataFrame
+    lexicon: Lexicon
 
-def _after_phase(
-    model: LanguageModel, texts: DataFrame, rate: float, tokens_per_step: int
-) -> LanguageModel:
-    shared = Shared(texts.sparkSession, model)
 
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = shared.value
-        network, gradient = Network(start.shape, start.parameters.copy()), Network(start.shape)
-        optimiser, tokens = Adam(network.flat), 0
-        for batch in in_slices(batches, "subwords"):
-            inputs, targets, _ = start.stream(*from_blobs(batch["subwords"], SUBWORD))
-            for seen, scored in start.steps(len(targets), tokens_per_step):
-                network.differentiate(inputs[seen], targets[scored], gradient)
-                optimiser.step(gradient.flat, rate)
-            tokens += len(targets)
-        if tokens:
-            yield _total(np.append(network.flat, 1.0) * tokens)
+def tokenize(docs: DataFrame, tokenizer_file: str, learn_from: Column | bool = True) -> Corpus:
+    """The ids of each text's words, with A to Z in lower case, and then one id for its end.
 
-    totals = _summed(texts.mapInArrow(descend, TOTALS), len(model.parameters) + 1)
-    if not totals[-1]:
-        return model
-    return replace(model, parameters=(totals[:-1] / totals[-1]).astype(REAL))
+    Words are parted by ASCII white space. ``train`` uses the rows for which ``learn_from`` holds.
+    """
+    encoder = WordEncoder(Tokenizer.from_file(tokenizer_file))
+    end = len(encoder.word_ends)
+    if end > np.iinfo(SUBWORD).max:
+        raise ValueError(f"The ids of {tokenizer_file} do not fit 16 bits.")
+    shared = Shared(docs.sparkSession, encoder)
 
+    def subwords(texts: pa.Array) -> pa.Array:
+        words = split_words(pc.ascii_lower(texts))
+        ids, bounds = shared.value.encode(words.distinct)
+        ids, offsets = spelled_out(words, ids.astype(SUBWORD), bounds)
+        return to_blobs(np.insert(ids, offsets[1:], end), offsets + np.arange(len(offsets)))
 
-def _phase() -> Column:
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(100))
-    ends = np.cumsum([hundredths for hundredths, _ in PHASES]).tolist()
-    return sum((lot >= end).cast("int") for end in ends)
+    bounds = np.cumsum([hundredths for hundredths, _ in PHASES]).tolist()
+    phase = F.when(F.lit(learn_from), sum((lot >= bound).cast("int") for bound in bounds))
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        per_text(subwords, "binary").alias("subwords"),
+        phase.otherwise(UNUSED).alias("phase"),
+    )
+    return Corpus(materialize(texts, "phase"), np.append(encoder.word_ends, True))
 
 
 def train(
-    tokenized: DataFrame,
-    learn_from: Column,
+    corpus: Corpus,
     shape: Shape = Shape(),
     tokens_per_step: int = TOKENS_PER_STEP,
-) -> tuple[LanguageModel, DataFrame]:
-    """A model of all rows for which ``learn_from`` holds, and a stored copy of ``tokenized``.
-
-    Without such rows, every id is equally likely.
+    most_shared_words: int = MOST_SHARED_WORDS,
+) -> LanguageModel:
+    """A model of every token that the corpus has to learn from. Without any, all are as likely."""
+    texts, word_ends = corpus.texts.where(F.col("phase") != UNUSED), corpus.word_ends
+    counts, rates = lexicon.word_counts(texts, word_ends), [rate for _, rate in PHASES]
+    return LanguageModel(
+        subword_model.train(texts, word_ends, rates, shape, tokens_per_step),
+        counts,
+        lexicon.summarise(counts, len(word_ends), most_shared_words),
+    )
+
+
+def _tally(
+    batch: pa.RecordBatch, network: SubwordModel, known: Lexicon
+) -> Iterator[pa.RecordBatch]:
+    """A row for each text, and one for each of its words whose count this task does not have.
+
+    ``unseen`` is the log10 of what the network adds to a word's count.
     """
-    phases = tokenized.withColumn("_phase", F.when(learn_from, _phase()).otherwise(UNUSED))
-    stored, phase = materialize(phases, "_phase"), F.col("_phase")
-    counting = stored.where(phase != UNUSED).select("subwords").mapInArrow(_count_ids, TOTALS)
-    model = LanguageModel.from_counts(_summed(counting, END + 1), shape)
-    for number, (_, rate) in enumerate(PHASES):
-        texts = stored.where(phase == number).select("subwords")
-        model = _after_phase(model, texts, rate, tokens_per_step)
-    return model, stored.drop("_phase")
-
-
-def score(tokenized: DataFrame, model: LanguageModel) -> DataFrame:
-    """Replace ``subwords`` by ``score``, the log10 probability of the whole text and its end.
-
-    A null or empty text scores as an immediate end. No score depends on the neighbouring rows.
+    ids, offsets = from_blobs(batch["subwords"], SUBWORD)
+    by_token, bounds = network.log10_probabilities(ids, offsets), word_offsets(
+        ids, network.word_ends
+    )
+    words, firsts, texts = to_blobs(ids, bounds), ids[bounds[:-1]], np.searchsorted(bounds, offsets)
+    counts, kinds, opening = known.counts_of(words), known.kinds.clip(1), by_token[bounds[:-1]]
+    unseen = np.log10(kinds)[firsts] + sums(by_token, bounds) - opening
+    rare = np.flatnonzero(counts == 0)
+    interpolated = np.log10(np.where(counts > 0, counts + 10**unseen, 1))
+    figures = {
+        "copies": np.ones(len(batch), np.int64),
+        "n_tokens": np.diff(texts),
+        "n_known": sums(counts > 0, texts),
+        "log_counts": sums(np.log10(counts + 1), texts),
+        "score": sums(opening + interpolated - np.log10(known.tokens + kinds)[firsts], texts),
+        "attention_score": sums(by_token, offsets),
+    }
+    keys = pa.table(batch.select(["doc_id", "digest"]))
+    owners = keys.take(np.searchsorted(texts, rare, "right") - 1)
+    of_words = owners.append_column("word", words.take(rare)).append_column(
+        "unseen", [unseen[rare]]
+    )
+    of_texts = pa.table(dict(zip(keys.column_names, keys.columns)) | figures)
+    yield from pa.concat_tables([of_words, of_texts], promote_options="default").to_batches()
+
+
+def score(corpus: Corpus, model: LanguageModel) -> DataFrame:
+    """Per text: its ``doc_id``, its counts, and three log10 probabilities of it and its end.
+
+    ``score`` is the model's, and ``attention_score`` that of its network alone. For ``base_score``,
+    a word or end that is seen c times among the N ``train_tokens``, V of them distinct, has the
+    probability (c + 1) / (N + V + 1). Of the text's ``n_tokens``, ``n_known`` have been seen.
+
+    A null or empty text is just its end. Rows with the same id and text give one row, and no score
+    depends on the neighbouring rows.
     """
-    shared = Shared(tokenized.sparkSession, model)
-
-    @F.arrow_udf("double")
-    def log10_probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for subwords in batches:
-            for rows in slices_of(subwords):
-                yield pa.array(shared.value.log10_probabilities(subwords[rows]))
+    shared = Shared(corpus.texts.sparkSession, (model.subwords, model.lexicon))
 
-    return tokenized.withColumn("score", log10_probability("subwords")).drop("subwords")
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "subwords"):
+            yield from _tally(batch, *shared.value)
+
+    texts = corpus.texts.select("doc_id", F.xxhash64("subwords").alias("digest"), "subwords")
+    # A word has an even number of bytes, so this matches none, and spreads where null would not.
+    no_word = F.unhex(F.lpad(F.hex(F.xxhash64("doc_id", "digest")), 18, "0"))
+    tallies = texts.mapInArrow(tally, TALLIES).withColumn("word", F.coalesce("word", no_word))
+    count, unseen, n_tokens = F.col("n"), F.col("unseen"), F.max("n_tokens")
+    train_tokens, distinct = int(model.lexicon.tokens.sum()), int(model.lexicon.kinds.sum())
+
+    def total(of_text: str, of_word: Column) -> Column:
+        return F.sum(F.coalesce(of_text, of_word)) / F.sum("copies")
+
+    log_counts = total("log_counts", F.log10(count + 1))
+    return (
+        tallies.join(model.counts, "word", "left")
+        .groupBy("doc_id", "digest")
+        .agg(
+            n_tokens.alias("n_tokens"),
+            total("n_known", count.isNotNull().cast("long")).cast("long").alias("n_known"),
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            (log_counts - n_tokens * np.log10(train_tokens + distinct + 1)).alias("base_score"),
+            total("score", F.coalesce(F.log10(count + 10**unseen), unseen)).alias("score"),
+            F.max("attention_score").alias("attention_score"),
+        )
+        .drop("digest")
+    )

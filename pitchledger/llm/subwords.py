@@ -2,20 +2,24 @@
 
 import os
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from pitchledger.llm.ragged import offsets_of, runs
+from pitchledger.llm.ragged import from_blobs, offsets_of, runs
 from pitchledger.llm.words import Words, spaced_words, strings
 
 ID = np.dtype("<i4")
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED = 40
-WORDS_PER_CALL = 64
+# Merging takes quadratic time, so ``WordEncoder`` takes a longer word this many characters at a
+# time.
+LONGEST_MERGED = 100
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 BYTE_OF_STAND_IN = dict(enumerate((b for b in range(256) if b not in PRINTABLE_BYTES), 0x100))
@@ -29,28 +33,58 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def spelled_out(words: Words, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts and the offsets of the texts, from those of the distinct words."""
+    lengths = np.diff(bounds)[words.codes]
+    return ids[runs(bounds[words.codes], lengths)], offsets_of(lengths)[words.offsets]
+
+
+def _word_end_mark(tokenizer: Tokenizer) -> str | None:
+    return getattr(tokenizer.model, "end_of_word_suffix", None)
+
+
+class WordEncoder:
+    """Applies the merges of a byte-level vocabulary that marks word ends."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        if not (mark := _word_end_mark(tokenizer)):
+            raise ValueError("The vocabulary does not mark word ends.")
+        # A space stands for the mark. Ids rise in the order of the merges, so they serve as ranks.
+        ranks = {
+            token.replace(mark, " ").translate(BYTE_OF_STAND_IN).encode("latin-1"): rank
+            for token, rank in tokenizer.get_vocab().items()
+        }
+        self.word_ends = np.zeros(max(ranks.values()) + 1, bool)
+        self.word_ends[[rank for token, rank in ranks.items() if token.endswith(b" ")]] = True
+        stretch = f"[^ ]{{1,{LONGEST_MERGED}}} ?"
+        self._merger = tiktoken.Encoding(
+            "words", pat_str=stretch, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many words that are neither empty nor hold a space, and their offsets."""
+        spaced, _ = from_blobs(pc.binary_join_element_wise(words, "", " "))
+        ids = self._merger.encode_to_numpy(spaced.tobytes().decode(), disallowed_special=())
+        return ids, np.append(0, np.flatnonzero(self.word_ends[ids]) + 1)
+
+
 class TextEncoder:
     """Encodes texts piece by piece, and remembers a bounded number of pieces.
 
     That equals encoding them whole for any tokenizer that ends a token where white space begins.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[list[int]]]):
-        self._encode_words = encode_words
+    def __init__(self, encode_piece: Callable[[str], list[int]]):
+        self._encode_piece = encode_piece
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
-        return self.encode_split(spaced_words(texts, whole_gaps=True))
-
-    def encode_split(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``encode``, for texts that are already cut into pieces."""
+        words = spaced_words(texts, whole_gaps=True)
         encoded = self._look_up(strings(words.distinct))
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID.itemsize
-        table = np.frombuffer(b"".join(encoded), np.intc).astype(ID, copy=False)
-        lengths = sizes[words.codes]
-        ids = table[runs(offsets_of(sizes)[words.codes], lengths)]
-        return ids, offsets_of(lengths)[words.offsets]
+        ids = np.frombuffer(b"".join(encoded), np.intc).astype(ID, copy=False)
+        return spelled_out(words, ids, offsets_of(sizes))
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         if len(self._known) > REMEMBERED_WORDS:
@@ -58,14 +92,11 @@ class TextEncoder:
             for word in list(islice(reversed(self._known), len(self._known) // 3)):
                 del self._known[word]
         encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[start : start + WORDS_PER_CALL]
-            new = [words[place] for place in places]
-            for place, word, ids in zip(places, new, self._encode_words(new)):
-                encoded[place] = array("i", ids).tobytes()
-                if len(word) <= LONGEST_REMEMBERED:
-                    self._known[word] = encoded[place]
+        for place in [place for place, ids in enumerate(encoded) if ids is None]:
+            word = words[place]
+            encoded[place] = array("i", self._encode_piece(word)).tobytes()
+            if len(word) <= LONGEST_REMEMBERED:
+                self._known[word] = encoded[place]
         return encoded
 
 
@@ -73,10 +104,4 @@ def library_encoder(tokenizer: Tokenizer) -> TextEncoder:
     """An encoder that gives the ids of a ``tokenizers`` model, with nothing added or cut off."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_words(words: list[str]) -> list[list[int]]:
-        # A task has one core; the library would start a thread for each core of the machine.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return [one.ids for one in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    return TextEncoder(encode_words)
+    return TextEncoder(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)

@@ -1,6 +1,7 @@
 """Subword ids of whole texts, with each distinct word encoded once."""
 
 import os
+import re
 from array import array
 from collections.abc import Callable
 from itertools import islice
@@ -20,6 +21,8 @@ LONGEST_REMEMBERED = 40
 # Merging takes quadratic time, so ``WordEncoder`` takes a longer word this many characters at a
 # time.
 LONGEST_MERGED = 100
+# Most of a text: Latin letters, between white space and marks that no tokenizer takes specially.
+PLAIN_PIECE = re.compile(r"[ \t-\r]*([A-Za-zÀ-ÖØ-öø-ÿ]{1,99})([!-&(-/:;?]{0,99})")
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 BYTE_OF_STAND_IN = dict(enumerate((b for b in range(256) if b not in PRINTABLE_BYTES), 0x100))
@@ -61,6 +64,10 @@ class WordEncoder:
             "words", pat_str=stretch, mergeable_ranks=ranks, special_tokens={}
         )
 
+    def encode_few(self, *words: str) -> list[int]:
+        """The ids of some words that hold no space."""
+        return self._merger.encode_ordinary(" ".join(words) + " ")
+
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of many words that are neither empty nor hold a space, and their offsets."""
         spaced, _ = from_blobs(pc.binary_join_element_wise(words, "", " "))
@@ -100,8 +107,32 @@ class TextEncoder:
         return encoded
 
 
+def _lowers_and_parts_plain_pieces(tokenizer: Tokenizer) -> bool:
+    """Whether it makes two words of a plain piece: its letters in lower case, and its marks."""
+    characters = "".join(map(chr, range(256)))
+    letters = "".join(filter(PLAIN_PIECE.fullmatch, characters))
+    marks = "".join(one for one in characters if PLAIN_PIECE.fullmatch(f"a!{one}"))
+    if not (_word_end_mark(tokenizer) and tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return False
+    normal = tokenizer.normalizer.normalize_str(f" \t\n\v\f\r{letters}{marks}")
+    words = [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+    expected = [part.encode().decode("latin-1") for part in (letters.lower(), marks)]
+    return [word.translate(BYTE_OF_STAND_IN) for word in words] == expected
+
+
 def library_encoder(tokenizer: Tokenizer) -> TextEncoder:
-    """An encoder that gives the ids of a ``tokenizers`` model, with nothing added or cut off."""
+    """An encoder that gives the ids of a ``tokenizers`` model, with nothing added or cut off.
+
+    The library spends most of its time on character offsets. So where it is known what its steps
+    make of a plain piece, only the merges are applied.
+    """
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return TextEncoder(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids)
+    merger = WordEncoder(tokenizer) if _lowers_and_parts_plain_pieces(tokenizer) else None
+
+    def encode_piece(piece: str) -> list[int]:
+        if merger and (plain := PLAIN_PIECE.fullmatch(piece)):
+            return merger.encode_few(plain[1].lower(), plain[2])
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    return TextEncoder(encode_piece)

@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchledger.sources import paths
 from pitchledger.sources.tables import write_table
 
 Result = TypeVar("Result")
@@ -55,6 +56,31 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return write_table(rows, run_folder(rows.sparkSession, "step"), *partition_by)
 
 
+class StepTables:
+    """Materializes the state of a loop, and frees each step's table once the next is written."""
+
+    def __init__(self) -> None:
+        self._last: str | None = None
+
+    def write(self, state: DataFrame) -> DataFrame:
+        """The rows as read from a new table. They may be computed from the previous one."""
+        folder = run_folder(state.sparkSession, "step")
+        written = write_table(state, folder)
+        if self._last is not None:
+            paths.remove(state.sparkSession, self._last)
+        self._last = folder
+        return written
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, kept on the executors during the block. Spark recomputes any that are lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """A function that starts a Spark action on a thread, so that small stages share the cluster.

@@ -1,8 +1,15 @@
 """Listing and marking folders on whichever file system the session is set up for."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
+# Writer options. On a mounted disk Hadoop would put a hidden checksum file beside each file.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -47,10 +54,29 @@ def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
     return sorted(int(number) for number in numbers if number.isdigit())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that the caller itself has made in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def commit(spark: SparkSession, folder: str) -> None:
     """Mark a folder as fully written. Creating one empty file is atomic on any store."""
-    file_system, location = _locate(spark, f"{folder}/{COMMIT_MARKER}")
-    file_system.create(location, False).close()
+    write_text(spark, f"{folder}/{COMMIT_MARKER}", "")
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:

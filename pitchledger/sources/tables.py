@@ -48,6 +48,6 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` in place of the table at ``path``, and return them as read from there."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(**paths.NO_CHECKSUM_FILES, partitionOverwriteMode="static").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

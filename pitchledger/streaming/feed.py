@@ -8,14 +8,21 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from pitchledger.operators.skew import ROWS_PER_TASK
 from pitchledger.sources import paths
 from pitchledger.sources.schemas import SCHEMAS
 from pitchledger.sources.tables import empty_table, read_table, table_path
+from pitchledger.streaming.sharded_table import ShardedTable
 
-REPLAY_BATCHES = 3
+FEWEST_REPLAY_BATCHES = 3
+SHARDS_SETTING = "spark.pitchledger.live.shards"
+# By default Spark skips a new file if it was last changed a week before the newest one.
+ANY_FILE_AGE = "36500d"
+_SHARDS_MARK = "shards-"
 
 
 class LiveTable(ABC):
@@ -40,40 +47,62 @@ class LiveTable(ABC):
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The current result, from what is written. It may be read while the stream runs."""
+        """The current result, from what is written."""
+
+    def sharded(self, name: str, empty: DataFrame, by: str) -> ShardedTable:
+        """A table under ``root``, dealt into shards by the hash of the key column ``by``."""
+        shard = F.pmod(F.hash(by), F.lit(self._shards()))
+        return ShardedTable(self.root, name, empty, shard)
+
+    def _shards(self) -> int:
+        """As many as at the first start: one per core, unless the setting names a number."""
+        if recorded := paths.numbered_folders(self.spark, self.root, _SHARDS_MARK):
+            return recorded[0]
+        cores = self.spark.sparkContext.defaultParallelism
+        shards = int(self.spark.conf.get(SHARDS_SETTING, str(cores)))
+        paths.commit(self.spark, f"{self.root}/{_SHARDS_MARK}{shards}")
+        return shards
+
+
+def _arrivals(live: LiveTable, path: str, files_per_batch: int | None) -> DataFrame:
+    files = files_per_batch or live.spark.sparkContext.defaultParallelism
+    reader = live.spark.readStream.schema(live.schema)
+    return reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files).parquet(path)
 
 
 def follow(
     live: LiveTable, inbox: str, files_per_batch: int | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Start or resume feeding ``live`` from ``inbox``.
+    """Start or resume feeding ``live`` from ``inbox``, by default a file per core at a time.
 
     With an ``interval`` such as '1 minute' the query keeps watching; without one it ends when it
     has caught up.
     """
-    reader = live.spark.readStream.schema(live.schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = live.writer(reader.parquet(inbox)).trigger(**trigger)
+    writer = live.writer(_arrivals(live, inbox, files_per_batch)).trigger(**trigger)
     return writer.start(checkpointLocation=f"{live.root}/checkpoint")
 
 
-def replay(live: LiveTable, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Backfill ``live`` from its stored source table in several batches; return its result.
+def _cut_into_pieces(live: LiveTable, data_dir: str, inbox: str, rows_per_piece: int) -> None:
+    """Copy the source's new files to ``inbox``. The query's checkpoint records each file taken."""
+    # Braces make the name a pattern, under which a stream reads a lone file as well as a folder.
+    arrivals = _arrivals(live, table_path(data_dir, f"{{{live.source}}}"), None)
+    writer = arrivals.writeStream.trigger(availableNow=True).options(
+        maxRecordsPerFile=rows_per_piece, checkpointLocation=f"{inbox}-checkpoint"
+    )
+    writer.start(inbox, "parquet").awaitTermination()
+
+
+def replay(live: LiveTable, data_dir: str, batches: int = FEWEST_REPLAY_BATCHES) -> DataFrame:
+    """Feed ``live`` the files of its stored source table that it has not had; return its result.
 
-    A batch is made of whole files, so a table of enough files is streamed where it lies. Any other
-    is first cut into smaller files, once, so that a resumed replay sees the same ones.
+    A batch is made of whole files, and stored ones may be of any size. So they are first cut into
+    pieces that fit a task, and of which the whole table fills some ``batches``.
     """
-    spark = live.spark
-    table = read_table(spark, data_dir, live.source).select(*live.schema.names)
-    inbox = table_path(data_dir, live.source)
-    if paths.file_count(table) < batches:
-        inbox = f"{live.root}/inbox"
-        if not paths.is_committed(spark, inbox):
-            rows = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
-            table.write.mode("overwrite").option("maxRecordsPerFile", rows).parquet(inbox)
-            paths.commit(spark, inbox)
-    delivered = paths.file_count(spark.read.schema(live.schema).parquet(inbox))
-    follow(live, inbox, math.ceil(delivered / batches)).awaitTermination()
+    cores, inbox = live.spark.sparkContext.defaultParallelism, f"{live.root}/inbox"
+    rows_per_batch = max(
+        1, math.ceil(read_table(live.spark, data_dir, live.source).count() / batches)
+    )
+    _cut_into_pieces(live, data_dir, inbox, min(math.ceil(rows_per_batch / cores), ROWS_PER_TASK))
+    follow(live, inbox, min(cores, rows_per_batch)).awaitTermination()
     return live.read()

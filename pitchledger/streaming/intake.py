@@ -8,7 +8,6 @@ from pitchledger.functions.bit_sets import bit_of, members, word_of
 from pitchledger.functions.cells import as_date
 from pitchledger.functions.text import cell_text
 from pitchledger.plans.scraped import SOURCE_ORDER
-from pitchledger.streaming.batch_log import BatchLog
 from pitchledger.streaming.feed import LiveTable
 
 LINE_SETS = ("lines", "undated_lines", "unscored_lines")
@@ -49,15 +48,11 @@ def _days(words: DataFrame) -> DataFrame:
     return days.select("scrape_day", *COUNTS)
 
 
-def _newest(days: DataFrame) -> DataFrame:
-    """A day's counts only ever rise, so the newest are the greatest."""
-    return days.groupBy("scrape_day").agg(*(F.max(name).alias(name) for name in COUNTS))
-
-
 class LiveDailyIntake(LiveTable):
-    """Exact counts of rows, lines and files per UTC day of scraping.
+    """Keeps ``daily_counts``: exact counts of rows, lines and files per UTC day of scraping.
 
-    The lines seen are remembered as bit sets, and a batch recounts only the days that it touches.
+    The lines seen are remembered as bit sets. They and the counts are both sharded by day, so a
+    batch recounts only the shards that it touches.
     """
 
     source = "raw_fixtures"
@@ -66,14 +61,12 @@ class LiveDailyIntake(LiveTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         no_marks = _marks(self.no_rows)
-        self.seen = BatchLog(f"{root}/lines_seen", no_marks, _words)
-        self.days = BatchLog(f"{root}/daily_counts", _days(no_marks), _newest)
+        self.seen = self.sharded("lines_seen", no_marks, by="scrape_day")
+        self.days = self.sharded("daily_counts", _days(no_marks), by="scrape_day")
 
     def _update(self, marks: DataFrame, batch_id: int) -> None:
-        self.seen.append(marks, batch_id)
-        days = self.seen.written_by(batch_id).select("scrape_day").distinct()
-        touched = self.seen.rows_through(batch_id).join(days, "scrape_day", "left_semi")
-        self.days.append(_days(_words(touched)), batch_id)
+        touched = self.seen.merge(marks, batch_id, _words)
+        self.days.replace(touched, _days(self.seen.read(touched)))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return _marks(arrivals).writeStream.foreachBatch(self._update)

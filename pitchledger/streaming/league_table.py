@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pitchledger.functions.scoring import points, totals
+from pitchledger.functions.scoring import match_points, tally
 from pitchledger.functions.text import cell_text
 from pitchledger.operators.ranking import last_per_key
 from pitchledger.plans.scraped import (
@@ -16,11 +16,8 @@ from pitchledger.plans.scraped import (
     usable_fixtures,
     with_goals,
 )
-from pitchledger.streaming.batch_log import BatchLog
 from pitchledger.streaming.feed import LiveTable
 
-MEASURES = ("goals_for", "goals_against", "matches_played", "wins", "draws", "losses")
-
 
 def _views(raw: DataFrame) -> DataFrame:
     typed = with_goals(usable_fixtures(raw))
@@ -34,39 +31,23 @@ def _latest(views: DataFrame) -> DataFrame:
     return last_per_key(views, VIEW_KEY, SOURCE_ORDER)
 
 
-def _entries(held: DataFrame, arrived: DataFrame) -> DataFrame:
-    """What each fixture's newest view adds to its team's line, less what the held one had added."""
-    view = F.struct(*SOURCE_ORDER, "league", "season", "gf", "ga", "counts")
-    replaced = (
-        held.withColumn("held", F.lit(True))
-        .unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*VIEW_KEY)
-        .agg(F.max(F.when(F.col("held"), view)).alias("old"), F.max(view).alias("new"))
-        .where(~F.col("new").eqNullSafe(F.col("old")))
-    )
-    both = F.stack(F.lit(2), F.lit(-1), "old", F.lit(1), "new").alias("sign", "view")
-    views = replaced.select("team", both).select("team", "sign", "view.*")
+def _lines(views: DataFrame) -> DataFrame:
     scored, conceded = F.col("gf"), F.col("ga")
-    amounts = (scored, conceded, F.lit(1), scored > conceded, scored == conceded, scored < conceded)
-    return views.where("counts").select(
-        *SQUAD_KEY,
-        *(
-            (F.col("sign") * amount.cast("long")).alias(name)
-            for name, amount in zip(MEASURES, amounts, strict=True)
-        ),
+    teams = views.where("counts").groupBy(*SQUAD_KEY)
+    return teams.agg(
+        F.sum(match_points(scored, conceded)).alias("points"),
+        F.sum(scored.cast("long")).alias("goals_for"),
+        F.sum(conceded.cast("long")).alias("goals_against"),
+        F.count("*").alias("matches_played"),
+        *tally("gf", "ga"),
     )
 
 
-def _lines(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*SQUAD_KEY).agg(*totals(*MEASURES))
-
-
 class LiveLeagueTable(LiveTable):
-    """Standings from each team's latest view of its league matches.
+    """Keeps ``standings`` from each team's latest view of its league matches.
 
-    For the fixtures that a batch mentions, it takes back what their held views contributed and
-    adds what their latest views do. Other fixtures are not rewritten, and those from before the
-    batch's first match date are not even read.
+    Views and standings are both sharded by team, so a batch recounts only the shards that it
+    changes, and a correction needs nothing taken back.
     """
 
     source = "raw_fixtures"
@@ -75,22 +56,15 @@ class LiveLeagueTable(LiveTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         no_views = _views(self.no_rows)
-        self.views = BatchLog(f"{root}/views", no_views, _latest)
-        self.standings = BatchLog(f"{root}/standings", _entries(no_views, no_views), _lines)
+        self.views = self.sharded("views", no_views, by="team")
+        self.standings = self.sharded("standings", _lines(no_views), by="team")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self.views.append(batch, batch_id)
-        arrived = self.views.written_by(batch_id)
-        first_date = arrived.agg(F.min("match_date")).scalar()
-        recent = self.views.rows_through(batch_id - 1).where(F.col("match_date") >= first_date)
-        held = recent.join(arrived, list(VIEW_KEY), "left_semi")
-        self.standings.append(_entries(held, arrived), batch_id)
+        touched = self.views.merge(batch, batch_id, _latest)
+        self.standings.replace(touched, _lines(self.views.read(touched)))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return _views(arrivals).writeStream.foreachBatch(self._update)
 
     def read(self) -> DataFrame:
-        lines = self.standings.read().where(F.col("matches_played") > 0)
-        return lines.select(
-            *SQUAD_KEY, points(F.col("wins"), F.col("draws")).alias("points"), *MEASURES
-        )
+        return self.standings.read()

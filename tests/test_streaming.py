@@ -1,23 +1,25 @@
 """Live tables across batches, late rows, stops and restarts."""
 
+import os
 import time
 from datetime import timedelta
 from itertools import count
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pitchledger.jobs import live, live_sql
-from pitchledger.streaming.batch_log import BatchLog
 from pitchledger.streaming.confirmations import LiveConfirmedScores
-from pitchledger.streaming.feed import follow
+from pitchledger.streaming.feed import SHARDS_SETTING, follow
 from pitchledger.streaming.league_table import LiveLeagueTable
+from pitchledger.streaming.sharded_table import ShardedTable
 from pitchledger.streaming.tiers import LiveBronze
 from tests.by_hand import files
 from tests.mini_league import SEASON_END, scraped
-from tests.support import arrow_table, assert_rows, sql_connection, stored_rows
+from tests.support import arrow_table, assert_rows, settings, sql_connection, stored_rows
 
 
 @pytest.fixture
@@ -53,21 +55,65 @@ def report(hours, team, opponent, gf, ga):
 def test_a_stream_that_stops_after_a_write_resumes_exactly(
     spark, awkward_dir, tmp_path, monkeypatch, job, statement
 ):
-    append = BatchLog.append
+    merge = ShardedTable.merge
 
-    def append_and_stop(log, rows, batch_id):
-        append(log, rows, batch_id)
+    def merge_and_stop(table, rows, batch_id, fold):
+        touched = merge(table, rows, batch_id, fold)
         if batch_id == 1:
             raise OSError("stopped")
+        return touched
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(BatchLog, "append", append_and_stop)
+        patch.setattr(ShardedTable, "merge", merge_and_stop)
         job(spark, awkward_dir, str(tmp_path))
     with sql_connection(awkward_dir) as duck:
         assert_rows(job(spark, awkward_dir, str(tmp_path)), duck.sql(statement).fetchall())
     assert (tmp_path / "checkpoint" / "commits" / "2").exists()
 
 
+def growing(rows, folder, source):
+    """Deliver a table in one file, then two, then four; give the rows so far each time."""
+    table = folder / f"{source}.parquet"
+    table.mkdir(parents=True)
+    for delivery in ([0], [1], [2, 3]):
+        for part in delivery:
+            pq.write_table(arrow_table(source, rows[part::4]), table / f"{part}.parquet")
+        # The last file of each delivery is a year older than any before it.
+        age = time.time() - delivery[-1] * 365 * 86_400
+        os.utime(table / f"{delivery[-1]}.parquet", (age, age))
+        yield pq.read_table(table)
+
+
+@pytest.mark.parametrize(
+    "name, source, written",
+    [
+        ("stream_gold_fixtures", "raw_fixtures", "GOLD"),
+        ("stream_league_table", "raw_fixtures", "standings"),
+        ("stream_player_stats", "raw_player_stats", "player_stats"),
+        ("stream_confirm_scores", "raw_fixtures", "confirmed"),
+        ("stream_daily_intake", "raw_fixtures", "daily_counts"),
+    ],
+)
+def test_the_plain_table_follows_a_growing_source(
+    spark, awkward_dir, tmp_path, name, source, written
+):
+    for delivered in growing(stored_rows(awkward_dir, source), tmp_path / "data", source):
+        expected = duckdb.connect().register(source, delivered).sql(getattr(live_sql, name.upper()))
+        result = getattr(live, name)(spark, f"{tmp_path}/data", f"{tmp_path}/live")
+        for table in (result, spark.read.parquet(f"{tmp_path}/live/{written}")):
+            assert_rows(table.select(*expected.columns), expected.fetchall())
+
+
+def test_bronze_follows_a_growing_source(spark, awkward_dir, tmp_path):
+    for delivered in growing(
+        stored_rows(awkward_dir, "team_files"), tmp_path / "data", "team_files"
+    ):
+        ids = set(delivered["file_id"].to_pylist())
+        listed = [file for file in files.listed(awkward_dir) if file.file_id in ids]
+        result = live.stream_bronze_files(spark, f"{tmp_path}/data", f"{tmp_path}/live")
+        assert_rows(result, files.stream_bronze_files(listed))
+
+
 def test_files_land_once_across_restarts(spark, awkward_dir, tmp_path, deliver):
     bronze, rows = LiveBronze(spark, str(tmp_path / "live")), stored_rows(awkward_dir, "team_files")
     assert_rows(bronze.read(), [])
@@ -81,7 +127,6 @@ def test_files_land_once_across_restarts(spark, awkward_dir, tmp_path, deliver):
 
 def test_standings_follow_corrections_and_ignore_older_scrapes(spark, tmp_path, deliver):
     table = LiveLeagueTable(spark, str(tmp_path / "live"))
-    table.views.merge_every = table.standings.merge_every = 2
 
     def points_after(hours, gf, ga):
         lines = deliver(table, [report(hours, "Ashby", "Dorn", gf, ga)])
@@ -105,15 +150,29 @@ def test_a_late_report_can_confirm_a_score_earlier(spark, tmp_path, deliver):
     assert_rows(confirmed(report(720, *theirs)), [[SEASON_END + timedelta(hours=720)]])
 
 
-def test_a_batch_log_merges_its_folders_and_ignores_a_repeated_batch(spark, tmp_path):
+def test_a_batch_rewrites_only_its_shards_and_may_be_repeated(spark, tmp_path):
     def summed(rows):
-        return rows.agg(F.sum("id").alias("id"))
-
-    log = BatchLog(str(tmp_path), spark.range(0), summed, merge_every=2)
-    for batch_id in (0, 1, 1, 2, 3, 4, 4):
-        log.append(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
-    assert_rows(log.read(), [[11111]])
-    assert_rows(log.rows_through(4), [[1111], [10000]])
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    def batch(*ids):
+        return spark.range(*ids).withColumn("n", F.lit(1).cast("long"))
+
+    table = ShardedTable(str(tmp_path), "sums", batch(0), (F.col("id") % 2).cast("int"))
+    table.merge(batch(4), 0, summed)
+    even_files = set((tmp_path / "sums" / "shard=0").iterdir())
+    for _ in range(2):
+        assert table.merge(batch(3, 6, 2), 1, summed) == {1}
+        assert_rows(table.read(), [(0, 1), (1, 1), (2, 1), (3, 2), (5, 1)])
+    assert set((tmp_path / "sums" / "shard=0").iterdir()) == even_files
+    assert [folder.name for folder in (tmp_path / "staging").iterdir()] == ["sums-1"]
+
+
+def test_a_live_table_keeps_the_shards_of_its_first_start(spark, tmp_path, deliver):
+    for shards, goals in (("1", "2"), ("64", "1")):
+        with settings(spark, {SHARDS_SETTING: shards}):
+            table = LiveLeagueTable(spark, str(tmp_path / "live"))
+        lines = deliver(table, [report(int(shards), "Ashby", "Dorn", goals, "1")])
+    assert_rows(lines.select("team", "points"), [("Ashby", 1)])
 
 
 def test_a_watching_query_can_be_read_while_it_runs(spark, tmp_path):

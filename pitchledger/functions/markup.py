@@ -1,48 +1,123 @@
-"""Finding the tables, cells and links in a page's markup. These helpers run inside Spark tasks.
+"""Reading the tables and links of a page in one pass over its tags, inside a Spark task.
 
 Entities need the HTML character table and nested tags need a stack. Spark has expressions for
 neither.
 """
 
 import re
-from dataclasses import dataclass, field
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
-# What follows a tag's name. A '>' inside a quoted value does not end the tag.
-ATTRIBUTES = r"""(?=[\s/>])((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>"""
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""")
-_TAG = re.compile(rf"</?[a-zA-Z][^\s/>]*+{ATTRIBUTES}")
-# Scripts, style sheets and comments, whichever starts first. Group 2 is a comment's text.
-_NOT_SHOWN = re.compile(
-    r"<(?:(script|style)[\s/>].*?(?:</\1\s*>|\Z)|!--((?:[^-]++|-(?!->))*+)(?:-->)?)", re.I | re.S
+Row = list[str | None]
+
+# A script, a comment, a tag or a tag that is cut off, and then the text that follows. Whatever
+# stands in a quoted value belongs to its tag.
+_TOKEN = re.compile(
+    r"""<(?: (script|style)[\s/>].*?(?:</\1\s*>|\Z)
+           | !--((?:[^-]++|-(?!->))*+)(?:-->)?
+           | (/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>
+           | /?[a-z].*+ )
+        ((?:[^<]++|<(?!/?[a-z]|!--|/?\Z))*+)""",
+    re.ASCII | re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_TABLE_TAG = re.compile(rf"<(/?)table{ATTRIBUTES}", re.I)
-_CUT_TAG = re.compile(r"<[^<>]*+\Z")
-_ROW_OR_CELL_TAG = re.compile(r"<(/?)t[dhr][\s/>]", re.I)
-_ROW_TAG = re.compile(r"<(/?)tr[\s/>]", re.I)
-_CELL = re.compile(rf"([dh]){ATTRIBUTES}((?:[^<]++|<(?!/t[dhr][\s/>]))*+)", re.I)
-_LINK = re.compile(rf"<a{ATTRIBUTES}((?:[^<]++|<(?!/?(?:a|t[dhr])[\s/>]))*+)", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*))""")
 _THOUSANDS = re.compile(r"[0-9]{1,3}(?:,[0-9]{3})+")
-_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,8})")
-# HTML's own limit on colspan.
-_WIDEST_SPAN = 1000
+# A million or more is no span but a mistake, whose rows would not fit in memory.
+_SPAN = re.compile(r"\s*0*([1-9][0-9]{0,5})(?![0-9])")
+_SECTION_TAGS = {"thead", "tbody", "tfoot", "/thead", "/tbody", "/tfoot"}
+_LAYOUT_TAGS = _SECTION_TAGS | {"tr", "td", "th", "/tr", "/td", "/th"}
 
 
-@dataclass
-class Table:
-    """A table of a page. Its ``markup`` leaves out the tables that it holds, if it ``nests``."""
+def _attribute(attributes: str, wanted: str) -> str:
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == wanted:
+            return unescape("".join(value))
+    return ""
 
-    in_comment: bool
-    closed: bool = False
-    nests: bool = False
-    parts: list[str] = field(default_factory=list)
 
-    @property
-    def markup(self) -> str:
-        """What stands between the table's own tags, less a last tag that is cut in two."""
-        markup = "".join(self.parts)
-        return markup if self.closed else _CUT_TAG.sub("", markup)
+class _Cell(NamedTuple):
+    tag: str
+    attributes: str
+    pieces: list[str]
+
+    def text(self) -> str | None:
+        return " ".join(unescape("".join(self.pieces)).split()) or None
+
+    def span(self, name: str) -> int:
+        found = name in self.attributes.lower() and _SPAN.match(_attribute(self.attributes, name))
+        return int(found[1]) if found else 1
+
+
+def _laid_out(rows: list[list[_Cell]]) -> list[Row]:
+    """The texts of one section, with that of a spanning cell in every place that it covers."""
+    if "span" not in "".join([cell.attributes for row in rows for cell in row]).lower():
+        return [[cell.text() for cell in row] for row in rows]
+    grid: list[dict[int, str | None]] = [{} for _ in rows]
+    for row_no, cells in enumerate(rows):
+        column = 0
+        for cell in cells:
+            while column in grid[row_no]:
+                column += 1
+            text, places = cell.text(), range(column, column + cell.span("colspan"))
+            for covered in grid[row_no : row_no + cell.span("rowspan")]:
+                for place in places:
+                    covered.setdefault(place, text)
+    return [list(map(row.get, range(max(row, default=-1) + 1))) for row in grid]
+
+
+def _without_thousands_marks(row: Row) -> Row:
+    return [
+        text.replace(",", "") if text and "," in text and _THOUSANDS.fullmatch(text) else text
+        for text in row
+    ]
+
+
+class Table:
+    """A table of a page. The tables inside it add to its ``links``, but not to its cells."""
+
+    def __init__(self, in_comment: bool):
+        self.in_comment = in_comment
+        self.closed = self.nests = False
+        self._sections: list[tuple[str, list[list[_Cell]]]] = [("tbody", [])]
+        self._links: list[tuple[str, list[str]]] = []
+        self._row = self._cell_pieces = self._link_pieces = None
+        self._unclosed_tags = 0
+
+    def take_tag(self, tag: str, attributes: str) -> None:
+        """As in a browser, a cell or row ends where the next begins, and a cell opens a row."""
+        if tag in _LAYOUT_TAGS:
+            self._cell_pieces = self._link_pieces = None
+            if tag in _SECTION_TAGS:
+                self._sections.append((tag, []))
+                self._row = None
+                return
+            self._unclosed_tags += -1 if tag[0] == "/" else 1
+            if tag in ("tr", "/tr"):
+                self._row = None
+            if self._row is None and tag[0] != "/":
+                self._row = []
+                self._sections[-1][1].append(self._row)
+            if tag in ("td", "th"):
+                self._cell_pieces = []
+                self._row.append(_Cell(tag, attributes, self._cell_pieces))
+        elif tag == "a":
+            self._link_pieces = []
+            self._links.append((attributes, self._link_pieces))
+        elif tag == "/a":
+            self._link_pieces = None
+
+    def take_text(self, text: str) -> None:
+        """Add text to the cell and the link that are open."""
+        if self._cell_pieces is not None:
+            self._cell_pieces.append(text)
+        if self._link_pieces is not None:
+            self._link_pieces.append(text)
+
+    def take_table(self, inner: "Table") -> None:
+        """Note a table that has closed inside this one."""
+        self.nests = True
+        self._links += inner._links
 
     @property
     def fault(self) -> str | None:
@@ -51,85 +126,64 @@ class Table:
             return "cut_off"
         if self.nests:
             return "nested"
-        slashes = _ROW_OR_CELL_TAG.findall(self.markup)
-        return None if slashes.count("/") == slashes.count("") else "unclosed_cells"
+        return "unclosed_cells" if self._unclosed_tags else None
 
     @property
     def cut_in_row(self) -> bool:
         """Whether the page breaks off inside the table's last row."""
-        return not self.closed and _ROW_TAG.findall(self.markup)[-1:] == [""]
-
-
-class Cell(NamedTuple):
-    """A cell. ``value`` is its ``text`` without thousands separators."""
-
-    text: str | None = None
-    value: str | None = None
-    is_title: bool = False
-    # The rows and columns that the cell covers, None if just its own place.
-    span: tuple[int, int] | None = None
-
-
-def _tables_of(layer: str, in_comment: bool) -> list[Table]:
-    pieces = _TABLE_TAG.split(layer)
-    tables, still_open = [], []
-    for closing, content in zip(pieces[1::3], pieces[3::3], strict=True):
-        if not closing:
-            if still_open:
-                still_open[-1].nests = True
+        return not self.closed and self._row is not None
+
+    def links(self) -> list[tuple[str, str]]:
+        """The target and text of each link. Every piece of text between tags is trimmed."""
+        return [
+            (_attribute(attributes, "href"), "".join(unescape(piece).strip() for piece in pieces))
+            for attributes, pieces in self._links
+        ]
+
+    def grid(self) -> tuple[list[Row], list[Row]]:
+        """The header rows and the other rows, footer last, all padded to the widest.
+
+        Without a ``thead``, the leading rows of nothing but ``th`` cells are the header.
+        """
+        header, body, foot, body_cells = [], [], [], []
+        for tag, rows in self._sections:
+            section = {"thead": header, "tfoot": foot}.get(tag, body)
+            section += _laid_out(rows)
+            if section is body:
+                body_cells += rows
+        if not header:
+            titles = takewhile(lambda row: {cell.tag for cell in row} == {"th"}, body_cells)
+            depth = len(list(titles))
+            header, body = body[:depth], body[depth:]
+        body = list(map(_without_thousands_marks, body + foot))
+        width = max(map(len, header + body), default=0)
+        for row in header + body:
+            row += [None] * (width - len(row))
+        return header, body
+
+
+def page_tables(html: str, in_comment: bool = False) -> list[Table]:
+    """Every table that opens on a page, in document order but with the commented ones last."""
+    tables, commented, still_open = [], [], []
+    for _, comment, tag, attributes, text in _TOKEN.findall(html):
+        tag = tag.lower()
+        if tag == "table":
             tables.append(Table(in_comment))
             still_open.append(tables[-1])
+        elif comment and not in_comment:
+            commented += page_tables(comment, in_comment=True)
+        elif still_open and tag == "/table":
+            inner = still_open.pop()
+            inner.closed = True
+            if still_open:
+                still_open[-1].take_table(inner)
         elif still_open:
-            still_open.pop().closed = True
-        if still_open:
-            still_open[-1].parts.append(content)
-    return tables
-
-
-def page_tables(html: str) -> list[Table]:
-    """Every table that opens on a page, in document order but with the commented ones last."""
-    pieces = _NOT_SHOWN.split(html)
-    tables = _tables_of("".join(pieces[::3]), in_comment=False)
-    for comment in filter(None, pieces[2::3]):
-        tables += _tables_of(_NOT_SHOWN.sub("", comment), in_comment=True)
-    return tables
+            still_open[-1].take_tag(tag, attributes)
+        if text and still_open:
+            still_open[-1].take_text(text)
+    return tables + commented
 
 
 def closed_tables(html: str) -> list[Table]:
-    """The tables that have their end tag and hold no other."""
-    return [table for table in page_tables(html) if table.closed and not table.nests]
-
-
-def _attribute(attributes: str, wanted: str) -> str:
-    for name, *value in _ATTRIBUTE.findall(attributes):
-        if name.lower() == wanted:
-            return unescape("".join(value))
-    return ""
-
-
-def _span(attributes: str, name: str) -> int:
-    found = name in attributes.lower() and _SPAN.match(_attribute(attributes, name))
-    return int(found[1]) if found else 1
-
-
-def read_cell(markup: str) -> Cell:
-    """The cell whose markup goes on like this after its '<t'; empty if its tag is cut off."""
-    found = _CELL.match(markup)
-    if found is None:
-        return Cell()
-    letter, attributes, content = found.groups()
-    text = " ".join(unescape(_TAG.sub("", content)).split())
-    value = text.replace(",", "") if _THOUSANDS.fullmatch(text) else text
-    span = _span(attributes, "rowspan"), min(_span(attributes, "colspan"), _WIDEST_SPAN)
-    return Cell(text or None, value or None, letter in "hH", None if span == (1, 1) else span)
-
-
-def read_links(markup: str) -> list[tuple[str, str]]:
-    """The target and text of each link. Every piece of text between tags is trimmed."""
-    return [
-        (
-            _attribute(attributes, "href"),
-            "".join(unescape(piece).strip() for piece in _TAG.split(content)[::2]),
-        )
-        for attributes, content in _LINK.findall(markup)
-    ]
+    """The tables that have their end tag."""
+    return [table for table in page_tables(html) if table.closed]

@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.functions.grids import GridReader
 from pitchledger.functions.headers import flat_names
-from pitchledger.functions.markup import closed_tables, page_tables, read_links
+from pitchledger.functions.markup import closed_tables, page_tables
 from pitchledger.functions.text import absolute_url
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.operators.projection import map_column
@@ -71,7 +70,7 @@ def team_links(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     tables = map_column(
         current.select(F.col("page_id").alias("comp_page_id"), "league", "season", "html"),
         "html",
-        lambda html: [read_links(table.markup) for table in closed_tables(html)],
+        lambda html: [table.links() for table in closed_tables(html)],
         "tables",
         "array<array<struct<href: string, text: string>>>",
     )
@@ -100,10 +99,9 @@ def read_pages(pages: DataFrame, *keep: str, with_rows: bool = True) -> DataFram
 
     A table is readable if it is closed and has a cell. Unless ``with_rows``, rows are only counted.
     """
-    reader = GridReader()
 
     def readable_tables(html: str) -> list[tuple]:
-        grids = [(table.in_comment, *reader.read(table.markup)) for table in closed_tables(html)]
+        grids = [(table.in_comment, *table.grid()) for table in closed_tables(html)]
         return [
             (in_comment, len(rows), header, rows if with_rows else [])
             for in_comment, header, rows in grids
@@ -203,13 +201,13 @@ def follow_links(pages: DataFrame, links: DataFrame, site: Site = DEFAULT_SITE)
         .otherwise("ok")
     )
     return links.join(read, "team_url", "left").select(
-        *LINK_COLUMNS, "page_id", "fetched_at", status.alias("status"), "chosen"
+        *LINK_COLUMNS, "link_no", "page_id", "fetched_at", status.alias("status"), "chosen"
     )
 
 
 def team_tables(followed: DataFrame) -> DataFrame:
     """A row per followed link and chosen table that has rows."""
-    tables = followed.select(*LINK_COLUMNS, "page_id", F.inline_outer("chosen"))
+    tables = followed.select(*followed.drop("status", "chosen").columns, F.inline_outer("chosen"))
     return tables.where(F.array_size("rows") > 0).drop("table_no")
 
 
@@ -220,11 +218,10 @@ def salvaged_rows(pages: DataFrame) -> DataFrame:
     'unclosed_cells' where rows or cells lack their end tags. ``table_no`` counts the page's table
     tags. ``complete`` is false for a last row that the cut went through.
     """
-    reader = GridReader()
 
     def broken_tables(html: str) -> list[tuple]:
         return [
-            (table_no, table.in_comment, fault, table.cut_in_row, *reader.read(table.markup))
+            (table_no, table.in_comment, fault, table.cut_in_row, *table.grid())
             for table_no, table in enumerate(page_tables(html), 1)
             if (fault := table.fault)
         ]

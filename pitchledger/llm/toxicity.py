@@ -7,7 +7,7 @@ blame on the few sentences that explain them. A sentence without cues adds exact
 clean text does not turn toxic by being long.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,10 +30,12 @@ NO_CUE = 0
 SENTENCE_END = r"""[.!?…。！？]["'’”»)\]]*$"""
 QUIET_LOGIT = -5.0
 # A cue's surprise is the log-likelihood ratio of its share of toxic documents against chance. It
-# needs the first to be tried. From the second on, the L1 penalty on its weight falls off quickly,
-# so that a cue which is beyond doubt stays even where others already explain its documents.
+# needs the first to be tried, and at the second it is as likely to be real as not.
 LEAST_SURPRISE, CONVINCING_SURPRISE = 5.0, 8.0
-SPARSITY = 1.5
+# A cue that is chance has this L1 penalty. A word with a real one is instead drawn towards
+# offending with this probability, so that it stays even where other words already explain its
+# documents.
+SPARSITY, PRIOR_CHANCE = 1.5, 0.3
 STEPS = 300
 VERDICT = "struct<score: double, sentences: array<struct<start: long, end: long, score: double>>>"
 
@@ -136,44 +138,60 @@ def _likely_cues(sample: DataFrame, toxic_share: float) -> pa.Table:
 
 
 def _bags(sample: DataFrame, cues: np.ndarray) -> pa.Table:
-    """Per document its label, and for each occurrence of a cue its sentence and which cue it is."""
+    """Per document its label, and for each occurrence of a cue its sentence, word and number."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             sentences = _Sentences(batch["text"])
-            words = sentences.words
-            found = np.stack([_positions(kind, cues) for kind in sentences.cues()], axis=1)
+            words, by_kind = sentences.words, list(sentences.cues())
+            found = np.stack([_positions(kind, cues) for kind in by_kind], axis=1)
             places, kinds = np.nonzero((found < len(cues))[words.codes])
             offsets = np.searchsorted(places, words.offsets)
             in_sentence = owners_of(sentences.word_offsets)[places].astype(np.int32)
             yield (
                 batch.drop_columns("text")
                 .append_column("sentences", to_lists(in_sentence, offsets))
+                .append_column("words", to_lists(by_kind[0][words.codes[places]], offsets))
                 .append_column("cues", to_lists(found[words.codes[places], kinds], offsets))
             )
 
-    schema = "doc_id long, label int, sentences array<int>, cues array<int>"
+    schema = "doc_id long, label int, sentences array<int>, words array<long>, cues array<int>"
     return sample.mapInArrow(find, schema).toArrow().sort_by("doc_id")
 
 
+def _prior(bags: pa.Table, surprise: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The gradient of the weights' negative log prior, as a function of them."""
+    flat = pa.table({name: pc.list_flatten(bags[name]) for name in ("words", "cues")})
+    pairs = flat.group_by(flat.column_names, use_threads=False).aggregate([])
+    words, cues = np.unique(pairs["words"], return_inverse=True)[1], pairs["cues"].to_numpy()
+    real = 1 / (1 + np.exp(CONVINCING_SURPRISE - surprise))
+    pull = real / np.bincount(cues, minlength=len(real))
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        chances = 1 / (1 + np.exp(-QUIET_LOGIT - np.bincount(words, weights[cues])))
+        excess = np.bincount(cues, chances[words] - PRIOR_CHANCE, len(weights))
+        return SPARSITY * (1 - real) + pull * excess
+
+    return gradient
+
+
 def _fit(bags: pa.Table, likely: pa.Table) -> tuple[np.ndarray, float]:
-    """The weights, none negative, and the leak with the best penalised noisy-or likelihood."""
+    """The weights, none negative, and the leak with the greatest noisy-or posterior."""
     toxic, cues = bags["label"].to_numpy() == 1, pc.list_flatten(bags["cues"]).to_numpy()
     docs = pc.list_parent_indices(bags["sentences"]).to_numpy()
     places = docs << 32 | pc.list_flatten(bags["sentences"]).to_numpy()
     places, sentences = np.unique(places, return_inverse=True)
     owners = places >> 32
     holding, hits, surprise = (likely[name].to_numpy() for name in ("docs", "toxic", "surprise"))
-    penalties = SPARSITY * np.minimum(1, CONVINCING_SURPRISE / surprise) ** 3
     first_weights = np.log(hits / (holding - hits + 2)).clip(-2, 2) - QUIET_LOGIT
     parameters = np.append(first_weights, np.log(0.05))
-    weights, optimiser = parameters[:-1], Adam(parameters)
+    weights, optimiser, d_prior = parameters[:-1], Adam(parameters), _prior(bags, surprise)
     for rate in np.linspace(0.3, 0.01, STEPS):
         leak, evidence = np.exp(parameters[-1]), np.bincount(sentences, weights[cues])
         hazards = leak + np.bincount(owners, _hazard(evidence), len(toxic))
         d_hazards = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         d_evidence = d_hazards[owners] / (1 + np.exp(-QUIET_LOGIT - evidence))
-        d_weights = np.bincount(cues, d_evidence[sentences], len(weights)) + penalties
+        d_weights = np.bincount(cues, d_evidence[sentences], len(weights)) + d_prior(weights)
         # The leak has the prior of one unexplained label in twenty documents.
         optimiser.step(np.append(d_weights, leak * (d_hazards.sum() + 20) - 1), rate)
         weights.clip(0, out=weights)

@@ -22,6 +22,7 @@ from pitchledger.llm.tables import fold, read_corpus_table, read_documents
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+INSTRUCTION_LIMITS = packing.Limits(tokens=4_096, segments=32, loss_tokens=3_072)
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 QUERY_EVERY = 100
 
@@ -85,11 +86,16 @@ def bpe_round_trip(
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_plan(
+    docs: DataFrame,
+    tokenizer_dir: str | None = None,
+    limits: packing.Limits = packing.Limits(),
+    prompt: str | None = None,
+) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
     vocabulary = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
-    pieces = packing.cut_pieces(docs, vocabulary, END_OF_DOCUMENT)
-    placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = packing.cut_pieces(docs, vocabulary, END_OF_DOCUMENT, limits, prompt)
+    placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), limits)
     piece = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
     return placed.select(*piece, "sequence_id", "offset", "loss_tokens")
 
@@ -101,6 +107,22 @@ def packed_documents(
     return packing_plan(_texts(spark, data_dir), tokenizer_dir)
 
 
+def packed_instructions(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack every answer of the conversations, after the turn before it, which bears no loss.
+
+    An example's ``doc_id`` is the hash of its ``conv_id`` and ``turn``.
+    """
+    turns, place = read_corpus_table(spark, data_dir, "conversations"), ["conv_id", "turn"]
+    following = turns.withColumn("turn", F.col("turn") + 1)
+    prompts = following.groupBy(*place).agg(F.min("text").alias("prompt"))
+    answers = turns.where(F.col("role") == "assistant").groupBy(*place)
+    examples = answers.agg(F.min("text").alias("text")).join(prompts, place, "left")
+    named = examples.withColumn("doc_id", F.xxhash64(*place))
+    return packing_plan(named, tokenizer_dir, INSTRUCTION_LIMITS, "prompt")
+
+
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licence families that each document names, and the paragraphs that do."""
     docs = _texts(spark, data_dir)

@@ -8,7 +8,7 @@ from pitchledger.sources.tables import SMALLEST_SPLIT, table_path
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` or ``embeddings``, with whichever further columns it has."""
+    """``documents``, ``labels``, ``embeddings`` or ``conversations``, with all its columns."""
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -26,8 +26,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
-def neighbours(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """``combine`` of each item of an array and the next."""
-    pairs = F.greatest(F.size(items) - 1, F.lit(0))
-    firsts, seconds = F.slice(items, 1, pairs), F.slice(items, 2, pairs)
+def neighbours(items: Column, combine: Callable[[Column, Column], Column], gap: int = 1) -> Column:
+    """``combine`` of each item of an array and the one that lies ``gap`` further on."""
+    pairs = F.greatest(F.size(items) - gap, F.lit(0))
+    firsts, seconds = F.slice(items, 1, pairs), F.slice(items, 1 + gap, pairs)
     return F.zip_with(firsts, seconds, lambda first, second: combine(first, second))

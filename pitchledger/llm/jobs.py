@@ -151,7 +151,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by its counts and its likeness to those labelled as good."""
     docs = _texts(spark, data_dir)
     good = training_labels(spark, data_dir, "quality").where(F.col("label") == 1)
-    ratios = quality_rules.log_ratios(docs.join(good, "doc_id", "semi"), docs)
+    ratios = quality_rules.log_ratios(docs, good)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality_rules.apply_rules(docs, ratios)
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")

@@ -7,12 +7,13 @@ for text whose n-grams trusted documents lack. A fixed threshold decides; nothin
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.llm.columns import let, neighbours, whole_text
+from pitchledger.llm.columns import id_and_text, let, neighbours, whole_text
+from pitchledger.llm.samples import drawn_ids
+from pitchledger.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -21,7 +22,8 @@ TOKEN = r"[^\x00-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"
 WINDOW = 5
 FEWEST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-BUCKETS = 1 << 16
+BUCKET_BITS = 16
+MOST_TRUSTED_DOCUMENTS = 1_000_000
 # Added to a bucket's trusted count and to the count that the corpus lets one expect there.
 SMOOTHING = 5.0
 LEAST_RATIO = -0.25
@@ -44,15 +46,28 @@ def _covered_words(windows: Column) -> Column:
     return let(F.sort_array(F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))), covered)
 
 
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of each window, built from those of two shorter ones that cover it."""
+
+    def widened(hashes: Column, gap: int, shift: int) -> Column:
+        def mixed(first: Column, second: Column) -> Column:
+            return first.bitwiseXOR(F.shiftrightunsigned(second, shift))
+
+        return let(hashes, lambda shorter: neighbours(shorter, mixed, gap))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while width < WINDOW:
+        gap = min(width, WINDOW - width)
+        hashes, width = widened(hashes, gap, width), width + gap
+    return hashes
+
+
 def _repeated_words(words: Column) -> Column:
-    def windows(join: Callable[..., Column]) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words) - WINDOW)
-        return F.transform(starts, lambda at: join(*(F.get(words, at + k) for k in range(WINDOW))))
+    def covered(windows: Column) -> Column:
+        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+        return F.when(all_differ, 0).otherwise(_covered_words(windows))
 
-    # Windows with different hashes differ, so most texts are settled without building any.
-    all_differ = F.size(F.array_distinct(windows(F.xxhash64))) == F.size(words) - WINDOW + 1
-    exactly = _covered_words(windows(lambda *parts: F.concat_ws(" ", *parts)))
-    return F.when(F.size(words) <= WINDOW, 0).when(all_differ, 0).otherwise(exactly)
+    return let(_window_hashes(words), covered)
 
 
 def text_statistics(text: Column) -> Column:
@@ -73,29 +88,37 @@ def text_statistics(text: Column) -> Column:
 
 
 def ngram_hashes(text: Column) -> Column:
-    """A hash of each token, and of each two tokens in a row."""
-    unigrams = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda one: F.hash(one))
-    return let(unigrams, lambda hashes: F.concat(hashes, neighbours(hashes, F.hash)))
+    """A hash of each token, and of each two tokens in a row. Its low bits are its bucket."""
 
+    def bigram(first: Column, second: Column) -> Column:
+        return F.shiftrightunsigned(first, 11).bitwiseXOR(second)
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> dict[int, int]:
-    grams = docs.select(F.explode(ngram_hashes(whole_text())).alias("gram"))
-    return dict(grams.groupBy(F.pmod("gram", F.lit(buckets))).count().collect())
+    unigrams = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda one: F.hash(one))
+    return let(unigrams, lambda hashes: F.concat(hashes, neighbours(hashes, bigram)))
 
 
-def log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """For each bucket, the log of its probability in ``trusted`` over that in ``corpus``.
+def log_ratios(
+    corpus: DataFrame,
+    trusted: DataFrame,
+    bucket_bits: int = BUCKET_BITS,
+    most_trusted: int = MOST_TRUSTED_DOCUMENTS,
+) -> list[float]:
+    """For each bucket, the log of its probability in the trusted documents over that in all.
 
-    Both tables are counted whole. If either has no text, all ratios are 0.
+    ``trusted`` lists their ``doc_id``. At most ``most_trusted`` of those are drawn and broadcast,
+    so one pass over the whole corpus counts both and no text is shuffled. Without any trusted text,
+    all ratios are 0.
     """
-    target, raw = _bucket_counts(trusted, buckets), _bucket_counts(corpus, buckets)
-    if not raw:
-        return [0.0] * buckets
-    scale = sum(target.values()) / sum(raw.values())
-    return [
-        math.log((target.get(bucket, 0) + SMOOTHING) / (raw.get(bucket, 0) * scale + SMOOTHING))
-        for bucket in range(buckets)
-    ]
+    ids = materialize(trusted.select(F.col("doc_id").cast("long")).distinct())
+    marked = id_and_text(corpus).join(F.broadcast(drawn_ids(ids, most_trusted)), "doc_id", "left")
+    grams = marked.select("lot", F.explode(ngram_hashes(F.col("text"))).alias("gram"))
+    buckets = grams.groupBy(F.col("gram").bitwiseAND(2**bucket_bits - 1))
+    counts = buckets.agg(F.count("lot").alias("target"), F.count("*").alias("raw")).collect()
+    scale = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
+    ratios = [0.0] * 2**bucket_bits
+    for bucket, target, raw in counts:
+        ratios[bucket] = math.log((target + SMOOTHING) / (raw * scale + SMOOTHING))
+    return ratios
 
 
 def mean_log_ratio(text: Column, ratios: list[float]) -> Column:
@@ -104,7 +127,7 @@ def mean_log_ratio(text: Column, ratios: list[float]) -> Column:
     table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in ratios)), ",").cast("array<double>")
 
     def add(total: Column, gram: Column) -> Column:
-        return total + F.get(table, F.pmod(gram, F.lit(len(ratios))))
+        return total + F.get(table, gram.bitwiseAND(len(ratios) - 1))
 
     def mean(grams: Column) -> Column:
         return F.aggregate(grams, F.lit(0.0), add) / F.greatest(F.size(grams), F.lit(1))

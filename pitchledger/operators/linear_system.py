@@ -1,106 +1,81 @@
 """Solving sparse linear systems whose matrix and vectors are DataFrames."""
 
-from functools import partial
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pitchledger.operators.skew import ROWS_PER_TASK, oversized_groups
-from pitchledger.runtime import materialize
+from pitchledger.operators.skew import ROWS_PER_TASK
+from pitchledger.runtime import StepTables, cached, materialize
 
 MOST_STEPS = 2000
-_STATE = ("diagonal", "solution", "residual", "direction", "image")
+_STATE = ("lanes", "diagonal", "solution", "residual", "direction", "image")
 
 
 def solve(
-    nodes: DataFrame,
-    links: DataFrame,
-    system: str,
-    tolerance: float,
-    links_per_task: int = ROWS_PER_TASK,
+    nodes: DataFrame, links: DataFrame, tolerance: float, links_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """``node`` and ``solution`` x with diagonal * x - sum(weight * x of other) = target.
 
-    ``nodes`` has the id ``node``, ``diagonal`` and ``target``. ``links`` has ``node``, ``other``
-    and ``weight``, in both directions. In both, the column ``system`` tells independent systems
-    apart, each of which must be positive definite. No equation is left off by over ``tolerance``.
+    ``nodes`` has the id ``node``, ``diagonal``, ``target`` and the number of its links as
+    ``degree``. ``links`` has ``node``, ``other`` and ``weight``, in both directions. The matrix
+    must be positive definite. No equation is left off by more than ``tolerance``.
 
-    The method is conjugate gradients scaled by the diagonal. Systems that are measured to fit a
-    task are solved side by side, one to a task. For the others every step is a Spark job.
+    The method is conjugate gradients scaled by the diagonal, in the form of Chronopoulos and Gear
+    (1989): one join, one aggregation and three sums a step. The links are partitioned once, and
+    those of a hub are dealt into lanes of about ``links_per_task``.
     """
-    nodes = nodes.select(system, "node", "diagonal", "target")
-    large = oversized_groups(links, [system], links_per_task)
-    if large is None:
-        return _solve_in_tasks(nodes, links, system, tolerance)
-    small_ones, large_ones = (
-        [rows.join(large, system, how) for rows in (nodes, links)] for how in ("anti", "semi")
-    )
-    return _solve_in_tasks(*small_ones, system, tolerance).union(
-        _solve_across_tasks(*map(materialize, large_ones), tolerance)
+    zero, lanes = F.lit(0.0), F.floor(F.col("degree") / links_per_task) + 1
+    start = {"solution": zero, "residual": F.col("target") + zero, "direction": zero, "image": zero}
+    state = nodes.withColumns({"lanes": lanes, **start}).select("node", *_STATE)
+    in_lanes = links.join(state.select(F.col("node").alias("other"), "lanes"), "other").select(
+        "node", "other", "weight", F.pmod(F.xxhash64("node"), "lanes").alias("lane")
     )
+    steps, last_energy, length = StepTables(), math.inf, 1.0
+    with cached(materialize(in_lanes).repartition("other", "lane")) as partitioned:
+        for _ in range(MOST_STEPS):
+            observed = Observation()
+            state = steps.write(_with_product(state, partitioned).observe(observed, *_sums()))
+            sums = observed.get
+            if (sums["worst"] or 0) <= tolerance:
+                return state.select("node", "solution")
+            carry = sums["energy"] / last_energy
+            length = sums["energy"] / (sums["curvature"] - carry * sums["energy"] / length)
+            last_energy = sums["energy"]
+            state = state.withColumns(_step(carry, length))
+    raise RuntimeError(f"No solution within {tolerance} after {MOST_STEPS} steps.")
 
 
-def _solve_one(tolerance: float, nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-    rows, columns = map(pd.Index(nodes.node).get_indexer, (links.node, links.other))
-    diagonal, weights = nodes.diagonal.to_numpy(float), links.weight.to_numpy(float)
-    solution = direction = np.zeros(len(nodes))
-    residual, last_energy = nodes.target.to_numpy(float), np.inf
-    while np.abs(residual).max() > tolerance:
-        energy = np.sum(residual**2 / diagonal)
-        direction = residual / diagonal + energy / last_energy * direction
-        image = diagonal * direction - np.bincount(rows, weights * direction[columns], len(nodes))
-        length = energy / np.sum(direction * image)
-        solution, residual = solution + length * direction, residual - length * image
-        last_energy = energy
-    return pd.DataFrame({"node": nodes.node, "solution": solution})
-
-
-def _solve_in_tasks(nodes: DataFrame, links: DataFrame, system: str, tolerance: float) -> DataFrame:
-    systems = nodes.groupBy(system).cogroup(links.toDF(*links.columns).groupBy(system))
-    return systems.applyInPandas(partial(_solve_one, tolerance), "node long, solution double")
-
-
-def _solve_across_tasks(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    """The form of Chronopoulos and Gear (1989): one join, one aggregation and three sums a step."""
-    zero = F.lit(0.0)
-    start = {"solution": zero, "residual": F.col("target"), "direction": zero, "image": zero}
-    state = nodes.withColumns(start).select("node", *(F.col(c).cast("double") for c in _STATE))
-    last_energy, length = np.inf, 1.0
-    for _ in range(MOST_STEPS):
-        state, sums = _with_product(state, links)
-        if sums["worst"] <= tolerance:
-            return state.select("node", "solution")
-        carry = sums["energy"] / last_energy
-        length = sums["energy"] / (sums["curvature"] - carry * sums["energy"] / length)
-        last_energy = sums["energy"]
-        state = state.withColumns(_step(carry, length))
-    raise RuntimeError(f"No solution within {tolerance} after {MOST_STEPS} steps.")
+def _scaled_residual() -> Column:
+    return F.col("residual") / F.col("diagonal")
 
 
-def _with_product(state: DataFrame, links: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Add the matrix's ``product`` with the scaled residual, and measure the step's sums."""
-    scaled = F.col("residual") / F.col("diagonal")
-    pulls = links.join(state.select(F.col("node").alias("other"), scaled.alias("scaled")), "other")
-    merged = (
-        pulls.select("node", (-F.col("weight") * F.col("scaled")).alias("product"))
+def _with_product(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the matrix's ``product`` with the scaled residual."""
+    offered = state.select(
+        F.col("node").alias("other"),
+        F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
+        _scaled_residual().alias("scaled"),
+    )
+    return (
+        links.join(offered, ["other", "lane"])
+        .select("node", (-F.col("weight") * F.col("scaled")).alias("product"))
         .unionByName(state.withColumn("product", F.col("residual")), allowMissingColumns=True)
         .groupBy("node")
         .agg(*(F.sum(name).alias(name) for name in (*_STATE, "product")))
     )
-    sums = Observation()
-    measured = merged.observe(
-        sums,
-        F.sum(F.col("residual") * scaled).alias("energy"),
-        F.sum(F.col("product") * scaled).alias("curvature"),
+
+
+def _sums() -> list[Column]:
+    return [
+        F.sum(F.col("residual") * _scaled_residual()).alias("energy"),
+        F.sum(F.col("product") * _scaled_residual()).alias("curvature"),
         F.max(F.abs("residual")).alias("worst"),
-    )
-    return materialize(measured), sums.get
+    ]
 
 
 def _step(carry: float, length: float) -> dict[str, Column]:
-    direction = F.col("residual") / F.col("diagonal") + carry * F.col("direction")
+    direction = _scaled_residual() + carry * F.col("direction")
     image = F.col("product") + carry * F.col("image")
     return {
         "solution": F.col("solution") + length * direction,

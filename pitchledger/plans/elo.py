@@ -1,16 +1,12 @@
 """Elo ratings, updated at the end of each calendar month from the ratings at its start."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import totals
-from pitchledger.operators.components import connected_components
-from pitchledger.operators.skew import ROWS_PER_TASK, by_group_size, oversized_groups
 from pitchledger.plans.played import played_matches
 from pitchledger.plans.ratings import AVERAGE_RATING, RATING_SCALE
-from pitchledger.runtime import materialize
+from pitchledger.runtime import StepTables, materialize
 from pitchledger.sources.model import Model
 
 K_FACTOR = 20.0
@@ -23,66 +19,35 @@ def competitive_matches(model: Model) -> DataFrame:
     return played_matches(model).join(friendlies, "competition_id", "left_anti")
 
 
-def elo_ratings(played: DataFrame, pairings_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Each team's number of matches and last rating.
-
-    Ratings never pass between pools of teams that no match connects. A pool that is measured to
-    fit a task goes through all its months there. Larger pools advance together, a job a month.
-    """
+def _monthly_pairings(played: DataFrame) -> DataFrame:
     home, away = F.col("home_goals"), F.col("away_goals")
     score = F.when(home > away, 1.0).when(home == away, 0.5).otherwise(0.0)
     month = F.unix_date(F.trunc("match_date", "month")).alias("month")
-    pairings = materialize(
-        played.groupBy(month, "home_team", "away_team").agg(
-            F.count("*").alias("played"), F.sum(score).alias("score")
-        )
+    return played.groupBy(month, "home_team", "away_team").agg(
+        F.count("*").alias("played"), F.sum(score).alias("score")
     )
-    pools = connected_components(pairings, "home_team", "away_team").toDF("home_team", "pool")
-    pooled = pairings.join(pools, "home_team")
-    large = oversized_groups(pooled, ["pool"], pairings_per_task)
-    return by_group_size(pooled, large, _rate_by_pool, _rate_by_month)
-
-
-def _home_gain(home_rating, away_rating, played, score):
-    """The points that pass from the away to the home team. It takes columns or arrays alike."""
-    expected = 1 / (1 + 10 ** ((away_rating - home_rating) / RATING_SCALE))
-    return K_FACTOR * (score - played * expected)
-
 
-def _rate_pool(pairings: pd.DataFrame) -> pd.DataFrame:
-    sides, teams = pd.factorize(pd.concat([pairings.home_team, pairings.away_team]))
-    home, away = sides.reshape(2, -1)
-    months, played, score = (pairings[name].to_numpy() for name in ("month", "played", "score"))
-    ratings = np.full(len(teams), AVERAGE_RATING)
-    for month in np.unique(months):
-        due = np.flatnonzero(months == month)
-        gain = _home_gain(ratings[home[due]], ratings[away[due]], played[due], score[due])
-        np.add.at(ratings, home[due], gain)
-        np.subtract.at(ratings, away[due], gain)
-    matches = np.bincount(sides, np.tile(played, 2)).astype(np.int64)
-    return pd.DataFrame({"team": teams, "played": matches, "rating": ratings})
-
-
-def _rate_by_pool(pairings: DataFrame) -> DataFrame:
-    pools = pairings.groupBy("pool")
-    return pools.applyInPandas(_rate_pool, "team string, played long, rating double")
 
+def elo_ratings(played: DataFrame) -> DataFrame:
+    """Each team's number of matches and last rating.
 
-def _rate_by_month(pairings: DataFrame) -> DataFrame:
-    pairings = materialize(pairings.hint("rebalance", "month"), "month")
-    months = sorted(row.month for row in pairings.select("month").distinct().collect())
-    ratings = materialize(
+    All teams advance together, a job a month, which reads only that month's folder of pairings.
+    """
+    pairings = materialize(_monthly_pairings(played).hint("rebalance", "month"), "month")
+    months = sorted(month for (month,) in pairings.select("month").distinct().collect())
+    expected = 1 / (1 + 10 ** ((F.col("away_rating") - F.col("home_rating")) / RATING_SCALE))
+    gain = K_FACTOR * (F.col("score") - F.col("played") * expected)
+    changes = F.stack(F.lit(2), "home_team", F.lit(0), gain, "away_team", F.lit(0), -gain)
+    steps, updated = StepTables(), totals("played", "rating")
+    ratings = steps.write(
         pairings.select(F.explode(F.array("home_team", "away_team")).alias("team"), "played")
         .groupBy("team")
         .agg(*totals("played"), F.lit(AVERAGE_RATING).alias("rating"))
     )
-    gain = _home_gain(*map(F.col, ("home_rating", "away_rating", "played", "score")))
-    changes = F.stack(F.lit(2), "home_team", F.lit(0), gain, "away_team", F.lit(0), -gain)
-    updated = totals("played", "rating")
     for month in months:
         rated = pairings.where(F.col("month") == month)
         for side in ("home", "away"):
             before = ratings.drop("played").toDF(f"{side}_team", f"{side}_rating")
             rated = rated.join(before, f"{side}_team")
-        ratings = materialize(ratings.union(rated.select(changes)).groupBy("team").agg(*updated))
+        ratings = steps.write(ratings.union(rated.select(changes)).groupBy("team").agg(*updated))
     return ratings

@@ -33,14 +33,14 @@ def schedule_adjusted_ratings(played: DataFrame) -> DataFrame:
     )
     teams = materialize(
         meetings.groupBy("season_id", "team")
-        .agg(*totals("played", "wins", "losses"))
+        .agg(F.count("*").alias("degree"), *totals("played", "wins", "losses"))
         .withColumn("node", serial_number(["season_id", "team"]))
     )
     nodes = teams.select("season_id", "team", "node")
     links = (
         meetings.join(nodes, ["season_id", "team"])
         .join(nodes.toDF("season_id", "opponent", "other"), ["season_id", "opponent"])
-        .select("season_id", "node", "other", F.col("played").alias("weight"))
+        .select("node", "other", F.col("played").alias("weight"))
     )
     equations = teams.withColumns(
         {
@@ -50,7 +50,7 @@ def schedule_adjusted_ratings(played: DataFrame) -> DataFrame:
     )
     above_average = F.col("solution")
     opponents_above = (F.col("diagonal") * above_average - F.col("target")) / F.col("played")
-    solved = solve(equations, links, "season_id", RATING_TOLERANCE)
+    solved = solve(equations, links, RATING_TOLERANCE)
     return equations.join(solved, "node").select(
         "season_id",
         "team",

@@ -1,8 +1,9 @@
-"""Exact nearest neighbours in a few dimensions, from sorts and equi-joins.
+"""Near neighbours in a few dimensions, from sorts along shifted space-filling curves.
 
-Points that are close on a space-filling curve give each point a radius that is sure to hold its
-neighbours. Each point then looks up the cells that this radius touches, in a grid as fine as the
-radius, so dense and sparse regions cost about the same per point.
+Two near points may lie far apart on one Z-order curve, but rarely on all of several curves that are
+shifted against each other (Chan, "Approximate Nearest Neighbor Queries Revisited", 1998). Each
+point is compared with a fixed number of others around it on each curve, so the work per point does
+not grow with the table, and there is no join between points.
 """
 
 import math
@@ -16,96 +17,83 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.ranking import top_per_key
-from pitchledger.operators.skew import in_ranges, salted_join
+from pitchledger.operators.skew import salted_join
 from pitchledger.runtime import materialize
 
-CURVE_NEIGHBOURS = 48
-ROUNDING_ALLOWANCE = 1 + 1e-9
-# A grid of level L has cells 2^L wide. The coarsest holds everything in two cells per axis.
-FINEST_LEVEL = -12
-COARSEST_LEVEL = 500
+CURVES = 5
+# On each curve, a point is compared with so many before it and so many after it.
+REACH = 48
+# Coordinates are squeezed into a bounded range, nearly evenly up to this far from zero.
+EVEN_RANGE = 8.0
+SITES_PER_TASK = 20_000
 
 
-def _distance(one: Column, other: Column, axes: Sequence[str]) -> Column:
-    gaps = [one[axis] - other[axis] for axis in axes]
-    return F.sqrt(sum(gap * gap for gap in gaps))
-
-
-def _z_order(point: Column, axes: Sequence[str]) -> Column:
-    """The coordinates' bits interleaved. Binary digits read in base 2^d lie d bits apart."""
-    steps = 2 ** (60 // len(axes)) - 1
+def _z_order(axes: Sequence[str]) -> Column:
+    """The shifted coordinates' bits interleaved. Digits read in base 2^d lie d bits apart."""
+    steps = 2 ** (60 // len(axes) - 1)
 
     def spread_bits(axis: str) -> Column:
-        step = F.floor((F.atan(point[axis]) / math.pi + 0.5) * steps)
-        return F.conv(F.bin(step), 2 ** len(axes), 10).cast("long")
+        squeezed = F.atan(F.col("point")[axis] / EVEN_RANGE) / math.pi + 0.5
+        shifted = squeezed + F.col("curve") / CURVES
+        return F.conv(F.bin(F.floor(shifted * steps)), 2 ** len(axes), 10).cast("long")
 
     return sum(F.shiftleft(spread_bits(axis), shift) for shift, axis in enumerate(axes))
 
 
-def _radii(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the distance to the ``count``-th nearest of the sites around each one on the curve."""
-    reach = max(CURVE_NEIGHBOURS, count)
-    carried = []
-    for batch in batches:
-        points = np.concatenate([*carried, np.column_stack(batch.column("point").flatten())])
-        carried = [points[-reach:]]
-        padded = np.pad(points, ((reach, reach), (0, 0)), constant_values=np.inf)
-        gaps = sliding_window_view(padded, 2 * reach + 1, axis=0) - points[:, :, None]
-        squares = np.partition((gaps**2).sum(axis=1), count - 1)[-len(batch) :, count - 1]
-        radii = np.minimum(np.sqrt(squares) * ROUNDING_ALLOWANCE, 2.0**COARSEST_LEVEL)
-        yield batch.append_column("radius", pa.array(radii))
-
-
-def _with_radius(sites: DataFrame, axes: Sequence[str], count: int) -> DataFrame:
-    """Add a ``radius`` that holds ``count`` sites, and the grid ``level`` that suits it."""
-    curve = [_z_order(F.col("point"), axes), "point"]
-    return (
-        in_ranges(sites, *curve)
-        .sortWithinPartitions(*curve)
-        .mapInArrow(partial(_radii, count), sites.withColumn("radius", F.lit(0.0)).schema)
-        .withColumn("level", F.ceil(F.log2(F.greatest("radius", F.lit(2.0**FINEST_LEVEL)))))
+def _nearest_around(sites: pa.RecordBatch, rows: slice, count: int, reach: int) -> pa.RecordBatch:
+    """For each distinct point in ``rows``, the ``count`` nearest sites within ``reach`` rows."""
+    points = np.column_stack(sites["point"].flatten())
+    centres = np.arange(len(sites))[rows][sites["copy"].to_numpy()[rows] == 1]
+    padded = np.pad(points, ((reach, reach), (0, 0)), constant_values=np.inf)
+    gaps = sliding_window_view(padded, 2 * reach + 1, axis=0)[centres] - points[centres, :, None]
+    curves = sliding_window_view(np.pad(sites["curve"].to_numpy(), reach), 2 * reach + 1)[centres]
+    distances = np.where(curves == curves[:, [reach]], np.sqrt((gaps**2).sum(axis=1)), np.inf)
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :count]
+    distances = np.take_along_axis(distances, nearest, axis=1)
+    real = np.isfinite(distances)
+    owners = centres[np.nonzero(real)[0]]
+    others = sites["member"].take(owners + nearest[real] - reach)
+    return pa.record_batch(
+        {"point": sites["point"].take(owners), "distance": distances[real], "other": others}
     )
 
 
-def _within_radius(sites: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """For each distinct ``point``, every ``other`` site within its radius, and the ``distance``."""
-    point, radius, width = F.col("point"), F.col("radius"), F.pow(2.0, "level")
-    centres = sites.where(F.col("copy") == 1).select("point", "radius", "level")
-    levels = [row.level for row in centres.select("level").distinct().collect()]
-
-    probes = centres.withColumn("cell", F.xxhash64("level"))
-    index = sites.withColumn("level", F.explode(F.lit(levels).cast("array<long>")))
-    index = index.withColumn("cell", F.xxhash64("level"))
-    for axis in axes:
-        low, own, high = (F.floor((point[axis] + way * radius) / width) for way in (-1, 0, 1))
-        probes = probes.withColumn("step", F.explode(F.sequence(low, high)))
-        probes = probes.withColumn("cell", F.xxhash64("cell", "step"))
-        index = index.withColumn("cell", F.xxhash64("cell", own))
-    others = index.select("cell", point.alias("other_point"), F.col("member").alias("other"))
-    return (
-        probes.join(others, "cell")
-        .withColumn("distance", _distance(point, F.col("other_point"), axes))
-        .where(F.col("distance") <= F.col("radius"))
-        .select("point", "distance", "other")
-    )
+def _candidates(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A batch's last rows wait for the next batch, which has the rest of their surroundings."""
+    reach, sites, done = max(REACH, count), None, 0
+    for batch in filter(len, batches):
+        sites = batch if sites is None else pa.concat_batches([sites, batch])
+        ready = max(done, len(sites) - reach)
+        yield _nearest_around(sites, slice(done, ready), count, reach)
+        sites, done = sites[max(0, ready - reach) :], min(ready, reach)
+    if sites is not None:
+        yield _nearest_around(sites, slice(done, None), count, reach)
 
 
 def nearest_neighbours(
     rows: DataFrame, identity: Sequence[str], axes: Sequence[str], k: int
 ) -> DataFrame:
-    """For each row's ``identity``, its ``k`` nearest other rows by Euclidean distance.
+    """For each row's ``identity``, ``k`` other rows that are nearly always its nearest.
 
-    The result has ``place`` from 1, ``distance``, and the neighbour's identity as the struct
-    ``other``. Rows at one point are searched for once, and k + 1 of them stand for the rest as
-    neighbours, which are no nearer. There can be up to five ``axes``, best of a scale near 1.
+    The result has ``place`` from 1, the true Euclidean ``distance``, and the neighbour's identity
+    as the struct ``other``. Rows at one point are searched for once, and k + 1 of them stand for
+    the rest as neighbours, which are no nearer. There can be up to five ``axes``, best of a scale
+    near 1.
     """
     points = rows.select(F.struct(*axes).alias("point"), F.struct(*identity).alias("member"))
-    copies = top_per_key(points, ["point"], ["member"], k + 1, "copy")
-    sites = materialize(_with_radius(copies, axes, k + 1))
+    sites = materialize(top_per_key(points, ["point"], ["member"], k + 1, "copy"))
+    tasks = 1 + CURVES * sites.count() // SITES_PER_TASK
+    on_curves = sites.withColumn("curve", F.explode(F.lit(list(range(CURVES)))))
+    along = ["curve", "position", "point"]
+    found = points.select("point", F.lit(0.0).alias("distance"), F.col("member").alias("other"))
     nearest = (
-        top_per_key(_within_radius(sites, axes), ["point"], ["distance", "other"], k + 1)
+        on_curves.withColumn("position", _z_order(axes))
+        .repartitionByRange(tasks, *along)
+        .sortWithinPartitions(*along, "copy")
+        .mapInArrow(partial(_candidates, k + 1), found.schema)
         .groupBy("point")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "other"))).alias("nearest"))
+        .agg(F.slice(F.sort_array(F.collect_set(F.struct("distance", "other"))), 1, k + 1))
+        .toDF("point", "nearest")
     )
     others = F.slice(F.filter("nearest", lambda near: near.other != F.col("member")), 1, k)
     return (

@@ -2,11 +2,16 @@
 
 A Poisson regression predicts a side's goals from both teams' earlier scoring and conceding and
 from the ground. It is fitted on matches before a cutoff. The strengths of a team always come from
-results dated before the match in question, in training as in forecasting.
+all its results dated before the match in question, in training as in forecasting.
+
+A Poisson count is never negative, and one absurd score would overflow the fit. So the model learns
+from scores held between 0 and ``MOST_GOALS``, and its error report counts those that this changed.
 """
 
 import math
+from collections.abc import Iterator
 from datetime import date
+from itertools import product
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -19,20 +24,16 @@ from pitchledger.runtime import checkpoint
 
 DEFAULT_CUTOFF = date(2021, 7, 1)
 MATCH_COLUMNS = ("match_id", "match_date", "home_team", "away_team")
-MEMORY_DAYS = 3 * 365
 # A team without history counts as having played this many matches with usual scores.
 PRIOR_MATCHES = 6
 USUAL_GOALS = 1.4
-EXPECTED_GOALS_RANGE = (0.05, 8.0)
-# With fewer training rows than this, attack and defence are simply multiplied.
-FEWEST_TRAINING_ROWS = 100
-UNTRAINED_WEIGHTS = (1.0, 1.0, 0.0, 0.0, 0.0)
+# The fit is drawn towards these weights, which simply multiply attack and defence.
+PRIOR_WEIGHTS = (1.0, 1.0, 0.0, 0.0, 0.0)
 OUTCOMES = ("home", "draw", "away")
 CALIBRATION_BANDS = 10
 
 
 def _plausible(goals: str) -> Column:
-    """Goals held within what a match can have, so that one mistyped score cannot ruin the fit."""
     scored = F.col(goals)
     return F.when(scored < 0, 0).when(scored > MOST_GOALS, MOST_GOALS).otherwise(scored)
 
@@ -45,15 +46,10 @@ def _with_strengths(matches: DataFrame) -> DataFrame:
         .groupBy("team", "match_date")
         .agg(F.count("goals_for").alias("played"), *totals("goals_for", "goals_against"))
     )
-    by_date = Window.partitionBy("team").orderBy(F.unix_date(F.col("match_date")))
-
-    def up_to(measure: str, days_ago: int) -> Column:
-        frame = by_date.rangeBetween(Window.unboundedPreceding, -days_ago)
-        return F.coalesce(F.sum(measure).over(frame), F.lit(0))
+    by_date = Window.partitionBy("team").orderBy("match_date")
 
     def earlier(measure: str) -> Column:
-        """Two running sums, because Spark adds up a sliding frame anew for every row."""
-        return up_to(measure, 1) - up_to(measure, MEMORY_DAYS + 1)
+        return F.sum(measure).over(by_date) - F.col(measure)
 
     def strength(goals: str) -> Column:
         in_usual_scores = earlier(goals) / USUAL_GOALS
@@ -72,20 +68,23 @@ def _features(side: str) -> list[Column]:
     return [*map(F.col, names), F.when(F.col("neutral"), 0.0).otherwise(advantage)]
 
 
+def _example(features: list[Column], goals: Column) -> Column:
+    return F.struct(F.array(*features).alias("features"), goals.cast("double").alias("label"))
+
+
+def _prior_examples() -> Iterator[Column]:
+    """Two imagined scores per feature that follow ``PRIOR_WEIGHTS``, to regularise the fit."""
+    for (at, weight), value in product(enumerate(PRIOR_WEIGHTS), (-1.0, 1.0)):
+        features = [F.lit(value * (other == at)) for other in range(len(PRIOR_WEIGHTS))]
+        yield _example(features, F.lit(USUAL_GOALS * math.exp(weight * value)))
+
+
 def _fit(training: DataFrame) -> tuple[float, list[float]]:
-    """The regression's intercept and weights, from both sides of each training match."""
-    examples = [
-        F.struct(
-            F.array(*_features(side)).alias("features"),
-            _plausible(f"{side}_goals").cast("double").alias("label"),
-        )
-        for side in ("home", "away")
-    ]
-    rows = training.select(F.inline(F.array(*examples)))
-    count, spread = rows.agg(F.count("*"), F.var_pop("label")).first()
-    if count < FEWEST_TRAINING_ROWS or not spread:
-        return math.log(USUAL_GOALS), list(UNTRAINED_WEIGHTS)
-    regression = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-3)
+    """The intercept and weights from both sides of the matches; without any, the prior's."""
+    sides = [_example(_features(side), _plausible(f"{side}_goals")) for side in ("home", "away")]
+    prior = training.sparkSession.range(1).select(F.inline(F.array(*_prior_examples())))
+    rows = training.select(F.inline(F.array(*sides))).union(prior)
+    regression = GeneralizedLinearRegression(family="poisson", tol=1e-3)
     fitted = regression.fit(rows.withColumn("features", array_to_vector("features")))
     return fitted.intercept, fitted.coefficients.toArray().tolist()
 
@@ -100,25 +99,25 @@ def forecast_goals(matches: DataFrame, played: DataFrame, cutoff: date) -> DataF
     known = checkpoint(matches.select(*MATCH_COLUMNS, "neutral").join(scores, "match_id", "left"))
     rows = checkpoint(_with_strengths(known)).withColumn("held_out", F.col("match_date") >= cutoff)
     intercept, weights = _fit(rows.where(_played() & ~F.col("held_out")))
-    lowest, highest = map(F.lit, EXPECTED_GOALS_RANGE)
 
     def expected(side: str) -> Column:
         terms = (weight * value for weight, value in zip(weights, _features(side), strict=True))
-        return F.least(F.greatest(F.exp(intercept + sum(terms)), lowest), highest)
+        return F.exp(intercept + sum(terms))
 
     return rows.withColumns({f"expected_{side}_goals": expected(side) for side in ("home", "away")})
 
 
 def with_outcome_chances(forecasts: DataFrame) -> DataFrame:
     """Add ``p_home``, ``p_draw``, ``p_away`` and the likeliest of them as ``predicted``."""
-    chances = win_and_draw_chances(F.col("expected_home_goals"), F.col("expected_away_goals"))
+    means = F.col("expected_home_goals"), F.col("expected_away_goals")
+    sides = {"hosts": win_and_draw_chances(*means), "guests": win_and_draw_chances(*means[::-1])}
+    cases = [F.col(name) for name in ("hosts.win", "hosts.draw", "guests.win")]
     options = [F.struct(F.col(f"p_{one}").alias("p"), F.lit(one).alias("of")) for one in OUTCOMES]
     return (
-        forecasts.withColumn("chances", chances)
-        .withColumns({"p_home": F.col("chances.win"), "p_draw": F.col("chances.draw")})
-        .withColumn("p_away", 1 - F.col("p_home") - F.col("p_draw"))
+        forecasts.withColumns(sides)
+        .withColumns({f"p_{one}": case / sum(cases) for one, case in zip(OUTCOMES, cases)})
         .withColumn("predicted", F.greatest(*options).of)
-        .drop("chances")
+        .drop(*sides)
     )
 
 
@@ -130,11 +129,15 @@ def _training_means(forecasts: DataFrame, values: list[Column]) -> list[Column]:
 def _held_out_errors(
     forecasts: DataFrame, measure: str, of_model: Column, of_baseline: Column
 ) -> DataFrame:
-    return forecasts.where(_played() & F.col("held_out")).agg(
+    held_out = F.col("held_out")
+    changed = [_plausible(goals) != F.col(goals) for goals in ("home_goals", "away_goals")]
+    return forecasts.where(_played()).agg(
         F.lit(measure).alias("measure"),
-        F.count("*").alias("held_out_rows"),
-        F.avg(of_model).alias("model_error"),
-        F.avg(of_baseline).alias("baseline_error"),
+        F.count_if(~held_out).alias("training_rows"),
+        F.count_if(held_out).alias("held_out_rows"),
+        sum(map(F.count_if, changed)).alias("scores_limited"),
+        F.avg(F.when(held_out, of_model)).alias("model_error"),
+        F.avg(F.when(held_out, of_baseline)).alias("baseline_error"),
     )
 
 

@@ -18,7 +18,7 @@ def _distinct_edges(edges: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
-    """For each of the nodes numbered from 0, the lowest that the edges from ``a`` to ``b`` reach."""
+    """For each node, numbered from 0, the lowest that the edges from ``a`` to ``b`` reach."""
     root = np.arange(nodes)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

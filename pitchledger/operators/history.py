@@ -1,35 +1,14 @@
 """Turning repeated observations into a history of versions."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.operators.skew import ROWS_PER_TASK, by_group_size, in_stretches, oversized_groups
+from pitchledger.operators.skew import in_stretches
 from pitchledger.runtime import checkpoint
 
 
-def versions(
-    rows: DataFrame,
-    key: Sequence[str],
-    values: Sequence[str],
-    order: Sequence[str],
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """The rows at which a key's ``values`` change along ``order``, whose first column is a time.
-
-    Each gets ``version_no``, ``valid_from`` and ``valid_to``. The rows are read more than once.
-    """
-    layout = {"key": key, "value": F.struct(*values), "order": order}
-    return by_group_size(
-        rows,
-        oversized_groups(rows, key, rows_per_task),
-        partial(_in_one_window, **layout),
-        partial(_stretch_by_stretch, **layout),
-    )
-
-
 def _in_one_window(
     rows: DataFrame, key: Sequence[str], value: Column, order: Sequence[str]
 ) -> DataFrame:
@@ -43,14 +22,17 @@ def _in_one_window(
     )
 
 
-def _stretch_by_stretch(
-    rows: DataFrame, key: Sequence[str], value: Column, order: Sequence[str]
+def versions(
+    rows: DataFrame, key: Sequence[str], values: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Find the versions within stretches of a key's rows, and then mend the seams.
+    """The rows at which a key's ``values`` change along ``order``, whose first column is a time.
+
+    Each gets ``version_no``, ``valid_from`` and ``valid_to``. The rows are read more than once.
 
-    Only the first version of each stretch, with a summary of the rest, meets the key's others.
+    Versions are found within stretches of a key's rows, and then the seams are mended. Only the
+    first version of each stretch, with a summary of the rest, meets the key's others.
     """
-    stretch = [*key, "stretch"]
+    stretch, value = [*key, "stretch"], F.struct(*values)
     whole_stretch = Window.partitionBy(*stretch)
     local = _in_one_window(in_stretches(rows.distinct(), *key, *order), stretch, value, order)
     local = checkpoint(

@@ -37,21 +37,14 @@ def all_greatest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str])
     return rows.join(greatest, [*key, *by], "left_semi").select(*rows.columns)
 
 
-def with_places(
-    rows: DataFrame, group: Sequence[str], scores: Sequence[str], name: str
-) -> DataFrame:
-    """Add ``place``: 1, 2, ... within each group, by falling ``scores`` and then by ``name``."""
-    best_first = Window.partitionBy(*group).orderBy(*map(F.desc, scores), name)
-    return rows.withColumn("place", F.row_number().over(best_first))
-
-
 def with_banded_places(
     rows: DataFrame, group: Sequence[str], scores: Sequence[str], name: str
 ) -> DataFrame:
-    """Like ``with_places``, for groups too large for a task. It reads the rows twice.
+    """Add ``place``: 1, 2, ... within each group, by falling ``scores`` and then by ``name``.
 
     Rows are numbered inside bands of equal scores and initial. Only the sizes of a group's bands
-    meet in one task, to give each band its offset. None of the columns may be null.
+    meet in one task, to give each band its offset. The rows are read twice, and none of the columns
+    may be null.
     """
     banded = rows.withColumn("_initial", F.substring(name, 1, 1))
     band = [*group, *scores, "_initial"]

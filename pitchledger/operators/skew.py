@@ -4,7 +4,7 @@ A join between two stored tables is left to adaptive execution, which broadcasts
 has measured as small and otherwise splits oversized partitions.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,29 +50,13 @@ def oversized_groups(rows: DataFrame, group: Sequence[str], most_rows: int) -> D
     return F.broadcast(oversized) if keys <= MOST_BROADCAST_KEYS else oversized
 
 
-def by_group_size(
-    rows: DataFrame,
-    oversized: DataFrame | None,
-    in_one_task: Callable[[DataFrame], DataFrame],
-    across_tasks: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Send the rows of ``oversized`` groups through one plan, and all others through a cheaper one.
-
-    Both plans must give the same result. Only ``in_one_task`` may gather a group, and
-    ``across_tasks`` may read its rows several times.
-    """
-    if oversized is None:
-        return in_one_task(rows)
-    ordinary, large = (rows.join(oversized, oversized.columns, how) for how in ("anti", "semi"))
-    return in_one_task(ordinary).unionByName(across_tasks(materialize(large)))
-
-
 def in_stretches(rows: DataFrame, *order: str) -> DataFrame:
     """Add ``stretch``, which rises along ``order`` and cuts the rows to the size of a task."""
     return rows.repartitionByRange(*order).withColumn("stretch", F.spark_partition_id())
 
 
-def _partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -81,9 +65,9 @@ def dealt_out(rows: DataFrame, *by: str) -> DataFrame:
 
     The explicit count keeps adaptive execution from merging the partitions for being small.
     """
-    return rows.repartition(_partitions(rows), *by)
+    return rows.repartition(shuffle_partitions(rows), *by)
 
 
 def in_ranges(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Like ``dealt_out``, but neighbours stay together."""
-    return rows.repartitionByRange(_partitions(rows), *by)
+    return rows.repartitionByRange(shuffle_partitions(rows), *by)

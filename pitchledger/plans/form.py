@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import match_points
 from pitchledger.operators.ranking import top_per_key
-from pitchledger.operators.skew import ROWS_PER_TASK, by_group_size, in_stretches, oversized_groups
+from pitchledger.operators.skew import ROWS_PER_TASK, in_stretches
 from pitchledger.plans.played import appearances, by_side
+from pitchledger.runtime import materialize
 
 FORM_MATCHES = 5
 FORM_MEASURES = ("points", "goals_for", "goals_against")
@@ -43,20 +44,23 @@ def _longest_run(summaries: Column) -> Column:
 def team_streaks(played: DataFrame) -> DataFrame:
     """Each team's longest winning, unbeaten and losing runs, and its latest results.
 
-    Range partitioning cuts even the busiest team's history into stretches that fit a task. Each is
-    reduced to a few numbers, and only those are put together per team.
+    Range partitioning spreads even the busiest team's history over tasks, which cut it into pieces
+    of bounded length. Each is reduced to a few numbers, and only those are put together per team.
     """
     margin = F.col("goals_for") - F.col("goals_against")
     letter = F.when(margin > 0, "W").when(margin == 0, "D").otherwise("L")
     result = F.struct("match_date", "match_id", "letter")
     results = appearances(played).select("team", "match_date", "match_id", letter.alias("letter"))
+    in_order = Window.partitionBy("team", "stretch").orderBy("match_date", "match_id")
     stretches = (
         in_stretches(results, "team", "match_date", "match_id")
-        .groupBy("team", "stretch")
+        .withColumn("piece", F.floor(F.row_number().over(in_order) / ROWS_PER_TASK))
+        .groupBy("team", "stretch", "piece")
         .agg(F.array_join(F.sort_array(F.collect_list(result)).letter, "").alias("letters"))
     )
     summary = F.struct(
         "stretch",
+        "piece",
         F.right("letters", F.lit(FORM_MATCHES)).alias("form"),
         *(_run_summary("letters", breaker).alias(name) for name, breaker in RUN_BREAKERS.items()),
     )
@@ -99,28 +103,19 @@ def _form_by_team(timeline: DataFrame) -> DataFrame:
     )
 
 
-def _form_by_day(timeline: DataFrame) -> DataFrame:
-    """The same through a bounded number of rows per day: only its last few results can matter."""
-    day = ["team", "match_date"]
-    sides = timeline.where(F.isnull("result")).drop("result")
-    results = timeline.where(F.isnotnull("result"))
-    latest = top_per_key(results, day, [F.desc("match_id")], FORM_MATCHES).drop("place")
-    days = latest.unionByName(sides.select(*day).distinct(), allowMissingColumns=True)
-    return sides.join(_form_by_team(days).drop("match_id", "side"), day)
-
+def prematch_features(matches: DataFrame, played: DataFrame) -> DataFrame:
+    """For both sides of every match, the team's last results before the day of that match.
 
-def prematch_features(
-    matches: DataFrame, played: DataFrame, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """For both sides of every match, the team's last results before the day of that match."""
-    sides = by_side(matches).select("team", "match_date", "match_id", "side")
+    A team's window holds a bounded number of rows per day, as only its last few results matter.
+    """
+    day = ["team", "match_date"]
+    sides = materialize(by_side(matches).select(*day, "match_id", "side"))
     results = (
         appearances(played)
         .withColumn("points", match_points(F.col("goals_for"), F.col("goals_against")))
-        .withColumn("result", F.struct("match_date", *FORM_MEASURES))
-        .select(*sides.columns, "result")
+        .select(*day, "match_id", F.struct("match_date", *FORM_MEASURES).alias("result"))
     )
-    timeline = results.unionByName(sides, allowMissingColumns=True)
-    busy_teams = oversized_groups(sides, ["team"], rows_per_task)
-    form = by_group_size(timeline, busy_teams, _form_by_team, _form_by_day)
-    return form.select("match_id", "side", "team", *form.drop(*sides.columns).columns)
+    latest = top_per_key(results, day, [F.desc("match_id")], FORM_MATCHES).drop("place")
+    timeline = latest.unionByName(sides.select(*day).distinct(), allowMissingColumns=True)
+    form = _form_by_team(timeline).drop("match_id")
+    return sides.join(form, day).select("match_id", "side", "team", *form.drop(*day).columns)

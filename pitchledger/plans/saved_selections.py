@@ -1,8 +1,9 @@
 """Reports for a whole table of saved selections in one pass.
 
 The data is aggregated once and meets the requests in an equi-join on a scope: a team, else a
-nationality, else everything. Where a request selects far more than its report shows, the rows are
-reduced per scope first, so the work does not grow with requests times rows.
+nationality, else everything. The two wide scopes are dealt into lanes by team, so none is one join
+key. Where a request selects far more than its report shows, the rows are reduced per scope first,
+so the work does not grow with requests times rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,19 +18,22 @@ from pitchledger.plans.reports import (
     discipline_score,
     influence,
 )
+from pitchledger.runtime import materialize
 from pitchledger.sources.model import Model
 
 FEWEST_PLACES = 3
 MOST_PLACES = 50
 ALL = "(All)"
-# Thinning out the players costs about as much as ranking all of them this many times.
-FEW_BROAD_REQUESTS = 16
+LANES = 64
 
 
-def _scope(team: Column | None = None, nationality: Column | None = None) -> Column:
+def _scope(
+    team: Column | None = None, nationality: Column | None = None, lane: Column | int = 0
+) -> Column:
     """A join key that, unlike its parts, also matches where they are null."""
     parts = {"team": team, "nationality": nationality}
-    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in parts.items()))
+    named = (F.lit(value).cast("string").alias(name) for name, value in parts.items())
+    return F.struct(*named, F.lit(lane).alias("lane"))
 
 
 def _tidied(requests: DataFrame) -> DataFrame:
@@ -46,17 +50,25 @@ def _selects(chosen: str, value: str) -> Column:
 
 def _asking(requests: DataFrame, for_players: bool) -> DataFrame:
     """Each request once per ``scope``. Nationalities count only if it asks ``for_players``."""
-    scopes = F.when(F.size("team_names") > 0, F.transform("team_names", lambda one: _scope(one)))
+    narrow, lane = F.size("team_names") > 0, F.col("lane")
+    lanes = F.sequence(F.lit(0), F.when(narrow, 0).otherwise(LANES - 1))
+    scopes = F.when(narrow, F.transform("team_names", lambda one: _scope(one)))
     if for_players:
-        of_nations = F.transform("nationalities", lambda one: _scope(nationality=one))
+        of_nations = F.transform("nationalities", lambda one: _scope(nationality=one, lane=lane))
         scopes = scopes.when(F.size("nationalities") > 0, of_nations)
-    return _tidied(requests).withColumn("scope", F.explode(scopes.otherwise(F.array(_scope()))))
+    in_lanes = _tidied(requests).withColumn("lane", F.explode(lanes))
+    return in_lanes.withColumn("scope", F.explode(scopes.otherwise(F.array(_scope(lane=lane)))))
 
 
 def _offered(rows: DataFrame, *by: str) -> DataFrame:
     """Each row under the scope of everything, and under that of each of its columns ``by``."""
-    scopes = [_scope(), *(_scope(**{name: F.col(name)}) for name in by)]
-    return rows.withColumn("scope", F.explode(F.array_distinct(F.array(*scopes))))
+    lane = F.pmod(F.hash("team"), F.lit(LANES))
+    scopes = {
+        "team": _scope(F.col("team")),
+        "nationality": _scope(None, F.col("nationality"), lane),
+    }
+    offers = F.array(_scope(lane=lane), *(scopes[name] for name in by))
+    return rows.withColumn("scope", F.explode(F.array_distinct(offers)))
 
 
 def overview(model: Model, requests: DataFrame) -> DataFrame:
@@ -124,22 +136,20 @@ def _contenders(players: DataFrame) -> DataFrame:
     return _rankings(fields, "nationality", "apart").select(*players.columns).distinct()
 
 
-def player_rankings(
-    model: Model, requests: DataFrame, few_broad_requests: int = FEW_BROAD_REQUESTS
-) -> DataFrame:
+def player_rankings(model: Model, requests: DataFrame) -> DataFrame:
     """Each request's three player rankings, to its own length.
 
-    A broad request is one that names no team. Unless they are few, they meet only the contenders.
+    A request that names no team meets only the contenders.
     """
     sums = totals("goals", "assists", "yellows", "reds")
-    players = Dashboard(model).stats.groupBy("player", "team", "nationality").agg(*sums)
-    broad_requests = _tidied(requests).where(F.size("team_names") == 0).count()
-    across_teams = players if broad_requests <= few_broad_requests else _contenders(players)
+    players = materialize(
+        Dashboard(model).stats.groupBy("player", "team", "nationality").agg(*sums)
+    )
     wanted = F.coalesce("top_n", F.lit(DEFAULT_TOP_N))
     places = F.least(F.greatest(wanted, F.lit(FEWEST_PLACES)), F.lit(MOST_PLACES))
     selected = (
         players.withColumn("scope", _scope(F.col("team")))
-        .union(_offered(across_teams, "nationality"))
+        .union(_offered(_contenders(players), "nationality"))
         .join(_asking(requests, for_players=True), "scope")
         .where(_selects("nationalities", "nationality"))
         .groupBy("request_id", places.alias("places"), "player", "team")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import totals
 from pitchledger.operators.ranking import top_per_key
-from pitchledger.operators.skew import ROWS_PER_TASK, by_group_size, oversized_groups
-from pitchledger.plans.reports import DEFAULT_TOP_N, stats_per_player
+from pitchledger.plans.reports import DEFAULT_TOP_N
 from pitchledger.plans.scraped import SQUAD_KEY
 from pitchledger.sources.model import Model
 
@@ -27,11 +26,13 @@ def regulars(players: DataFrame) -> DataFrame:
     return players.where(F.col("minutes_played") >= REGULAR_MINUTES)
 
 
-def _careers(seasons_played: DataFrame) -> DataFrame:
-    """A spell at a club is a move unless the previous season there is the person's previous one.
+def player_careers(model: Model) -> DataFrame:
+    """Totals and moves of each person, who is a name together with a nationality.
 
-    Put that way, both windows run over seasons and not over a person's rows.
+    A spell at a club is a move unless the previous season there is the person's previous one. Put
+    that way, both windows run over seasons and not over a person's rows.
     """
+    seasons_played = player_seasons(model).join(model.player_stats, "player_id", "left")
     measures = ("goals", "assists", "matches_played")
     at_club = Window.partitionBy(*PERSON, "team").orderBy("season")
     spells = (
@@ -62,19 +63,6 @@ def _careers(seasons_played: DataFrame) -> DataFrame:
     )
 
 
-def player_careers(model: Model, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """Totals and moves of each person, who is a name together with a nationality.
-
-    One shuffle by name serves all steps. A name too common for a task is shuffled step by step.
-    """
-    return by_group_size(
-        player_seasons(model).join(stats_per_player(model), "player_id", "left"),
-        oversized_groups(model.players, ["player"], rows_per_task),
-        lambda rows: _careers(rows.repartition("player")),
-        _careers,
-    )
-
-
 def per_ninety_leaders(players: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """The regulars with the most goals and assists per 90 minutes in each league and season."""
     rate = 90 * (F.col("gls") + F.col("ast")) / F.col("minutes_played")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import DRAW, LOSS, WIN, match_points, points, tally, totals
 from pitchledger.operators.projection import union_by_name
-from pitchledger.operators.ranking import top_per_key, with_banded_places, with_places
-from pitchledger.operators.skew import ROWS_PER_TASK, by_group_size, oversized_groups, salted_join
+from pitchledger.operators.ranking import top_per_key, with_banded_places
+from pitchledger.operators.skew import salted_join
 from pitchledger.plans.natural_keys import keyed_players, keyed_teams, team_names
 from pitchledger.plans.played import appearances
 from pitchledger.plans.reports import (
@@ -14,7 +14,6 @@ from pitchledger.plans.reports import (
     TABLE_COLUMNS,
     TABLE_ORDER,
     result_tallies,
-    stats_per_player,
     table_totals,
 )
 from pitchledger.plans.scraped import PLAYER_KEY, SQUAD_KEY
@@ -42,7 +41,7 @@ def season_standings(model: Model) -> DataFrame:
 
 def season_totals(model: Model) -> DataFrame:
     """All measures per league, season, team and player."""
-    stats = stats_per_player(model).join(keyed_players(model, keyed_teams(model)), "player_id")
+    stats = model.player_stats.join(keyed_players(model, keyed_teams(model)), "player_id")
     return stats.groupBy(*PLAYER_KEY).agg(*totals(*PLAYER_MEASURES))
 
 
@@ -75,11 +74,10 @@ def _lines_by_matchday(days: DataFrame) -> DataFrame:
     )
 
 
-def standings_by_matchday(played: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def standings_by_matchday(played: DataFrame) -> DataFrame:
     """Every competition's table after each of its match dates.
 
-    The windows hold one team's dates or one date's table, never a whole competition. The tables of
-    a competition that is measured as too large even for that are ranked in bands.
+    The windows hold one team's dates or one band of a date's table, never a whole competition.
     """
     scored, conceded = F.col("goals_for"), F.col("goals_against")
     days = checkpoint(
@@ -93,12 +91,8 @@ def standings_by_matchday(played: DataFrame, rows_per_task: int = ROWS_PER_TASK)
         )
     )
     table = (*EDITION, "match_date")
-    return by_group_size(
-        days,
-        oversized_groups(days, EDITION, rows_per_task),
-        lambda small: with_places(_lines_by_matchday(small), table, TABLE_ORDER, "team"),
-        lambda large: with_banded_places(_lines_by_matchday(large), table, TABLE_ORDER, "team"),
-    ).select(*table, "team", "place", *RUNNING_TOTALS)
+    ranked = with_banded_places(checkpoint(_lines_by_matchday(days)), table, TABLE_ORDER, "team")
+    return ranked.select(*table, "team", "place", *RUNNING_TOTALS)
 
 
 def home_away_splits(played: DataFrame) -> DataFrame:

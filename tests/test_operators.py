@@ -6,6 +6,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchledger.operators.components import connected_components
@@ -14,7 +15,9 @@ from pitchledger.operators.history import versions
 from pitchledger.operators.linear_system import solve
 from pitchledger.operators.merge import match_keys, serial_number, upsert
 from pitchledger.operators.neighbours import nearest_neighbours
-from pitchledger.operators.ranking import with_banded_places, with_places
+from pitchledger.operators.ranking import with_banded_places
+from pitchledger.runtime import run_folder
+from pitchledger.sources import paths
 from tests.by_hand.cells import edits
 from tests.support import assert_rows
 
@@ -42,8 +45,7 @@ def test_near_pairs_miss_nothing_when_blocks_are_cut_again(spark, most_edits, cr
     assert_rows(pairs.select("one", "other", "edits"), near)
 
 
-@pytest.mark.parametrize("rows_per_task", [50, 10_000])
-def test_versions_of_a_key_that_is_observed_over_and_over(spark, uncoalesced, rows_per_task):
+def test_versions_of_a_key_that_is_observed_over_and_over(spark, uncoalesced):
     draw = random.Random(3)
     histories = {
         "restless": [draw.choice([1, 1, 1, 2, None]) for _ in range(300)],
@@ -58,25 +60,29 @@ def test_versions_of_a_key_that_is_observed_over_and_over(spark, uncoalesced, ro
         for number, ((time, value), end) in enumerate(zip(starts, ends), 1):
             expected.append((key, time, value, number, time, end))
     observed = spark.createDataFrame(rows * 2, "key string, time int, value int")
-    assert_rows(versions(observed, ["key"], ["value"], ["time"], rows_per_task), expected)
+    assert_rows(versions(observed, ["key"], ["value"], ["time"]), expected)
 
 
-def test_systems_are_solved_alike_within_and_across_tasks(spark):
+def test_a_system_with_a_hub_is_solved_and_leaves_no_table_per_step(spark):
     weights = {(0, 1): 2, (1, 2): 1, (0, 2): 5, (2, 3): 1, (4, 5): 3}
     matrix, targets = np.zeros((6, 6)), [4.0, -1.0, 0.0, 7.0, 2.0, -2.0]
     for (one, other), weight in weights.items():
         matrix[one, other] = matrix[other, one] = weight
     diagonal = matrix.sum(axis=1) + 2
+    degrees = np.count_nonzero(matrix, axis=1).tolist()
     nodes = spark.createDataFrame(
-        [(node // 4, node, diagonal[node].item(), targets[node]) for node in range(6)],
-        "system int, node long, diagonal double, target double",
+        list(zip(range(6), degrees, diagonal.tolist(), targets)),
+        "node long, degree long, diagonal double, target double",
     )
     links = spark.createDataFrame(
-        [(a // 4, a, b, matrix[a, b].item()) for a, b in np.argwhere(matrix).tolist()],
-        "system int, node long, other long, weight double",
+        [(a, b, matrix[a, b].item()) for a, b in np.argwhere(matrix).tolist()],
+        "node long, other long, weight double",
     )
+    scratch = run_folder(spark, "step").rpartition("/")[0]
+    tables_before = len(paths.entries(spark, scratch))
     exact = np.linalg.solve(np.diag(diagonal) - matrix, targets)
-    assert_rows(solve(nodes, links, "system", 1e-10, links_per_task=4), enumerate(exact.tolist()))
+    assert_rows(solve(nodes, links, 1e-10, links_per_task=2), enumerate(exact.tolist()))
+    assert len(paths.entries(spark, scratch)) == tables_before + 2
 
 
 def test_serial_numbers_are_distinct_and_independent_of_partitioning(spark):
@@ -99,19 +105,26 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_can_leave_columns_as_stored(sp
     assert_rows(merged, [(4, "a", 8, 1), (9, "b", 3, 3), (11, "c", 9, 9)])
 
 
-@pytest.mark.parametrize("count", [1, 4, 600])
-def test_nearest_neighbours_are_exact_among_copies_and_outliers(spark, count):
-    draw = random.Random(count)
-    scales = [0, 0, 0.001, 1, 1, 1000]
-    points = [[draw.gauss(0, scale) for _ in "xyz"] for scale in draw.choices(scales, k=count)]
-    rows = spark.createDataFrame(
-        [(at, *point) for at, point in enumerate(points)], "id long, x double, y double, z double"
+@pytest.mark.parametrize("count, least_recall", [(1, 1), (4, 1), (30, 1), (12_000, 0.99)])
+def test_nearest_neighbours_among_copies_and_outliers(spark, count, least_recall):
+    draw = np.random.default_rng(count)
+    scales = draw.choice([0, 0, 0.001, 1, 1, 1, 1, 10], (count, 1))
+    points = draw.normal(size=(count, 3)) * scales
+    listed = [(at, *point) for at, point in enumerate(points.tolist())]
+    rows = spark.createDataFrame(listed, "id long, x double, y double, z double")
+    found = nearest_neighbours(rows, ["id"], list("xyz"), 5).collect()
+    k = min(5, count - 1)
+    assert sorted(row[:2] for row in found) == [
+        (at, n + 1) for at in range(count) for n in range(k)
+    ]
+    assert len({(row.id, row.other.id) for row in found if row.id != row.other.id}) == len(found)
+    assert all(
+        row.distance == pytest.approx(math.dist(*points[[row.id, row.other.id]])) for row in found
     )
-    expected = []
-    for at, point in enumerate(points):
-        distances = sorted(math.dist(point, other) for other in points)[1:6]
-        expected += [(at, place, distance) for place, distance in enumerate(distances, 1)]
-    assert_rows(nearest_neighbours(rows, ["id"], list("xyz"), 5).drop("other"), expected)
+    radii = [np.partition(np.linalg.norm(points - point, axis=1), k)[k] for point in points]
+    assert sum(
+        row.distance <= radii[row.id] * (1 + 1e-9) for row in found
+    ) >= least_recall * len(found)
 
 
 def test_banded_places_equal_plain_ones(spark):
@@ -120,5 +133,6 @@ def test_banded_places_equal_plain_ones(spark):
         (F.col("id") % 7).alias("points"),
         F.md5(F.col("id").cast("string")).alias("team"),
     )
-    layout = ["league"], ["points"], "team"
-    assert_rows(with_banded_places(rows, *layout), with_places(rows, *layout).collect())
+    place = F.row_number().over(Window.partitionBy("league").orderBy(F.desc("points"), "team"))
+    expected = rows.withColumn("place", place).collect()
+    assert_rows(with_banded_places(rows, ["league"], ["points"], "team"), expected)

@@ -6,7 +6,7 @@ from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.plans import form, sketches, squads, standings, tactics
 from pitchledger.plans.played import named_matches, played_matches
 from pitchledger.plans.scraped import latest_players, latest_views
-from pitchledger.sources.model import read_model
+from pitchledger.sources.model_store import read_model
 from pitchledger.sources.tables import read_raw
 
 

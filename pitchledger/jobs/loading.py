@@ -4,6 +4,7 @@ The tables in ``data_dir`` are never changed. Each job commits a new version und
 a later job with the same ``out_dir`` goes on from that version.
 """
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,17 @@ from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.operators.projection import union_by_name
 from pitchledger.operators.ranking import last_per_key
 from pitchledger.plans.cleaning import Cleaner, fixture_cleaner, player_cleaner
-from pitchledger.plans.model_checks import table_profile
-from pitchledger.plans.scraped import MATCH_KEY, PLAYER_KEY, SQUAD_KEY
+from pitchledger.plans.model_checks import row_digests, table_changes, table_profile
+from pitchledger.plans.scraped import MATCH_KEY, PLAYER_KEY, SQUAD_KEY, SUMMER_BREAK, scraped_before
 from pitchledger.plans.standings import team_summaries
-from pitchledger.runtime import run_folder
+from pitchledger.runtime import materialize, run_folder
 from pitchledger.sources import relational
-from pitchledger.sources.model import ModelStore, read_model
+from pitchledger.sources.model_store import ModelStore, read_model
 from pitchledger.sources.schemas import MODEL_SCHEMAS, PLAYER_MEASURES
+from pitchledger.sources.sql_stores import configured_store
 from pitchledger.sources.tables import read_raw
 from pitchledger.stages.load import Load, load_batch
+from pitchledger.stages.sql_load import load_into
 
 BOTH_KINDS = (FIXTURES, PLAYER_STATS)
 
@@ -118,8 +121,36 @@ def reload_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def publish_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the model into the configured SQL store, and profile the tables as read from there."""
-    store = relational.configured_store(spark, out_dir)
+    store = configured_store(spark, out_dir)
     relational.publish(read_model(spark, data_dir), store)
     return union_by_name(
         table_profile(store.read(name), name) for name, _ in relational.PUBLISHED_NAMES.values()
     )
+
+
+def load_sql_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, split_at: str = SUMMER_BREAK
+) -> DataFrame:
+    """Insert and update the scraped rows in the configured SQL store, and say what each run did.
+
+    Missing tables are created first. Then the scrapes before ``split_at`` are loaded, and then the
+    rest. Without a configured store the tables go to a new database of the catalog.
+    """
+    root = run_folder(spark, "sql-load", out_dir)
+    store = configured_store(spark, out_dir, database=f"football_{uuid.uuid4().hex}")
+    relational.create_schema(store)
+
+    def contents() -> DataFrame:
+        return materialize(row_digests(relational.read_published(store)))
+
+    held, reports = [contents()], []
+    for run_no, due in enumerate((scraped_before(split_at), ~scraped_before(split_at)), 1):
+        cleaned = (
+            cleaner.typed(read_raw(spark, data_dir, cleaner.kind).where(due))
+            for cleaner in (fixture_cleaner(), player_cleaner())
+        )
+        load_into(store, *cleaned, f"{root}/run-{run_no}")
+        held.append(contents())
+        reports.append(table_changes(*held[-2:]).select(F.lit(run_no).alias("run_no"), "*"))
+    names = {table: name for table, (name, _) in relational.PUBLISHED_NAMES.items()}
+    return union_by_name(reports).replace(names, subset="table_name")

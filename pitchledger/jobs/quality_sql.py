@@ -218,6 +218,7 @@ _KEPT_IDS = (
     _kept_ids("seasons", "season_id", "season"),
     _kept_ids("teams", "team_id", "team", competition_id="competitions", season_id="seasons"),
     _kept_ids("players", "player_id", "player", team_id="teams"),
+    _kept_ids("player_stats", "stats_id", "", player_id="players"),
     _kept_ids(
         "football_matches", "match_id", "match_date", home_team_id="teams", away_team_id="teams"
     ),
@@ -230,7 +231,7 @@ WITH {", ".join(_KEPT_IDS)}
 FROM (
     FROM kept_competitions UNION ALL FROM kept_seasons UNION ALL FROM kept_teams
     UNION ALL FROM kept_players UNION ALL FROM kept_football_matches
-    UNION ALL FROM kept_match_results
+    UNION ALL FROM kept_player_stats UNION ALL FROM kept_match_results
 )
 WHERE row_id <> kept_id
 """

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.cells import whole_number
 from pitchledger.functions.scoring import outcome, totals
-from pitchledger.functions.text import cell_text
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.operators.merge import serial_number
 from pitchledger.plans import natural_keys
@@ -35,26 +34,35 @@ NAMES = "names"
 Batch = Callable[[str], DataFrame]
 
 
-def scraped_names(fixtures: DataFrame, players: DataFrame) -> DataFrame:
-    """The leagues and seasons of cleaned rows, with each ``team`` and ``comp`` that they name."""
-    usable, nothing = F.isnull("reason"), F.lit(None)
-    opponent, comp = F.when(usable, F.col("opponent")), F.when(usable, cell_text("comp"))
-    names = F.stack(F.lit(3), "team", nothing, opponent, nothing, nothing, comp)
-    of_fixtures = judge_fixtures(fixtures).select("league", "season", names.alias("team", "comp"))
-    return of_fixtures.unionByName(players.select(*SQUAD_KEY), allowMissingColumns=True).distinct()
+def scraped_names(condensed: DataFrame, kind: str) -> DataFrame:
+    """The leagues and seasons of condensed rows, with each ``team`` and ``comp`` that they name."""
+    if kind == PLAYER_STATS:
+        return condensed.select(*SQUAD_KEY, F.lit(None).cast("string").alias("comp"))
+    names = F.arrays_zip(
+        F.array("home_team", "away_team").alias("team"), F.col("comps").alias("comp")
+    )
+    return condensed.select("league", "season", F.inline(names))
 
 
 def condensed_fixtures(cleaned: DataFrame) -> DataFrame:
     """Each match with its ``first`` view, the home side's if there is one, and its ``last`` score.
 
-    Refused rows stay apart under their ``reason``.
+    Refused rows stay apart under their ``reason``, and name nothing but their own team.
     """
-    views = orient(judge_fixtures(cleaned)).withColumn("away_view", ~F.col("home_view"))
+    usable = F.isnull("reason")
+    views = orient(judge_fixtures(cleaned)).withColumns(
+        {
+            "away_view": ~F.col("home_view"),
+            "home_team": F.when(usable, F.col("home_team")).otherwise(F.col("team")),
+            **{name: F.when(usable, F.col(name)) for name in ("away_team", "comp")},
+        }
+    )
     description = F.struct("away_view", *SOURCE_ORDER, "kickoff", "round_name", "venue", "comp")
     matches = views.groupBy(*MATCH_KEY, "reason").agg(
         F.count("*").alias("scraped_rows"),
         F.min(description).alias("first"),
         F.max(F.struct(*SOURCE_ORDER, "home_goals", "away_goals")).alias("last"),
+        F.collect_set("comp").alias("comps"),
     )
     return _numbered(matches, *MATCH_KEY, "reason")
 

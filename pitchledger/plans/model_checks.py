@@ -9,17 +9,10 @@ from pitchledger.functions.scoring import outcome, totals
 from pitchledger.operators.projection import union_by_name
 from pitchledger.operators.skew import salted_join
 from pitchledger.plans.played import current_results
-from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, Model
+from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, UNIQUE_KEYS, Model
+from pitchledger.sources.schemas import MODEL_SCHEMAS, PLAYER_MEASURES
 
-UNIQUE_KEYS = {
-    "competitions": ("competition",),
-    "seasons": ("season",),
-    "teams": ("team", "competition_id", "season_id"),
-    "players": ("player", "team_id"),
-    "player_stats": ("player_id",),
-    "football_matches": ("match_date", "home_team_id", "away_team_id"),
-    "match_results": ("match_id", "team_id"),
-}
+GOAL_COLUMNS = {"player_stats": "goals", "match_results": "goals_for"}
 
 
 def _findings(rows: DataFrame, table: str, rule: Column | str) -> DataFrame:
@@ -40,6 +33,13 @@ def repeated_keys(rows: DataFrame, table: str, keep_newest: bool = False) -> Dat
     return copies.where(F.col(id_column) != F.col("kept_id"))
 
 
+def summed_stats(stats: DataFrame) -> DataFrame:
+    """One row per player, under the oldest id. A measure that none of the rows has stays null."""
+    sums = (F.sum(name).cast("int").alias(name) for name in PLAYER_MEASURES)
+    players = stats.groupBy("player_id").agg(F.min("stats_id").alias("stats_id"), *sums)
+    return players.select(*MODEL_SCHEMAS["player_stats"].names)
+
+
 def repointed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """The rows with each id in ``column`` that was ``merged`` away replaced by its ``kept_id``."""
     joined = rows.join(merged.toDF(column, "kept_id"), column, "left")
@@ -129,3 +129,34 @@ def table_profile(rows: DataFrame, name: str) -> DataFrame:
         F.max(id_column).alias("max_id"),
         *totals("null_cells", "text_chars"),
     )
+
+
+def row_digests(model: Model) -> DataFrame:
+    """Every row of every table as its id, hashes of its key and its values, and its goals."""
+    return union_by_name(
+        model[table].select(
+            F.lit(table).alias("table_name"),
+            F.col(ID_COLUMNS[table]).alias("row_id"),
+            F.xxhash64(F.to_json(F.struct(*key))).alias("natural_key"),
+            F.xxhash64(F.to_json(F.struct("*"))).alias("content"),
+            (F.col(GOAL_COLUMNS[table]) if table in GOAL_COLUMNS else F.lit(0)).alias("goals"),
+        )
+        for table, key in UNIQUE_KEYS.items()
+    )
+
+
+def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """From two ``row_digests``: per table its rows, those it kept and changed, and its goals."""
+    earlier = before.drop("goals").withColumnRenamed("content", "earlier")
+    rows = after.join(earlier, ["table_name", "row_id", "natural_key"], "left")
+    tables = after.sparkSession.range(1).select(F.explode(F.lit(list(UNIQUE_KEYS))))
+    return (
+        rows.unionByName(tables.toDF("table_name"), allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.count("content").alias("row_count"),
+            F.count("earlier").alias("rows_kept"),
+            F.count_if(F.col("content") != F.col("earlier")).alias("rows_changed"),
+            *totals("goals"),
+        )
+    )

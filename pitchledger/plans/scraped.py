@@ -24,6 +24,8 @@ VIEW_KEY = ("match_date", "team", "opponent")
 MATCH_KEY = ("league", "season", "match_date", "home_team", "away_team")
 
 QUARANTINE = "quarantine"
+# Where jobs that work in two runs part the scrapes, unless they are told otherwise.
+SUMMER_BREAK = "2022-06-15 00:00:00Z"
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
@@ -31,9 +33,14 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return first_per_key(raw, LINE, LINE)
 
 
-def scraped_team() -> Column:
+def scraped_before(moment: str) -> Column:
+    """Whether a row was scraped before this instant."""
+    return F.col("scraped_at") < F.lit(moment).cast("timestamp")
+
+
+def scraped_team(team_name: Column | str = "team_name") -> Column:
     """The club whose page a row comes from: its ``team_name``, or else what its folder says."""
-    return F.coalesce(cell_text("team_name"), team_of_folder(cell_text("folder")))
+    return F.coalesce(cell_text(team_name), team_of_folder(cell_text("folder")))
 
 
 def type_fixture_key(raw: DataFrame) -> DataFrame:

@@ -1,15 +1,23 @@
-"""The seven related tables of the model, and a folder that keeps versions of them."""
+"""The seven related tables of the model."""
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchledger.sources import paths
 from pitchledger.sources.schemas import MODEL_SCHEMAS
-from pitchledger.sources.tables import empty_table, read_table, table_path
+from pitchledger.sources.tables import empty_table
 
 ID_COLUMNS = {table: schema.names[0] for table, schema in MODEL_SCHEMAS.items()}
+UNIQUE_KEYS = {
+    "competitions": ("competition",),
+    "seasons": ("season",),
+    "teams": ("team", "competition_id", "season_id"),
+    "players": ("player", "team_id"),
+    "player_stats": ("player_id",),
+    "football_matches": ("match_date", "home_team_id", "away_team_id"),
+    "match_results": ("match_id", "team_id"),
+}
 FOREIGN_KEYS = {
     "competitions": {},
     "seasons": {},
@@ -60,55 +68,3 @@ class Model:
         """Make the tables available to ``spark.sql`` under their names."""
         for name in MODEL_SCHEMAS:
             self[name].createOrReplaceTempView(name)
-
-
-class ModelStore:
-    """Numbered versions of the model under one root, for one writer at a time.
-
-    A load writes a new version and then marks it as committed. Readers see only committed
-    versions, so a load that stops halfway changes nothing for them and can simply be run again.
-    ``seed`` is a folder of tables that stands before the first version and is never written.
-    """
-
-    _PREFIX = "version-"
-
-    def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
-        self.spark = spark
-        self.root = root
-        self.seed = seed
-
-    def versions(self) -> list[int]:
-        """The versions that were begun, committed or not."""
-        return paths.numbered_folders(self.spark, self.root, self._PREFIX)
-
-    def _folder(self, version: int) -> str:
-        return f"{self.root}/{self._PREFIX}{version:06d}"
-
-    def current(self) -> Model:
-        """Each table from the newest committed version that has it; empty if none has."""
-        newest_first = map(self._folder, reversed(self.versions()))
-        folders = [folder for folder in newest_first if paths.is_committed(self.spark, folder)]
-        if self.seed is not None:
-            folders.append(self.seed)
-
-        def open_table(name: str) -> DataFrame:
-            for folder in folders:
-                if paths.exists(self.spark, table_path(folder, name)):
-                    return read_table(self.spark, folder, name)
-            return empty_table(self.spark, MODEL_SCHEMAS[name])
-
-        return Model(open_table)
-
-    def new_version(self) -> str:
-        """The folder for the next version. That of a stopped load is never used again."""
-        return self._folder(max(self.versions(), default=0) + 1)
-
-    def commit(self, folder: str) -> None:
-        """Make a fully written version the current one."""
-        paths.commit(self.spark, folder)
-
-
-def read_model(spark: SparkSession, folder: str) -> Model:
-    """The model in ``folder``: its tables or, if loads have written there, the current version."""
-    store = ModelStore(spark, folder, seed=folder)
-    return store.current() if store.versions() else Model(partial(read_table, spark, folder))

@@ -3,21 +3,15 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
 
-from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
-from pitchledger.runtime import concurrently, run_folder
-from pitchledger.sources import paths
-from pitchledger.sources.model import LEVELS, Model
+from pitchledger.runtime import concurrently
+from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, LEVELS, UNIQUE_KEYS, Model
 from pitchledger.sources.schemas import MODEL_SCHEMAS
-
-SETTINGS_PREFIX = "spark.pitchledger.store."
-DEFAULT_DATABASE = "football_db"
+from pitchledger.sources.sql_stores import Definition, SqlStore
 
 # The published name of each table, and of its columns in the model's order.
 PUBLISHED_NAMES = {
@@ -50,116 +44,32 @@ class MissingTableError(LookupError):
     """The store has a table of the model under none of its names."""
 
 
-class SqlStore(Protocol):
-    """A place where tables are kept by name."""
-
-    def has_table(self, name: str) -> bool:
-        """Whether the store has such a table."""
-
-    def read(self, name: str) -> DataFrame:
-        """The table's rows."""
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Create the table anew, with the column types and the rows of ``rows``."""
-
-
-@dataclass(frozen=True)
-class CatalogStore:
-    """A database of the session's catalog. Tables that it writes are Parquet under ``location``."""
-
-    spark: SparkSession
-    database: str
-    location: str
-
-    def _table(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
+def _published_columns(table: str) -> dict[str, str]:
+    return dict(zip(MODEL_SCHEMAS[table].names, PUBLISHED_NAMES[table][1].split(), strict=True))
 
-    def has_table(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._table(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.table(self._table(name))
+def _definition(table: str) -> Definition:
+    names = _published_columns(table)
+    return Definition(
+        name=PUBLISHED_NAMES[table][0],
+        schema=StructType(
+            [StructField(names[one.name], one.dataType) for one in MODEL_SCHEMAS[table]]
+        ),
+        natural_key=[names[column] for column in UNIQUE_KEYS[table]],
+        references={
+            names[column]: (
+                PUBLISHED_NAMES[parent][0], _published_columns(parent)[ID_COLUMNS[parent]]
+            )
+            for column, parent in FOREIGN_KEYS[table].items()
+        },
+    )
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        location = paths.qualified(self.spark, self.location)
-        self.spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
-            {"database": self.database, "location": location},
-        )
-        rows.write.saveAsTable(self._table(name), "parquet", "overwrite", path=f"{location}/{name}")
 
-
-@dataclass(frozen=True)
-class JdbcStore:
-    """A database reached with Spark's JDBC ``options``, over up to ``connections`` at a time."""
-
-    spark: SparkSession
-    options: Mapping[str, str]
-    connections: int = 8
-
-    def _dialect(self):
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-
-    def _reader(self, name: str):
-        table = self._dialect().quoteIdentifier(name)
-        return self.spark.read.format("jdbc").options(**self.options, dbtable=table)
-
-    def _says_not_found(self, error: JavaObject | None) -> bool:
-        """Whether the database's own error, which Spark may have wrapped, is a missing table."""
-        sql_error = self.spark._jvm.Class.forName("java.sql.SQLException")
-        while error is not None and not sql_error.isInstance(error):
-            error = error.getCause()
-        return error is not None and self._dialect().isObjectNotFoundException(error)
-
-    def has_table(self, name: str) -> bool:
-        try:
-            self._reader(name).load()
-        except Py4JJavaError as error:
-            if self._says_not_found(error.java_exception):
-                return False
-            raise
-        return True
-
-    def read(self, name: str) -> DataFrame:
-        """The table in parallel ranges of its first column, which is its id."""
-        whole = self._reader(name).load()
-        id_column = whole.columns[0]
-        table, column = map(self._dialect().quoteIdentifier, (name, id_column))
-        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-        reader = self.spark.read.format("jdbc").options(**self.options, query=bounds)
-        lowest, highest = reader.load().first()
-        if lowest is None:
-            return whole
-        return self._reader(name).load(
-            partitionColumn=id_column,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-        )
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        table = self._dialect().quoteIdentifier(name)
-        writer = rows.write.format("jdbc").mode("overwrite").options(**self.options)
-        writer.save(dbtable=table, numPartitions=self.connections)
-
-
-def configured_store(spark: SparkSession, location: str | None = None) -> SqlStore:
-    """The store that the session's ``spark.pitchledger.store.*`` settings name.
-
-    With ``jdbc.url`` it is that database, and every ``jdbc.*`` setting is a JDBC option. Otherwise
-    it is the catalog's ``database``, kept at ``location``, which needs no server.
-    """
-    settings = _under(spark.conf.getAll, SETTINGS_PREFIX)
-    jdbc = _under(settings, "jdbc.")
-    if "url" in jdbc:
-        return JdbcStore(spark, jdbc)
-    database = settings.get("database", DEFAULT_DATABASE)
-    folder = run_folder(spark, database, location or settings.get("location"))
-    return CatalogStore(spark, database, folder)
-
-
-def _under(settings: Mapping[str, str], prefix: str) -> dict[str, str]:
-    return {key[len(prefix) :]: text for key, text in settings.items() if key.startswith(prefix)}
+def create_schema(store: SqlStore) -> None:
+    """Add those of the seven tables that the store lacks: empty, with keys and references."""
+    for definition in map(_definition, MODEL_SCHEMAS):
+        if not any(map(store.has_table, _spellings(definition.name))):
+            store.create(definition)
 
 
 def publish(model: Model, store: SqlStore) -> None:
@@ -181,29 +91,39 @@ class ResolvedTable:
     source_table: str
     source_columns: Mapping[str, str]
 
+    def as_stored(self, rows: DataFrame) -> DataFrame:
+        """Those of the model's columns that both ``rows`` and the store have, under its names."""
+        shared = [name for name in self.source_columns if name in rows.columns]
+        return rows.select(*(F.col(name).alias(self.source_columns[name]) for name in shared))
+
 
 def _spellings(name: str) -> Sequence[str]:
     return SPELLINGS.get(name, (name,))
 
 
+def source_table(store: SqlStore, table: str) -> str:
+    """The name under which the store has one of the model's tables."""
+    names = _spellings(PUBLISHED_NAMES[table][0])
+    if (found := next(filter(store.has_table, names), None)) is None:
+        raise MissingTableError(f"The store has no table {' or '.join(names)}.")
+    return found
+
+
 def resolve_table(store: SqlStore, table: str) -> ResolvedTable:
     """Find one of the model's tables in the store. A column that it lacks is null."""
-    name, columns = PUBLISHED_NAMES[table]
-    source = next(filter(store.has_table, _spellings(name)), None)
-    if source is None:
-        raise MissingTableError(f"The store has no table {' or '.join(_spellings(name))}.")
-    rows = store.read(source)
-    present = {field.name.lower(): field.dataType for field in rows.schema}
+    source = source_table(store, table)
+    rows, published = store.read(source), _published_columns(table)
+    present = {field.name.lower(): field for field in rows.schema}
     chosen, values = {}, []
-    for field, published in zip(MODEL_SCHEMAS[table], columns.split(), strict=True):
-        found = next((one for one in _spellings(published) if one in present), None)
+    for field in MODEL_SCHEMAS[table]:
+        found = next(filter(None, map(present.get, _spellings(published[field.name]))), None)
         value = F.lit(None)
         if found is not None:
-            chosen[field.name], value = found, F.col(found)
-        # JDBC hands a time of day over as a timestamp.
-        is_time = isinstance(present.get(found), TimestampType | TimestampNTZType)
-        if is_time and field.dataType == StringType():
-            value = F.date_format(value, "HH:mm:ss")
+            chosen[field.name], value = found.name, F.col(found.name)
+            # JDBC hands a time of day over as a timestamp.
+            is_time = isinstance(found.dataType, TimestampType | TimestampNTZType)
+            if is_time and field.dataType == StringType():
+                value = F.date_format(value, "HH:mm:ss")
         values.append(value.cast(field.dataType).alias(field.name))
     return ResolvedTable(rows.select(*values), source, chosen)
 

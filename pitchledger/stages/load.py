@@ -1,54 +1,65 @@
-"""Merging a batch of scraped rows into the model."""
+"""Merging a batch of scraped rows into a store of the model."""
 
-from collections.abc import Callable, Collection, Mapping
-from concurrent.futures import Future
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pitchledger.functions.scoring import totals
-from pitchledger.kinds import FIXTURES, PLAYER_STATS
-from pitchledger.operators.merge import insert_absent, match_keys, upsert
-from pitchledger.operators.projection import union_by_name
+from pitchledger.functions.cells import or_zero
+from pitchledger.operators.merge import insert_absent, upsert
 from pitchledger.operators.ranking import first_per_key
-from pitchledger.plans import loading
-from pitchledger.plans.cleaning import Cleaner, fixture_cleaner, player_cleaner
-from pitchledger.plans.loading import LOAD_RULES, NAMES
+from pitchledger.plans.loading import LOAD_RULES, NAMES, Batch
 from pitchledger.plans.natural_keys import keyed_teams
-from pitchledger.plans.scraped import SQUAD_KEY
 from pitchledger.runtime import side_by_side
-from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, Model, ModelStore
-from pitchledger.sources.schemas import MODEL_SCHEMAS, SCHEMAS
-from pitchledger.sources.tables import RAW_TABLES, empty_table, table_path, write_table
-
-# Above this id, the serial numbers of a batch might not fit in a bigint.
-LAST_START_ID = 2**63 - 2**42
-_STORED_TEAMS = "stored_teams"
+from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, Model
+from pitchledger.sources.model_store import (
+    SEASON_FOLDER,
+    TOWARDS_SEASON,
+    Entry,
+    ModelStore,
+    Snapshot,
+    season_folder,
+)
+from pitchledger.sources.schemas import MODEL_SCHEMAS
+from pitchledger.sources.tables import table_path, write_table
+from pitchledger.stages.batch import Size, StagedBatch, measure, with_ancestors
+
+
+class Changes(NamedTuple):
+    """What the write of one table saw. ``seasons`` are the folders that it filled."""
+
+    keys_inserted: int
+    keys_updated: int
+    rows_replaced: int
+    highest_id: int
+    seasons: list[str] | None = None
+
+    def size_after(self, before: Size) -> Size:
+        rows = before.rows - self.rows_replaced + self.keys_updated + self.keys_inserted
+        return Size(rows, max(before.highest_id, self.highest_id))
 
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: the model before and after, and each table's incoming rows with ids.
-
-    A row is new if its id is above its table's entry in ``highest_before``.
-    """
+    """A finished load. A row is new if its id is above its table's highest ``before``."""
 
-    before: Model
     after: Model
-    matched: Mapping[str, DataFrame]
-    highest_before: Mapping[str, int]
+    batch: Batch
+    before: Mapping[str, Size]
+    changes: Mapping[str, Changes]
 
     def actions(self, table: str) -> DataFrame:
         """The written rows that have a natural key, each 'inserted', 'updated' or 'kept'."""
-        rule, id_column = LOAD_RULES[table], ID_COLUMNS[table]
+        rule = LOAD_RULES[table]
         written = rule.stored(self.after, keyed_teams(self.after))
-        action = F.when(F.col(id_column) > self.highest_before[table], "inserted")
+        action = F.when(F.col(ID_COLUMNS[table]) > self.before[table].highest_id, "inserted")
         if rule.overwrite:
-            updated = self.matched[table].where(F.col("stored_rows") > 0)
-            written = written.join(updated.select(id_column, "stored_rows"), id_column, "left")
-            action = action.when(F.isnotnull("stored_rows"), "updated")
-        return written.withColumn("action", action.otherwise("kept")).drop("stored_rows")
+            incoming = rule.incoming(self.batch).select(*rule.key, "serial")
+            written = written.join(incoming, list(rule.key), "left")
+            action = action.when(F.isnotnull("serial"), "updated")
+        return written.withColumn("action", action.otherwise("kept")).drop("serial")
 
     def keys(self, table: str) -> DataFrame:
         """The row that stands for each natural key, with ``stored_id`` and ``is_new``."""
@@ -60,111 +71,53 @@ class Load:
 
     def counts(self) -> DataFrame:
         """For each loaded table, its rows before and after and what accounts for the difference."""
-        one, stored_rows = F.lit(1).cast("long"), F.col("stored_rows")
-        parts = []
-        for table, matched in self.matched.items():
-            name = F.lit(table).alias("table_name")
-            replaced = stored_rows if LOAD_RULES[table].overwrite else F.lit(0)
-            parts += [
-                self.before[table].agg(name, F.count(one).alias("rows_before")),
-                self.after[table].agg(name, F.count(one).alias("rows_after")),
-                matched.agg(
-                    name,
-                    F.count_if(stored_rows == 0).alias("keys_inserted"),
-                    F.count_if(replaced > 0).alias("keys_updated"),
-                    F.sum(replaced).alias("rows_replaced"),
-                ),
-            ]
-        return (
-            union_by_name(parts)
-            .groupBy("table_name")
-            .agg(
-                *totals(
-                    "rows_before", "keys_inserted", "keys_updated", "rows_replaced", "rows_after"
-                )
-            )
-        )
-
 
-def with_ancestors(tables: Collection[str]) -> list[str]:
-    """The tables and all that they point to, directly or not, in dependency order."""
-    needed = set(tables)
-    for table in reversed(LOAD_RULES):
-        if table in needed:
-            needed.update(FOREIGN_KEYS[table].values())
-    return [table for table in LOAD_RULES if table in needed]
-
-
-def highest_ids(model: Model, tables: Collection[str]) -> dict[str, int]:
-    """The highest id of each table that is in use, at least 0.
-
-    Ids that other tables point to count too, so a new row never adopts another row's orphans.
-    """
-    uses = [
-        model[table].select(F.lit(owner).alias("owner"), F.col(column).alias("id"))
-        for table, links in FOREIGN_KEYS.items()
-        for column, owner in {ID_COLUMNS[table]: table, **links}.items()
-        if owner in tables
-    ]
-    found = dict(union_by_name(uses).groupBy("owner").agg(F.max("id")).collect())
-    if exhausted := [table for table, highest in found.items() if highest > LAST_START_ID]:
-        raise OverflowError(f"No ids are left for new rows of {', '.join(exhausted)}.")
-    return {table: max(found.get(table, 0), 0) for table in tables}
-
-
-class _Version:
-    """A version of the model while it is written. Each step runs as soon as its inputs are."""
-
-    def __init__(
-        self, stored: Model, tables: Collection[str], folder: str, start: Callable[..., Future]
-    ):
-        self.stored = stored
-        self.folder = folder
-        self._start = start
-        self.highest_ids = start(highest_ids, stored, tables)
-        self._staged: dict[str, Future[DataFrame]] = {}
-
-    def stage(self, name: str, plan: Callable[..., DataFrame], *args: object) -> None:
-        """Begin to write the rows of ``plan``, for later steps to read as ``batch(name)``."""
-        path = table_path(f"{self.folder}/batch", name)
-        self._staged[name] = self._start(lambda: write_table(plan(*args), path))
-
-    def batch(self, name: str) -> DataFrame:
-        """Staged rows, once they are written."""
-        return self._staged[name].result()
-
-    def stored_teams(self) -> DataFrame:
-        """The stored teams that the batch names. Only their rows can match any of its own."""
-        return keyed_teams(self.stored).join(self.batch(NAMES), list(SQUAD_KEY), "left_semi")
-
-    def _known(self, table: str) -> DataFrame:
-        teams = self.batch(_STORED_TEAMS) if FOREIGN_KEYS[table] else None
-        return LOAD_RULES[table].stored(self.stored, teams)
-
-    def matched(self, table: str) -> DataFrame:
-        """The table's incoming rows with their ids."""
-        rule, used = LOAD_RULES[table], self.highest_ids.result()[table]
-        known, incoming = self._known(table), rule.incoming(self.batch)
-        return match_keys(incoming, known, rule.key, ID_COLUMNS[table], used, rule.inherited)
-
-    def write_merged(self, table: str) -> None:
-        """Write the stored table with its incoming rows merged in."""
-        rule, rows, matched = LOAD_RULES[table], self.stored[table], self.batch(table)
-        if rule.overwrite:
-            merged = upsert(rows, self._known(table), matched, rule.key, ID_COLUMNS[table])
-        else:
-            merged = insert_absent(rows, matched)
-        write_table(merged, table_path(self.folder, table))
-
-    def write_refused(self, kind: str) -> None:
-        """Write the report on the rows of one kind that were not loaded."""
-        write_table(loading.refusals(self.batch(kind)), table_path(f"{self.folder}/refused", kind))
-
-
-def _or_no_rows(cleaned: DataFrame | None, store: ModelStore, cleaner: Cleaner) -> DataFrame:
-    if cleaned is not None:
-        return cleaned
-    return cleaner.typed(empty_table(store.spark, SCHEMAS[RAW_TABLES[cleaner.kind]]))
+        def line(table: str, changes: Changes) -> Column:
+            figures = {
+                "rows_before": self.before[table].rows,
+                "keys_inserted": changes.keys_inserted,
+                "keys_updated": changes.keys_updated,
+                "rows_replaced": changes.rows_replaced,
+                "rows_after": changes.size_after(self.before[table]).rows,
+            }
+            columns = (F.lit(figure).cast("long").alias(name) for name, figure in figures.items())
+            return F.struct(F.lit(table).alias("table_name"), *columns)
+
+        lines = F.array(*(line(*changed) for changed in self.changes.items()))
+        return self.after.seasons.sparkSession.range(1).select(F.inline(lines))
+
+
+def _sizes(snapshot: Snapshot, tables: Collection[str]) -> dict[str, Size]:
+    """As the last load recorded them. Only tables that no load has written need measuring."""
+    recorded = {
+        table: Size(entry.rows, entry.highest_id)
+        for table, entry in snapshot.entries.items()
+        if entry.rows is not None
+    }
+    return recorded if recorded.keys() >= set(tables) else measure(snapshot.model)
+
+
+def _write_merged(table: str, stored: DataFrame, batch: StagedBatch, folder: str) -> Changes:
+    """Write the ``stored`` rows with the batch's merged in, and count them as they pass."""
+    rule, id_column, replaced = LOAD_RULES[table], ID_COLUMNS[table], F.col("stored_rows")
+    split_by = [SEASON_FOLDER] if table in TOWARDS_SEASON else []
+    kept = stored.withColumn("stored_rows", F.lit(None).cast("long"))
+    matched = batch.rows(table).withColumns(dict.fromkeys(split_by, season_folder()))
+    if rule.overwrite:
+        merged = upsert(kept, batch.known(table), matched, rule.key, id_column)
+    else:
+        merged = insert_absent(kept, matched)
+    seen = Observation()
+    counted = merged.observe(
+        seen,
+        F.count_if(replaced == 0).alias("keys_inserted"),
+        F.count_if(replaced > 0).alias("keys_updated"),
+        or_zero(F.sum(replaced)).alias("rows_replaced"),
+        or_zero(F.max(id_column)).alias("highest_id"),
+        *(F.collect_set(name).alias("seasons") for name in split_by),
+    )
+    write_table(counted.drop("stored_rows"), table_path(folder, table), *split_by)
+    return Changes(**seen.get)
 
 
 def load_batch(
@@ -176,27 +129,37 @@ def load_batch(
 ) -> Load:
     """Merge cleaned rows into a new version of ``tables`` and those they point to, and commit it.
 
-    With ``rebuild`` the load starts from an empty model. Beside the tables, the version keeps the
-    folders ``refused``, with the rows lost per reason, and ``batch``, with the rows that came in.
+    Only the seasons that the batch names are read and rewritten, once a first load has split the
+    tables by season. With ``rebuild`` the load starts from an empty model.
     """
-    stored = Model.of(store.spark) if rebuild else store.current()
-    fixtures = _or_no_rows(fixtures, store, fixture_cleaner())
-    players = _or_no_rows(players, store, player_cleaner())
-    wanted = with_ancestors(tables)
+    before = Snapshot(store, {}) if rebuild else store.snapshot()
+    wanted, version = with_ancestors(tables), store.new_version()
+    parents = {parent for table in wanted for parent in FOREIGN_KEYS[table].values()}
+
+    def named_seasons() -> list[str]:
+        return [name for (name,) in batch.rows(NAMES).select(season_folder()).distinct().collect()]
+
+    def searched(table: str) -> DataFrame:
+        """A match may have a visitor of any season."""
+        return before.model.teams if table == "teams" else before.covering(table, seasons.result())
+
+    def write(table: str) -> Changes:
+        stored = before.to_rewrite(table, seasons.result())
+        return _write_merged(table, stored, batch, store.folder(version))
+
     with side_by_side(store.spark) as start:
-        version = _Version(stored, wanted, store.new_version(), start)
-        version.stage(NAMES, loading.scraped_names, fixtures, players)
-        if "teams" in wanted:
-            version.stage(_STORED_TEAMS, version.stored_teams)
-        if "football_matches" in wanted:
-            version.stage(FIXTURES, loading.condensed_fixtures, fixtures)
-            start(version.write_refused, FIXTURES)
-        if "players" in wanted:
-            version.stage(PLAYER_STATS, loading.condensed_players, players)
-            start(version.write_refused, PLAYER_STATS)
-        for table in wanted:
-            version.stage(table, version.matched, table)
-            start(version.write_merged, table)
-    store.commit(version.folder)
-    matched = {table: version.batch(table) for table in wanted}
-    return Load(stored, store.current(), matched, version.highest_ids.result())
+        sizes = start(_sizes, before, wanted)
+        batch = StagedBatch(fixtures, players, store.folder(version), start)
+        seasons = start(named_seasons)
+        batch.match(Model(searched), sizes, parents)
+        writes = {table: start(write, table) for table in wanted}
+    changes = {table: written.result() for table, written in writes.items()}
+
+    def entry(table: str) -> Entry:
+        folders = changes[table].seasons
+        if folders is not None:
+            folders = {**(before.seasons(table) or {}), **dict.fromkeys(sorted(folders), version)}
+        return Entry(version, folders, *changes[table].size_after(sizes.result()[table]))
+
+    store.commit(version, {table: entry(table) for table in wanted})
+    return Load(store.current(), batch.rows, sizes.result(), changes)

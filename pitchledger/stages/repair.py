@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from pitchledger.operators.projection import union_by_name
 from pitchledger.plans import model_checks
 from pitchledger.runtime import checkpoint, concurrently
-from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, LEVELS, ModelStore
+from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, LEVELS
+from pitchledger.sources.model_store import Entry, ModelStore
 from pitchledger.sources.tables import table_path, write_table
 
 
 def repair_results(store: ModelStore) -> DataFrame:
     """Make goals conceded and outcomes follow the goals scored."""
-    model, folder = store.current(), store.new_version()
+    model, version = store.current(), store.new_version()
+    folder = store.folder(version)
     repairs = write_table(model_checks.stale_results(model), table_path(folder, "repairs"))
     repaired = model_checks.with_repairs(model.match_results, repairs)
     write_table(repaired, table_path(folder, "match_results"))
-    store.commit(folder)
+    store.commit(version, {"match_results": Entry(version)})
     return repairs
 
 
@@ -27,27 +29,30 @@ def merge_repeated_keys(store: ModelStore) -> DataFrame:
 
     Merging two teams can make their players equal, so the tables are merged parents first. Of
     results the newest stays, as the current one, and otherwise the oldest row. A player's several
-    stats rows add up and all stay.
+    stats rows are summed into it, as reports sum them.
     """
-    model, folder = store.current(), store.new_version()
+    model, version = store.current(), store.new_version()
+    folder = store.folder(version)
     merged: dict[str, DataFrame] = {}
 
     def merge(table: str) -> None:
         rows, id_column = model[table], ID_COLUMNS[table]
         for column, parent in FOREIGN_KEYS[table].items():
             rows = model_checks.repointed(rows, column, merged[parent])
-        if table != "player_stats":
-            rows = checkpoint(rows)
-            repeats = model_checks.repeated_keys(rows, table, keep_newest=table == "match_results")
-            merged[table] = write_table(
-                repeats.select(id_column, "kept_id"), table_path(f"{folder}/merged", table)
-            )
-            rows = rows.join(merged[table], id_column, "left_anti")
-        write_table(rows, table_path(folder, table))
+        rows = checkpoint(rows)
+        repeats = model_checks.repeated_keys(rows, table, keep_newest=table == "match_results")
+        merged[table] = write_table(
+            repeats.select(id_column, "kept_id"), table_path(f"{folder}/merged", table)
+        )
+        if table == "player_stats":
+            kept = model_checks.summed_stats(rows)
+        else:
+            kept = rows.join(merged[table], id_column, "left_anti")
+        write_table(kept, table_path(folder, table))
 
     for level in LEVELS:
         concurrently(store.spark, [partial(merge, table) for table in level])
-    store.commit(folder)
+    store.commit(version, dict.fromkeys(merged, Entry(version)))
     return union_by_name(
         rows.toDF("row_id", "kept_id").select(F.lit(table).alias("table_name"), "*")
         for table, rows in merged.items()

@@ -8,7 +8,8 @@ import pytest
 from pitchledger.jobs import dashboard, end_to_end, loading, quality
 from pitchledger.plans.model_checks import audit
 from pitchledger.plans.reports import Selection
-from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, ModelStore, read_model
+from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS
+from pitchledger.sources.model_store import ModelStore, read_model
 from pitchledger.sources.schemas import FIXTURE_CELLS, MODEL_SCHEMAS, PLAYER_CELLS
 from pitchledger.stages import load
 from tests import mini_league
@@ -90,6 +91,34 @@ def test_stopped_restarted_and_repeated_loads_end_alike(
         assert contents(store.current()) == reloaded
 
 
+def test_a_batch_of_one_season_neither_reads_nor_writes_the_others(spark, awkward_dir, tmp_path):
+    store = ModelStore(spark, f"{tmp_path}/model")
+    loading.reload_model(spark, awkward_dir, store.root)
+    before = contents(store.current())
+    others = [
+        part
+        for part in tmp_path.glob("model/*/*/season_folder=2021-2022/*")
+        if "teams" not in part.parts[-3]
+    ]
+    held = {part: part.read_bytes() for part in others}
+    for part in others:
+        part.write_bytes(b"made unreadable for this test")
+    batch = [row | {"season": "2022"} for row in mini_league.raw_fixtures()]
+    counts = loading.reload_model(
+        spark, write_tables(tmp_path / "data", raw_fixtures=batch), store.root
+    )
+    for part, content in held.items():
+        part.write_bytes(content)
+
+    written = {folder.name for folder in tmp_path.glob("model/version-000002/*/season_folder=*")}
+    assert others and written == {"season_folder=2022"}
+    after = contents(store.current())
+    for row in counts.collect():
+        assert before[row.table_name] <= after[row.table_name]
+        assert (row.rows_before, row.rows_after) == (before[row[0]].total(), after[row[0]].total())
+    assert (after["match_results"] - before["match_results"]).total() == 10
+
+
 def test_order_and_copies_of_the_batch_change_nothing(spark, reloaded, tmp_path):
     tables = awkward_tables(seed=1)
     for name in ("raw_fixtures", "raw_player_stats"):
@@ -137,8 +166,11 @@ def test_merging_leaves_no_repeated_key_and_orphans_nothing(spark, awkward_dir,
         return {row[:2] for row in audit(read_model(spark, folder)).collect() if row.rule == rule}
 
     removed = quality.merge_repeated_keys(spark, awkward_dir, str(tmp_path)).collect()
-    assert {table for table, _ in findings(str(tmp_path), "repeated_key")} == {"player_stats"}
+    assert not findings(str(tmp_path), "repeated_key")
     assert findings(str(tmp_path), "dangling") <= findings(awkward_dir, "dangling")
     losses = Counter(row.table_name for row in removed)
     for name, rows in contents(read_model(spark, str(tmp_path))).items():
         assert rows.total() == stored[name].total() - losses[name]
+    everyone = Selection(top_n=1000)
+    scorers = dashboard.most_decisive(spark, awkward_dir, everyone).collect()
+    assert_rows(dashboard.most_decisive(spark, str(tmp_path), everyone), scorers, ordered=True)

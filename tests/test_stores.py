@@ -4,12 +4,25 @@ import uuid
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from pitchledger.jobs import loading
+from pitchledger.plans.cleaning import fixture_cleaner, player_cleaner
 from pitchledger.plans.reports import Dashboard
+from pitchledger.plans.scraped import SUMMER_BREAK, scraped_before
 from pitchledger.sources import relational
-from pitchledger.sources.model import read_model
-from pitchledger.sources.relational import CatalogStore, JdbcStore, MissingTableError
+from pitchledger.sources.model_store import ModelStore, read_model
+from pitchledger.sources.relational import MissingTableError
 from pitchledger.sources.schemas import MODEL_SCHEMAS
+from pitchledger.sources.sql_stores import (
+    SETTINGS_PREFIX,
+    CatalogStore,
+    JdbcStore,
+    configured_store,
+)
+from pitchledger.sources.tables import read_raw
+from pitchledger.stages.load import load_batch
+from pitchledger.stages.sql_load import load_into
 from tests.support import assert_rows, settings
 
 
@@ -48,13 +61,103 @@ def test_the_match_table_is_found_under_its_other_spellings(spark, store):
     assert_rows(found.rows, [(7, day, None, None, None, 1, 2, None, None)])
 
 
+def cleaned(spark, data_dir, due="true"):
+    cleaners = fixture_cleaner(), player_cleaner()
+    return [one.typed(read_raw(spark, data_dir, one.kind).where(due)) for one in cleaners]
+
+
+def contents(model):
+    return {name: set(model[name].collect()) for name in MODEL_SCHEMAS}
+
+
+@pytest.fixture(scope="module")
+def two_runs(spark, awkward_dir, tmp_path_factory):
+    """What a store of Parquet versions holds after the earlier scrapes, and after all of them."""
+    versions, earlier = (
+        ModelStore(spark, str(tmp_path_factory.mktemp("runs"))), scraped_before(SUMMER_BREAK)
+    )
+    batches = [cleaned(spark, awkward_dir, due) for due in (earlier, ~earlier)]
+    return [(batch, contents(load_batch(versions, *batch).after)) for batch in batches]
+
+
+def test_stopped_and_repeated_sql_loads_end_like_any_load(
+    spark, store, two_runs, tmp_path, monkeypatch
+):
+    insert = type(store).insert
+
+    def stop_at_the_results(self, name, rows):
+        if name == "resultatmatch":
+            raise OSError("stopped")
+        insert(self, name, rows)
+
+    relational.create_schema(store)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(type(store), "insert", stop_at_the_results)
+        load_into(store, *two_runs[0][0], f"{tmp_path}/stopped")
+    for run, (batch, expected) in enumerate(two_runs):
+        load_into(store, *batch, f"{tmp_path}/run-{run}")
+        assert contents(relational.read_published(store)) == expected
+    if isinstance(store, JdbcStore):
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            store.insert(
+                "saison", store.read("saison").selectExpr("-id_saison AS id_saison", "annee")
+            )
+
+
+def test_a_sql_load_merges_into_a_published_model_with_its_faults(
+    spark, awkward_dir, store, tmp_path
+):
+    relational.publish(read_model(spark, awkward_dir), store)
+    load_into(store, *cleaned(spark, awkward_dir), f"{tmp_path}/run")
+    versions = ModelStore(spark, f"{tmp_path}/versions", seed=awkward_dir)
+    expected = load_batch(versions, *cleaned(spark, awkward_dir)).after
+    assert contents(relational.read_published(store)) == contents(expected)
+
+
+def test_an_update_that_stopped_with_the_table_emptied_is_finished_later(
+    spark, tmp_path, monkeypatch
+):
+    store = CatalogStore(spark, "half_updated", str(tmp_path))
+    store.replace("scores", spark.range(3).selectExpr("id", "0 AS goals", "'kept' AS note"))
+
+    def empty_the_table_and_stop(*_):
+        spark.sql("INSERT OVERWRITE half_updated.scores SELECT 1, 1, '' WHERE false")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(CatalogStore, "recover", empty_the_table_and_stop)
+        store.update("scores", spark.range(1).selectExpr("id", "7 AS goals"), spark.range(2, 3))
+    store.recover("scores")
+    assert_rows(store.read("scores"), [(0, 7, "kept"), (1, 0, "kept")])
+
+
+def test_each_run_of_a_sql_load_is_accounted_for(spark, awkward_dir, two_runs):
+    expected, before = [], dict.fromkeys(MODEL_SCHEMAS, frozenset())
+    for run_no, (_, after) in enumerate(two_runs, 1):
+        for table, rows in after.items():
+            goals = sum(
+                row.asDict().get(name, 0) for row in rows for name in ("goals", "goals_for")
+            )
+            counts = len(rows), len(before[table]), len(before[table] - rows), goals
+            expected.append((run_no, relational.PUBLISHED_NAMES[table][0], *counts))
+        before = after
+    assert any(row[4] for row in expected)
+    assert_rows(loading.load_sql_store(spark, awkward_dir), expected)
+
+
+def test_a_sql_load_of_no_rows_reports_every_table(spark, empty_dir):
+    assert (
+        [row[2:] for row in loading.load_sql_store(spark, empty_dir).collect()] == [(0,) * 4] * 14
+    )
+
+
 def test_the_store_comes_from_the_settings(spark):
-    prefix = relational.SETTINGS_PREFIX
+    prefix = SETTINGS_PREFIX
     with settings(spark, {f"{prefix}database": "club", f"{prefix}location": "/shared/club"}):
-        assert relational.configured_store(spark) == CatalogStore(spark, "club", "/shared/club")
+        assert configured_store(spark) == CatalogStore(spark, "club", "/shared/club")
     with settings(spark, {f"{prefix}jdbc.url": "jdbc:derby:memory:x", f"{prefix}jdbc.user": "ana"}):
         options = {"url": "jdbc:derby:memory:x", "user": "ana"}
-        assert relational.configured_store(spark) == JdbcStore(spark, options)
+        assert configured_store(spark) == JdbcStore(spark, options)
 
 
 def test_the_model_can_be_queried_in_sql(spark, awkward_dir):

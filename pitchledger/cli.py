@@ -22,7 +22,8 @@ from pitchledger.jobs import (
 from pitchledger.plans.reports import DEFAULT_TOP_N, EVERYTHING, Selection
 from pitchledger.session import build_session
 from pitchledger.sources.csv_files import write_csv
-from pitchledger.sources.relational import configured_store, read_published
+from pitchledger.sources.relational import read_published
+from pitchledger.sources.sql_stores import configured_store
 from pitchledger.sources.tables import write_table
 from pitchledger.stages.export import export_reports
 from pitchledger.stages.ingest import ingest
@@ -121,8 +122,8 @@ def _parser() -> argparse.ArgumentParser:
     take_in = commands.add_parser("ingest", help="add team folders of CSV to the team_files table")
     take_in.add_argument("folder", help="holds a folder per team, or the CSV files themselves")
     take_in.add_argument("data_dir", help="folder of input tables")
-    take_in.add_argument("--league", required=True)
-    take_in.add_argument("--season", required=True)
+    for label in ("league", "season"):
+        take_in.add_argument(f"--{label}", help=f"needed unless a folder {label}=NAME gives it")
     take_in.set_defaults(command=_ingest)
 
     export = commands.add_parser("export", parents=[selection], help="report from the SQL store")

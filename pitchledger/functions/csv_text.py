@@ -1,8 +1,8 @@
 """CSV held in a string column.
 
 Spark's CSV reader needs one schema for all files and cannot say which file is damaged or which
-line came first. These expressions split and join CSV text of any layout inside the JVM. Their
-patterns are possessive, so that long fields cost neither backtracking nor stack.
+line came first. These expressions split CSV text of any layout inside the JVM. Their patterns
+are possessive, so that long fields cost neither backtracking nor stack.
 """
 
 from pyspark.sql import Column
@@ -40,13 +40,3 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(
         F.split(record, ",")
     )
-
-
-def _quoted(cell: Column) -> Column:
-    in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(cell.rlike(r'[",\r\n]'), in_quotes).otherwise(cell)
-
-
-def join_fields(cells: Column | str) -> Column:
-    """One CSV record from an array of cells; null becomes an empty field."""
-    return F.array_join(F.transform(cells, _quoted), ",", "")

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchledger.plans import saved_selections
 from pitchledger.plans.reports import EVERYTHING, Dashboard, Selection
 from pitchledger.runtime import run_folder
-from pitchledger.sources.model import Model, read_model
+from pitchledger.sources.model import Model
+from pitchledger.sources.model_store import read_model
 from pitchledger.sources.tables import read_table
-from pitchledger.stages.export import export_reports, read_exports
+from pitchledger.stages.export import export_reports, numbered_records
 
 
 def top_scorers(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -141,5 +142,4 @@ def export_dashboard_reports(
 ) -> DataFrame:
     """Write the ten reports as ordered CSV, and list their records as read back."""
     root = run_folder(spark, "reports", out_dir)
-    export_reports(read_model(spark, data_dir), root, selection)
-    return read_exports(spark, root)
+    return numbered_records(export_reports(read_model(spark, data_dir), root, selection))

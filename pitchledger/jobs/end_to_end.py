@@ -6,32 +6,48 @@ Every stage replaces its own output, so a stopped job is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchledger.functions.scoring import totals
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
-from pitchledger.operators.skew import dealt_out
 from pitchledger.plans.natural_keys import keyed_teams
+from pitchledger.plans.page_exports import FILE_KEY
 from pitchledger.plans.reports import leading_scorers, result_tallies, table_totals
 from pitchledger.plans.scraped import SQUAD_KEY
 from pitchledger.plans.standings import season_totals
-from pitchledger.runtime import checkpoint, run_folder
-from pitchledger.sources.model import ModelStore
+from pitchledger.runtime import run_folder
+from pitchledger.sources.model_store import ModelStore
 from pitchledger.sources.tables import read_spread
 from pitchledger.stages.extract import extract, extracted_deliveries
 from pitchledger.stages.load import load_batch
 from pitchledger.stages.tiers import build_tiers
 
 
+def pages_to_tiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extract the stored pages into named CSV files, clean those, and count each file's rows.
+
+    Of several links to one team's file only the last is written. GOLD prefers files by their names.
+    """
+    root = run_folder(spark, "pages-to-tiers", out_dir)
+    extract(read_spread(spark, data_dir, "site_pages"), f"{root}/csv", keep_superseded=False)
+    parts = extracted_deliveries(spark, f"{root}/csv")
+    counts = (
+        build_tiers(parts, f"{root}/tiers", file_order=FILE_KEY).row_counts(*FILE_KEY, "combined")
+    )
+    files = counts.groupBy(*FILE_KEY, "kind", "combined", "status")
+    return files.agg(*totals("bronze_rows", "silver_rows", "gold_rows"))
+
+
 def pages_to_league_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Extract, clean and load the stored pages, and give the table of every league and season."""
     root = run_folder(spark, "pages-to-table", out_dir)
-    links = extract(read_spread(spark, data_dir, "site_pages"), f"{root}/csv")
-    deliveries = checkpoint(dealt_out(extracted_deliveries(links, f"{root}/csv"), "file_id"))
-    tiers = build_tiers(deliveries, f"{root}/tiers")
+    extract(read_spread(spark, data_dir, "site_pages"), f"{root}/csv")
+    own_files = extracted_deliveries(spark, f"{root}/csv").where(F.isnotnull("page_id"))
+    tiers = build_tiers(own_files, f"{root}/tiers", (FIXTURES, PLAYER_STATS))
 
     def loadable(kind: str) -> DataFrame:
         """Pages fetched at the same instant count in the order in which they were stored."""
-        rows = tiers.loadable(kind).join(deliveries.select("file_id", "page_id"), "file_id")
+        rows = tiers.loadable(kind).join(tiers.bronze.select("file_id", "page_id"), "file_id")
         return rows.withColumn("file_id", F.col("page_id"))
 
     league_matches = loadable(FIXTURES).where(F.col("comp") == F.col("league"))

@@ -68,10 +68,15 @@ def salvage_broken_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.salvaged_rows(read_spread(spark, data_dir, "site_pages"))
 
 
+def salvage_damaged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the same from the pages that were set aside as damaged."""
+    return pages.salvaged_rows(read_spread(spark, data_dir, "damaged_pages"))
+
+
 def run_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every team's tables as CSV, alone and combined, and report how each link fared.
 
     A page that is missing or has no table gets the status 'no_page' or 'no_tables' and is skipped.
     """
     root = run_folder(spark, "extract", out_dir)
-    return extract(read_spread(spark, data_dir, "site_pages"), root).drop("page_id", "fetched_at")
+    return extract(read_spread(spark, data_dir, "site_pages"), root)

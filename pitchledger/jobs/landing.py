@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.text import team_of_folder
 from pitchledger.kinds import ALL_TEAMS, GENERIC, PLAYER_STATS
-from pitchledger.plans import cleaning, files
-from pitchledger.runtime import checkpoint, run_folder
-from pitchledger.sources.csv_files import write_csv
+from pitchledger.operators.projection import union_by_name
+from pitchledger.plans import cleaning, files, open_columns
+from pitchledger.runtime import run_folder
+from pitchledger.sources import paths
+from pitchledger.sources.csv_files import written_as_csv
 from pitchledger.sources.tables import read_spread, read_table, table_path, write_table
 from pitchledger.stages import tiers
 
@@ -16,6 +18,15 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.bronze_files(read_spread(spark, data_dir, "team_files"))
 
 
+def _with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``team_files`` and any ``archive_files``, each row with its table's name as ``source``."""
+    archives = ["archive_files"] * paths.exists(spark, table_path(data_dir, "archive_files"))
+    return union_by_name(
+        read_spread(spark, data_dir, table).withColumn("source", F.lit(table))
+        for table in ("team_files", *archives)
+    )
+
+
 def scan_team_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered CSV files outside the tier folders, each with the kind its name gives."""
     return files.list_files(read_table(spark, data_dir, "team_files")).select(
@@ -70,9 +81,8 @@ def union_stats_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     own_files = _parsed(spark, data_dir).where(~F.col("combined"))
     rows = files.raw_rows(own_files, PLAYER_STATS)
     columns = (*cleaning.player_cleaner().columns, "team_url")
-    combined = checkpoint(rows.withColumnRenamed("team_name", "team").select(*columns))
-    write_csv(combined, f"{run_folder(spark, 'combined', out_dir)}/{ALL_TEAMS}_{PLAYER_STATS}.csv")
-    return combined
+    path = f"{run_folder(spark, 'combined', out_dir)}/{ALL_TEAMS}_{PLAYER_STATS}.csv"
+    return written_as_csv(rows.withColumnRenamed("team_name", "team").select(*columns), path)
 
 
 def clean_generic_files(
@@ -98,3 +108,29 @@ def run_tiers(
     deliveries = read_spread(spark, data_dir, "team_files")
     root = run_folder(spark, "tiers", out_dir)
     return tiers.build_tiers(deliveries, root, literal=literal).row_counts()
+
+
+def detect_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the one date format of each fixtures file, archived ones too, and read its dates in it.
+
+    It is the format that reads most of the file's records. Month-first wins when nothing tells.
+    """
+    return open_columns.fixture_dates(files.bronze_files(_with_archive(spark, data_dir)))
+
+
+def silver_all_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write SILVER with every column of each fixtures and player file, and none that it lacks."""
+    root = run_folder(spark, "tiers", out_dir)
+    silver = tiers.build_open_silver(_with_archive(spark, data_dir), root)
+    records = silver.select(*open_columns.SOURCE_LINE, "kind", "measures", "texts")
+    return open_columns.as_lists(records)
+
+
+def files_to_gold_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the files through the tiers into two combined CSV files, and read those back.
+
+    Each has every column that any file of its kind brings, and each fixture or player once.
+    """
+    root = run_folder(spark, "tiers", out_dir)
+    silver = tiers.build_open_silver(_with_archive(spark, data_dir), root)
+    return open_columns.as_lists(tiers.write_gold_csv(silver, root))

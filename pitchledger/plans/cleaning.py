@@ -1,6 +1,6 @@
 """SILVER and GOLD: typed rows, deduplicated within each file and then across files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,11 +48,13 @@ class Cleaner:
         """All rows, typed."""
         return self.type_key(raw).withColumns(self.typed_values())
 
-    def silver(self, raw: DataFrame, keep_all: Column | None = None) -> DataFrame:
-        """The first line per key of each file. Rows where ``keep_all`` holds are all kept."""
-        own_line = F.lit(0) if keep_all is None else F.when(keep_all, F.col("line_no"))
+    def silver(
+        self, raw: DataFrame, keep_all: Column | None = None, file: Sequence[str] = ("file_id",)
+    ) -> DataFrame:
+        """The first line per key of each ``file``. Rows where ``keep_all`` holds are all kept."""
+        own_line = F.lit(0) if keep_all is None else F.when(keep_all, F.struct(*LINE))
         keyed = self.type_key(raw).withColumn("_own_line", own_line)
-        kept = first_per_key(keyed, ["file_id", *self.silver_key, "_own_line"], ["line_no"])
+        kept = first_per_key(keyed, [*file, *self.silver_key, "_own_line"], LINE)
         return kept.drop("_own_line").withColumns(self.typed_values())
 
     def gold(self, raw: DataFrame) -> DataFrame:
@@ -60,9 +62,9 @@ class Cleaner:
         keyed = self.type_key(without_combined_folder(raw))
         return self.combine(keyed).withColumns(self.typed_values())
 
-    def combine(self, typed: DataFrame) -> DataFrame:
+    def combine(self, typed: DataFrame, order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
         """GOLD from rows that are typed already."""
-        return first_per_key(typed, self.gold_key, SOURCE_ORDER)
+        return first_per_key(typed, self.gold_key, order)
 
 
 def fixture_cleaner(literal: bool = False) -> Cleaner:

@@ -115,25 +115,37 @@ def header_map(bronze: DataFrame) -> DataFrame:
     )
 
 
-def raw_rows(bronze: DataFrame, kind: str, *further: str) -> DataFrame:
-    """The records of one kind, in the shape of ``raw_fixtures`` or ``raw_player_stats``.
-
-    Their cells, and any ``further`` ones, are bound by canonical name. An absent column is null,
-    and of several columns with one name the leftmost filled one counts.
-    """
-    headers = CELLS_BY_KIND[kind] | {name: name for name in further}
+def merge_namesakes(bronze: DataFrame) -> DataFrame:
+    """The files with the leftmost filled cell of each name in all columns of that name."""
     names = F.col("canonical_names")
     merged = F.transform(
         "records", lambda line: line.withField("cells", with_namesakes_merged(names, line.cells))
     )
-    files = bronze.where(F.col("kind") == kind).withColumns(
-        {
-            "records": F.when(names == F.array_distinct(names), F.col("records")).otherwise(merged),
-            "positions": F.transform(
-                F.lit(list(headers.values())), lambda name: position_of(names, name)
-            ),
-        }
+    all_differ = names == F.array_distinct(names)
+    return bronze.withColumn("records", F.when(all_differ, F.col("records")).otherwise(merged))
+
+
+def raw_rows(bronze: DataFrame, kind: str) -> DataFrame:
+    """The records of one kind, in the shape of ``raw_fixtures`` or ``raw_player_stats``.
+
+    Cells are bound by canonical name. An absent column is null, and of several columns with one
+    name the leftmost filled one counts. The map ``further`` has the file's other columns.
+    """
+    headers = CELLS_BY_KIND[kind]
+    known = F.lit(list(headers.values()))
+
+    def positions(names: Column | str) -> Column:
+        return F.transform(names, lambda name: position_of("canonical_names", name))
+
+    files = (
+        merge_namesakes(bronze.where(F.col("kind") == kind))
+        .withColumn("further_names", F.array_except("canonical_names", known))
+        .withColumns({"positions": positions(known), "further": positions("further_names")})
     )
     kept = (*FILE_LINEAGE, "combined", "reason")
     cells = [F.get("cells", F.get("positions", at)).alias(name) for at, name in enumerate(headers)]
-    return file_records(files, *kept, "positions").select(*kept, "line_no", *cells)
+    further = F.map_from_arrays(
+        "further_names", F.transform("further", lambda at: F.get("cells", at))
+    )
+    records = file_records(files, *kept, "positions", "further_names", "further")
+    return records.select(*kept, "line_no", *cells, further.alias("further"))

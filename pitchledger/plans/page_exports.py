@@ -1,78 +1,113 @@
-"""Extracted tables as CSV text: one file per team, and combined files aligned by column name."""
+"""Extracted tables as CSV files: one per team and kind, and combined ones aligned by name."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.csv_text import join_fields
 from pitchledger.functions.headers import position_of, unique_names
-from pitchledger.functions.text import team_slug
-from pitchledger.kinds import FIXTURES, PLAYER_STATS
+from pitchledger.functions.text import folder_label, team_slug
+from pitchledger.kinds import ALL_TEAMS, FIXTURES, PLAYER_STATS
+from pitchledger.operators.projection import computed_once
 from pitchledger.operators.skew import salted_join
 from pitchledger.plans.pages import LINK_COLUMNS, LINK_KEY
 
-COMBINED_FOLDERS = ("kind", "league", "season")
-TEAM_FOLDERS = (*COMBINED_FOLDERS, "slug")
+FILE_KEY = ("league", "season", "file_name")
+COMBINED_KEY = ("league", "season", "kind")
 TAGS = ("team_name", "team_url")
-ROWS_PER_COMBINED_FILE = 200_000
+ROWS_PER_PART = 200_000
+# File systems allow 255 bytes in a name, and a slug needs no escaping.
+LONGEST_FILE_NAME = 240
 
 
-def tagged(tables: DataFrame) -> DataFrame:
-    """Team tables with the link's team name and URL as two more columns."""
-    return tables.withColumns(
-        {
-            "column_names": unique_names(F.concat("column_names", F.lit(list(TAGS)))),
-            "rows": F.transform("rows", lambda cells: F.concat(cells, F.array(*TAGS))),
-        }
-    )
+def _file_name(stem: Column, ending: Column | str = ".csv") -> Column:
+    return F.concat(stem, F.lit("_"), "kind", F.lit(ending))
 
 
-def _csv_lines(rows: Column | str) -> Column:
-    return F.array_join(F.transform(rows, join_fields), "\n")
+def stored_as() -> Column:
+    """The folders that a file lies in: its key, with a stand-in for any part unfit for a path."""
+    fits = F.octet_length("file_name") <= LONGEST_FILE_NAME
+    name = F.when(fits, F.col("file_name")).otherwise(_file_name(folder_label("file_name")))
+    folders = (folder_label(label).alias(label) for label in ("league", "season"))
+    return F.struct(*folders, name.alias("file_name"))
 
 
-def team_files(tables: DataFrame) -> DataFrame:
-    """The ``csv_text`` of each tagged table, under its own header."""
-    return tables.select(
-        *COMBINED_FOLDERS,
-        team_slug("team_name").alias("slug"),
-        F.concat_ws("\n", join_fields("column_names"), _csv_lines("rows")).alias("csv_text"),
+def file_index(tables: DataFrame, keep_superseded: bool) -> DataFrame:
+    """The ``file_name`` of each link's table, and the fetch that it comes from.
+
+    Of several links that claim one name, the last on the newest competition page has it. The others
+    are left out or, with ``keep_superseded``, have their page and number before the ending.
+    """
+    link = ("comp_page_id", "link_no")
+    claims = tables.withColumn("slug", team_slug("team_name"))
+    winners = claims.groupBy(*COMBINED_KEY, "slug").agg(F.max(F.struct(*link)).alias("link"))
+    endings = winners.select("link.*", "kind", F.lit(".csv").alias("ending"))
+    named = claims.join(endings, [*link, "kind"], "left" if keep_superseded else "inner")
+    ending = F.coalesce("ending", F.format_string(".%d-%d.csv", *link))
+    return named.withColumn("file_name", _file_name(F.col("slug"), ending)).select(
+        *LINK_KEY, "kind", *FILE_KEY, "page_id", "fetched_at"
     )
 
 
-def combined_files(tables: DataFrame, rows_per_file: int = ROWS_PER_COMBINED_FILE) -> DataFrame:
-    """The ``csv_text`` of all tagged tables of a kind, league and season, under one header.
+def file_origins(index: DataFrame) -> DataFrame:
+    """The key of each file under ``stored_as``, with the fetch behind it unless it is combined."""
+    combined = index.select(*COMBINED_KEY, _file_name(F.lit(ALL_TEAMS)).alias("file_name"))
+    files = _own_files(index).unionByName(combined.distinct(), allowMissingColumns=True)
+    return files.select(stored_as().alias("stored_as"), *FILE_KEY, "page_id", "fetched_at")
 
-    A large league is dealt into as many files as keep each near ``rows_per_file``.
-    """
+
+def _own_files(named: DataFrame) -> DataFrame:
+    """A team that is called like the combined file has no other."""
+    return named.where(F.col("file_name") != _file_name(F.lit(ALL_TEAMS)))
+
+
+def _tagged(tables: DataFrame) -> DataFrame:
+    return tables.withColumns(
+        {
+            "column_names": unique_names(F.concat("column_names", F.lit(list(TAGS)))),
+            "rows": F.transform("rows", lambda cells: F.concat(cells, F.array(*TAGS))),
+        }
+    )
+
+
+def _combined(tables: DataFrame, rows_per_part: int) -> DataFrame:
+    """Each table again, under the ``header`` that covers its kind, league and season."""
     columns = (
         tables.select(
-            *COMBINED_FOLDERS,
+            *COMBINED_KEY,
             F.size("rows").alias("rows"),
             F.posexplode("column_names").alias("position", "name"),
         )
-        .groupBy(*COMBINED_FOLDERS, "name")
+        .groupBy(*COMBINED_KEY, "name")
         .agg(F.max("position").alias("position"), F.sum("rows").alias("rows"))
     )
-    layouts = columns.groupBy(*COMBINED_FOLDERS).agg(
+    layouts = columns.groupBy(*COMBINED_KEY).agg(
         F.sort_array(F.collect_list(F.struct("position", "name")))["name"].alias("header"),
-        F.ceil(F.max("rows") / rows_per_file).alias("files"),
+        F.ceil(F.max("rows") / rows_per_part).alias("parts"),
     )
     sources = F.transform("header", lambda name: position_of("column_names", name))
     aligned = F.transform("rows", lambda cells: F.transform("sources", lambda at: F.get(cells, at)))
-    bodies = (
-        salted_join(tables, layouts, COMBINED_FOLDERS, LINK_KEY)
-        .withColumn("sources", F.explode(F.array(sources)))
-        .withColumn("file_no", F.pmod(F.xxhash64(*LINK_KEY), "files"))
-        .groupBy(*COMBINED_FOLDERS, "file_no", "header")
-        .agg(F.sort_array(F.collect_list(_csv_lines(aligned))).alias("bodies"))
-    )
-    return bodies.select(
-        *COMBINED_FOLDERS, F.concat_ws("\n", join_fields("header"), "bodies").alias("csv_text")
+    laid_out = salted_join(tables, layouts, COMBINED_KEY, LINK_KEY).withColumn("sources", sources)
+    return computed_once(laid_out, "sources").withColumns(
+        {"rows": aligned, "file_name": _file_name(F.lit(ALL_TEAMS))}
     )
 
 
+def file_sections(
+    tables: DataFrame, index: DataFrame, rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """What ``write_csv_files`` takes: every indexed table in its own file and in a combined one.
+
+    Rows get their link's team name and URL as two more columns.
+    """
+    names = index.select(*LINK_KEY, "kind", "file_name", F.col("file_name").alias("section"))
+    named = _tagged(tables.join(names, [*LINK_KEY, "kind"]))
+    own = _own_files(named).withColumns({"header": F.col("column_names"), "parts": F.lit(1)})
+    sections = own.unionByName(_combined(named, rows_per_part), allowMissingColumns=True)
+    placed = sections.withColumn("stored_as", stored_as())
+    return placed.select("stored_as.*", "header", "parts", "section", "rows")
+
+
 def link_report(followed: DataFrame) -> DataFrame:
-    """For each link: its slug, how its page fared, the rows of each kind, and the fetch used."""
+    """For each link: its slug, how its page fared, and its rows of each kind."""
 
     def rows_of(kind: str) -> Column:
         table = F.get(F.filter("chosen", lambda table: table.kind == kind), 0)
@@ -84,6 +119,4 @@ def link_report(followed: DataFrame) -> DataFrame:
         "status",
         rows_of(PLAYER_STATS).alias("stats_rows"),
         rows_of(FIXTURES).alias("fixture_rows"),
-        "page_id",
-        "fetched_at",
     )

@@ -3,11 +3,12 @@
 Players and teams are grouped by name, so a club's seasons and competitions add up, and a player
 who moved appears once for each club. Ties are broken by name.
 
-Rows are summed by id before they are joined to names, so the joins carry sums, and
-an id with any number of rows does not weigh on one task.
+Results are summed by team id before they are joined to names, so the joins carry sums. A player has
+about one stats row, so those are joined as they are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pitchledger.functions.bit_sets import bit_of, members, word_of
 from pitchledger.functions.scoring import DRAW, LOSS, WIN, YELLOWS_PER_RED, points, totals
 from pitchledger.operators.ranking import all_greatest_per_key, first_per_key
+from pitchledger.runtime import cached
 from pitchledger.sources.model import Model
 from pitchledger.sources.schemas import PLAYER_MEASURES
 
@@ -137,9 +139,9 @@ class Dashboard:
 
     @cached_property
     def stats(self) -> DataFrame:
-        """The summed stats of each selected player id, with the player and the team."""
+        """The stats rows of the selected players, with the player and the team."""
         players = self._players.join(self._teams, "team_id")
-        return stats_per_player(self.model).join(players, "player_id")
+        return self.model.player_stats.join(players, "player_id")
 
     @cached_property
     def player_totals(self) -> DataFrame:
@@ -164,6 +166,13 @@ class Dashboard:
         per_id = self._results.groupBy("team_id").agg(*totals(*GOALS))
         return per_id.join(self._teams, "team_id").groupBy("team").agg(*totals(*GOALS))
 
+    @contextmanager
+    def sharing_totals(self) -> Iterator[None]:
+        """Inside the block, the joins and totals that reports have in common are computed once."""
+        self._team_goals = self.team_totals.select("team", *GOALS)
+        with cached(self.player_totals), cached(self.team_totals):
+            yield
+
     def _top_players(self, *measures: Column | str, by: str) -> DataFrame:
         players = self.player_totals.select("player", "team", *measures)
         return players.orderBy(F.desc(by), "player", "team").limit(self.selection.top_n)

@@ -1,15 +1,17 @@
 """CSV on disk: headed UTF-8 files whose cells come back exactly as they were written."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchledger.functions.text import folder_label
-from pitchledger.operators.skew import ROWS_PER_TASK, in_ranges
+from pitchledger.functions.text import folder_label, null_if_empty
+from pitchledger.operators.skew import ROWS_PER_TASK, in_ranges, shuffle_partitions
+from pitchledger.runtime import materialize
 from pitchledger.sources import paths
-from pitchledger.sources.tables import empty_table
+from pitchledger.sources.paths import NO_CHECKSUM_FILES
 
 # By default Spark escapes quotes with a backslash, trims what it writes, and rewrites the line
 # breaks inside quoted cells.
@@ -22,11 +24,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 RECORDS_PER_FILE = 1_000_000
-# On a mounted disk Hadoop would put a hidden checksum file beside each of the many small files.
-NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# The end of a path that names a part of a file, and the start of one up to its league and season.
+_PART = r"(?<=\.csv)/part-[^/]*\z"
+_LABELS = r"\A(?:.*/)?(?:league|season)=[^/]*/"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -58,46 +58,70 @@ def replace_csv_folders(lines: DataFrame, root: str, *by: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of all CSV files under ``path``, which share ``schema``."""
     reader = spark.read.options(**DIALECT, multiLine=True, recursiveFileLookup=True)
-    return reader.schema(schema).csv(path)
+    # With a name for null that no cell has, an empty field is null and a quoted one stays empty.
+    return reader.schema(schema).csv(path, nullValue=uuid.uuid4().hex)
 
 
-def write_csv_texts(files: DataFrame, root: str, *by: str) -> None:
-    """Replace ``root`` by one file per ``csv_text``, in a folder per value of ``by``.
+def written_as_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Do ``write_csv``, and return the rows as read from there."""
+    write_csv(rows, path)
+    return read_csv(rows.sparkSession, path, rows.schema)
 
-    This is for files that differ in their headers, which one CSV writer cannot produce.
-    """
-    folders = folder_columns(*by)
-    (
-        files.withColumns(folders)
-        .select(*folders, "csv_text")
-        .write.mode("overwrite")
-        .options(**NO_CHECKSUM_FILES, maxRecordsPerFile=1, partitionOverwriteMode="static")
-        .partitionBy(*folders)
-        .text(root)
-    )
 
+def write_csv_files(sections: DataFrame, root: str, *by: str) -> None:
+    """Replace ``root`` by files that differ in their headers, each a folder named after ``by``.
 
-def read_csv_texts(spark: SparkSession, root: str, *by: str) -> DataFrame:
-    """The files of ``write_csv_texts``: ``csv_text`` and the folder columns."""
-    schema = ", ".join(f"{name} string" for name in ("csv_text", *folder_columns(*by)))
-    if not any("=" in name for name in paths.entries(spark, root)):
-        return empty_table(spark, StructType.fromDDL(schema))
-    return spark.read.schema(schema).text(root, wholetext=True)
+    A row of ``sections`` has its file's ``header``, the number of ``parts`` to deal that file into,
+    and some ``rows``. They stay together, and within a part they are in the order of ``section``.
+
+    A CSV writer needs a fixed number of columns and nothing else. So a header is written as the
+    first line of its part, and one job writes all files of the same width.
+    """
+    tasks = shuffle_partitions(sections)
+    turn = F.hash(*by).cast("long") + F.pmod(F.hash("section"), "parts")
+    placed = {"task": F.pmod(turn, F.lit(tasks)).cast("int"), "width": F.size("header")}
+    staged = materialize(sections.withColumns(placed), "width")
+    clearing = staged.select(*by, "section").limit(0).write.mode("overwrite").partitionBy(*by)
+    clearing.option("partitionOverwriteMode", "static").csv(root)
+    for (width,) in staged.select("width").distinct().collect():
+        alike = staged.where(F.col("width") == width)
+        headers = alike.select(*by, "task", F.col("header").alias("cells")).distinct()
+        bodies = alike.select(*by, "task", "section", F.posexplode("rows").alias("row", "cells"))
+        (
+            headers.unionByName(bodies, allowMissingColumns=True)
+            .repartitionById(tasks, "task")
+            .sortWithinPartitions(*by, F.asc_nulls_first("section"), "row")
+            .select(*by, *(F.get("cells", at).alias(f"cell_{at}") for at in range(width)))
+            .write.mode("append")
+            .options(**DIALECT, **NO_CHECKSUM_FILES, maxRecordsPerFile=0)
+            .partitionBy(*by)
+            .csv(root, header=False)
+        )
+
+
+def _label(path: Column, name: str) -> Column:
+    """The value in a path's folder ``name=value``, as it was before Spark escaped it."""
+    escaped = null_if_empty(F.regexp_extract(path, rf"(?:\A|/){name}=([^/]*)", 1))
+    return F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
 def read_team_folders(spark: SparkSession, root: str) -> DataFrame:
     """A row per CSV file under ``root``, with its ``path`` and its whole ``csv_text``.
 
-    Files may lie in one folder per team or directly in ``root``, where their ``folder`` is null. A
-    file counts as scraped when it was last changed. Text that isn't UTF-8 is null.
+    Files may lie in one folder per team or in a flat one, where their ``folder`` is null. Each part
+    of a folder whose name ends in '.csv' is a file of that name. ``league`` and ``season`` come
+    from folders such as 'season=2024-2025', and are null without them. A file counts as scraped
+    when it was last changed. Text that isn't UTF-8 is null.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
     below_root = F.substr("path", F.lit(len(paths.qualified(spark, root).rstrip("/")) + 2))
-    steps = F.split(below_root, "/")
+    steps = F.split(F.regexp_replace(below_root, f"{_LABELS}|{_PART}", ""), "/")
+    name = F.element_at(steps, -1)
     return reader.load(root, pathGlobFilter="*.csv").select(
         "path",
+        *(_label(F.col("path"), label).alias(label) for label in ("league", "season")),
         F.when(F.size(steps) > 1, steps[0]).alias("folder"),
-        F.element_at(steps, -1).alias("file_name"),
+        F.coalesce(_label(name, "file_name"), name).alias("file_name"),
         F.col("modificationTime").alias("scraped_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
     )

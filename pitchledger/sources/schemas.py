@@ -127,18 +127,30 @@ MODEL_SCHEMAS = {
     ),
 }
 
+_PAGES = _schema(page_id=ID, url=TEXT, league=TEXT, season=TEXT, fetched_at=INSTANT, html=TEXT)
+_FILES = _schema(
+    file_id=ID,
+    league=TEXT,
+    season=TEXT,
+    folder=TEXT,
+    file_name=TEXT,
+    scraped_at=INSTANT,
+    csv_text=TEXT,
+)
+
 SCHEMAS = {
-    "site_pages": _schema(
-        page_id=ID, url=TEXT, league=TEXT, season=TEXT, fetched_at=INSTANT, html=TEXT
-    ),
-    "team_files": _schema(
-        file_id=ID,
+    "site_pages": _PAGES,
+    "damaged_pages": _PAGES,
+    "team_files": _FILES,
+    "archive_files": _FILES,
+    "reserve_matches": _schema(
+        match_id=ID,
         league=TEXT,
         season=TEXT,
-        folder=TEXT,
-        file_name=TEXT,
-        scraped_at=INSTANT,
-        csv_text=TEXT,
+        match_date=DateType(),
+        **dict.fromkeys(("home_team", "away_team", "home_formation", "away_formation"), TEXT),
+        home_goals=INT,
+        away_goals=INT,
     ),
     "raw_fixtures": _raw_schema(FIXTURE_CELLS),
     "raw_player_stats": _raw_schema(PLAYER_CELLS),

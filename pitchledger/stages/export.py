@@ -1,17 +1,16 @@
 """The dashboard's ten reports as ordered CSV."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.functions.headers import position_of
-from pitchledger.plans.files import file_records, parse_csv
+from pitchledger.operators.projection import union_by_name
 from pitchledger.plans.reports import EVERYTHING, Dashboard, Selection
 from pitchledger.runtime import concurrently
-from pitchledger.sources.csv_files import write_csv
+from pitchledger.sources.csv_files import written_as_csv
 from pitchledger.sources.model import Model
 
 
@@ -38,50 +37,44 @@ EXPORTS = {
 }
 
 
-def export_reports(model: Model, root: str, selection: Selection = EVERYTHING) -> None:
-    """Replace each report's CSV folder under ``root``. Its part files are in report order.
+def export_reports(
+    model: Model, root: str, selection: Selection = EVERYTHING
+) -> dict[str, DataFrame]:
+    """Replace each report's CSV folder under ``root``, and return the reports as read from there.
 
-    The joins and totals that several reports have in common are computed once.
+    A folder's part files are in report order.
     """
     dashboard = Dashboard(model, selection)
-    shared = [dashboard.player_totals.persist(), dashboard.team_totals.persist()]
 
-    def export(file_name: str) -> None:
-        write_csv(EXPORTS[file_name].report(dashboard), f"{root}/{file_name}")
+    def export(file_name: str) -> DataFrame:
+        return written_as_csv(EXPORTS[file_name].report(dashboard), f"{root}/{file_name}")
 
-    try:
-        concurrently(model.teams.sparkSession, [partial(export, name) for name in EXPORTS])
-    finally:
-        for totals in shared:
-            totals.unpersist()
+    with dashboard.sharing_totals():
+        exports = [partial(export, file_name) for file_name in EXPORTS]
+        return dict(zip(EXPORTS, concurrently(model.teams.sparkSession, exports), strict=True))
 
 
-def read_exports(spark: SparkSession, root: str) -> DataFrame:
+def numbered_records(exported: Mapping[str, DataFrame]) -> DataFrame:
     """Every exported record: its report, its place there, and its team, detail and measure."""
-    parts = spark.read.text([f"{root}/{name}" for name in EXPORTS], wholetext=True).select(
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("file_name"),
-        F.col("_metadata.file_name").alias("part"),
-        F.col("value").alias("csv_text"),
-    )
-    records = file_records(parse_csv(parts), "file_name", "part", "column_names")
-    in_order = Window.partitionBy("file_name").orderBy("part")
-    offsets = (
-        records.groupBy("file_name", "part")
-        .count()
-        .withColumn("rows_before", F.sum("count").over(in_order) - F.col("count"))
-    )
 
-    def text(name: Column | str) -> Column:
-        cell = F.coalesce(F.get("cells", position_of("column_names", name)), F.lit(""))
-        return F.when(F.array_contains("column_names", name), cell)
-
-    measures = F.map_from_arrays(
-        F.lit(list(EXPORTS)), F.lit([export.measure for export in EXPORTS.values()])
-    )
-    return records.join(offsets, ["file_name", "part"]).select(
-        "file_name",
-        (F.col("rows_before") + F.col("line_no")).alias("row_no"),
-        text("team").alias("team"),
-        F.coalesce(text("player"), text("nationality")).alias("detail"),
-        text(measures[F.col("file_name")]).cast("double").alias("measure"),
+    def records_of(file_name: str, report: DataFrame) -> DataFrame:
+        details = [name for name in ("player", "nationality") if name in report.columns]
+        return report.select(
+            F.lit(file_name).alias("file_name"),
+            F.col("_metadata.file_name").alias("part"),
+            # One task reads a part from start to end, so this rises along it.
+            F.monotonically_increasing_id().alias("line"),
+            "team",
+            F.coalesce(*details, F.lit(None).cast("string")).alias("detail"),
+            F.col(EXPORTS[file_name].measure).cast("double").alias("measure"),
+        )
+
+    records = union_by_name(records_of(*export) for export in exported.items())
+    part = ["file_name", "part"]
+    parts_so_far = Window.partitionBy("file_name").orderBy("part")
+    rows_before = F.sum("count").over(parts_so_far) - F.col("count")
+    offsets = records.groupBy(*part).count().select(*part, rows_before.alias("rows_before"))
+    row_no = F.col("rows_before") + F.row_number().over(Window.partitionBy(*part).orderBy("line"))
+    return records.join(offsets, part).select(
+        "file_name", row_no.alias("row_no"), "team", "detail", "measure"
     )

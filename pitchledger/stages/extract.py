@@ -1,74 +1,48 @@
 """Stored pages to CSV files per team and per league."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchledger.functions.csv_text import split_fields, split_records
-from pitchledger.kinds import ALL_TEAMS, FIXTURES, PLAYER_STATS
 from pitchledger.operators.merge import serial_number
-from pitchledger.operators.projection import computed_once
-from pitchledger.operators.skew import in_ranges
 from pitchledger.plans import page_exports
-from pitchledger.plans.page_exports import COMBINED_FOLDERS, TAGS, TEAM_FOLDERS
+from pitchledger.plans.page_exports import FILE_KEY
 from pitchledger.plans.pages import DEFAULT_SITE, Site, follow_links, team_links, team_tables
-from pitchledger.runtime import checkpoint, concurrently
-from pitchledger.sources.csv_files import folder_columns, read_csv_texts, write_csv_texts
+from pitchledger.runtime import checkpoint, materialize, side_by_side
+from pitchledger.sources.csv_files import read_team_folders, write_csv_files
 from pitchledger.sources.tables import table_path, write_table
 
 
-def extract(pages: DataFrame, root: str, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Replace ``teams``, ``all_teams`` and the ``links`` report under ``root``; return the report.
+def extract(
+    pages: DataFrame, root: str, site: Site = DEFAULT_SITE, keep_superseded: bool = True
+) -> DataFrame:
+    """Replace ``files``, their ``origins`` and the ``links`` report under ``root``; return that.
 
     Every linked page is read once. One that is missing or has no table shows in the report's
-    ``status`` and holds up no other.
+    ``status`` and holds up no other. For ``keep_superseded``, see ``page_exports.file_index``.
     """
-    links = checkpoint(in_ranges(team_links(pages, site), "league", "season", "team_url"))
-    followed = checkpoint(follow_links(pages, links, site))
-    tables = page_exports.tagged(team_tables(followed))
-    report, *_ = concurrently(
-        pages.sparkSession,
-        [
-            lambda: write_table(page_exports.link_report(followed), table_path(root, "links")),
-            lambda: write_csv_texts(
-                page_exports.team_files(tables), f"{root}/teams", *TEAM_FOLDERS
-            ),
-            lambda: write_csv_texts(
-                page_exports.combined_files(tables), f"{root}/{ALL_TEAMS}", *COMBINED_FOLDERS
-            ),
-        ],
-    )
-    return report
+    followed = checkpoint(follow_links(pages, materialize(team_links(pages, site)), site))
+    tables = team_tables(followed)
+    with side_by_side(pages.sparkSession) as start:
+        report = start(write_table, page_exports.link_report(followed), table_path(root, "links"))
+        index = materialize(page_exports.file_index(tables, keep_superseded))
+        start(write_table, page_exports.file_origins(index), table_path(root, "origins"))
+        write_csv_files(page_exports.file_sections(tables, index), f"{root}/files", *FILE_KEY)
+    return report.result()
 
 
-def extracted_deliveries(links: DataFrame, root: str) -> DataFrame:
-    """The team files under ``root`` as a ``team_files`` table, plus the ``page_id`` of each.
+def extracted_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """What ``extract`` wrote as a ``team_files`` table with a row per part, plus ``page_id``.
 
-    A file counts as scraped when its page was fetched. Its last two cells, the team's name and
-    URL, lead to that page in the ``links`` report.
+    A team's file counts as scraped when its page was fetched. A combined one has no page.
     """
-    files = (
-        read_csv_texts(links.sparkSession, f"{root}/teams", *TEAM_FOLDERS)
-        .withColumn("last_record", F.element_at(split_records("csv_text"), -1))
-        .withColumn("tags", F.slice(split_fields(F.col("last_record")), -len(TAGS), len(TAGS)))
-    )
-    folders = folder_columns(*COMBINED_FOLDERS)
-    origins = (
-        links.select("league", "season", F.array(*TAGS).alias("tags"), "page_id", "fetched_at")
-        .distinct()
-        .withColumn("kind", F.explode(F.lit([PLAYER_STATS, FIXTURES])))
-        .withColumns({**folders, "file_id": serial_number([*COMBINED_FOLDERS, "tags"])})
-    )
-    return (
-        computed_once(files, "tags")
-        .join(origins, [*folders, "tags"])
-        .select(
-            "file_id",
-            "league",
-            "season",
-            F.lit(None).cast("string").alias("folder"),
-            F.concat("kind", F.lit(".csv")).alias("file_name"),
-            F.col("fetched_at").alias("scraped_at"),
-            "csv_text",
-            "page_id",
-        )
+    found = read_team_folders(spark, f"{root}/files").withColumn("stored_as", F.struct(*FILE_KEY))
+    origins = spark.read.parquet(table_path(root, "origins"))
+    traced = found.drop(*FILE_KEY).join(origins, "stored_as", "left")
+    return traced.select(
+        serial_number(["path"]).alias("file_id"),
+        *(F.coalesce(name, f"stored_as.{name}").alias(name) for name in FILE_KEY),
+        "folder",
+        F.coalesce("fetched_at", "scraped_at").alias("scraped_at"),
+        "csv_text",
+        "page_id",
     )

@@ -14,19 +14,28 @@ TABLE = "team_files"
 DELIVERY = ("league", "season", "folder", "file_name", "scraped_at")
 
 
-def ingest(spark: SparkSession, root: str, data_dir: str, league: str, season: str) -> DataFrame:
+def ingest(
+    spark: SparkSession,
+    root: str,
+    data_dir: str,
+    league: str | None = None,
+    season: str | None = None,
+) -> DataFrame:
     """Add the files under ``root`` to the table in ``data_dir``, and return all of that table.
 
-    A file that is there already is added again only if it has changed since.
+    A file that is there already is added again only if it has changed since. ``league`` and
+    ``season`` may be left out where the folders name them, as those of an extraction do.
     """
     path = table_path(data_dir, TABLE)
     exists = paths.exists(spark, path)
     known = read_table(spark, data_dir, TABLE) if exists else empty_table(spark, SCHEMAS[TABLE])
     (highest,) = known.agg(or_zero(F.max("file_id"))).first()
     delivery = F.struct(*DELIVERY).alias("delivery")
-    found = read_team_folders(spark, root).withColumns(
-        {"league": F.lit(league), "season": F.lit(season)}
-    )
+    labels = {
+        name: F.coalesce(F.lit(given), name, F.raise_error(f"Name the {name} of these files."))
+        for name, given in (("league", league), ("season", season))
+    }
+    found = read_team_folders(spark, root).withColumns(labels)
     new = found.select("*", delivery).join(known.select(delivery), "delivery", "left_anti")
     numbered = new.withColumn("file_id", highest + serial_number(["path"]))
     numbered.select(*known.columns).write.mode("append").parquet(path)

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pitchledger.functions.cells import as_number, or_zero
 from pitchledger.kinds import FIXTURES, GENERIC, KINDS, PLAYER_STATS
 from pitchledger.operators.projection import union_by_name
+from pitchledger.plans import open_columns
 from pitchledger.plans.cleaning import Cleaner, clean_generic, fixture_cleaner, player_cleaner
-from pitchledger.plans.files import FILE_LINEAGE, bronze_files, raw_rows, record_count
+from pitchledger.plans.files import bronze_files, raw_rows, record_count
 from pitchledger.plans.scraped import verdict
 from pitchledger.runtime import concurrently
 from pitchledger.sources import paths
+from pitchledger.sources.csv_files import written_as_csv
 from pitchledger.sources.schemas import OPTIONAL_PLAYER_NUMBERS
 from pitchledger.sources.tables import table_path, write_table
 
@@ -54,7 +56,7 @@ class Tiers:
         """The SILVER rows of one kind that come from a team's own, accepted files."""
         return self.silver[kind].where(F.col("accepted") & ~F.col("combined"))
 
-    def row_counts(self) -> DataFrame:
+    def row_counts(self, *lineage: str) -> DataFrame:
         """Each file's status and its rows in each tier. The differences are removed duplicates."""
         tiers = {"silver_rows": self.silver, "gold_rows": self.gold}
         rows = union_by_name(
@@ -65,6 +67,7 @@ class Tiers:
         counts = rows.groupBy("file_id").agg(*(F.count(tier).alias(tier) for tier in tiers))
         files = self.bronze.select(
             "file_id",
+            *lineage,
             "kind",
             F.coalesce("reason", F.lit("ok")).alias("status"),
             record_count().alias("bronze_rows"),
@@ -72,31 +75,50 @@ class Tiers:
         return files.join(counts, "file_id", "left").fillna(0)
 
 
+def _write_quarantine(bronze: DataFrame, root: str) -> None:
+    rejected = bronze.where(F.isnotnull("reason")).drop(
+        "column_names", "canonical_names", "records"
+    )
+    write_table(rejected, table_path(root, "quarantine"))
+
+
+def _with_optional_measures(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Type those of the ``further`` columns that are measures. One that a file lacks is null."""
+    further = F.col("further")
+    typed = {
+        name: F.when(F.map_contains_key(further, name), or_zero(as_number(further[name])))
+        for name in measures
+    }
+    rest = F.map_filter(further, lambda name, _: ~name.isin(*measures))
+    return rows.withColumns({**typed, "further": rest})
+
+
 def build_tiers(
-    deliveries: DataFrame, root: str, kinds: Sequence[str] = KINDS, literal: bool = False
+    deliveries: DataFrame,
+    root: str,
+    kinds: Sequence[str] = KINDS,
+    literal: bool = False,
+    file_order: Sequence[str] = ("scraped_at", "file_id"),
 ) -> Tiers:
     """Rebuild the tiers under ``root`` from files of these ``kinds``, each from the one before.
 
     Every table is replaced whole, so a rerun after a stop leaves nothing partial or doubled.
-    Rejected files go to ``quarantine`` with their text and reason.
+    Rejected files go to ``quarantine`` with their text and reason. Deliveries that are equal in
+    ``file_order`` are parts of one file, and GOLD prefers the earlier file.
     """
     wanted = bronze_files(deliveries).where(F.col("kind").isin(*kinds))
     bronze = write_table(wanted, f"{root}/BRONZE", "kind")
     tiers = Tiers(bronze, silver={}, gold={})
 
-    def quarantine() -> None:
-        rejected = bronze.where(F.isnotnull("reason"))
-        kept = rejected.select(*FILE_LINEAGE, "kind", "reason", "csv_text")
-        write_table(kept, table_path(root, "quarantine"))
-
     def refine(cleaner: Cleaner, *optional: str) -> None:
-        kind, columns = cleaner.kind, (*cleaner.columns, *optional, "scraped_at")
-        numbers = {name: or_zero(as_number(name)) for name in optional}
-        raw = raw_rows(bronze, kind, *optional).withColumns(numbers)
-        cleaned = cleaner.silver(raw, keep_all=F.isnotnull("reason"))
-        silver = cleaned.select(*columns, "combined", F.isnull("reason").alias("accepted"))
+        kind = cleaner.kind
+        columns = (*cleaner.columns, *optional, "further", "file_name", "scraped_at")
+        cleaned = cleaner.silver(raw_rows(bronze, kind), F.isnotnull("reason"), file_order)
+        silver = _with_optional_measures(cleaned, optional).select(
+            *columns, "combined", F.isnull("reason").alias("accepted")
+        )
         tiers.silver[kind] = write_table(silver, table_path(f"{root}/SILVER", kind))
-        gold = cleaner.combine(tiers.loadable(kind).select(*columns))
+        gold = cleaner.combine(tiers.loadable(kind).select(*columns), (*file_order, "line_no"))
         tiers.gold[kind] = write_table(gold, table_path(f"{root}/GOLD", f"all_{kind}"))
 
     def refine_generic() -> None:
@@ -108,5 +130,31 @@ def build_tiers(
         PLAYER_STATS: partial(refine, player_cleaner(), *OPTIONAL_PLAYER_NUMBERS),
         GENERIC: refine_generic,
     }
+    quarantine = partial(_write_quarantine, bronze, root)
     concurrently(deliveries.sparkSession, [*(refiners[kind] for kind in kinds), quarantine])
     return tiers
+
+
+def build_open_silver(deliveries: DataFrame, root: str) -> DataFrame:
+    """Rebuild BRONZE, the quarantine and a SILVER of ``open_columns`` records; return the last.
+
+    Each delivery names its ``source``, within which its ``file_id`` is unique.
+    """
+    bronze = write_table(bronze_files(deliveries), f"{root}/BRONZE", "kind")
+    records, path = open_columns.silver(bronze), table_path(f"{root}/SILVER", "all_columns")
+    writes = [partial(write_table, records, path, "kind"), partial(_write_quarantine, bronze, root)]
+    return concurrently(deliveries.sparkSession, writes)[0]
+
+
+def write_gold_csv(silver: DataFrame, root: str) -> DataFrame:
+    """Replace each kind's combined CSV from an open SILVER, and return its records as read back."""
+
+    def combine(kind: str) -> DataFrame:
+        candidates = open_columns.gold_candidates(silver, kind)
+        columns = open_columns.columns_of(candidates)
+        table = open_columns.gold(candidates, kind, columns)
+        written = written_as_csv(table, f"{root}/GOLD/all_{kind}.csv")
+        return open_columns.gold_records(written, kind, columns)
+
+    kinds = [partial(combine, kind) for kind in (FIXTURES, PLAYER_STATS)]
+    return union_by_name(concurrently(silver.sparkSession, kinds))

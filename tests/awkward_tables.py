@@ -127,6 +127,19 @@ class _Maker(random.Random):
             text = self.csv_text(layouts[name], scrape["league"])
             yield (file_id, *scrape.values(), self.folder(), name, self.moment(), text)
 
+    def archive_files(self):
+        dates = ["07/08/2021", "17/8/2021", "8/17/2021", "2021/08/07", "7.8.2021", "31 Feb 2021"]
+        dates += ["7 AUG 2021", "Aug 7, 2021", "0000-01-01", "2021-8-7", " 13.8.2021"]
+        for file_id, *described, text in self.team_files():
+            for day in DATES:
+                text = text and text.replace(day, self.choice(dates))
+            for header in ("Venue", "Nation"):
+                text = (
+                    text
+                    and text.replace(header, self.choice([header, "Season", "No.", "xG", "`€`"]))
+                )
+            yield (file_id, *described, text)
+
     def table(self, header, rows):
         body = "".join(f"<tr>{row}</tr>\n" for row in rows)
         foot = "<tfoot><tr><td>1,234</td></tr></tfoot>"
@@ -236,4 +249,5 @@ def awkward_tables(seed):
         "site_pages": list(maker.site_pages()),
         "report_requests": list(maker.report_requests()),
         **maker.model(),
+        "archive_files": list(maker.archive_files()),
     }

@@ -76,8 +76,11 @@ class File(SimpleNamespace):
         filled = (cell for name, cell in zip(self.names, cells) if name == wanted and cell)
         return next(filled, None)
 
+    def team(self, cells):
+        return text(self.get(cells, "team")) or (text(self.folder) or "").replace("_", " ") or None
+
     def key(self, cells):
-        team = text(self.get(cells, "team")) or (text(self.folder) or "").replace("_", " ") or None
+        team = self.team(cells)
         if self.kind == "scores_fixtures":
             return day(self.get(cells, "date")), team, self.get(cells, "opponent")
         return self.league, self.season, team, text(self.get(cells, "player"))
@@ -94,8 +97,8 @@ class File(SimpleNamespace):
 
 
 @cache
-def listed(data_dir):
-    rows = stored_rows(data_dir, "team_files")
+def listed(data_dir, table="team_files"):
+    rows = stored_rows(data_dir, table)
     rows.sort(key=lambda row: (row["scraped_at"], row["file_id"]))
     return [
         File(row)

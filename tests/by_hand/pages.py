@@ -1,9 +1,12 @@
+import csv
+import io
 import re
 from collections import defaultdict
 from functools import cache
 from html.parser import HTMLParser
 from types import SimpleNamespace
 
+from tests.by_hand import files
 from tests.by_hand.cells import day, firsts, goals, text
 from tests.support import stored_rows
 
@@ -165,14 +168,49 @@ def extract_team_tables(pages):
                 yield comp_page_id, url, kind, row_no, *tags, page.page_id, names, cells
 
 
+def _slug(name):
+    return re.sub(r"[^\w -]", "", name).strip().replace(" ", "_")
+
+
 def run_extract(pages):
     for *link, _ in extract_team_links(pages):
         page = _latest(pages).get(link[1])
-        slug = re.sub(r"[^\w -]", "", link[4]).strip().replace(" ", "_")
         missing = not page or page.html is None
         status = "no_page" if missing else "ok" if page.tables else "no_tables"
         sizes = {kind: len(rows) for kind, _, _, rows in _chosen(page)}
-        yield *link, slug, status, *(sizes.get(kind, 0) for kind in KINDS)
+        yield *link, _slug(link[4]), status, *(sizes.get(kind, 0) for kind in KINDS)
+
+
+def _csv_text(rows):
+    out = io.StringIO()
+    writer = csv.DictWriter(out, list({name: None for row in rows for name in row}))
+    writer.writeheader()
+    writer.writerows(rows)
+    return out.getvalue()
+
+
+def pages_to_tiers(pages):
+    link_numbers = {link[:2]: link[5] for link in extract_team_links(pages)}
+    claims, written = defaultdict(lambda: defaultdict(list)), defaultdict(list)
+    for page, url, kind, _, *edition, team, _, names, cells in extract_team_tables(pages):
+        row = dict(zip(names, cells)) | {"team_name": team, "team_url": url}
+        claims[*edition, _slug(team), kind][page, link_numbers[page, url]].append(row)
+    for (*edition, slug, kind), links in claims.items():
+        for stem in (slug, "all_teams"):
+            written[*edition, f"{stem}_{kind}.csv"] += links[max(links)]
+    listed = [
+        files.File(
+            dict(
+                zip(("league", "season", "file_name"), key),
+                file_id=at,
+                folder=None,
+                csv_text=_csv_text(rows),
+            )
+        )
+        for at, (key, rows) in enumerate(sorted(written.items()))
+    ]
+    for file, (_, kind, *counts) in zip(listed, files.run_tiers(listed)):
+        yield file.league, file.season, file.file_name, kind, file.combined, *counts
 
 
 def pages_to_league_table(pages):

@@ -11,12 +11,13 @@ from pitchledger.jobs import quality
 from pitchledger.jobs.shared_sql import FIXTURE_ROWS, PLAYER_ROWS
 from pitchledger.plans import tactics
 from tests import mini_league
-from tests.by_hand import files, pages
+from tests.by_hand import files, open_files, pages
 from tests.by_hand.cells import edits, fold
 from tests.support import assert_rows, frame
 
 PAGE_JOBS = [name for name in JOBS if hasattr(pages, name)]
 FILE_JOBS = [name for name in JOBS if hasattr(files, name)]
+OPEN_FILE_JOBS = [name for name in JOBS if hasattr(open_files, name)]
 
 
 @pytest.mark.parametrize("job_name", PAGE_JOBS)
@@ -31,6 +32,12 @@ def test_file_job(data_dir, job_result, job_name):
     assert_rows(rows, getattr(files, job_name)(files.listed(data_dir)))
 
 
+@pytest.mark.parametrize("job_name", OPEN_FILE_JOBS)
+def test_job_on_all_columns(data_dir, job_result, job_name):
+    _, rows = job_result
+    assert_rows(rows, getattr(open_files, job_name)(open_files.with_archive(data_dir)))
+
+
 def test_player_name_variants(spark, data_dir, duck):
     squads = duck.sql(
         f"WITH {PLAYER_ROWS} "

@@ -2,11 +2,11 @@
 
 from html import escape
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchledger.functions.grids import GridReader
-from pitchledger.functions.markup import closed_tables, page_tables, read_links
+from pitchledger.functions.markup import closed_tables, page_tables
 from pitchledger.jobs import extraction
 from pitchledger.plans import pages
 from tests.mini_league import SEASON_END
@@ -14,7 +14,7 @@ from tests.support import assert_rows, frame, stored_rows
 
 
 def grids(html):
-    return [GridReader().read(table.markup) for table in closed_tables(html)]
+    return [table.grid() for table in closed_tables(html)]
 
 
 def page_frame(spark, *htmls):
@@ -40,9 +40,36 @@ def test_commented_tables_come_last_and_scripts_hold_none():
     assert [one.in_comment for one in page_tables(html)] == [False, True]
 
 
+def test_tag_text_in_a_quoted_value_is_not_markup():
+    html = (
+        """<a title="<!--"></a><table><tr><td title="x <td y">1</td><td lang='</table>'>2</table>"""
+    )
+    assert grids(html) == [([], [["1", "2"]])]
+    assert [table.in_comment for table in page_tables(html)] == [False]
+
+
+def test_a_wide_span_covers_all_its_columns():
+    assert grids("<table><tr><td colspan=1200>x</td></tr></table>") == [([], [["x"] * 1200])]
+
+
+def test_a_cell_after_the_end_of_a_row_starts_the_next():
+    assert grids("<table><tr><td>1</td></tr><td>2</td></tr></table>") == [([], [["1"], ["2"]])]
+
+
+def test_team_links_are_found_in_a_table_that_holds_another(spark):
+    links = "".join(
+        f"<tr><td><a href='/en/squads/{at}'>Club {at}</a></td></tr>" for at in range(12)
+    )
+    html = f"<table><tr><td><table><tr><td>Key</td></tr></table></td></tr>{links}</table>"
+    stored = frame(spark, "site_pages", [(1, "/en/comps/9", "League", "2030", SEASON_END, html)])
+    found = pages.team_links(stored).select("link_no", "team_name")
+    assert_rows(found, [(at + 1, f"Club {at}") for at in range(12)])
+
+
 def test_link_text_is_trimmed_piece_by_piece():
     markup = """<A title="a > b" HREF='/x?a=1&amp;b=2'> <b>Old</b> Boys &amp; Co </a>"""
-    assert read_links(markup) == [("/x?a=1&b=2", "OldBoys & Co")]
+    (table,) = page_tables(f"<table>{markup}</table>")
+    assert table.links() == [("/x?a=1&b=2", "OldBoys & Co")]
 
 
 @settings(database=None)
@@ -59,7 +86,7 @@ FRAGMENTS = "<table> </table> <tr> <td> <th <thead> <!-- --> <script> rowspan=3
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
 def test_any_markup_gives_rectangular_tables(fragments):
     for table in page_tables(" ".join(fragments)):
-        header, rows = GridReader().read(table.markup)
+        header, rows = table.grid()
         assert len(set(map(len, header + rows))) <= 1
 
 
@@ -93,6 +120,17 @@ def test_complete_rows_of_a_cut_page_are_those_of_the_whole_page(spark, sample_d
     assert {tuple(row.cells) for row in salvaged} <= whole
 
 
-def test_salvaged_rows_have_unique_places(spark, data_dir):
-    rows = extraction.salvage_broken_tables(spark, data_dir).collect()
+@pytest.mark.parametrize(
+    "job", [extraction.salvage_broken_tables, extraction.salvage_damaged_pages]
+)
+def test_salvaged_rows_have_unique_places(spark, data_dir, job):
+    rows = job(spark, data_dir).collect()
     assert len({row[:3] for row in rows}) == len(rows)
+
+
+def test_fixtures_salvaged_from_damaged_pages_keep_their_cells_in_place(spark, sample_dir):
+    rows = extraction.salvage_damaged_pages(spark, sample_dir).where("complete").collect()
+    venues = [dict(zip(row.column_names, row.cells)).get("Venue", "") for row in rows]
+    named = [venue.lower() for venue in venues if venue]
+    assert {row.fault for row in rows} == {"cut_off", "nested", "unclosed_cells"}
+    assert len(named) > 100 and set(named) <= {"home", "away", "neutral", "venue"}

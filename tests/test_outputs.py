@@ -2,18 +2,21 @@
 
 import csv
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from pitchledger.jobs import cleaning, dashboard, end_to_end, extraction, landing
-from pitchledger.plans import page_exports, pages
+from pitchledger.plans import page_exports
 from pitchledger.plans.reports import Dashboard, Selection
-from pitchledger.sources.model import read_model
+from pitchledger.sources.csv_files import write_csv_files
+from pitchledger.sources.model_store import read_model
 from pitchledger.sources.tables import read_table
 from pitchledger.stages import tiers
 from pitchledger.stages.export import EXPORTS
+from pitchledger.stages.ingest import ingest
 from tests.by_hand import files
 from tests.by_hand import pages as pages_by_hand
 from tests.mini_league import SEASON_END
@@ -46,27 +49,58 @@ def test_extract_replaces_team_files_and_combines_exactly_their_rows(
     extraction.run_extract(spark, sample_dir, str(tmp_path))
     report = extraction.run_extract(spark, awkward_dir, str(tmp_path)).collect()
     for kind, count in (("standard_stats", "stats_rows"), ("scores_fixtures", "fixture_rows")):
-        records = csv_records(tmp_path / "teams" / f"kind_dir={kind}")
+        records = []
+        for combined in (tmp_path / "files").glob(f"*/*/file_name=all_teams_{kind}.csv"):
+            own_files = set(combined.parent.glob(f"*_{kind}*.csv")) - {combined}
+            of_teams = [record for file in own_files for record in csv_records(file)]
+            assert filled_cells(csv_records(combined)) == filled_cells(of_teams)
+            records += of_teams
         reported = [(link.team_name, link.team_url) for link in report for _ in range(link[count])]
         assert reported
         assert sorted((row["team_name"], row["team_url"]) for row in records) == sorted(reported)
-    for season in (tmp_path / "teams").glob("*/*/*"):
-        combined = tmp_path / "all_teams" / season.relative_to(tmp_path / "teams")
-        assert filled_cells(csv_records(combined)) == filled_cells(csv_records(season))
 
 
-def test_a_large_league_is_combined_into_several_files_with_one_header(spark, awkward_dir):
-    stored = read_table(spark, awkward_dir, "site_pages")
-    followed = pages.follow_links(stored, pages.team_links(stored))
-    tables = page_exports.tagged(pages.team_tables(followed))
-    whole, dealt = (page_exports.combined_files(tables, size).collect() for size in (10**6, 5))
-
-    def lines(parts):
-        split = [(part[:3], *part.csv_text.split("\n")) for part in parts]
-        return Counter((folder, header, line) for folder, header, *rest in split for line in rest)
-
-    assert len(dealt) > len(whole)
-    assert lines(dealt) == lines(whole)
+def test_extracted_files_can_be_ingested_and_cleaned(spark, sample_dir, tmp_path):
+    report = extraction.run_extract(spark, sample_dir, f"{tmp_path}/scrape").collect()
+    assert {part.suffix for part in (tmp_path / "scrape" / "files").rglob("part-*")} == {".csv"}
+    delivered = ingest(spark, f"{tmp_path}/scrape", f"{tmp_path}/data")
+    landed = landing.run_tiers(spark, f"{tmp_path}/data").join(delivered, "file_id")
+    found = set(
+        landed.select("league", "season", "folder", "file_name", "kind", "bronze_rows").collect()
+    )
+    for link in report:
+        for kind, rows in (
+            ("standard_stats", link.stats_rows), ("scores_fixtures", link.fixture_rows)
+        ):
+            assert (
+                not rows
+                or (link.league, link.season, None, f"{link.slug}_{kind}.csv", kind, rows) in found
+            )
+
+
+def test_a_large_file_is_dealt_into_parts_that_each_have_its_header(spark, tmp_path):
+    sections = [
+        ("big.csv", ["a", "b,"], 3, f"{at:02}", [[str(at), "x"], [None, '"\n']]) for at in range(30)
+    ]
+    sections.append(("small.csv", ["c"], 1, "", [[str(at)] for at in range(12)]))
+    columns = (
+        "name string, header array<string>, parts int, section string, rows array<array<string>>"
+    )
+    write_csv_files(spark.createDataFrame(sections, columns), str(tmp_path), "name")
+    assert len(list((tmp_path / "name=big.csv").iterdir())) == 3
+    big = csv_records(tmp_path / "name=big.csv")
+    assert sorted(int(record["a"]) for record in big[::2]) == list(range(30))
+    assert big[1::2] == [{"a": "", "b,": '"\n'}] * 30
+    assert csv_records(tmp_path / "name=small.csv") == [{"c": str(at)} for at in range(12)]
+
+
+def test_a_combined_file_in_parts_is_cleaned_as_one(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(
+        page_exports, "file_sections", partial(page_exports.file_sections, rows_per_part=5)
+    )
+    counts = end_to_end.pages_to_tiers(spark, awkward_dir, str(tmp_path))
+    assert any(len(list(file.iterdir())) > 1 for file in tmp_path.rglob("file_name=all_teams*"))
+    assert_rows(counts, pages_by_hand.pages_to_tiers(pages_by_hand.stored_pages(awkward_dir)))
 
 
 def test_landing_adds_only_new_files(spark, awkward_dir, tmp_path):
@@ -111,12 +145,15 @@ def test_tiers_are_whole_after_a_stopped_run(spark, sample_dir, awkward_dir, tmp
     assert sorted(quarantined) == sorted(file.file_id for file in listed if file.reason)
 
 
-def test_tiers_type_the_optional_measures_of_a_player_file(spark, tmp_path):
-    content = "Name,npxG+xAG,PrgC\nAna Li,4.5,n/a\n"
+def test_tiers_keep_further_columns_and_invent_no_optional_measure(spark, tmp_path):
+    content = "Name,npxG+xAG,PrgC,Born\nAna Li,4.5,n/a,1999\n"
     delivery = (1, "League", "2030", "Old_Boys", "x_standard_stats.csv", SEASON_END, content)
     built = tiers.build_tiers(frame(spark, "team_files", [delivery]), str(tmp_path))
-    players = built.gold["standard_stats"].select("team", "player", "npxg_plus_xag", "prgc")
-    assert_rows(players, [("Old Boys", "Ana Li", 4.5, 0.0)])
+    for tier in (built.silver, built.gold):
+        players = tier["standard_stats"].select(
+            "team", "player", "npxg_plus_xag", "prgc", "xg", "further"
+        )
+        assert_rows(players, [("Old Boys", "Ana Li", 4.5, 0.0, None, {"born": "1999"})])
 
 
 def test_running_the_whole_chain_again_doubles_nothing(spark, awkward_dir, tmp_path):

@@ -6,13 +6,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
-from pitchledger.plans import elo, match_forecasts, player_forecasts, ratings, scouting, tactics
+from pitchledger.plans import (
+    elo,
+    final_standings,
+    formations,
+    match_forecasts,
+    player_forecasts,
+    ratings,
+    scouting,
+)
 from pitchledger.plans.match_forecasts import DEFAULT_CUTOFF, MATCH_COLUMNS
 from pitchledger.plans.played import named_matches, played_matches
 from pitchledger.plans.scraped import latest_players, latest_views
-from pitchledger.runtime import checkpoint, run_folder
-from pitchledger.sources.model import read_model
-from pitchledger.sources.tables import read_raw, table_path, write_table
+from pitchledger.runtime import materialize, run_folder
+from pitchledger.sources.model_store import read_model
+from pitchledger.sources.tables import read_raw, read_table, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -83,6 +91,15 @@ def forecast_calibration(
     return match_forecasts.calibration(forecasts)
 
 
+def project_final_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project every league's final table: expected points and place, chances of first and last.
+
+    Each team is taken to host every other once. The matches still to play are drawn 10,000 times.
+    """
+    played = final_standings.league_matches(read_model(spark, data_dir))
+    return final_standings.project_final_standings(played)
+
+
 def predict_player_goals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -102,7 +119,10 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each regular's five nearest player seasons by goals, assists and cards per 90."""
+    """Find each regular's five nearest player seasons by goals, assists and cards per 90.
+
+    The search is approximate: fewer than one neighbour in a hundred has a nearer one left out.
+    """
     return scouting.similar_players(_profiles(spark, data_dir))
 
 
@@ -116,13 +136,25 @@ def cluster_player_profiles(
     return clustered
 
 
-def recommend_formations(spark: SparkSession, data_dir: str) -> DataFrame:
+def _advice(views: DataFrame, out_dir: str | None) -> DataFrame:
+    views = materialize(views.select(*formations.VIEW_COLUMNS))
+    _report_errors(formations.advice_errors(views), "formation_advice", out_dir)
+    return formations.advise(formations.next_fixtures(views), views)
+
+
+def recommend_formations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Advise each team which of its formations has the best chance against its next opponent.
 
-    A team without a coming fixture is advised for a rematch of its last one, with no
-    ``match_date``.
+    A team without a coming fixture has no ``opponent``, and gets its best formation against anyone.
+    How such advice fared on the latest matches, which it had not seen, is written and logged.
     """
-    views = latest_views(read_raw(spark, data_dir, FIXTURES)).select(
-        "match_date", "team", "opponent", "gf", "ga", "formation", "opp_formation"
-    )
-    return tactics.recommend_formations(checkpoint(views))
+    return _advice(latest_views(read_raw(spark, data_dir, FIXTURES)), out_dir)
+
+
+def recommend_reserve_formations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Give the same advice to the clubs' second sides, from their own matches."""
+    return _advice(formations.match_views(read_table(spark, data_dir, "reserve_matches")), out_dir)

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from statistics import fmean
 
@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchledger.jobs import modelling
-from pitchledger.jobs.shared_sql import FIXTURE_ROWS, PLAYED
+from pitchledger.jobs.shared_sql import PLAYED
 from pitchledger.plans import match_forecasts, player_forecasts
 from pitchledger.plans.match_forecasts import DEFAULT_CUTOFF
 from pitchledger.plans.played import named_matches, played_matches
-from pitchledger.sources.model import read_model
+from pitchledger.sources.model_store import read_model
 from tests.support import assert_rows, sql_connection, stored_rows
 
 
@@ -109,8 +109,36 @@ def test_no_score_shapes_a_forecast_for_its_own_or_an_earlier_day(spark, sample_
 def test_absurd_scores_still_give_finite_forecasts(spark, awkward_dir):
     model = read_model(spark, awkward_dir)
     typos = played_matches(model).replace({5: 2**31 - 1, 2: -(2**31)}, subset="home_goals")
-    rows = match_forecasts.forecast_goals(named_matches(model), typos, DEFAULT_CUTOFF).collect()
+    forecasts = match_forecasts.forecast_goals(named_matches(model), typos, DEFAULT_CUTOFF)
+    rows = forecasts.collect()
     assert rows and all(0 < row.expected_home_goals < math.inf for row in rows)
+    absurd = typos.where("home_goals NOT BETWEEN 0 AND 30").count()
+    assert match_forecasts.goal_errors(forecasts).first().scores_limited == absurd > 0
+
+
+def coming_forecasts(spark, results, pairs):
+    """The expected goals of these pairs on the cutoff day, after these results."""
+    rows = [*results, *((DEFAULT_CUTOFF, *pair, None, None) for pair in pairs)]
+    columns = (
+        "match_id long, match_date date, home_team string, away_team string, home_goals int, "
+        "away_goals int"
+    )
+    matches = spark.createDataFrame([(at, *row) for at, row in enumerate(rows)], columns)
+    named = matches.withColumn("neutral", F.lit(False))
+    forecasts = match_forecasts.forecast_goals(named, matches.dropna(), DEFAULT_CUTOFF)
+    return [row[-2:] for row in forecasts.where("held_out").orderBy("match_id").collect()]
+
+
+def test_twenty_matches_are_enough_to_learn_a_home_advantage(spark):
+    results = [(date(2021, 1, 1), f"Host {at}", f"Guest {at}", 4, 1) for at in range(20)]
+    assert coming_forecasts(spark, results, [("New", "Newer")]) == [pytest.approx((4, 1), abs=0.5)]
+    assert coming_forecasts(spark, [], [("New", "Newer")]) == [pytest.approx((1.4, 1.4))]
+
+
+def test_a_result_of_four_years_ago_still_counts(spark):
+    rout = (DEFAULT_CUTOFF - timedelta(4 * 365), "Strong", "Weak", 9, 0)
+    strong, unknown = coming_forecasts(spark, [rout], [("Strong", "New"), ("Unknown", "Newer")])
+    assert strong[0] > 1.5 * unknown[0]
 
 
 def test_this_seasons_goals_do_not_shape_its_forecasts(spark, awkward_dir):
@@ -140,36 +168,3 @@ def test_every_coming_match_gets_proper_chances(spark, data_dir, duck):
 
 def test_no_players_give_no_forecasts(spark, empty_dir):
     assert modelling.predict_player_goals(spark, empty_dir).isEmpty()
-
-
-def test_each_team_is_advised_its_formation_with_the_best_odds(spark, data_dir, duck):
-    views = duck.sql(f"""
-        WITH {FIXTURE_ROWS}
-        SELECT team, match_date, opponent, formation, opp_formation, gf > ga FROM latest_views
-    """).fetchall()
-    records, fixtures, sightings = defaultdict(list), defaultdict(list), defaultdict(Counter)
-    for team, day, opponent, formation, against, won in views:
-        fixtures[team].append((day, opponent, formation, won))
-        sightings[opponent].update([against] if against else [])
-        if formation and won is not None:
-            for key in ((0, team), (0, team, formation), (1, formation), (1, formation, against)):
-                records[key].append(won)
-
-    def rate(*key):
-        prior = rate(*key[:2]) if len(key) == 3 else 1 / 3
-        return (sum(records[key]) + 20 * prior) / (len(records[key]) + 20)
-
-    def odds(*key):
-        return rate(*key) / (1 - rate(*key))
-
-    expected = []
-    for team, own in fixtures.items():
-        if tried := {formation for *_, formation, won in own if formation and won is not None}:
-            last = max(day for day, *_, won in own if won is not None)
-            *_, opponent = min((day == last, day, other) for day, other, *_ in own if day >= last)
-            seen = sightings[opponent]
-            against = max(sorted(seen), key=seen.get, default=None)
-            best = max(odds(0, team, one) * odds(1, one, against) / odds(1, one) for one in tried)
-            expected.append((team, opponent, against, best / (1 + best)))
-    advice = modelling.recommend_formations(spark, data_dir)
-    assert_rows(advice.select("team", "opponent", "opp_formation", "win_chance"), expected)

@@ -7,7 +7,7 @@ draws one portion with NumPy. The matches still to play never become rows.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.scoring import POINTS_PER_WIN, match_points, totals
@@ -51,21 +51,21 @@ def _teams(played: DataFrame) -> DataFrame:
     )
     leagues = lines.groupBy(*EDITION).agg(
         F.count("*").alias("teams"),
-        *(
-            (F.sum(f"{side}_goals") / F.sum("played")).alias(f"{side}_mean")
-            for side in ("home", "away")
-        ),
+        (F.sum("home_goals") / F.sum("played")).alias("home_mean"),
+        (F.sum("away_goals") / F.sum("played")).alias("away_mean"),
     )
-    mean = (F.col("home_mean") + F.col("away_mean")) / 2
-    strengths = {
-        name: F.when(
-            mean > 0, (F.col(goals) / mean + PRIOR_MATCHES) / (F.col("played") + PRIOR_MATCHES)
-        ).otherwise(1.0)
-        for name, goals in (("attack", "goals_for"), ("defence", "goals_against"))
-    }
-    remaining = 2 * (F.col("teams") - 1) - F.size("hosted") - F.col("visited")
+
+    def strength(goals: str) -> Column:
+        in_mean_scores = F.try_divide(goals, (F.col("home_mean") + F.col("away_mean")) / 2)
+        rate = (in_mean_scores + PRIOR_MATCHES) / (F.col("played") + PRIOR_MATCHES)
+        return F.coalesce(rate, F.lit(1.0))
+
     return salted_join(lines, leagues, EDITION, ["team"]).withColumns(
-        {"remaining": remaining, **strengths}
+        {
+            "remaining": 2 * (F.col("teams") - 1) - F.size("hosted") - F.col("visited"),
+            "attack": strength("goals_for"),
+            "defence": strength("goals_against"),
+        }
     )
 
 
@@ -85,13 +85,12 @@ def _final_lines(league: pa.Table, runs: int) -> tuple[np.ndarray, np.ndarray, n
         guests = np.setdiff1d(np.flatnonzero(~met), host)
         home = draw(home_mean * attack[host] * defence[guests, None], (len(guests), runs))
         away = draw(away_mean * attack[guests, None] * defence[host], (len(guests), runs))
-        drawn = home == away
-        won, lost = POINTS_PER_WIN * (home > away) + drawn, POINTS_PER_WIN * (home < away) + drawn
-        for total, hosts, visitors in (
-            (points, won, lost), (scored, home, away), (conceded, away, home)
-        ):
-            total[host] += hosts.sum(axis=0)
-            total[guests] += visitors
+        points[host] += (POINTS_PER_WIN * (home > away) + (home == away)).sum(axis=0)
+        scored[host] += home.sum(axis=0)
+        conceded[host] += away.sum(axis=0)
+        points[guests] += POINTS_PER_WIN * (home < away) + (home == away)
+        scored[guests] += away
+        conceded[guests] += home
     return points, scored, conceded
 
 

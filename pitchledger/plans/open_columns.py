@@ -4,6 +4,7 @@ A record holds its numbers in the map ``measures`` and all else in the map ``tex
 canonical name. So one table takes any layout, and a column that a file lacks is simply absent.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -106,6 +107,10 @@ def _typed_text(column: Column) -> Column:
     )
 
 
+def _typed_map(layout: str, typed: Callable[[Column], Column]) -> Column:
+    return F.map_from_arrays(f"{layout}.name", F.transform(layout, typed)).alias(layout)
+
+
 def _with_key(records: DataFrame) -> DataFrame:
     return records.withColumn(
         "key", F.transform(_by_kind(KEY_TEXTS), lambda one: F.col("texts")[one])
@@ -121,10 +126,8 @@ def silver(bronze: DataFrame) -> DataFrame:
     typed = _dated_records(files, *described, "folder", "measures", "texts").select(
         *SOURCE_LINE,
         *described,
-        F.map_from_arrays(
-            "measures.name", F.transform("measures", _typed_measure)
-        ).alias("measures"),
-        F.map_from_arrays("texts.name", F.transform("texts", _typed_text)).alias("texts"),
+        _typed_map("measures", _typed_measure),
+        _typed_map("texts", _typed_text),
     )
     keyed = _with_key(typed).withColumn("own_line", F.when(~F.col("accepted"), F.col("line_no")))
     kept = first_per_key(keyed, ["source", "file_id", "key", "own_line"], ["line_no"])

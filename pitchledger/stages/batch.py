@@ -36,12 +36,12 @@ def measure(model: Model) -> dict[str, Size]:
     Ids that other tables point to count as used, so a new row never adopts another row's orphans.
     """
     owners = {table: {ID_COLUMNS[table]: table, **links} for table, links in FOREIGN_KEYS.items()}
-    scans = union_by_name(
-        model[table].agg(
-            F.lit(table), F.count("*"), F.array(*map(F.max, ids))
-        ).toDF("table", *Size._fields)
-        for table, ids in owners.items()
-    ).collect()
+
+    def scan(table: str) -> DataFrame:
+        figures = F.lit(table), F.count("*"), F.array(*map(F.max, owners[table]))
+        return model[table].agg(*figures).toDF("table", "rows", "greatest_ids")
+
+    scans = union_by_name(map(scan, owners)).collect()
     highest = dict.fromkeys(owners, 0)
     for table, _, greatest_ids in scans:
         for owner, greatest in zip(owners[table].values(), greatest_ids, strict=True):

@@ -100,9 +100,8 @@ def replay(live: LiveTable, data_dir: str, batches: int = FEWEST_REPLAY_BATCHES)
     pieces that fit a task, and of which the whole table fills some ``batches``.
     """
     cores, inbox = live.spark.sparkContext.defaultParallelism, f"{live.root}/inbox"
-    rows_per_batch = max(
-        1, math.ceil(read_table(live.spark, data_dir, live.source).count() / batches)
-    )
+    rows = read_table(live.spark, data_dir, live.source).count()
+    rows_per_batch = max(1, math.ceil(rows / batches))
     _cut_into_pieces(live, data_dir, inbox, min(math.ceil(rows_per_batch / cores), ROWS_PER_TASK))
     follow(live, inbox, min(cores, rows_per_batch)).awaitTermination()
     return live.read()

@@ -76,7 +76,5 @@ class ShardedTable:
         self._last_staged = staging
 
     def _overwrite(self, sharded: DataFrame) -> None:
-        writer = sharded.write.mode("overwrite").partitionBy(SHARD)
-        writer.options(
-            **paths.NO_CHECKSUM_FILES, partitionOverwriteMode="dynamic"
-        ).parquet(self.path)
+        writer = sharded.write.options(**paths.NO_CHECKSUM_FILES, partitionOverwriteMode="dynamic")
+        writer.mode("overwrite").partitionBy(SHARD).parquet(self.path)

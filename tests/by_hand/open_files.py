@@ -83,9 +83,8 @@ def _silver(file):
 
 
 def _lists(kind, row, names):
-    measures, texts = sorted(set(names) & set(MEASURES[kind])), sorted(
-        set(names) - set(MEASURES[kind])
-    )
+    measures = sorted(set(names) & set(MEASURES[kind]))
+    texts = sorted(set(names) - set(measures))
     return measures, [row.get(name, 0.0) for name in measures], texts, list(map(row.get, texts))
 
 

@@ -124,7 +124,7 @@ def secrets_in(text: str, threshold: float = THRESHOLD) -> list[Finding]:
 def _worth_reading(texts: pa.Array) -> list[str | None]:
     """The texts as Python strings, with None for those that cannot hold a secret."""
     plain = pc.invert(pc.match_substring_regex(texts, WORTH_READING)).to_numpy(False)
-    return texts.take(pa.array(range(len(texts)), mask=plain)).to_pylist()
+    return texts.take(pa.array(range(len(texts)), pa.int64(), mask=plain)).to_pylist()
 
 
 def find_secrets(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

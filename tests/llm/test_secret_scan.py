@@ -81,6 +81,10 @@ def test_redaction_changes_only_the_secrets(spark, no_docs):
     assert secret_scan.find_secrets(no_docs).isEmpty()
 
 
+def test_a_batch_without_any_candidate_stays_as_it_is(odd_docs):
+    assert secret_scan.redact_secrets(odd_docs).collect() == odd_docs.collect()
+
+
 def test_the_job_counts_and_digests_the_three_shapes(spark, sample_dir):
     assigned = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     shapes = {

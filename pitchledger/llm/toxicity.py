@@ -32,6 +32,8 @@ QUIET_LOGIT = -5.0
 # A cue's surprise is the log-likelihood ratio of its share of toxic documents against chance. It
 # needs the first to be tried, and at the second it is as likely to be real as not.
 LEAST_SURPRISE, CONVINCING_SURPRISE = 5.0, 8.0
+# It must also account for this share of its documents that chance would leave clean.
+LEAST_EXPLAINED = 0.1
 # A cue that is chance has this L1 penalty. A word with a real one is instead drawn towards
 # offending with this probability, so that it stays even where other words already explain its
 # documents.
@@ -127,9 +129,10 @@ def _likely_cues(sample: DataFrame, toxic_share: float) -> pa.Table:
         F.when(seen > 0, seen * F.log(seen / (docs * share))).otherwise(0)
         for seen, share in ((toxic, toxic_share), (docs - toxic, 1 - toxic_share))
     )
+    least_share = toxic_share + LEAST_EXPLAINED * (1 - toxic_share)
     return (
         counts.agg(docs.alias("docs"), toxic.alias("toxic"), surprise.alias("surprise"))
-        .where((F.col("cue") != NO_CUE) & (F.col("toxic") > F.col("docs") * toxic_share))
+        .where((F.col("cue") != NO_CUE) & (F.col("toxic") > F.col("docs") * least_share))
         .where(F.col("surprise") >= LEAST_SURPRISE)
         .orderBy(F.desc("surprise"), "cue")
         .limit(MOST_CUES)

@@ -107,11 +107,11 @@ def _tally(
     ``unseen`` is the log10 of what the network adds to a word's count.
     """
     ids, offsets = from_blobs(batch["subwords"], SUBWORD)
-    by_token, bounds = network.log10_probabilities(ids, offsets), word_offsets(
-        ids, network.word_ends
-    )
-    words, firsts, texts = to_blobs(ids, bounds), ids[bounds[:-1]], np.searchsorted(bounds, offsets)
-    counts, kinds, opening = known.counts_of(words), known.kinds.clip(1), by_token[bounds[:-1]]
+    by_token = network.log10_probabilities(ids, offsets)
+    bounds = word_offsets(ids, network.word_ends)
+    words, texts = to_blobs(ids, bounds), np.searchsorted(bounds, offsets)
+    firsts, opening = ids[bounds[:-1]], by_token[bounds[:-1]]
+    counts, kinds = known.counts_of(words), known.kinds.clip(1)
     unseen = np.log10(kinds)[firsts] + sums(by_token, bounds) - opening
     rare = np.flatnonzero(counts == 0)
     interpolated = np.log10(np.where(counts > 0, counts + 10**unseen, 1))
@@ -123,12 +123,11 @@ def _tally(
         "score": sums(opening + interpolated - np.log10(known.tokens + kinds)[firsts], texts),
         "attention_score": sums(by_token, offsets),
     }
-    keys = pa.table(batch.select(["doc_id", "digest"]))
-    owners = keys.take(np.searchsorted(texts, rare, "right") - 1)
-    of_words = owners.append_column("word", words.take(rare)).append_column(
-        "unseen", [unseen[rare]]
-    )
-    of_texts = pa.table(dict(zip(keys.column_names, keys.columns)) | figures)
+    keys = {name: batch[name] for name in ("doc_id", "digest")}
+    owners = np.searchsorted(texts, rare, "right") - 1
+    owners_keys = {name: key.take(owners) for name, key in keys.items()}
+    of_words = pa.table(owners_keys | {"word": words.take(rare), "unseen": unseen[rare]})
+    of_texts = pa.table(keys | figures)
     yield from pa.concat_tables([of_words, of_texts], promote_options="default").to_batches()
 
 

@@ -55,15 +55,14 @@ def classify_paragraphs(
 
     by_family = F.broadcast(_template_bigrams(docs.sparkSession, model))
     probability = model.probability(F.col("margin"))
+    similarity = F.array_max(F.transform("templates", overlap))
     judged = with_margins(sized, model).join(by_family, "predicted")
     compared = judged.select(
         "doc_id",
         "paragraph",
         F.when(probability >= 0.5, F.col("predicted")).otherwise(UNKNOWN).alias("family"),
         probability.alias("probability"),
-        F.when(
-            probability >= 0.5, F.array_max(F.transform("templates", overlap))
-        ).alias("similarity"),
+        F.when(probability >= 0.5, similarity).alias("similarity"),
     )
     return compared.withColumn(
         "confirmed", (F.col("similarity") >= least_similarity).eqNullSafe(True)

@@ -43,9 +43,8 @@ def test_pruning_loses_no_match(points, most_products):
 def test_every_node_covers_its_points():
     tree = CoverTree(np.arange(3000), clustered(3000, 8, 100))
     for start, size, radius, centre in zip(tree.starts, tree.sizes, tree.radii, tree.centres):
-        assert np.linalg.norm(
-            tree.points[start : start + size] - centre, axis=1
-        ).max() <= radius + 1e-9
+        distances = np.linalg.norm(tree.points[start : start + size] - centre, axis=1)
+        assert distances.max() <= radius + 1e-9
 
 
 @pytest.mark.parametrize("count", [0, 1, 3, 200])

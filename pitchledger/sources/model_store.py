@@ -94,14 +94,11 @@ class Snapshot:
         ]
         return union_by_name(parts or [empty_table(spark, schema)])
 
-    def covering(self, table: str, seasons: Collection[str]) -> DataFrame:
-        """The least that can be read of the table to get all its rows of these season folders."""
-        if self.seasons(table) is None:
-            return self.model[table]
-        return self._in_folders(table, seasons).drop(SEASON_FOLDER)
-
     def to_rewrite(self, table: str, seasons: Collection[str]) -> DataFrame:
-        """The same rows, each with its season folder if the table is one to split."""
+        """The rows of these season folders, or all if the table is not split yet.
+
+        Each has its season folder if the table is one to split.
+        """
         if table not in TOWARDS_SEASON:
             return self.model[table]
         if self.seasons(table) is not None:

@@ -137,11 +137,16 @@ def load_batch(
     parents = {parent for table in wanted for parent in FOREIGN_KEYS[table].values()}
 
     def named_seasons() -> list[str]:
+        """The folders to read. Until a table is split there are none to choose from."""
+        if all(before.seasons(table) is None for table in wanted):
+            return []
         return [name for (name,) in batch.rows(NAMES).select(season_folder()).distinct().collect()]
 
     def searched(table: str) -> DataFrame:
-        """A match may have a visitor of any season."""
-        return before.model.teams if table == "teams" else before.covering(table, seasons.result())
+        """Teams are searched whole, because a match may have a visitor of any season."""
+        if table == "teams" or before.seasons(table) is None:
+            return before.model[table]
+        return before.to_rewrite(table, seasons.result()).drop(SEASON_FOLDER)
 
     def write(table: str) -> Changes:
         stored = before.to_rewrite(table, seasons.result())

@@ -15,6 +15,7 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
 _LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n|\z)'
 _RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _OPEN_RECORD = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+_NEEDS_QUOTES = r'[",\r\n]'
 
 
 def split_records(text: Column | str) -> Column:
@@ -40,3 +41,14 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(
         F.split(record, ",")
     )
+
+
+def join_fields(cells: Column) -> Column:
+    """The cells as one record. Null is an empty field, and empty text a quoted one."""
+
+    def field(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(_NEEDS_QUOTES) | (cell == ""), quoted).otherwise(cell)
+
+    any_quoted = F.concat_ws("", cells).rlike(_NEEDS_QUOTES) | F.array_contains(cells, "")
+    return F.array_join(F.when(any_quoted, F.transform(cells, field)).otherwise(cells), ",", "")

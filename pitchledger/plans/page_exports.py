@@ -71,11 +71,8 @@ def _tagged(tables: DataFrame) -> DataFrame:
 def _combined(tables: DataFrame, rows_per_part: int) -> DataFrame:
     """Each table again, under the ``header`` that covers its kind, league and season."""
     columns = (
-        tables.select(
-            *COMBINED_KEY,
-            F.size("rows").alias("rows"),
-            F.posexplode("column_names").alias("position", "name"),
-        )
+        tables.withColumn("rows", F.size("rows"))
+        .select(*COMBINED_KEY, "rows", F.posexplode("column_names").alias("position", "name"))
         .groupBy(*COMBINED_KEY, "name")
         .agg(F.max("position").alias("position"), F.sum("rows").alias("rows"))
     )

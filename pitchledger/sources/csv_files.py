@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchledger.functions.csv_text import join_fields
 from pitchledger.functions.text import folder_label, null_if_empty
 from pitchledger.operators.skew import ROWS_PER_TASK, in_ranges, shuffle_partitions
 from pitchledger.runtime import materialize
-from pitchledger.sources import paths
+from pitchledger.sources import file_trees, paths
 from pitchledger.sources.paths import NO_CHECKSUM_FILES
 
 # By default Spark escapes quotes with a backslash, trims what it writes, and rewrites the line
@@ -73,6 +74,24 @@ def write_csv_files(sections: DataFrame, root: str, *by: str) -> None:
 
     A row of ``sections`` has its file's ``header``, the number of ``parts`` to deal that file into,
     and some ``rows``. They stay together, and within a part they are in the order of ``section``.
+    """
+    clearing = sections.select(*by, "section").limit(0).write.mode("overwrite").partitionBy(*by)
+    clearing.option("partitionOverwriteMode", "static").csv(root)
+    if disk := file_trees.mounted_path(sections.sparkSession, root):
+        pieces = sections.select(
+            *by,
+            "section",
+            F.pmod(F.hash("section"), "parts").alias("part"),
+            join_fields(F.col("header")).alias("header"),
+            F.concat_ws("\n", F.transform("rows", join_fields)).alias("text"),
+        )
+        file_trees.write_parts(pieces, disk, list(by), "section", F.col("header"))
+    else:
+        _append_by_width(sections, root, *by)
+
+
+def _append_by_width(sections: DataFrame, root: str, *by: str) -> None:
+    """Write the files of ``write_csv_files`` through Spark's own writer, to any store.
 
     A CSV writer needs a fixed number of columns and nothing else. So a header is written as the
     first line of its part, and one job writes all files of the same width.
@@ -81,8 +100,6 @@ def write_csv_files(sections: DataFrame, root: str, *by: str) -> None:
     turn = F.hash(*by).cast("long") + F.pmod(F.hash("section"), "parts")
     placed = {"task": F.pmod(turn, F.lit(tasks)).cast("int"), "width": F.size("header")}
     staged = materialize(sections.withColumns(placed), "width")
-    clearing = staged.select(*by, "section").limit(0).write.mode("overwrite").partitionBy(*by)
-    clearing.option("partitionOverwriteMode", "static").csv(root)
     for (width,) in staged.select("width").distinct().collect():
         alike = staged.where(F.col("width") == width)
         headers = alike.select(*by, "task", F.col("header").alias("cells")).distinct()

@@ -130,11 +130,11 @@ def read_team_folders(spark: SparkSession, root: str) -> DataFrame:
     from folders such as 'season=2024-2025', and are null without them. A file counts as scraped
     when it was last changed. Text that isn't UTF-8 is null.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
+    found = file_trees.with_content(file_trees.find_files(spark, root, ".csv"))
     below_root = F.substr("path", F.lit(len(paths.qualified(spark, root).rstrip("/")) + 2))
     steps = F.split(F.regexp_replace(below_root, f"{_LABELS}|{_PART}", ""), "/")
     name = F.element_at(steps, -1)
-    return reader.load(root, pathGlobFilter="*.csv").select(
+    return found.select(
         "path",
         *(_label(F.col("path"), label).alias(label) for label in ("league", "season")),
         F.when(F.size(steps) > 1, steps[0]).alias("folder"),

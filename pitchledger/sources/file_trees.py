@@ -9,12 +9,13 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchledger.operators.skew import dealt_out
 from pitchledger.runtime import materialize
@@ -22,6 +23,11 @@ from pitchledger.sources import paths
 
 SCHEME = "file:"
 ROWS_AT_ONCE = 1024
+BYTES_AT_ONCE = 8 << 20
+BYTES_PER_TASK = 32 << 20
+# The entries of so many levels, such as league, season and team, are dealt out to be listed.
+SPREAD_LEVELS = 3
+_ENTRY = "path string, is_folder boolean, length long, changed long"
 # How Spark spells the values of partition columns in folder names.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -73,3 +79,79 @@ def write_parts(
         *(F.col(name).cast("string") for name in by), "part", header.alias("header"), "text"
     )
     return materialize(texts.mapInArrow(write, texts.select(*by).schema))
+
+
+def _is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name[0] == "." or (name[0] == "_" and "=" not in name) or name.endswith("._COPYING_")
+
+
+def _entries(folder: str, suffix: str, deep: bool) -> Iterator[tuple]:
+    with os.scandir(folder) as entries:
+        for entry in (entry for entry in entries if not _is_hidden(entry.name)):
+            if entry.is_dir() and deep:
+                yield from _entries(entry.path, suffix, deep)
+            elif entry.is_dir():
+                yield entry.path, True, 0, 0
+            elif entry.name.endswith(suffix) and entry.is_file() and entry.stat().st_size:
+                yield entry.path, False, entry.stat().st_size, entry.stat().st_mtime_ns // 10**6
+
+
+def _opened(entries: DataFrame, suffix: str, deep: bool) -> DataFrame:
+    """The entries with what each folder holds in its place, down to the files if ``deep``."""
+    names = entries.columns
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (
+            entry
+            for path, is_folder, *rest in _rows(batches)
+            for entry in (_entries(path, suffix, deep) if is_folder else [(path, False, *rest)])
+        )
+        while some := list(islice(found, ROWS_AT_ONCE)):
+            yield pa.record_batch([pa.array(column) for column in zip(*some)], names)
+
+    return entries.mapInArrow(open_folders, _ENTRY)
+
+
+def find_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the files under ``root`` that have bytes.
+
+    Those of a store that only Spark can open come with their ``content``.
+    """
+    disk = mounted_path(spark, root)
+    if disk is None or not os.path.isdir(disk):
+        reader = spark.read.format("binaryFile").options(recursiveFileLookup=True)
+        return reader.load(root, pathGlobFilter=f"*{suffix}")
+    top = {"path": disk, "is_folder": True, "length": 0, "changed": 0}
+    entries = spark.range(0, 1, 1, 1).select(*(F.lit(top[name]).alias(name) for name in top))
+    cores = spark.sparkContext.defaultParallelism
+    for _ in range(SPREAD_LEVELS):
+        entries = _opened(entries, suffix, deep=False).repartition(cores, "path")
+    return _opened(entries, suffix, deep=True).select(
+        F.concat(F.lit(SCHEME), "path").alias("path"),
+        "length",
+        F.timestamp_millis("changed").alias("modificationTime"),
+    )
+
+
+def with_content(files: DataFrame) -> DataFrame:
+    """The found files with their ``content``, read by tasks that each get a bounded share."""
+    if "content" in files.columns:
+        return files
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, size = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), 1):
+                contents.append(Path(path.removeprefix(SCHEME)).read_bytes())
+                size += len(contents[-1])
+                if size >= BYTES_AT_ONCE or done == len(batch):
+                    few = batch[done - len(contents) : done]
+                    yield few.append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    listed = materialize(files)
+    (length,) = listed.agg(F.sum("length")).first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (length or 0) // BYTES_PER_TASK)
+    schema = StructType(list(listed.schema)).add("content", "binary")
+    return listed.repartition(tasks, "path").mapInArrow(read, schema)

@@ -1,6 +1,7 @@
 """Trees of small CSV files, handled by the tasks on a mounted disk and by Spark elsewhere."""
 
 from pitchledger.sources import csv_files, file_trees
+from tests.support import assert_rows
 from tests.test_outputs import csv_records
 
 SECTIONS = "name string, header array<string>, parts int, section string, rows array<array<string>>"
@@ -20,3 +21,23 @@ def test_tasks_write_the_same_files_as_sparks_writer(spark, tmp_path, monkeypatc
     assert [part.name for part in tmp_path.glob("tasks/*/*")] == ["part-00000.csv"] * len(rows)
     monkeypatch.setattr(file_trees, "mounted_path", lambda *_: None)
     assert by_tasks == written(tmp_path / "spark")
+
+
+def test_tasks_find_the_same_files_as_sparks_reader(spark, tmp_path, monkeypatch):
+    contents = {
+        "flat.csv": b"a\n1\n",
+        "Old Boys/é%20.csv": b"made invalid for this test \xff",
+        "league=A%2FB/season=2030/file_name=x.csv/part-00000.csv": b"b\n2\n",
+        "a/b/c/d/e/deep.csv": b"c\n",
+        **dict.fromkeys(["_temporary/x.csv", "a/.x.csv", "a/x.txt"], b"d\n"),
+        "empty.csv": b"",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    monkeypatch.setattr(file_trees, "BYTES_AT_ONCE", 5)
+    by_tasks = csv_files.read_team_folders(spark, str(tmp_path))
+    assert by_tasks.count() == 4
+    assert not [name for name in by_tasks.inputFiles() if name.endswith(".csv")]
+    monkeypatch.setattr(file_trees, "mounted_path", lambda *_: None)
+    assert_rows(by_tasks, csv_files.read_team_folders(spark, str(tmp_path)).collect())

@@ -42,7 +42,7 @@ def pages_to_league_table(
     """Extract, clean and load the stored pages, and give the table of every league and season."""
     root = run_folder(spark, "pages-to-table", out_dir)
     extract(read_spread(spark, data_dir, "site_pages"), f"{root}/csv")
-    own_files = extracted_deliveries(spark, f"{root}/csv").where(F.isnotnull("page_id"))
+    own_files = extracted_deliveries(spark, f"{root}/csv", combined=False)
     tiers = build_tiers(own_files, f"{root}/tiers", (FIXTURES, PLAYER_STATS))
 
     def loadable(kind: str) -> DataFrame:

@@ -122,23 +122,33 @@ def _label(path: Column, name: str) -> Column:
     return F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
-def read_team_folders(spark: SparkSession, root: str) -> DataFrame:
-    """A row per CSV file under ``root``, with its ``path`` and its whole ``csv_text``.
+def list_team_folders(spark: SparkSession, root: str) -> DataFrame:
+    """A row per CSV file under ``root``, with its ``path`` and what ``with_csv_text`` needs.
 
     Files may lie in one folder per team or in a flat one, where their ``folder`` is null. Each part
     of a folder whose name ends in '.csv' is a file of that name. ``league`` and ``season`` come
     from folders such as 'season=2024-2025', and are null without them. A file counts as scraped
-    when it was last changed. Text that isn't UTF-8 is null.
+    when it was last changed.
     """
-    found = file_trees.with_content(file_trees.find_files(spark, root, ".csv"))
+    found = file_trees.find_files(spark, root, ".csv")
     below_root = F.substr("path", F.lit(len(paths.qualified(spark, root).rstrip("/")) + 2))
     steps = F.split(F.regexp_replace(below_root, f"{_LABELS}|{_PART}", ""), "/")
     name = F.element_at(steps, -1)
     return found.select(
-        "path",
+        *found.drop("modificationTime").columns,
         *(_label(F.col("path"), label).alias(label) for label in ("league", "season")),
         F.when(F.size(steps) > 1, steps[0]).alias("folder"),
         F.coalesce(_label(name, "file_name"), name).alias("file_name"),
         F.col("modificationTime").alias("scraped_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
+
+
+def with_csv_text(listed: DataFrame) -> DataFrame:
+    """The listed files with their whole ``csv_text``, which is null if it isn't UTF-8."""
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    return file_trees.with_content(listed).withColumn("csv_text", text).drop("length", "content")
+
+
+def read_team_folders(spark: SparkSession, root: str) -> DataFrame:
+    """All files of ``list_team_folders`` with their text."""
+    return with_csv_text(list_team_folders(spark, root))

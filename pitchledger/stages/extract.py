@@ -8,7 +8,7 @@ from pitchledger.plans import page_exports
 from pitchledger.plans.page_exports import FILE_KEY
 from pitchledger.plans.pages import DEFAULT_SITE, Site, follow_links, team_links, team_tables
 from pitchledger.runtime import checkpoint, materialize, side_by_side
-from pitchledger.sources.csv_files import read_team_folders, write_csv_files
+from pitchledger.sources.csv_files import list_team_folders, with_csv_text, write_csv_files
 from pitchledger.sources.tables import table_path, write_table
 
 
@@ -30,19 +30,23 @@ def extract(
     return report.result()
 
 
-def extracted_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def extracted_deliveries(spark: SparkSession, root: str, combined: bool = True) -> DataFrame:
     """What ``extract`` wrote as a ``team_files`` table with a row per part, plus ``page_id``.
 
-    A team's file counts as scraped when its page was fetched. A combined one has no page.
+    A team's file counts as scraped when its page was fetched. A ``combined`` one has no page. Files
+    are traced, numbered and chosen before they are read, so that their text need not be shuffled.
     """
-    found = read_team_folders(spark, f"{root}/files").withColumn("stored_as", F.struct(*FILE_KEY))
+    found = list_team_folders(spark, f"{root}/files").withColumn("stored_as", F.struct(*FILE_KEY))
     origins = spark.read.parquet(table_path(root, "origins"))
     traced = found.drop(*FILE_KEY).join(origins, "stored_as", "left")
-    return traced.select(
-        serial_number(["path"]).alias("file_id"),
-        *(F.coalesce(name, f"stored_as.{name}").alias(name) for name in FILE_KEY),
-        "folder",
-        F.coalesce("fetched_at", "scraped_at").alias("scraped_at"),
-        "csv_text",
-        "page_id",
+    named = traced.withColumns(
+        {
+            "file_id": serial_number(["path"]),
+            **{name: F.coalesce(name, f"stored_as.{name}") for name in FILE_KEY},
+            "scraped_at": F.coalesce("fetched_at", "scraped_at"),
+        }
+    )
+    wanted = named if combined else named.where(F.isnotnull("page_id"))
+    return with_csv_text(wanted.drop("stored_as", "fetched_at")).select(
+        "file_id", *FILE_KEY, "folder", "scraped_at", "csv_text", "page_id"
     )

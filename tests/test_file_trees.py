@@ -1,7 +1,9 @@
 """Trees of small CSV files, handled by the tasks on a mounted disk and by Spark elsewhere."""
 
 from pitchledger.sources import csv_files, file_trees
-from tests.support import assert_rows
+from pitchledger.sources.tables import read_table
+from pitchledger.stages.extract import extract, extracted_deliveries
+from tests.support import assert_rows, physical_plan
 from tests.test_outputs import csv_records
 
 SECTIONS = "name string, header array<string>, parts int, section string, rows array<array<string>>"
@@ -41,3 +43,13 @@ def test_tasks_find_the_same_files_as_sparks_reader(spark, tmp_path, monkeypatch
     assert not [name for name in by_tasks.inputFiles() if name.endswith(".csv")]
     monkeypatch.setattr(file_trees, "mounted_path", lambda *_: None)
     assert_rows(by_tasks, csv_files.read_team_folders(spark, str(tmp_path)).collect())
+
+
+def test_extracted_files_are_chosen_before_their_text_is_read(spark, awkward_dir, tmp_path):
+    extract(read_table(spark, awkward_dir, "site_pages"), str(tmp_path))
+    own_files = extracted_deliveries(spark, str(tmp_path), combined=False)
+    after_reading, _ = physical_plan(own_files).split("MapInArrow")
+    assert "Exchange" not in after_reading and "Filter" not in after_reading
+    parts = [part for part in tmp_path.glob("files/*/*/*/*") if "=all_teams_" not in str(part)]
+    assert parts
+    assert_rows(own_files.select("csv_text"), [[part.read_bytes().decode()] for part in parts])

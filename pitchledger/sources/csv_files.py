@@ -1,11 +1,13 @@
 """CSV on disk: headed UTF-8 files whose cells come back exactly as they were written."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pitchledger.functions.csv_text import join_fields
 from pitchledger.functions.text import folder_label, null_if_empty
@@ -40,14 +42,42 @@ def folder_columns(*labels: str) -> Mapping[str, Column]:
     return {f"{label}_dir": folder_label(label) for label in labels}
 
 
+def _replace_lone_parts(
+    placed: DataFrame, disk: str, folders: list[str], part: Column
+) -> DataFrame | None:
+    """Write the folders that neither need nor hold a second file; return any others' lines."""
+
+    def among(some: DataFrame, how: str) -> DataFrame:
+        keys = some.select(F.struct(*folders).alias("_folder"))
+        return placed.join(keys, F.struct(*folders) == F.col("_folder"), how)
+
+    columns = placed.drop(*folders).columns
+    long = materialize(placed.where(part != 0).select(*folders).distinct())
+    pieces = among(long, "left_anti").select(
+        *folders,
+        "line_no",
+        F.lit(0).alias("part"),
+        F.to_csv(F.struct(*columns), DIALECT).alias("text"),
+    )
+    header = F.to_csv(F.struct(*map(F.lit, columns)), DIALECT)
+    crowded = file_trees.write_parts(pieces, disk, folders, "line_no", header, alone=True)
+    others = long.unionByName(crowded)
+    return None if others.isEmpty() else among(others, "left_semi")
+
+
 def replace_csv_folders(lines: DataFrame, root: str, *by: str) -> None:
     """Write a CSV folder per value of ``by``, in order of ``line_no``. All other folders stay.
 
     A folder has one file unless it has too many lines for one task.
     """
-    folders = folder_columns(*by)
+    folders, part = folder_columns(*by), F.floor(F.col("line_no") / ROWS_PER_TASK)
+    placed = lines.withColumns(folders)
+    if disk := file_trees.mounted_path(lines.sparkSession, root):
+        placed = _replace_lone_parts(placed, disk, list(folders), part)
+        if placed is None:
+            return
     (
-        in_ranges(lines.withColumns(folders), *folders, F.floor(F.col("line_no") / ROWS_PER_TASK))
+        in_ranges(placed, *folders, part)
         .sortWithinPartitions(*folders, "line_no")
         .write.mode("overwrite")
         .options(**DIALECT, **NO_CHECKSUM_FILES, partitionOverwriteMode="dynamic")
@@ -63,6 +93,32 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.schema(schema).csv(path, nullValue=uuid.uuid4().hex)
 
 
+def read_csv_folders(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Like ``read_csv``, for the very many files that ``replace_csv_folders`` writes."""
+    if file_trees.mounted_path(spark, root) is None:
+        return read_csv(spark, root, schema)
+    names = schema.names
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        as_text = csv.ConvertOptions(
+            column_types=dict.fromkeys(names, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+            quoted_strings_can_be_null=False,
+        )
+        for batch in batches:
+            # The line end of each header stays, and only makes an empty line.
+            records = b"".join(text[text.index(b"\n") :] for text in batch["content"].to_pylist())
+            whole = csv.ReadOptions(use_threads=False, block_size=len(records), column_names=names)
+            multiline = csv.ParseOptions(newlines_in_values=True)
+            yield from csv.read_csv(pa.py_buffer(records), whole, multiline, as_text).to_batches()
+
+    files = file_trees.with_content(file_trees.find_files(spark, root, ".csv"))
+    texts = StructType([StructField(name, StringType()) for name in names])
+    cells = files.select("content").mapInArrow(parse, texts)
+    return cells.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
 def written_as_csv(rows: DataFrame, path: str) -> DataFrame:
     """Do ``write_csv``, and return the rows as read from there."""
     write_csv(rows, path)

@@ -1,5 +1,7 @@
 """Trees of small CSV files, handled by the tasks on a mounted disk and by Spark elsewhere."""
 
+import pytest
+
 from pitchledger.sources import csv_files, file_trees
 from pitchledger.sources.tables import read_table
 from pitchledger.stages.extract import extract, extracted_deliveries
@@ -7,6 +9,7 @@ from tests.support import assert_rows, physical_plan
 from tests.test_outputs import csv_records
 
 SECTIONS = "name string, header array<string>, parts int, section string, rows array<array<string>>"
+LINES = "cell string, team string, line_no int"
 # Made up for the tests: what a folder name or a CSV field has to escape.
 ODD_TEXTS = ["a/b:c=d%20 é", ' "x", y ', "\r", "1\r\n2\n", "#[^]{}\\?*'", "\ufeff\uffff😀"]
 
@@ -53,3 +56,24 @@ def test_extracted_files_are_chosen_before_their_text_is_read(spark, awkward_dir
     parts = [part for part in tmp_path.glob("files/*/*/*/*") if "=all_teams_" not in str(part)]
     assert parts
     assert_rows(own_files.select("csv_text"), [[part.read_bytes().decode()] for part in parts])
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_folder_is_replaced_whole_as_it_grows_and_shrinks(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(csv_files, "ROWS_PER_TASK", 10)
+    if not mounted:
+        monkeypatch.setattr(file_trees, "mounted_path", lambda *_: None)
+    cells, current = [*ODD_TEXTS, "", None] * 4, {}
+    for sizes in ({"Ashby": 8, "Dorn": 2, "": 1}, {"Dorn": 30}, {"Dorn": 3, "": 2}):
+        scraped = {
+            team: [(cells[at], team, at) for at in range(size)] for team, size in sizes.items()
+        }
+        current |= scraped
+        lines = spark.createDataFrame(sum(scraped.values(), []), LINES)
+        csv_files.replace_csv_folders(lines, str(tmp_path), "team")
+        read_back = csv_files.read_csv_folders(spark, str(tmp_path), lines.schema)
+        assert_rows(read_back, sum(current.values(), []))
+    untouched = tmp_path / "team_dir=Ashby"
+    assert [record["cell"] for record in csv_records(untouched)] == [*ODD_TEXTS, "", ""]
+    assert (untouched / "part-00000.csv").exists() == mounted
+    assert any(name.endswith(".csv") for name in read_back.inputFiles()) != mounted

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pitchledger.jobs import live, live_sql
+from pitchledger.streaming import feed
 from pitchledger.streaming.confirmations import LiveConfirmedScores
 from pitchledger.streaming.feed import SHARDS_SETTING, follow
 from pitchledger.streaming.league_table import LiveLeagueTable
@@ -167,6 +168,28 @@ def test_a_batch_rewrites_only_its_shards_and_may_be_repeated(spark, tmp_path):
     assert [folder.name for folder in (tmp_path / "staging").iterdir()] == ["sums-1"]
 
 
+def test_a_batch_is_folded_once_and_only_with_the_stored_rows_of_its_groups(spark, tmp_path):
+    folded = []
+
+    def distinct(rows):
+        folded.append(sorted(row.id for row in rows.collect()))
+        return rows.distinct()
+
+    table = ShardedTable(str(tmp_path), "ids", spark.range(0), F.lit(0), group=F.col("id"))
+    table.merge(spark.range(4), 0, distinct)
+    table.merge(spark.range(3, 5), 1, distinct)
+    assert folded == [[0, 1, 2, 3], [3, 3, 4]]
+    assert_rows(table.read(), [[number] for number in range(5)])
+
+
+def test_a_replay_of_many_pieces_takes_no_more_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "ROWS_PER_TASK", len(stored_rows(awkward_dir, "raw_fixtures")) // 30)
+    gold = live.stream_gold_fixtures(spark, awkward_dir, str(tmp_path))
+    assert sorted(one.name for one in tmp_path.glob("checkpoint/commits/[0-9]*")) == ["0", "1", "2"]
+    with sql_connection(awkward_dir) as duck:
+        assert_rows(gold, duck.sql(live_sql.STREAM_GOLD_FIXTURES).fetchall())
+
+
 def test_a_live_table_keeps_the_shards_of_its_first_start(spark, tmp_path, deliver):
     for shards, goals in (("1", "2"), ("64", "1")):
         with settings(spark, {SHARDS_SETTING: shards}):

@@ -8,15 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.ranking import first_per_key, last_per_key
-from pitchledger.operators.skew import salted_join
+from pitchledger.operators.skew import salted_join, shuffle_partitions
 from pitchledger.plans.played import appearances
 from pitchledger.plans.scraped import VIEW_KEY, has_score
+from pitchledger.runtime import materialize
 
 VIEW_COLUMNS = (*VIEW_KEY, "gf", "ga", "formation", "opp_formation")
 # How many matches of evidence it takes to move a win rate halfway from its prior.
 PRIOR_MATCHES = 20
 EVEN_WIN_RATE = 1 / 3
 HELD_OUT_SHARE = 0.2
+# Each becomes a row for every pairing of the two sides' formations.
+FIXTURES_PER_TASK = 50_000
 
 
 def match_views(matches: DataFrame) -> DataFrame:
@@ -54,6 +57,34 @@ def _odds(rate: str) -> Column:
     return F.col(rate) / (1 - F.col(rate))
 
 
+def _pairings(fixtures: DataFrame, results: DataFrame, views: DataFrame) -> DataFrame:
+    """A row per fixture, formation of its team, and formation that its opponent was ``seen`` in.
+
+    Both sides' formations travel as lists, and are paired only in the task that weighs them.
+    """
+    record = F.struct("formation", "played", "base_rate", "win_rate")
+    records = _win_rates(results, "team", "formation").groupBy("team")
+    sightings = (
+        views.where(F.isnotnull("opp_formation"))
+        .groupBy("opponent", "opp_formation")
+        .agg(F.count("*").alias("seen"))
+        .groupBy("opponent")
+        .agg(
+            F.collect_list(F.struct("opp_formation", "seen")).alias("sightings"),
+            F.min_by("opp_formation", F.struct(-F.col("seen"), "opp_formation")).alias("commonest"),
+        )
+    )
+    fixtures = materialize(fixtures)
+    tasks = max(shuffle_partitions(fixtures), fixtures.count() // FIXTURES_PER_TASK)
+    return (
+        fixtures.join(sightings, "opponent", "left")
+        .join(records.agg(F.collect_list(record).alias("records")), "team")
+        .repartition(tasks, *VIEW_KEY)
+        .select(*VIEW_KEY, "commonest", "sightings", F.inline("records"))
+        .select("*", F.inline_outer("sightings"))
+    )
+
+
 def advise(fixtures: DataFrame, views: DataFrame) -> DataFrame:
     """For each fixture, the likeliest winner among the formations that its team has played.
 
@@ -66,15 +97,12 @@ def advise(fixtures: DataFrame, views: DataFrame) -> DataFrame:
     edges = _win_rates(results, "formation", "opp_formation").select(
         "formation", "opp_formation", (_odds("win_rate") / _odds("base_rate")).alias("edge")
     )
-    sightings = views.where(F.isnotnull("opp_formation")).groupBy("opponent", "opp_formation")
-    odds, seen = _odds("win_rate") * F.coalesce("edge", F.lit(1.0)), F.coalesce("count", F.lit(1))
+    odds, seen = _odds("win_rate") * F.coalesce("edge", F.lit(1.0)), F.coalesce("seen", F.lit(1))
     options = (
-        fixtures.join(_win_rates(results, "team", "formation"), "team")
-        .join(sightings.count(), "opponent", "left")
-        .join(edges, ["formation", "opp_formation"], "left")
-        .groupBy("team", "opponent", "match_date", "formation", "played", "base_rate")
+        _pairings(fixtures, results, views)
+        .join(materialize(edges), ["formation", "opp_formation"], "left")
+        .groupBy(*VIEW_KEY, "commonest", "formation", "played", "base_rate")
         .agg(
-            F.min_by("opp_formation", F.struct(-seen, "opp_formation")).alias("opp_formation"),
             # Rounded, so that the order of a sum never decides between equal chances.
             F.round(F.sum(seen * odds / (1 + odds)) / F.sum(seen), 12).alias("win_chance"),
         )
@@ -83,7 +111,7 @@ def advise(fixtures: DataFrame, views: DataFrame) -> DataFrame:
         "team",
         "opponent",
         "match_date",
-        "opp_formation",
+        F.col("commonest").alias("opp_formation"),
         "formation",
         F.col("played").alias("times_played"),
         "win_chance",

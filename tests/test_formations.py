@@ -7,7 +7,7 @@ import pytest
 from pitchledger.jobs import modelling
 from pitchledger.jobs.shared_sql import FIXTURE_ROWS
 from pitchledger.plans import formations
-from tests.support import assert_rows, sql_connection, stored_rows
+from tests.support import assert_rows, physical_plan, sql_connection, stored_rows
 
 VIEWS = (
     "match_date date, team string, opponent string, gf int, ga int, formation string, opp_formation"
@@ -50,6 +50,13 @@ def test_the_advice_depends_on_who_comes_next(spark):
     assert idle[6:] == pytest.approx(((11 + 20 * usual) / (21 + 20), usual))
 
 
+def test_pairings_of_formations_are_neither_shuffled_nor_sorted(spark):
+    views = spark.createDataFrame([(START, "Ashby", "Dorn", 1, 0, "4-3-3", "5-4-1")], VIEWS)
+    plan = physical_plan(formations.advise(views.select("match_date", "team", "opponent"), views))
+    last_stage = plan[: plan.index("Exchange hashpartitioning")]
+    assert last_stage.count("Generate inline") == 2 and "SortAggregate" not in last_stage
+
+
 def test_sides_that_line_up_as_advised_win_more_of_the_held_out_matches(
     spark, sample_dir, tmp_path
 ):

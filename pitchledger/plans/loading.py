@@ -58,10 +58,11 @@ def condensed_fixtures(cleaned: DataFrame) -> DataFrame:
         }
     )
     description = F.struct("away_view", *SOURCE_ORDER, "kickoff", "round_name", "venue", "comp")
+    score = F.struct(*SOURCE_ORDER, "home_goals", "away_goals")
     matches = views.groupBy(*MATCH_KEY, "reason").agg(
         F.count("*").alias("scraped_rows"),
-        F.min(description).alias("first"),
-        F.max(F.struct(*SOURCE_ORDER, "home_goals", "away_goals")).alias("last"),
+        F.min(description).dropFields("away_view", *SOURCE_ORDER).alias("first"),
+        F.max(score).dropFields(*SOURCE_ORDER).alias("last"),
         F.collect_set("comp").alias("comps"),
     )
     return _numbered(matches, *MATCH_KEY, "reason")
@@ -73,11 +74,12 @@ def condensed_players(cleaned: DataFrame) -> DataFrame:
     Refused rows stay apart under their ``reason``.
     """
     measures = [whole_number(cell).alias(name) for name, cell in PLAYER_MEASURES.items()]
+    description = F.struct(*SOURCE_ORDER, "pos", "nationality")
     scrapes = judge_players(cleaned).groupBy(*PLAYER_KEY, "reason")
     players = scrapes.agg(
         F.count("*").alias("scraped_rows"),
-        F.min(F.struct(*SOURCE_ORDER, "pos", "nationality")).alias("first"),
-        F.max(F.struct(*SOURCE_ORDER, *measures)).alias("last"),
+        F.min(description).dropFields(*SOURCE_ORDER).alias("first"),
+        F.max(F.struct(*SOURCE_ORDER, *measures)).dropFields(*SOURCE_ORDER).alias("last"),
     )
     return _numbered(players, *PLAYER_KEY, "reason")
 
@@ -118,7 +120,7 @@ def _players(batch: Batch) -> DataFrame:
 
 
 def _player_stats(batch: Batch) -> DataFrame:
-    return batch("players").select(*PLAYER_KEY, "serial", "player_id", "last.*").drop(*SOURCE_ORDER)
+    return batch("players").select(*PLAYER_KEY, "serial", "player_id", "last.*")
 
 
 def _matches(batch: Batch) -> DataFrame:
@@ -163,7 +165,7 @@ class LoadRule:
     ``stored`` gives its rows with their natural ``key``, from a model and those of its keyed teams
     that are of interest. ``incoming`` gives the batch's row for each key. If the table has the key
     already, the incoming row counts only with ``overwrite``, and takes on the stored row's values
-    in the ``inherited`` columns.
+    in the ``inherited`` columns. ``owner`` is the table whose key is part of this one's.
     """
 
     key: tuple[str, ...]
@@ -171,6 +173,15 @@ class LoadRule:
     incoming: Callable[[Batch], DataFrame]
     overwrite: bool = False
     inherited: tuple[str, ...] = ()
+    owner: str | None = None
+
+    @property
+    def short_key(self) -> tuple[str, ...]:
+        """The key with the id that stands for the owner in place of the owner's names."""
+        if self.owner is None:
+            return self.key
+        own_part = (name for name in self.key if name not in LOAD_RULES[self.owner].key)
+        return (ID_COLUMNS[self.owner], *own_part)
 
 
 # In dependency order.
@@ -187,9 +198,13 @@ LOAD_RULES = {
         inherited=("home_team_id", "away_team_id"),
     ),
     "player_stats": LoadRule(
-        PLAYER_KEY, natural_keys.keyed_player_stats, _player_stats, overwrite=True
+        PLAYER_KEY, natural_keys.keyed_player_stats, _player_stats, overwrite=True, owner="players"
     ),
     "match_results": LoadRule(
-        (*MATCH_KEY, "team"), natural_keys.keyed_results, _results, overwrite=True
+        (*MATCH_KEY, "team"),
+        natural_keys.keyed_results,
+        _results,
+        overwrite=True,
+        owner="football_matches",
     ),
 }

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pitchledger.kinds import FIXTURES, PLAYER_STATS
 from pitchledger.operators.merge import match_keys
 from pitchledger.operators.projection import union_by_name
+from pitchledger.operators.skew import MOST_BROADCAST_KEYS
 from pitchledger.plans import loading
 from pitchledger.plans.loading import LOAD_RULES, NAMES
-from pitchledger.plans.natural_keys import keyed_teams
+from pitchledger.plans.model_checks import repointed
+from pitchledger.plans.natural_keys import keyed_teams, team_names
 from pitchledger.plans.scraped import SQUAD_KEY
 from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, Model
 from pitchledger.sources.tables import table_path, write_table
@@ -92,27 +94,57 @@ class StagedBatch:
         if name == NAMES:
             kinds = [kind for kind in _CONDENSERS if kind in self._staged]
             return union_by_name(loading.scraped_names(self.rows(kind), kind) for kind in kinds)
-        return self._staged[name].result() if name in self._staged else self._matched(name)
+        return self._staged[name].result()
 
-    def match(self, stored: Model, sizes: Future[dict[str, Size]], staged: Collection[str]) -> None:
-        """Begin to find ids in ``stored``. A table that is not ``staged`` stays a plan."""
+    def match(self, stored: Model, sizes: Future[dict[str, Size]], tables: Collection[str]) -> None:
+        """Begin to find ids in ``stored`` for ``tables``, which include all that they point to."""
         self._stored, self._sizes = stored, sizes
+        owners = {LOAD_RULES[table].owner for table in tables}
         self._stage(_STORED_TEAMS, self._stored_teams)
         for table in LOAD_RULES:
-            if table in staged:
+            if table in owners:
+                self._stage(f"stored_{table}", self._stored_keys, table)
+            if table in tables:
                 self._stage(table, self._matched, table)
+            if table in owners:
+                self._stage(f"repeated_{table}", self.repeats, table)
 
     def _stored_teams(self) -> DataFrame:
-        return keyed_teams(self._stored).join(self.rows(NAMES), list(SQUAD_KEY), "left_semi")
+        named = self.rows(NAMES).select(*SQUAD_KEY).distinct()
+        return keyed_teams(self._stored).join(named, list(SQUAD_KEY), "left_semi")
+
+    def _stored_keys(self, table: str) -> DataFrame:
+        rule = LOAD_RULES[table]
+        if rule.owner is None:
+            teams = self.rows(_STORED_TEAMS) if FOREIGN_KEYS[table] else None
+            rows = rule.stored(self._stored, teams)
+        else:
+            repeats = self.rows(f"repeated_{rule.owner}")
+            rows = repointed(self._stored[table], ID_COLUMNS[rule.owner], repeats)
+            if "team" in rule.short_key:
+                rows = rows.join(team_names(self._stored), "team_id")
+        return rows.select(*rule.short_key, ID_COLUMNS[table], *rule.inherited)
 
     def known(self, table: str) -> DataFrame:
-        """The stored rows, with their natural keys, of the teams that the batch names."""
-        teams = self.rows(_STORED_TEAMS) if FOREIGN_KEYS[table] else None
-        return LOAD_RULES[table].stored(self._stored, teams)
+        """The ids and short keys of the stored rows that the batch may name."""
+        staged = self._staged.get(f"stored_{table}")
+        return staged.result() if staged else self._stored_keys(table)
+
+    def repeats(self, table: str) -> DataFrame:
+        """The stored ids that share a key of the batch with a smaller one, their ``kept_id``."""
+        key, id_column = list(LOAD_RULES[table].short_key), ID_COLUMNS[table]
+        repeated = self.rows(table).where(F.col("stored_rows") > 1)
+        kept, keys = repeated.select(*key, F.col(id_column).alias("kept_id")), repeated.count()
+        if keys <= MOST_BROADCAST_KEYS:
+            kept = F.broadcast(kept) if keys else kept.limit(0)
+        others = self.known(table).join(kept, key).where(F.col(id_column) != F.col("kept_id"))
+        return others.select(id_column, "kept_id")
 
     def _matched(self, table: str) -> DataFrame:
         rule, used = LOAD_RULES[table], self._sizes.result()[table].highest_id
         if used > LAST_START_ID:
             raise OverflowError(f"No ids are left for new rows of {table}.")
-        known, incoming = self.known(table), rule.incoming(self.rows)
-        return match_keys(incoming, known, rule.key, ID_COLUMNS[table], used, rule.inherited)
+        known, key = self.known(table), rule.short_key
+        # The season stays, to choose a row's folder.
+        incoming = rule.incoming(self.rows).drop(*(set(rule.key) - {*key, "season"}))
+        return match_keys(incoming, known, key, ID_COLUMNS[table], used, rule.inherited)

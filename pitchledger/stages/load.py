@@ -13,7 +13,7 @@ from pitchledger.operators.ranking import first_per_key
 from pitchledger.plans.loading import LOAD_RULES, NAMES, Batch
 from pitchledger.plans.natural_keys import keyed_teams
 from pitchledger.runtime import side_by_side
-from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS, Model
+from pitchledger.sources.model import ID_COLUMNS, Model
 from pitchledger.sources.model_store import (
     SEASON_FOLDER,
     TOWARDS_SEASON,
@@ -104,7 +104,7 @@ def _write_merged(table: str, stored: DataFrame, batch: StagedBatch, folder: str
     kept = stored.withColumn("stored_rows", F.lit(None).cast("long"))
     matched = batch.rows(table).withColumns(dict.fromkeys(split_by, season_folder()))
     if rule.overwrite:
-        merged = upsert(kept, batch.known(table), matched, rule.key, id_column)
+        merged = upsert(kept, batch.known(table), matched, rule.short_key, id_column)
     else:
         merged = insert_absent(kept, matched)
     seen = Observation()
@@ -134,7 +134,6 @@ def load_batch(
     """
     before = Snapshot(store, {}) if rebuild else store.snapshot()
     wanted, version = with_ancestors(tables), store.new_version()
-    parents = {parent for table in wanted for parent in FOREIGN_KEYS[table].values()}
 
     def named_seasons() -> list[str]:
         """The folders to read. Until a table is split there are none to choose from."""
@@ -156,7 +155,7 @@ def load_batch(
         sizes = start(_sizes, before, wanted)
         batch = StagedBatch(fixtures, players, store.folder(version), start)
         seasons = start(named_seasons)
-        batch.match(Model(searched), sizes, parents)
+        batch.match(Model(searched), sizes, wanted)
         writes = {table: start(write, table) for table in wanted}
     changes = {table: written.result() for table, written in writes.items()}
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from pitchledger.jobs import dashboard, end_to_end, loading, quality
+from pitchledger.jobs import dashboard, end_to_end, loading, loading_sql, quality
 from pitchledger.plans.model_checks import audit
 from pitchledger.plans.reports import Selection
 from pitchledger.sources.model import FOREIGN_KEYS, ID_COLUMNS
@@ -15,7 +15,7 @@ from pitchledger.stages import load
 from tests import mini_league
 from tests.awkward_tables import awkward_tables
 from tests.by_hand import files
-from tests.support import assert_rows, stored_rows, write_tables
+from tests.support import assert_rows, sql_connection, stored_rows, write_tables
 
 
 def contents(model):
@@ -69,6 +69,23 @@ def test_new_rows_adopt_no_orphans(stored, reloaded):
             assert added.isdisjoint(row[column] for row in stored[name])
 
 
+def test_stats_and_results_are_matched_by_their_owners_ids(spark, awkward_dir, monkeypatch):
+    upsert, compared = load.upsert, {}
+
+    def watched(table, stored, matched, key, id_column):
+        compared[id_column] = stored.columns
+        return upsert(table, stored, matched, key, id_column)
+
+    monkeypatch.setattr(load, "upsert", watched)
+    counts = loading.reload_model(spark, awkward_dir)
+    assert compared == {
+        "stats_id": ["player_id", "stats_id"],
+        "result_id": ["match_id", "team", "result_id"],
+    }
+    with sql_connection(awkward_dir) as duck:
+        assert_rows(counts, duck.sql(loading_sql.RELOAD_MODEL).fetchall())
+
+
 def test_a_table_without_spare_ids_is_refused(spark, tmp_path):
     data_dir = write_tables(tmp_path, seasons=[(2**63 - 1, "2030")])
     with pytest.raises(OverflowError, match="seasons"):

@@ -27,10 +27,7 @@ def load_into(store: SqlStore, fixtures: DataFrame, players: DataFrame, folder:
     stored = Model(lambda table: tables[table].rows)
 
     def repeats_of_updated_keys(table: str) -> DataFrame:
-        key, id_column = list(LOAD_RULES[table].short_key), ID_COLUMNS[table]
-        kept = batch.rows(table).select(*key, F.col(id_column).alias("kept_id"))
-        repeats = batch.known(table).join(kept, key).where(F.col(id_column) != F.col("kept_id"))
-        return materialize(repeats.select(id_column))
+        return materialize(batch.repeats(table).select(ID_COLUMNS[table]))
 
     with side_by_side(spark) as start:
         batch = StagedBatch(fixtures, players, folder, start)

@@ -21,9 +21,10 @@ from pitchledger.sources.sql_stores import (
     configured_store,
 )
 from pitchledger.sources.tables import read_raw
+from pitchledger.stages import sql_load
 from pitchledger.stages.load import load_batch
 from pitchledger.stages.sql_load import load_into
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, physical_plan, settings
 
 
 @pytest.fixture(params=["catalog", "jdbc"])
@@ -114,6 +115,22 @@ def test_a_sql_load_merges_into_a_published_model_with_its_faults(
     assert contents(relational.read_published(store)) == contents(expected)
 
 
+def test_a_sql_load_looks_for_obsolete_rows_only_under_repeated_keys(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    materialize, searches = sql_load.materialize, []
+
+    def watched(obsolete):
+        searches.append(physical_plan(obsolete))
+        return materialize(obsolete)
+
+    monkeypatch.setattr(sql_load, "materialize", watched)
+    store = CatalogStore(spark, "without_repeats", f"{tmp_path}/store")
+    relational.create_schema(store)
+    load_into(store, *cleaned(spark, awkward_dir), f"{tmp_path}/run")
+    assert len(searches) == 2 and not any("Join" in plan for plan in searches)
+
+
 def test_an_update_that_stopped_with_the_table_emptied_is_finished_later(
     spark, tmp_path, monkeypatch
 ):
